@@ -1,0 +1,21 @@
+"""The common frame of all trace views."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rollbook.config import DEFAULT_RUN_DATE
+from rollbook.operators.scope import ScheduledRuns, open_cohort
+from rollbook.sources.district import District
+
+
+def cohort_view(step: Callable[[District, ScheduledRuns], DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job ``(spark, data_dir, *, run_date)`` of a step on the district and the schools due."""
+
+    def job(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+        return step(*open_cohort(spark, data_dir, run_date))
+
+    for attribute in ("__module__", "__name__", "__qualname__", "__doc__"):
+        setattr(job, attribute, getattr(step, attribute))
+    return job
