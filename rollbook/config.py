@@ -64,6 +64,11 @@ class Rules(_SessionSettings):
     settings_link: str = "https://mail.example/set/"
     unsubscribe_link: str = "https://mail.example/stop/"
 
+    @property
+    def day_numbers(self) -> range:
+        """The numbers of the report days; day 1 is the oldest."""
+        return range(1, self.report_days + 1)
+
 
 @dataclass(frozen=True)
 class Tuning(_SessionSettings):

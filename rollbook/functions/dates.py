@@ -1,5 +1,8 @@
 """Dates and durations."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,11 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
 
+def date_array(days: Iterable[date]) -> Column:
+    """The dates as an array literal."""
+    return F.lit(list(days)).cast("array<date>")
+
+
 def day_label(day: Column | str) -> Column:
     """The date as families read it: ``Tuesday 1/9``."""
     return F.date_format(day, "EEEE M/d")

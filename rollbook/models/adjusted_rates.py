@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.config import DEFAULT_RUN_DATE, Tuning
+from rollbook.config import DEFAULT_RUN_DATE
+from rollbook.operators.joins import broadcast_if_small
 from rollbook.operators.ledger import (
     absence_rate,
     day_totals,
@@ -27,10 +28,10 @@ def _exposures(cells: DataFrame, days: DataFrame, iterations: int) -> DataFrame:
     ``cells`` has a row for each day of each pattern and is laid out by pattern, so an iteration
     shuffles only one partial sum per school day.
     """
-    is_small = days.count() <= Tuning.of(days.sparkSession).broadcast_rows
+    school_days = days.count()
 
     def weighted(factors: DataFrame) -> DataFrame:
-        return cells.join(F.broadcast(factors) if is_small else factors, SCHOOL_DAY)
+        return cells.join(broadcast_if_small(factors, school_days), SCHOOL_DAY)
 
     def next_factors(rated: DataFrame) -> DataFrame:
         return rated.groupBy(*SCHOOL_DAY, "absent").agg((F.col("absent") / F.sum("rate")).alias("factor"))

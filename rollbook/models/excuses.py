@@ -9,9 +9,9 @@ from rollbook.functions.dates import micros_between
 from rollbook.functions.records import all_known
 from rollbook.functions.text import code_or_empty
 from rollbook.models.logistic import fit_logistic, prediction_quality, report_quality
-from rollbook.operators.versions import save, versions
+from rollbook.operators.versions import per_student_day, save
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY, STUDENT_DAY
+from rollbook.sources.schemas import STAY_JOIN, STUDENT_DAY
 from rollbook.sources.storage import checkpointed, job_folder
 
 MONDAY, FRIDAY = 0, 4
@@ -30,22 +30,17 @@ def _cases_with_history(district: District, split_date: date) -> DataFrame:
     def is_excuse(value: Column) -> Column:
         return value.isin(*rules.excuse_codes)
 
-    days = (
-        versions(district.attendance)
-        .withColumn("code", code_or_empty("all_day"))
-        .groupBy(*STUDENT_DAY)
-        .agg(
-            F.min(save("code", "att_date")).alias("first"),
-            is_excuse(F.max(save("code"))["code"]).alias("excused"),
-            is_excuse(F.max(F.when(recorded < split, save("code")))["code"]).alias("excused_by_split"),
-            F.min(F.when(is_excuse(code), recorded)).alias("first_excuse"),
-        )
-        .select("*", "first.*")
-    )
+    days = per_student_day(
+        district.attendance.withColumn("code", code_or_empty("all_day")),
+        F.min(save("code", "att_date")).alias("first"),
+        is_excuse(F.max(save("code"))["code"]).alias("excused"),
+        is_excuse(F.max(F.when(recorded < split, save("code")))["code"]).alias("excused_by_split"),
+        F.min(F.when(is_excuse(code), recorded)).alias("first_excuse"),
+    ).select("*", "first.*")
     opens, unexplained = F.col("event") == 0, code == rules.unexplained_code
     times = F.array(recorded, F.when(unexplained, F.col("first_excuse")))
     earlier = (
-        Window.partitionBy(*STAY)
+        Window.partitionBy(*STAY_JOIN)
         .orderBy(micros_between(split, F.col("time")))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -56,7 +51,8 @@ def _cases_with_history(district: District, split_date: date) -> DataFrame:
         "last_missed": F.max(F.when(opens & (unexplained | is_excuse(code)), F.col("day_no"))),
     }
     return (
-        days.select("*", F.posexplode(times).alias("event", "time"))
+        days.where(unexplained | is_excuse(code))
+        .select("*", F.posexplode(times).alias("event", "time"))
         .where(all_known("time"))
         .withColumns({name: total.over(earlier) for name, total in history.items()})
         .where(opens & unexplained)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.config import Rules
 from rollbook.functions.daymask import days_between
 from rollbook.functions.display import absence_band, bar_width, language_number, round_half_even
+from rollbook.functions.records import any_of
 from rollbook.operators.enrollment import report_intervals
 from rollbook.operators.marks import dated_rows, times_absent, with_absent_codes
 from rollbook.operators.quantiles import medians
@@ -23,43 +24,41 @@ from rollbook.operators.roster import roster
 from rollbook.operators.school_days import day_number_blocks, meetings_by_date
 from rollbook.operators.scope import Scope
 from rollbook.sources.district import District
-from rollbook.sources.schemas import COUNTED_CELLS, STAY
+from rollbook.sources.schemas import COUNTED_CELLS, STAY, STAY_JOIN
+from rollbook.sources.storage import checkpointed
 
 ALL_DAY, CLASS = "num_all_day_abs", "num_class_abs"
-RUN_STAY = ["run_date", *STAY]
+RUN_STAY = [*STAY_JOIN, "run_date"]
 
 
-def _all_day_weight(rules: Rules) -> Column:
-    return F.col("listings") * times_absent("all_day", rules.all_day_exempt)
-
-
-def _class_weight(rules: Rules) -> Column:
-    return sum(
-        F.col(f"meets_{cell}") * times_absent(cell, rules.class_exempt) for cell in COUNTED_CELLS
-    )
-
-
-_WEIGHTS = {ALL_DAY: _all_day_weight, CLASS: _class_weight}
+def _cell_weights(measure: str, rules: Rules) -> list[Column]:
+    """How often each cell of an attendance row counts towards the measure."""
+    if measure == ALL_DAY:
+        return [F.col("listings") * times_absent("all_day", rules.all_day_exempt)]
+    return [F.col(f"meets_{cell}") * times_absent(cell, rules.class_exempt) for cell in COUNTED_CELLS]
 
 
 def daily_absences(district: District, scope: Scope, measures: Sequence[str]) -> DataFrame:
-    """Per stay and school day (``att_date``) with an absence: what it adds to each measure."""
-    weights = [_WEIGHTS[measure](district.rules).alias(measure) for measure in measures]
+    """Per stay and school day (``att_date``) with an absence: what it adds to each measure.
+
+    This runs before the join with the intervals, which thus never sees more rows of one stay than
+    the year has days.
+    """
+    weights = {measure: _cell_weights(measure, district.rules) for measure in measures}
     return (
         scope.restrict(dated_rows(district.attendance))
-        .join(meetings_by_date(district.calendar), ["school_id", "att_date"])
+        .join(meetings_by_date(scope.restrict(district.calendar)), ["school_id", "att_date"])
         .transform(with_absent_codes, district.absence_codes)
-        .select(*STAY, "att_date", *weights)
-        .where(sum(F.col(measure) for measure in measures) > 0)
+        .where(any_of(weight > 0 for cells in weights.values() for weight in cells))
         .groupBy(*STAY, "att_date")
-        .agg(*[F.sum(measure).alias(measure) for measure in measures])
+        .agg(*[F.sum(sum(cells)).alias(measure) for measure, cells in weights.items()])
     )
 
 
 def within_intervals(daily: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pair each day of a stay with every one of the stay's intervals that covers it."""
     covers = F.col("att_date").between(F.col("enter_date"), F.col("leave_date"))
-    return daily.join(intervals, STAY).where(covers)
+    return daily.join(intervals, STAY_JOIN).where(covers)
 
 
 def absence_sums(intervals: DataFrame, daily: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -79,7 +78,7 @@ def enrolled_day_numbers(intervals: DataFrame, calendar: DataFrame) -> DataFrame
     numbered = F.when(F.col("block").isNotNull(), F.bit_count("covered")).otherwise(0)
     # Moving the intervals before they fan out into blocks spares both aggregations a shuffle.
     return (
-        intervals.repartition(*STAY)
+        intervals.repartition(*STAY_JOIN)
         .join(day_number_blocks(calendar), "school_id")
         .where(covered != 0)
         .groupBy(*RUN_STAY, "block")
@@ -111,19 +110,27 @@ def roster_counts(
     return roster(district, scope).join(counts, RUN_STAY).withColumn("cl", language_number())
 
 
-def with_cohort_median(counts: DataFrame, by: Sequence[str] = ("run_date",)) -> DataFrame:
-    """Add ``num_days_avg_miss``, the rounded median of missed days within each ``by`` group."""
-    typical = medians(counts, by, ALL_DAY).select(
-        *by, round_half_even(F.col("median")).alias("num_days_avg_miss")
-    )
-    # One row per run date is small by construction; finer groups are left to the planner.
-    return counts.join(F.broadcast(typical) if list(by) == ["run_date"] else typical, list(by))
+def cohort_counts(district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY,)) -> DataFrame:
+    """The few columns of ``roster_counts`` that a comparison needs, computed once.
+
+    A comparison reads the counts twice, for the median and for the rows themselves.
+    """
+    student = ["student_id", *STAY, "last_name", "first_name", "grade", "cl"]
+    return checkpointed(roster_counts(district, scope, measures).select("run_date", *student, *measures))
+
+
+def with_cohort_median(counts: DataFrame) -> DataFrame:
+    """Add ``num_days_avg_miss``: the rounded median of missed days over all rows of the run."""
+    entry = F.struct("run_date", round_half_even(F.col("median")))
+    # A single value with one entry per run date.
+    by_run = medians(counts, ["run_date"], ALL_DAY).agg(F.map_from_entries(F.collect_list(entry)))
+    return counts.withColumn("num_days_avg_miss", F.try_element_at(by_run.scalar(), "run_date"))
 
 
-def with_comparison(counts: DataFrame, rules: Rules, by: Sequence[str] = ("run_date",)) -> DataFrame:
+def with_comparison(counts: DataFrame, rules: Rules) -> DataFrame:
     """Add the cohort's median, the widths of the two bars and the band of the student's bar."""
     own, typical = F.col(ALL_DAY), F.col("num_days_avg_miss")
-    return with_cohort_median(counts, by).withColumns(
+    return with_cohort_median(counts).withColumns(
         {
             "stumiss_width": bar_width(own, typical),
             "avgmiss_width": bar_width(typical, own),

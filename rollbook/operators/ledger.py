@@ -18,9 +18,9 @@ from rollbook.operators.enrollment import current_enrollments
 from rollbook.operators.marks import absence_rows
 from rollbook.operators.school_days import school_months
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY
+from rollbook.sources.schemas import STAY, STAY_JOIN
 
-STAY_MONTH = [*STAY, "month_start"]
+STAY_MONTH = [*STAY_JOIN, "month_start"]
 
 
 def enrolled_masks(district: District, through: date) -> DataFrame:
@@ -82,7 +82,7 @@ def student_totals(district: District, through: date) -> DataFrame:
 
 def in_earlier_months(mask: Column | str) -> Column:
     """How many days the mask holds in all of the stay's earlier months."""
-    earlier = Window.partitionBy(*STAY).orderBy("month_start")
+    earlier = Window.partitionBy(*STAY_JOIN).orderBy("month_start")
     return F.sum(F.bit_count(mask)).over(earlier) - F.bit_count(mask)
 
 

@@ -73,6 +73,7 @@ def with_absent_codes(attendance: DataFrame, absence_codes: DataFrame) -> DataFr
         .count()
         .groupBy("school_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("code", "count"))).alias("absent_codes"))
+        .withColumn("absent_if_empty", F.try_element_at("absent_codes", F.lit("")))
     )
     return attendance.join(by_school, "school_id", "left")
 
@@ -83,7 +84,8 @@ def times_absent(cell: str, exempt: Sequence[str] = ()) -> Column:
     definitions = F.try_element_at("absent_codes", code)
     if exempt:
         definitions = F.when(~code.isin(*exempt), definitions)
-    return F.coalesce(definitions, F.lit(0))
+    # Most cells are empty, and for them the answer has been looked up once per school.
+    return F.coalesce(F.when(F.col(cell) == "", F.col("absent_if_empty")).otherwise(definitions), F.lit(0))
 
 
 def is_absent(cell: str, exempt: Sequence[str] = ()) -> Column:

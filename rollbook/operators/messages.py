@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from rollbook.config import Rules
 from rollbook.functions.dates import iso_text
+from rollbook.functions.display import legend_text
 from rollbook.functions.text import html_escaped, or_empty
-from rollbook.operators.report import merge_fields
+from rollbook.operators.report import (
+    COMPARISON_FIELDS,
+    cell_names,
+    cell_values,
+    heading,
+    legend_labels,
+    merge_spelling,
+)
 
 PLACEHOLDER = r"\{\{([A-Za-z0-9_.]+)\}\}"
 
@@ -30,11 +38,14 @@ def with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def message_fields(rules: Rules) -> dict[str, Column]:
-    """Everything that a template can ask for, computed from a compact report row."""
+def _single_fields(rules: Rules) -> dict[str, Column]:
+    """What a template can ask for besides the cells, computed from a compact report row."""
     ids = [or_empty(F.col(column).cast("string")) for column in ("school_id", "student_id")]
     message_id = F.concat_ws("-", iso_text("run_date"), *ids)
-    return merge_fields(rules) | {
+    return {
+        **{name: F.col(source).cast("string") for name, source in COMPARISON_FIELDS.items()},
+        **{f"d{day}_date": heading(day) for day in rules.day_numbers},
+        "codes_used": legend_text(legend_labels()),
         "student.first_name": F.col("first_name"),
         "student.last_name": F.col("last_name"),
         "MGU": message_id,
@@ -44,36 +55,39 @@ def message_fields(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _fields_asked_for() -> Column:
-    return F.regexp_extract_all("body", F.lit(PLACEHOLDER), 1)
-
-
-def unsupplied_fields(templates: DataFrame, supplied: list[str]) -> DataFrame:
-    """``template_name, field`` for each placeholder that would always come out empty."""
-    asked = F.explode(F.array_distinct(_fields_asked_for())).alias("field")
-    return templates.select("template_name", asked).where(~F.col("field").isin(supplied))
-
-
-def with_body(rows: DataFrame, templates: DataFrame, fields: dict[str, Column]) -> DataFrame:
-    """Add the ``body`` of the row's template, with the fields merged in as escaped HTML.
+class MailMerge:
+    """Fills the ``{{field}}`` placeholders of templates from compact report rows.
 
     Templates stay data. Each is cut once into its literal texts and the numbers of the fields
-    between them, and the body is put together from these pieces in one pass. A value that looks
-    like a placeholder is therefore never expanded.
+    between them, and a body is put together from these pieces in one pass. A value that looks like
+    a placeholder is therefore never expanded.
     """
-    names = F.split(F.lit(",".join(fields)), ",")
-    pieces = templates.select(
-        "template_name",
-        F.split("body", PLACEHOLDER).alias("literals"),
-        F.transform(_fields_asked_for(), lambda f: F.array_position(names, f) - 1).alias("numbers"),
-    )
-
-    def merged(literal: Column, number: Column) -> Column:
-        return F.concat(literal, html_escaped(or_empty(F.get("values", number.cast("int")))))
 
-    return (
-        rows.withColumn("values", F.array(*[value.cast("string") for value in fields.values()]))
-        .join(pieces, "template_name", "left")
-        .withColumn("body", F.array_join(F.zip_with("literals", "numbers", merged), ""))
-        .drop("values", "literals", "numbers")
-    )
+    def __init__(self, templates: DataFrame, rules: Rules):
+        single = _single_fields(rules)
+        names = F.split(F.lit(" ".join([*single, *map(merge_spelling, cell_names(rules))])), " ")
+        self._values = F.concat(F.array(*single.values()), cell_values(rules))
+        self._pieces = templates.select(
+            "template_name",
+            F.split("body", PLACEHOLDER).alias("literals"),
+            F.regexp_extract_all("body", F.lit(PLACEHOLDER), 1).alias("fields"),
+        ).withColumn("numbers", F.transform("fields", lambda f: F.array_position(names, f).cast("int") - 1))
+
+    def unsupplied_fields(self) -> DataFrame:
+        """``template_name, field`` for each placeholder that always comes out empty."""
+        unknown = F.filter("fields", lambda _, place: F.get("numbers", place) < 0)
+        return self._pieces.select("template_name", F.explode(F.array_distinct(unknown)).alias("field"))
+
+    def with_body(self, rows: DataFrame) -> DataFrame:
+        """Add the ``body`` of each row's ``template_name``, with the values escaped for HTML."""
+
+        def merged(literal: Column, number: Column) -> Column:
+            value = F.get("values", number)
+            return F.when(value != "", F.concat(literal, html_escaped(value))).otherwise(literal)
+
+        return (
+            rows.withColumn("values", self._values)
+            .join(self._pieces.drop("fields"), "template_name", "left")
+            .withColumn("body", F.array_join(F.zip_with("literals", "numbers", merged), ""))
+            .drop("values", "literals", "numbers")
+        )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.config import Tuning
 from rollbook.sources.storage import checkpointed
 
-_GROUP, _SEGMENT, _POSITION, _CARRY = "_group", "_segment", "_position", "_carry"
+_GROUP, _SEGMENT, _POSITION, _CARRY, _HASH = "_group", "_segment", "_position", "_carry", "_hash"
 
 # How many rows of a group of the hot size the probe for hot groups expects to see.
 _PROBE_HITS = 100
@@ -39,6 +39,31 @@ def _sorted_segments(rows: DataFrame, order: Sequence[Column | str]) -> DataFram
     )
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """An extra leading key for grouping that Spark has to do by sorting.
+
+    Spark sorts on eight bytes of the first key and compares whole rows only on ties. With a
+    school id in front nearly every comparison is a tie, and the sort takes about twice as long.
+    """
+    return F.hash(*keys).alias(_HASH)
+
+
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(...).agg(...)`` for aggregates of structs, strings or lists, which need a sort."""
+    return rows.groupBy(_key_hash(keys), *keys).agg(*aggregates).drop(_HASH)
+
+
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.repartition(*keys).select("*", _key_hash(keys))
+
+
+def leading_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's rows that tie for first place, for keys that are known to have few rows."""
+    place = F.rank().over(Window.partitionBy(_HASH, *keys).orderBy(*order))
+    ranked = _clustered(rows, keys).withColumn(_POSITION, place)
+    return ranked.where(F.col(_POSITION) == 1).select(*rows.columns)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row. Spark drops the others in every task before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -80,15 +105,15 @@ class OrderedGroups:
         """Choose each group's route from an estimate of its size, which takes one light scan."""
         hot_rows = Tuning.of(rows.sparkSession).hot_group_rows
         fraction = min(1.0, _PROBE_HITS / hot_rows)
-        window = Window.partitionBy(*keys).orderBy(*order)
+        window = Window.partitionBy(_HASH, *keys).orderBy(*order)
         # Structs compare null fields as equal, so null keys form a group like any other.
         keyed = rows.withColumn(_GROUP, F.struct(*keys))
         sizes = keyed.select(_GROUP).sample(fraction, seed=0).groupBy(_GROUP).count()
         hot_keys = sizes.where(F.col("count") >= hot_rows * fraction).select(_GROUP)
         if hot_keys.isEmpty():
-            return cls(rows, None, window)
+            return cls(_clustered(rows, keys), None, window)
         hot_keys = checkpointed(hot_keys)
-        ordinary = keyed.join(hot_keys, _GROUP, "left_anti").drop(_GROUP)
+        ordinary = _clustered(keyed.join(hot_keys, _GROUP, "left_anti").drop(_GROUP), keys)
         hot = _sorted_segments(keyed.join(hot_keys, _GROUP, "left_semi"), [*keys, *order])
         return cls(ordinary, hot, window)
 
@@ -113,11 +138,20 @@ class OrderedGroups:
 
         return self._extend(name, value, following, F.min_by(value, _POSITION), F.coalesce)
 
+    def with_first(self, name: str, value: Column) -> Self:
+        """Add the ``value`` of the group's first row, even if that is null."""
+
+        def first(column: Column, window: WindowSpec) -> Column:
+            return F.first(column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+        return self._extend(name, value, first, F.min_by(value, _POSITION), lambda _, carried: carried)
+
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
+        ordinary = self.ordinary.drop(_HASH)
         if self.hot is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.hot.drop(_GROUP, _SEGMENT, _POSITION))
+            return ordinary
+        return ordinary.unionByName(self.hot.drop(_GROUP, _SEGMENT, _POSITION))
 
     def _extend(
         self,

@@ -1,7 +1,7 @@
 """The weekly report row: the cohort comparison beside the grid of recent marks.
 
-Rows travel in a compact form, with the grid as two small maps. They are spread into the wide
-columns only in the last projection, after all shuffles.
+Rows travel in a compact form that lists only the marked cells. They are spread into the wide
+columns at the very end, after all shuffles.
 """
 
 import re
@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
-from rollbook.functions.dates import day_label
 from rollbook.functions.display import legend_text
-from rollbook.operators.counts import ALL_DAY, CLASS, roster_counts, with_comparison
-from rollbook.operators.school_days import report_days
+from rollbook.operators.counts import ALL_DAY, CLASS, cohort_counts, with_comparison
 from rollbook.operators.scope import Scope
-from rollbook.operators.week import ALL_DAY_SLOT, RUN_STUDENT, cell_number, grids, labelled_marks
+from rollbook.operators.week import RUN_STUDENT, ReportWeek, grids
 from rollbook.sources.district import District
-from rollbook.sources.schemas import PERIODS
+from rollbook.sources.schemas import COUNTED_CELLS, PERIOD_CELLS
 
 # The leading report columns under the names that templates know, with their source columns.
 COMPARISON_FIELDS = {
@@ -34,66 +32,75 @@ COMPARISON_FIELDS = {
     "abs_graph_bg": "abs_graph_bg",
 }
 
-# What a compact row must hold for all fields to be computed from it.
-COMPACT_COLUMNS = ["run_date", *COMPARISON_FIELDS.values(), "headings", "texts", "colours", "labels"]
+# What a compact row must hold for the whole report row to be computed from it.
+COMPACT_COLUMNS = ["run_date", *COMPARISON_FIELDS.values(), "headings", "cells"]
 
 # The order of report files: fewest class absences first. The rest only makes reruns agree.
 FILE_ORDER = [CLASS, "school_id", "student_no", "student_id", "last_name", "first_name", "cl"]
 
 
 def report_from_counts(counts: DataFrame, district: District, scope: Scope) -> DataFrame:
-    """Extend roster counts to compact report rows, which ``report_fields`` spreads out."""
-    labels = F.map_from_entries(F.collect_list(F.struct("report_day", day_label("cal_date"))))
-    headings = (
-        report_days(district.calendar, scope.run_dates, district.rules)
-        .groupBy("run_date")
-        .agg(labels.alias("headings"))
-    )
-    return (
-        with_comparison(counts, district.rules)
-        .join(grids(labelled_marks(district, scope)), RUN_STUDENT, "left")
-        .join(F.broadcast(headings), "run_date", "left")
-    )
+    """Extend roster counts to compact report rows."""
+    week = ReportWeek.of(district, scope)
+    rows = with_comparison(counts, district.rules).join(grids(week.marks()), RUN_STUDENT, "left")
+    return rows.withColumn("headings", week.headings())
 
 
 def report_rows(district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY,)) -> DataFrame:
     """The compact report row of every roster row that covers a school day."""
-    return report_from_counts(roster_counts(district, scope, measures), district, scope)
+    return report_from_counts(cohort_counts(district, scope, measures), district, scope)
 
 
-def _entry(mapping: str, key: int) -> Column:
-    return F.expr(f"coalesce(try_element_at({mapping}, {key}), '')")
+def comparison_columns() -> list[Column]:
+    """The student, their missed days and the two bars, under their report names."""
+    return [F.col(source).alias(name) for name, source in COMPARISON_FIELDS.items()]
 
 
-def comparison_fields() -> dict[str, Column]:
-    """The student, their missed days and the two bars, by report column."""
-    return {name: F.col(source) for name, source in COMPARISON_FIELDS.items()}
+def legend_labels() -> Column:
+    """The distinct labels of a compact row, in the order in which the grid first shows them."""
+    return F.array_distinct("cells.label")
 
 
-def cell_fields(day: int) -> dict[str, Column]:
-    """Text and background of one day's seven cells, by report column; ``''`` means present."""
-    fields = {}
-    for slot, name in [(ALL_DAY_SLOT, "al"), *((period, f"p{period}") for period in PERIODS)]:
-        fields[f"d{day}_{name}"] = _entry("texts", cell_number(day, slot))
-        fields[f"d{day}_{name}_bg"] = _entry("colours", cell_number(day, slot))
-    return fields
+def heading(day: int) -> Column:
+    """The label of a report day, or ``''`` if the year has had fewer days so far."""
+    return F.expr(f"coalesce(get(headings, {day - 1}), '')")
 
 
-def report_fields(rules: Rules) -> dict[str, Column]:
-    """All report columns in order. Days that the year does not have yet stay blank."""
-    fields = comparison_fields() | {"codes_used": legend_text("labels")}
-    for day in range(1, rules.report_days + 1):
-        fields |= {f"d{day}_date": _entry("headings", day)} | cell_fields(day)
-    return fields
+def day_cell_names(day: int) -> list[str]:
+    """The report columns of one day's cells: text and background of the whole day, then each period."""
+    return [f"d{day}_{cell}{part}" for cell in ("al", *PERIOD_CELLS) for part in ("", "_bg")]
 
 
-def merge_fields(rules: Rules) -> dict[str, Column]:
-    """The report columns as templates and mail-merge files spell them: ``d1_aL``, not ``d1_al``."""
-    return {
-        re.sub(r"^(d\d+)_al", r"\1_aL", name): value for name, value in report_fields(rules).items()
-    }
+def cell_names(rules: Rules) -> list[str]:
+    """The report columns of all cells, in the order of ``cell_values``."""
+    return [name for day in rules.day_numbers for name in day_cell_names(day)]
 
 
-def named(fields: dict[str, Column]) -> list[Column]:
-    """Fields as a select list."""
-    return [value.alias(name) for name, value in fields.items()]
+def cell_values(rules: Rules) -> Column:
+    """The text and background of every cell of a compact row, as one array. Blank means present."""
+    size = rules.report_days * len(COUNTED_CELLS)
+
+    def blanks(cells: Column) -> Column:
+        return F.array_repeat(F.lit(""), cells * 2)
+
+    def up_to(cell: Column, place: Column) -> Column:
+        previous = F.coalesce(F.get("cells", place - 1)["number"], F.lit(-1))
+        return F.concat(blanks(cell["number"] - previous - 1), F.array(cell["text"], cell["colour"]))
+
+    rest = blanks(size - 1 - F.element_at("cells", -1)["number"])
+    return F.coalesce(F.concat(F.flatten(F.transform("cells", up_to)), rest), blanks(F.lit(size)))
+
+
+def wide_report(rows: DataFrame, rules: Rules, *leading: str) -> DataFrame:
+    """Spread compact rows into the report's columns, after the ``leading`` ones."""
+    place = {name: number for number, name in enumerate(cell_names(rules))}
+    columns = [*comparison_columns(), legend_text(legend_labels()).alias("codes_used")]
+    for day in rules.day_numbers:
+        columns.append(heading(day).alias(f"d{day}_date"))
+        columns += [F.expr(f"get(grid, {place[name]}) AS {name}") for name in day_cell_names(day)]
+    return rows.withColumn("grid", cell_values(rules)).select(*leading, *columns)
+
+
+def merge_spelling(column: str) -> str:
+    """A report column as templates and mail-merge files spell it: ``d1_aL``, not ``d1_al``."""
+    return re.sub(r"^(d\d+)_al", r"\1_aL", column)

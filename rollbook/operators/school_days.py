@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
-from rollbook.functions.dates import month_start
+from rollbook.functions.dates import date_array, month_start
 from rollbook.functions.daymask import MASK_BITS, bit_at, day_of_month_bit
 from rollbook.functions.records import all_known, is_scheduled, is_school_day
 from rollbook.sources.schemas import SLOT_OF_CELL
@@ -94,7 +94,7 @@ def report_days(calendar: DataFrame, run_dates: Sequence[date], rules: Rules) ->
     candidates = (
         school_day_rows(calendar)
         .where(F.col("school_id") == rules.anchor_school)
-        .withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
+        .withColumn("run_date", F.explode(date_array(run_dates)))
         .where(F.col("cal_date") <= F.col("run_date"))
     )
     return latest_dates(candidates, "run_date", rules.report_days, "report_day")

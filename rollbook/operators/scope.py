@@ -12,8 +12,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import date_array
 from rollbook.sources.district import District
 
+MAX_LISTED_SCHOOLS = 1000
+
 
 def consecutive_dates(first: date, days: int) -> list[date]:
     """``days`` calendar dates, starting with ``first``."""
@@ -52,7 +55,7 @@ class ScheduledRuns:
     @cached_property
     def due(self) -> DataFrame:
         """One row per run date and school due: ``run_date, school_id, layout``."""
-        dates = F.lit(sorted(set(self.run_dates))).cast("array<date>")
+        dates = date_array(sorted(set(self.run_dates)))
         return (
             self.schedule.withColumn("run_date", F.explode(dates))
             .where(F.weekday("run_date") == F.col("weekday"))
@@ -64,14 +67,26 @@ class ScheduledRuns:
         return rows.join(self.due, "school_id", "left_semi")
 
     def per_run(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every date on which its school is due, with ``run_date, layout``."""
-        return rows.join(self.due, "school_id")
+        """Repeat each row for every date on which its school is due, and add ``run_date``."""
+        return rows.join(self.due.drop("layout"), "school_id")
+
+    def with_layout(self, rows: DataFrame) -> DataFrame:
+        """Add the ``layout`` that the schedule gives the row's school on its run date."""
+        return rows.join(self.due, ["run_date", "school_id"])
 
 
 Scope = SingleRun | ScheduledRuns
 
 
-def open_cohort(spark: SparkSession, data_dir: str, run_date: date) -> tuple[District, ScheduledRuns]:
-    """The district's tables, and the scope of the schools due on one run date."""
+def open_cohort(spark: SparkSession, data_dir: str, run_date: date) -> tuple[District, Scope]:
+    """The district's tables, and the scope of the schools due on one run date.
+
+    A cohort of ordinary size becomes a literal list, which reaches the scans and prunes tables
+    that are divided by school. A larger one stays a table and is joined.
+    """
     district = District(spark, data_dir)
-    return district, ScheduledRuns(district.cohort_schedule, [run_date])
+    scheduled = ScheduledRuns(district.cohort_schedule, [run_date])
+    listed = scheduled.due.take(MAX_LISTED_SCHOOLS + 1)
+    if len(listed) > MAX_LISTED_SCHOOLS:
+        return district, scheduled
+    return district, SingleRun(run_date, sorted(row.school_id for row in listed))

@@ -7,7 +7,7 @@ from rollbook.functions.records import is_undeleted
 from rollbook.operators.marks import is_absent, with_absent_codes
 from rollbook.operators.versions import newest_first, newest_versions
 from rollbook.sources.district import District
-from rollbook.sources.schemas import PERIOD_CELLS, STAY, STUDENT_DAY
+from rollbook.sources.schemas import PERIOD_CELLS, STAY, STAY_JOIN, STUDENT_DAY
 from rollbook.sources.upsert_table import UpsertTable
 
 MEASURES = ["all_day_absences", "period_absences", "marked_days"]
@@ -37,9 +37,8 @@ class RunningTotals:
     def apply(self, attendance: DataFrame, label: str) -> None:
         """Take in a batch of attendance rows, or finish one that was interrupted."""
         self.days.upsert(self._contributions(attendance), label)
-        touched = self.days.changes(label).select(*STAY).distinct()
         sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-        self.totals.upsert(self.days.read(touched).groupBy(*STAY).agg(*sums), label)
+        self.totals.upsert(self.days.touched_by(label, STAY_JOIN).groupBy(*STAY).agg(*sums), label)
 
     def _contributions(self, attendance: DataFrame) -> DataFrame:
         rules = self._district.rules

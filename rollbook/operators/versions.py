@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.records import all_known
+from rollbook.operators.ordering import aggregate_by
 from rollbook.sources.schemas import STUDENT_DAY
 
 SAVE_ORDER = ["recorded_at", "entry_id"]
@@ -30,17 +31,18 @@ def newest_first() -> list[Column]:
     return [F.desc(column) for column in SAVE_ORDER]
 
 
+def per_student_day(attendance: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate the versions of each student-day."""
+    return aggregate_by(versions(attendance), STUDENT_DAY, *aggregates)
+
+
 def newest_versions(attendance: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """One row per student-day with the given columns of its newest version."""
-    newest = versions(attendance).select(*STUDENT_DAY, save(*columns).alias("save"))
-    return newest.groupBy(*STUDENT_DAY).agg(F.max("save").alias("save")).select(*STUDENT_DAY, "save.*")
+    saves = attendance.withColumn("save", save(*columns))
+    return per_student_day(saves, F.max("save").alias("save")).select(*STUDENT_DAY, "save.*")
 
 
 def first_and_newest(attendance: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """One row per student-day with the given columns in the structs ``first`` and ``newest``."""
-    return (
-        versions(attendance)
-        .select(*STUDENT_DAY, save(*columns).alias("save"))
-        .groupBy(*STUDENT_DAY)
-        .agg(F.min("save").alias("first"), F.max("save").alias("newest"))
-    )
+    saves = attendance.withColumn("save", save(*columns))
+    return per_student_day(saves, F.min("save").alias("first"), F.max("save").alias("newest"))

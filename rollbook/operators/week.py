@@ -4,79 +4,131 @@ The grid is meant to show what was entered. Unlike the counts it keeps deleted r
 leave dates and finds marks by day number, so it can show a mark that the counts leave out.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import date
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
+from rollbook.functions.dates import date_array, day_label
 from rollbook.functions.display import cell_colour, code_label, is_marked
 from rollbook.functions.records import all_known
 from rollbook.operators.enrollment import current_year, spans
+from rollbook.operators.joins import broadcast_if_small
 from rollbook.operators.marks import sheet_definitions
+from rollbook.operators.ordering import aggregate_by
 from rollbook.operators.school_days import report_days
 from rollbook.operators.scope import Scope
 from rollbook.sources.district import District
-from rollbook.sources.schemas import ALL_CELLS, COUNTED_CELLS, STAY, STUDENT_DAY
+from rollbook.sources.schemas import ALL_CELLS, COUNTED_CELLS, STAY, STAY_JOIN, STUDENT_DAY
 
 ALL_DAY_SLOT = 0
-RUN_STUDENT = ["run_date", "school_id", "student_id"]
-
+RUN_STUDENT = ["student_id", "school_id", "run_date"]
 
-def report_calendar(district: District, scope: Scope) -> DataFrame:
-    """Each school's calendar rows on the report days, open or not, with ``run_date, report_day``."""
-    days = report_days(district.calendar, scope.run_dates, district.rules)
-    return scope.per_run(district.calendar).join(F.broadcast(days), ["run_date", "cal_date"])
 
+@dataclass(frozen=True)
+class ReportWeek:
+    """The report days of a scope, and the small part of the tables that concerns them.
 
-def student_report_days(district: District, scope: Scope) -> DataFrame:
-    """One row per student record, span of its stay and report day on or after the span's entry."""
-    entries = scope.restrict(spans(district.enrollments)).select(*STAY, "first_entry")
-    return (
-        scope.restrict(district.students)
-        .select("student_id", *STAY)
-        .join(entries, STAY)
-        .join(report_calendar(district, scope), "school_id")
-        .where(F.col("first_entry") <= F.col("cal_date"))
-    )
+    The few dates are fetched up front. They and their range of day numbers then reach the scans as
+    literals, so that nearly all of the year's attendance files are skipped.
+    """
 
+    district: District
+    scope: Scope
+    # Each run date's report days, oldest first.
+    dates: dict[date, list[date]]
+    # Every school's calendar rows on those days, open or not, with ``run_date`` and ``report_day``.
+    calendar: DataFrame
+    # The attendance rows whose day number may be that of a report day.
+    attendance: DataFrame
+
+    @classmethod
+    def of(cls, district: District, scope: Scope) -> Self:
+        """Look the report days up in the calendar."""
+        listings = district.calendar.groupBy("cal_date").agg(
+            F.count("*").alias("rows"), F.min("day_no").alias("low"), F.max("day_no").alias("high")
+        )
+        days = report_days(district.calendar, scope.run_dates, district.rules)
+        # At most ``rules.report_days`` rows per run date.
+        found = days.join(listings, "cal_date").collect()
+        dates = {run: sorted(d.cal_date for d in found if d.run_date == run) for run in scope.run_dates}
+        numbers = [number for day in found for number in (day.low, day.high) if number is not None]
+
+        report_day = F.array_position(_by_run_date({r: date_array(d) for r, d in dates.items()}), F.col("cal_date"))
+        calendar = (
+            scope.per_run(district.calendar.where(F.col("cal_date").isin([d.cal_date for d in found])))
+            .withColumn("report_day", report_day.cast("int"))
+            .where(F.col("report_day") > 0)
+        )
+        in_range = F.col("day_no").between(min(numbers, default=0), max(numbers, default=0))
+        return cls(
+            district,
+            scope,
+            dates,
+            broadcast_if_small(calendar, sum(day.rows for day in found)),
+            scope.restrict(district.attendance.where(in_range)),
+        )
 
-def with_day_marks(days: DataFrame, district: District, scope: Scope) -> DataFrame:
-    """Add the cells of every attendance row saved under the day's number; null without one.
+    def headings(self) -> Column:
+        """The labels of the report days of the row's ``run_date``, oldest first."""
+        labels = {run: F.array(*[day_label(F.lit(day)) for day in days]) for run, days in self.dates.items()}
+        return _by_run_date(labels).cast("array<string>")
+
+    def student_days(self) -> DataFrame:
+        """One row per student record, span of its stay and report day on or after the span's entry."""
+        entries = self.scope.restrict(spans(self.district.enrollments)).select(*STAY, "first_entry")
+        return (
+            self.scope.restrict(self.district.students)
+            .select("student_id", *STAY)
+            .join(entries, STAY_JOIN)
+            .join(self.calendar, "school_id")
+            .where(F.col("first_entry") <= F.col("cal_date"))
+        )
 
-    The attendance table is cut down to the report days before it is shuffled.
-    """
-    saved = (
-        scope.restrict(district.attendance)
-        .join(report_calendar(district, scope), ["school_id", "day_no"], "left_semi")
-        .select(*STUDENT_DAY, *ALL_CELLS)
-    )
-    return days.join(saved, STUDENT_DAY, "left")
+    def saved_rows(self) -> DataFrame:
+        """``student_days`` with the cells of every row saved under the day's number, or nulls."""
+        saved = self.attendance.join(self.calendar, ["school_id", "day_no"], "left_semi")
+        return self.student_days().join(saved.select(*STUDENT_DAY, *ALL_CELLS), [*STAY_JOIN, "day_no"], "left")
+
+    def shown_rows(self) -> DataFrame:
+        """The one attendance row that the grid shows per run, student and ``report_day``.
+
+        Of several rows the one with the greatest codes is shown, so that a mark wins over a blank
+        and reruns agree. Students and enrollments are reduced to distinct keys before the joins.
+        """
+        entries = (
+            self.scope.restrict(current_year(self.district.enrollments))
+            .groupBy(*STAY_JOIN)
+            .agg(F.min("enter_date").alias("first_entry"))
+        )
+        known = self.scope.restrict(self.district.students).where(all_known("student_id"))
+        saved = aggregate_by(
+            self.attendance.join(self.calendar, ["school_id", "day_no"]),
+            [*STAY, "run_date", "report_day", "cal_date"],
+            F.max(F.struct(*ALL_CELLS)).alias("cells"),
+        )
+        candidates = (
+            saved.join(entries, STAY_JOIN)
+            .where(F.col("first_entry") <= F.col("cal_date"))
+            .join(known.select("student_id", *STAY).distinct(), STAY_JOIN)
+        )
+        return (
+            candidates.groupBy(*RUN_STUDENT, "report_day")
+            .agg(F.max("cells").alias("cells"))
+            .select(*RUN_STUDENT, "report_day", "cells.*")
+        )
 
+    def marks(self) -> DataFrame:
+        """Every marked cell of every student's grid, labelled and coloured."""
+        return with_labels(marked_cells(self.shown_rows()), self.district.code_map, self.district.rules)
 
-def shown_rows(district: District, scope: Scope) -> DataFrame:
-    """The one attendance row that the grid shows per run, student and ``report_day``.
 
-    Of several rows the one with the greatest codes is shown, so that a mark wins over a blank and
-    reruns agree. Every side is reduced to distinct keys before it is joined.
-    """
-    saved = (
-        district.attendance.join(report_calendar(district, scope), ["school_id", "day_no"])
-        .groupBy("run_date", *STAY, "report_day", "cal_date")
-        .agg(F.max(F.struct(*ALL_CELLS)).alias("cells"))
-    )
-    entries = (
-        scope.restrict(current_year(district.enrollments))
-        .groupBy(*STAY)
-        .agg(F.min("enter_date").alias("first_entry"))
-    )
-    known = scope.restrict(district.students).where(all_known("student_id"))
-    return (
-        saved.join(entries, STAY)
-        .where(F.col("first_entry") <= F.col("cal_date"))
-        .join(known.select("student_id", *STAY).distinct(), STAY)
-        .groupBy(*RUN_STUDENT, "report_day")
-        .agg(F.max("cells").alias("cells"))
-        .select(*RUN_STUDENT, "report_day", "cells.*")
-    )
+def _by_run_date(values: dict[date, Column]) -> Column:
+    choices = [F.when(F.col("run_date") == run_date, value) for run_date, value in values.items()]
+    return F.coalesce(*choices)
 
 
 def marked_cells(shown: DataFrame) -> DataFrame:
@@ -96,33 +148,14 @@ def with_labels(marks: DataFrame, code_map: DataFrame, rules: Rules) -> DataFram
     )
 
 
-def labelled_marks(district: District, scope: Scope) -> DataFrame:
-    """Every marked cell of every student's grid, labelled and coloured."""
-    return with_labels(marked_cells(shown_rows(district, scope)), district.code_map, district.rules)
-
-
-def cell_number(report_day, slot):
-    """The place of a cell in reading order, for numbers and columns alike."""
-    return report_day * len(COUNTED_CELLS) + slot
-
-
 def grids(marks: DataFrame) -> DataFrame:
-    """Per run and student with a mark: ``texts`` and ``colours`` by cell number, and the
-    distinct ``labels`` in reading order.
+    """Per run and student with a mark: the marked ``cells`` in reading order.
 
-    An all-day cell is wide enough for the label; a period cell holds the bare code. A student has
-    at most one mark per cell, which bounds the list.
+    Each has its ``number`` in the grid, its ``text``, ``colour`` and ``label``. An all-day cell is
+    wide enough to show the label; a period cell shows the bare code. A student has at most one
+    mark per cell, which bounds the list.
     """
     text = F.when(F.col("slot") == ALL_DAY_SLOT, F.col("label")).otherwise(F.col("code"))
-    number = cell_number(F.col("report_day"), F.col("slot"))
+    number = (F.col("report_day") - 1) * len(COUNTED_CELLS) + F.col("slot")
     cell = F.struct(number.alias("number"), text.alias("text"), "colour", "label")
-    return (
-        marks.groupBy(*RUN_STUDENT)
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select(
-            *RUN_STUDENT,
-            F.map_from_arrays("cells.number", "cells.text").alias("texts"),
-            F.map_from_arrays("cells.number", "cells.colour").alias("colours"),
-            F.array_distinct("cells.label").alias("labels"),
-        )
-    )
+    return marks.groupBy(*RUN_STUDENT).agg(F.sort_array(F.collect_list(cell)).alias("cells"))

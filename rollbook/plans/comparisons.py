@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import BANDS, absence_band
 from rollbook.functions.records import all_known
-from rollbook.operators.counts import ALL_DAY, CLASS, roster_counts, with_cohort_median
+from rollbook.operators.counts import ALL_DAY, CLASS, cohort_counts, roster_counts, with_cohort_median
 from rollbook.operators.marks import dated_rows
 from rollbook.operators.quantiles import histogram, medians
 from rollbook.operators.school_days import latest_dates, report_days, school_day_rows
@@ -45,7 +45,7 @@ def band_transitions(
         .otherwise("same")
     )
     return (
-        with_cohort_median(roster_counts(district, scope, [ALL_DAY]))
+        with_cohort_median(cohort_counts(district, scope))
         .where(all_known("student_id"))
         .groupBy(F.col("school_id").alias("sc"), F.col("student_id").alias("id"))
         .agg(*side("before"), *side("after"))
@@ -62,7 +62,7 @@ def school_grade_comparison(
     come from histograms, so the size of a school does not matter.
     """
     columns = ["student_id", "school_id", "student_no", "grade", ALL_DAY]
-    counts = roster_counts(District(spark, data_dir), SingleRun(run_date), [ALL_DAY]).select(*columns)
+    counts = cohort_counts(District(spark, data_dir), SingleRun(run_date))
     school, grade = ["school_id"], ["school_id", "grade"]
     share_below = (F.col("below") / F.col("total")).alias("share_below")
     return (

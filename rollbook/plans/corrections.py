@@ -70,13 +70,15 @@ def attendance_upsert(
     # Four rows for each year of records.
     quarters = (
         saves.groupBy(F.trunc(recorded.cast("date"), "quarter").alias("start"))
-        .agg(F.count("*").alias("size"), F.hex(F.max("entry_id")).alias("last_save"))
+        .agg(F.count("*"), F.min("entry_id"), F.max("entry_id"))
         .collect()
     )
-    for start, size, last_save in sorted(quarters):
+    for start, size, first_save, last_save in sorted(quarters):
         begin, end = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 3))
-        batch = saves.where((recorded >= begin) & (recorded < end))
-        marks.merge(batch, f"{start:%Y_%m}_{size}_{last_save}")
+        # The range of ids selects nothing more, but Parquet can skip files by it.
+        batch = saves.where(F.col("entry_id").between(first_save, last_save))
+        batch = batch.where((recorded >= begin) & (recorded < end))
+        marks.merge(batch, f"{start:%Y_%m}_{size}_{abs(last_save)}")
     marks.table.compact()
     return marks.read()
 
@@ -90,25 +92,26 @@ def absence_totals_refresh(
 ) -> DataFrame:
     """Apply the saves since a week before the run date to the stored totals and show the change.
 
-    The totals are first brought up to the start of that week. Only the students that the week's
-    saves name are then recounted and written.
+    Only the first run counts the earlier part of the year. After that, just the students that the
+    week's saves name are recounted and written. The job must therefore run at least once a week;
+    ``stream_absence_totals`` also picks up saves that are delivered more than a week late.
     """
     district = District(spark, data_dir)
     running = RunningTotals(district, job_folder(spark, output_dir, "absence_totals"))
     since = run_date - timedelta(weeks=1)
     is_earlier = F.col("recorded_at") < F.lit(since).cast("timestamp_ntz")
-    earlier, later = district.attendance.agg(F.count_if(is_earlier), F.count_if(~is_earlier)).first()
-    base, week = f"before_{since:%Y%m%d}_{earlier}", f"since_{since:%Y%m%d}_{later}"
-
-    running.apply(district.attendance.where(is_earlier), base)
-    running.apply(district.attendance.where(~is_earlier), week)
+    if not running.totals.labels():
+        running.apply(district.attendance.where(is_earlier), f"before_{since:%Y%m%d}")
+    later = district.attendance.where(~is_earlier)
+    week = f"since_{since:%Y%m%d}_{later.count()}"
+    running.apply(later, week)
 
     def absences(totals: DataFrame, name: str) -> DataFrame:
         return totals.select(*STAY, F.col("all_day_absences").alias(name))
 
     return (
         absences(running.totals.read(), "absences_after")
-        .join(absences(running.totals.changes(base), "absences_before"), STAY, "left")
+        .join(absences(running.totals.read(before=week), "absences_before"), STAY, "left")
         .join(absences(running.totals.changes(week), "recounted"), STAY, "left")
         .fillna(0, ["absences_before"])
         .select(
@@ -201,33 +204,32 @@ def mark_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrections_after_send(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student-days whose all-day code changed after the school's next report had gone out.
 
-    These families were told something that no longer holds. Saves are first reduced to two per
-    date of saving, which bounds the list that each student-day keeps.
+    These families were told something that no longer holds.
     """
     district = District(spark, data_dir)
-    send_weekdays = district.cohort_schedule.groupBy("school_id").agg(
-        F.collect_set("weekday").alias("weekdays")
-    )
-    saved_on = F.col("recorded_at").cast("date")
-    student_days = (
-        versions(district.attendance)
-        .groupBy(*STUDENT_DAY, saved_on)
-        .agg(F.min(save("att_date")).alias("first"), F.max(save(_all_day_code())).alias("last"))
-        .groupBy(*STUDENT_DAY)
-        .agg(F.min("first")["att_date"].alias("att_date"), F.collect_list("last").alias("saves"))
+    waits = [F.min(F.pmod(F.col("weekday") - today, F.lit(7))) for today in range(7)]
+    schedules = (
+        district.cohort_schedule.where(F.col("weekday").between(0, 6))
+        .groupBy("school_id")
+        .agg(F.array(*waits).alias("days_to_send"))
     )
-    next_week = F.sequence("att_date", F.date_add("att_date", 6))
-    send_date = F.get(F.filter(next_week, lambda day: F.array_contains("weekdays", F.weekday(day))), 0)
-    in_time = F.filter("saves", lambda s: s["recorded_at"].cast("date") <= F.col("send_date"))
+    saves = versions(district.attendance).select(*STUDENT_DAY, *SAVE_ORDER, "att_date", _all_day_code())
+    send_date = F.date_add("first_date", F.get("days_to_send", F.weekday("first_date")))
+    in_time = F.col("recorded_at").cast("date") <= F.col("send_date")
+    was_sent_and_replaced = in_time & (F.col("next_saved").cast("date") > F.col("send_date"))
+    is_late_and_final = ~in_time & F.col("next_saved").isNull()
     return (
-        student_days.join(send_weekdays, "school_id")
+        OrderedGroups.of(saves, STUDENT_DAY, SAVE_ORDER)
+        .with_first("first_date", F.col("att_date"))
+        .with_next("next_saved", F.col("recorded_at"))
+        .rows()
+        .join(schedules, "school_id")
         .withColumn("send_date", send_date)
-        .select(
-            *STUDENT_DAY,
-            "att_date",
-            "send_date",
-            or_empty(F.array_max(in_time)["code"]).alias("sent_code"),
-            F.array_max("saves")["code"].alias("final_code"),
+        .where(was_sent_and_replaced | is_late_and_final)
+        .groupBy(*STUDENT_DAY, F.col("first_date").alias("att_date"), "send_date")
+        .agg(
+            or_empty(F.max(F.when(in_time, F.col("code")))).alias("sent_code"),
+            F.max(F.when(~in_time, F.col("code"))).alias("final_code"),
         )
-        .where(all_known("send_date") & (F.col("sent_code") != F.col("final_code")))
+        .where(F.col("sent_code") != F.col("final_code"))
     )

@@ -14,10 +14,11 @@ from rollbook.functions.daymask import count_through
 from rollbook.functions.display import UNEXCUSED_TYPE
 from rollbook.functions.text import as_code
 from rollbook.operators.ledger import days_of, in_earlier_months, student_months
-from rollbook.operators.marks import absences, dated_rows, sheet_definitions, unpivot_cells
+from rollbook.operators.marks import absences, dated_rows, sheet_definitions
+from rollbook.operators.ordering import aggregate_by
 from rollbook.operators.school_days import school_dates
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY
+from rollbook.sources.schemas import COUNTED_CELLS, STAY, STAY_JOIN
 
 # The numbers of unexcused days at which a truancy letter falls due.
 LETTER_DAYS = {"third_on": 3, "sixth_on": 6, "ninth_on": 9}
@@ -37,7 +38,7 @@ def absence_streaks(
         .withColumns(
             {
                 "present_earlier": in_earlier_months(present),
-                "present_in_all": F.sum(F.bit_count(present)).over(Window.partitionBy(*STAY)),
+                "present_in_all": F.sum(F.bit_count(present)).over(Window.partitionBy(*STAY_JOIN)),
             }
         )
         .where(F.col("absent") != 0)
@@ -62,7 +63,7 @@ def rolling_absence_peak(
 ) -> DataFrame:
     """Each student's worst stretch of calendar days, beside the stretch that ends on the run date."""
     day = F.unix_date("att_date")
-    stretch = Window.partitionBy(*STAY).orderBy(day).rangeBetween(1 - window_days, 0)
+    stretch = Window.partitionBy(*STAY_JOIN).orderBy(day).rangeBetween(1 - window_days, 0)
     is_recent = F.datediff(F.lit(run_date), "att_date") < window_days
     return (
         absences(District(spark, data_dir))
@@ -87,17 +88,21 @@ def truancy_milestones(
     says which codes are.
     """
     district = District(spark, data_dir)
-    unexcused = sheet_definitions(district.code_map, as_code("code")).where(
-        (F.col("attended") == 0) & (F.col("code_type") == UNEXCUSED_TYPE)
+    # A single value with the sheet's few unexcused codes.
+    unexcused = (
+        sheet_definitions(district.code_map, as_code("code"))
+        .where((F.col("attended") == 0) & (F.col("code_type") == UNEXCUSED_TYPE))
+        .agg(F.collect_set("code"))
+        .scalar()
+    )
+    rows = (
+        dated_rows(district.attendance)
+        .where(F.col("att_date") <= run_date)
+        .where(F.arrays_overlap(F.array(*map(as_code, COUNTED_CELLS)), unexcused))
     )
-    rows = dated_rows(district.attendance).where(F.col("att_date") <= run_date)
     letters = [F.get("days", number - 1).alias(name) for name, number in LETTER_DAYS.items()]
     return (
-        unpivot_cells(rows, [*STAY, "att_date"])
-        .withColumn("code", as_code("code"))
-        .join(unexcused, "code", "left_semi")
-        .groupBy(*STAY)
-        .agg(F.sort_array(F.collect_set("att_date")).alias("days"))
+        aggregate_by(rows, STAY, F.sort_array(F.collect_set("att_date")).alias("days"))
         .where(F.size("days") >= min(LETTER_DAYS.values()))
         .select(*STAY, F.size("days").cast("bigint").alias("unexcused_days"), *letters)
     )

@@ -1,6 +1,6 @@
 """Files for other systems: the mail-merge CSV, its preview, typed snapshots and JSON histories.
 
-Each job returns what its files hold when they are read back.
+Each job returns what its files hold when they are read back. A blank CSV cell comes back as null.
 """
 
 from datetime import date
@@ -17,17 +17,16 @@ from rollbook.operators.ordering import with_row_number
 from rollbook.operators.report import (
     COMPACT_COLUMNS,
     FILE_ORDER,
-    merge_fields,
-    named,
-    report_fields,
+    merge_spelling,
     report_from_counts,
     report_rows,
+    wide_report,
 )
 from rollbook.operators.scope import open_cohort
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.sources.csv_files import read_csv, write_csv
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY
+from rollbook.sources.schemas import STAY, ddl_of
 from rollbook.sources.storage import checkpointed, job_folder, replace_table
 
 PREVIEW_ROWS = 5
@@ -44,10 +43,10 @@ def _numbered(report: DataFrame) -> DataFrame:
 
 def _write_merge_file(report: DataFrame, rules: Rules, path: str) -> DataFrame:
     """Write compact report rows as sorted, numbered CSV. The part files follow on from each other."""
-    rows = _numbered(report).select("row_no", *named(merge_fields(rules)))
+    rows = wide_report(_numbered(report), rules, "row_no")
+    rows = rows.toDF(*map(merge_spelling, rows.columns))
     write_csv(rows, path, quote_empty=False)
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return read_csv(report.sparkSession, path, schema).fillna("")
+    return read_csv(report.sparkSession, path, ddl_of(rows))
 
 
 def _head(report: DataFrame, rows: int) -> DataFrame:
@@ -60,7 +59,7 @@ def numbered_report(
     """The weekly report in file order, fewest class absences first, numbered from 0 as ``row_no``."""
     district, scope = open_cohort(spark, data_dir, run_date)
     report = _numbered(report_rows(district, scope, [ALL_DAY, CLASS]))
-    return report.select("row_no", *named(report_fields(district.rules)))
+    return wide_report(report, district.rules, "row_no")
 
 
 def report_head(
@@ -69,7 +68,7 @@ def report_head(
     """The first rows of the weekly report in file order, found without sorting the rest."""
     district, scope = open_cohort(spark, data_dir, run_date)
     first = _head(report_rows(district, scope, [ALL_DAY, CLASS]), rows)
-    return first.select(*named(report_fields(district.rules)))
+    return wide_report(first, district.rules)
 
 
 def report_csv(
@@ -111,7 +110,7 @@ def report_snapshot(
     folder = job_folder(spark, output_dir, "report_snapshot")
     counts = checkpointed(roster_counts(district, scope).select("run_date", *COUNT_COLUMNS))
     replace_table(counts.select(*COUNT_COLUMNS), f"{folder}/counts", divided_by="school_id")
-    report = report_from_counts(counts, district, scope).select(*named(report_fields(district.rules)))
+    report = wide_report(report_from_counts(counts, district, scope), district.rules)
     return replace_table(report, f"{folder}/report", divided_by="sc")
 
 

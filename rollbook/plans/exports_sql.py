@@ -10,18 +10,17 @@ numbered AS (
         {REPORT_COLUMNS}
     FROM report)"""
 
-_MERGE_SPELLING = ", ".join(
-    f"d{day}_al{suffix} AS d{day}_aL{suffix}" for day in range(1, 6) for suffix in ("", "_bg")
+_NUMBERS = ["sc", "id", "cl", "num_all_day_abs", "num_days_avg_miss", "stumiss_width", "avgmiss_width"]
+_CSV_COLUMNS = ", ".join(
+    column if column in _NUMBERS else f"nullif({column}, '') AS {column.replace('_al', '_aL')}"
+    for column in REPORT_COLUMNS.split(", ")
 )
 
 NUMBERED_REPORT = f"WITH {_NUMBERED} SELECT * FROM numbered"
 
 REPORT_HEAD = f"WITH {_NUMBERED} SELECT * EXCLUDE (row_no) FROM numbered WHERE row_no < 5"
 
-REPORT_CSV = f"""
-WITH {_NUMBERED}
-SELECT * REPLACE (coalesce(ln, '') AS ln, coalesce(fn, '') AS fn) RENAME ({_MERGE_SPELLING})
-FROM numbered"""
+REPORT_CSV = f"WITH {_NUMBERED} SELECT row_no, {_CSV_COLUMNS} FROM numbered"
 
 REPORT_PREVIEW = f"{REPORT_CSV} WHERE row_no < 5"
 

@@ -10,12 +10,12 @@ from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import RED_CELL
 from rollbook.functions.records import all_known, is_usable_address
 from rollbook.operators.counts import ALL_DAY, roster_counts
-from rollbook.operators.messages import message_fields, unsupplied_fields, with_body, with_template
+from rollbook.operators.messages import MailMerge, with_template
 from rollbook.operators.ordering import first_per_key
 from rollbook.operators.report import COMPACT_COLUMNS, report_rows
 from rollbook.operators.roster import eligible_students, family_addresses
 from rollbook.operators.scope import ScheduledRuns, SingleRun, consecutive_dates
-from rollbook.operators.week import RUN_STUDENT, labelled_marks
+from rollbook.operators.week import RUN_STUDENT, ReportWeek
 from rollbook.plans.report import SEND_DAYS
 from rollbook.sources.district import District
 from rollbook.sources.storage import (
@@ -42,7 +42,7 @@ def template_routing(
     """The template of every report due on ``days`` run dates, by school layout and family language."""
     district = District(spark, data_dir)
     scope = ScheduledRuns(district.cohort_schedule, consecutive_dates(run_date, days))
-    routed = with_template(roster_counts(district, scope, measures=[]), district.templates)
+    routed = with_template(scope.with_layout(roster_counts(district, scope, measures=[])), district.templates)
     return _with_short_ids(routed).select(
         "run_date", "sc", "id", "cl", "layout", "template_name", "is_fallback"
     )
@@ -63,16 +63,16 @@ def render_messages(
     """
     district = District(spark, data_dir)
     folder = job_folder(spark, output_dir, "rendered_messages")
-    fields = message_fields(district.rules)
+    merge = MailMerge(district.templates, district.rules)
 
     gaps_path = f"{folder}/unsupplied_fields"
-    if gaps := replace_table(unsupplied_fields(district.templates, list(fields)), gaps_path).count():
+    if gaps := replace_table(merge.unsupplied_fields(), gaps_path).count():
         log.warning("%d template fields are supplied by nothing; see %s", gaps, gaps_path)
 
     scope = ScheduledRuns(district.cohort_schedule, consecutive_dates(run_date, days))
     messages = (
-        with_template(report_rows(district, scope), district.templates)
-        .transform(with_body, district.templates, fields)
+        with_template(scope.with_layout(report_rows(district, scope)), district.templates)
+        .transform(merge.with_body)
         .transform(_with_short_ids)
         .select("run_date", "sc", "id", "template_name", "body")
     )
@@ -99,7 +99,7 @@ def mail_outbox(
     run_dates = consecutive_dates(run_date, days)
     scope = ScheduledRuns(district.cohort_schedule, run_dates)
 
-    routed = with_template(report_rows(district, scope), district.templates)
+    routed = with_template(scope.with_layout(report_rows(district, scope)), district.templates)
     reports = first_per_key(
         routed.where(all_known("student_id", "template_name")).select(*COMPACT_COLUMNS, "template_name"),
         RUN_STUDENT,
@@ -119,9 +119,9 @@ def mail_outbox(
 
     # Bodies are by far the widest column, so they are made last and never shuffled.
     missing = not_yet_stored(addressed.where(usable), outbox_path, MESSAGE_KEY, in_run)
-    messages = with_body(missing, district.templates, message_fields(district.rules))
+    messages = MailMerge(district.templates, district.rules).with_body(missing)
     messages = messages.select(*MESSAGE_KEY, "template_name", "body")
-    messages.write.partitionBy("run_date").parquet(outbox_path, "append")
+    append_rows(messages, outbox_path, divided_by="run_date", rebalance=False)
     return read_table(spark, outbox_path, messages.schema).drop("body")
 
 
@@ -134,7 +134,8 @@ def household_digest(
     """
     district, scope = District(spark, data_dir), SingleRun(run_date)
     red = (
-        labelled_marks(district, scope)
+        ReportWeek.of(district, scope)
+        .marks()
         .where(F.col("colour") == RED_CELL)
         .groupBy("student_id")
         .agg(F.count("*").alias("red"))

@@ -139,19 +139,13 @@ def district_absence_totals(
         .agg(F.bit_or("absent").alias("absent"))
     )
     absent_while_enrolled = F.coalesce("absent", F.lit(0)).bitwiseAND(F.col("enrolled"))
-    # Only schools with a calendar have enrolled days, which bounds the sets of schools.
-    schools = F.array_distinct(F.flatten(F.collect_set("schools")))
-    return (
-        enrolled_masks(district, run_date)
-        .where(all_known("student_id"))
-        .join(absent, STAY_MONTH, "left")
+    enrolled = enrolled_masks(district, run_date).where(all_known("student_id"))
+    schools = enrolled.groupBy("student_id").agg(F.count_distinct("school_id").alias("school_count"))
+    days = (
+        enrolled.join(absent, STAY_MONTH, "left")
         .groupBy("student_id", "month_start")
-        .agg(
-            F.bit_or("enrolled").alias("enrolled"),
-            F.bit_or(absent_while_enrolled).alias("absent"),
-            F.collect_set("school_id").alias("schools"),
-        )
+        .agg(F.bit_or("enrolled").alias("enrolled"), F.bit_or(absent_while_enrolled).alias("absent"))
         .groupBy("student_id")
-        .agg(F.size(schools).cast("bigint").alias("school_count"), *day_totals())
-        .withColumn("absence_rate", absence_rate())
+        .agg(*day_totals())
     )
+    return schools.join(days, "student_id").withColumn("absence_rate", absence_rate())

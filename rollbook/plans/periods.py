@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.records import is_undeleted
+from rollbook.functions.records import any_of, is_undeleted
 from rollbook.functions.text import as_code, code_or_null
 from rollbook.operators.marks import (
     came_to_school,
@@ -34,10 +34,9 @@ def _partial_days(district: District, **period_sets: Column) -> DataFrame:
     rows = dated_rows(district.attendance).where(came_to_school())
     return (
         with_absent_codes(rows, district.absence_codes)
-        .withColumns(period_sets)
-        .where(sum(F.col(name) for name in period_sets) > 0)
         .groupBy(*STAY, "att_date")
-        .agg(*[F.bit_or(name).alias(name) for name in period_sets])
+        .agg(*[F.bit_or(periods).alias(name) for name, periods in period_sets.items()])
+        .where(any_of(F.col(name) != 0 for name in period_sets))
     )
 
 

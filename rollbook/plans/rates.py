@@ -20,9 +20,10 @@ from rollbook.operators.ledger import (
 )
 from rollbook.operators.marks import dated_rows, is_tardy
 from rollbook.operators.school_days import day_kinds
+from rollbook.session import session_defaults
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY
-from rollbook.sources.storage import job_folder, read_table
+from rollbook.sources.schemas import STAY, STAY_JOIN
+from rollbook.sources.storage import job_folder, replace_table
 
 # Each tier with the percentage of days missed at which the next one begins.
 TIER_LIMITS = {"satisfactory": 5, "at_risk": 10, "chronic": 20}
@@ -41,24 +42,22 @@ def student_day_ledger(
 ) -> DataFrame:
     """Store the fact table with one row per student and enrolled school day, divided by month.
 
-    Months are arranged for writing before they are spread into days, so the day rows are never
-    shuffled or sorted.
+    Months are spread into days only on the way into the files, so the day rows are never shuffled
+    or sorted.
     """
     district = District(spark, data_dir)
     tardies = dated_rows(district.attendance).where(is_tardy(district.rules))
-    months = (
-        student_months(district, run_date, tardy=tardies)
-        .withColumn("absent_before", in_earlier_months("absent"))
-        .sortWithinPartitions("month_start")
-    )
+    months = student_months(district, run_date, tardy=tardies)
+    months = months.withColumn("absent_before", in_earlier_months("absent"))
     so_far = F.col("absent_before") + count_through(F.col("absent"), F.col("position"))
     flags = [(F.getbit(mask, "position") == 1).alias(mask) for mask in ("absent", "tardy")]
     ledger = days_of(months, "enrolled").select(
         *STAY, "cal_date", *flags, so_far.alias("absences_to_date"), "month_start"
     )
     path = job_folder(spark, output_dir, "student_day_ledger")
-    ledger.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "month_start")
-    return read_table(spark, path, ledger.schema).drop("month_start")
+    # With a file open for each month, a task need not sort its rows by month first.
+    with session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        return replace_table(ledger, path, divided_by="month_start", rebalance=False).drop("month_start")
 
 
 def chronic_absence_tiers(
@@ -103,15 +102,15 @@ def monthly_attendance_rollup(
     district = District(spark, data_dir)
     grades = (
         district.students.where(is_undeleted() & all_known(*STAY))
-        .groupBy(*STAY)
+        .groupBy(*STAY_JOIN)
         .agg(F.max("grade").alias("grade"))
     )
-    first_month = F.min("month_start").over(Window.partitionBy(*STAY))
+    first_month = F.min("month_start").over(Window.partitionBy(*STAY_JOIN))
     axes = ["school_id", "grade", "month_start"]
     cells = (
         student_months(district, run_date)
         .withColumn("is_first", F.col("month_start") == first_month)
-        .join(grades, STAY, "left")
+        .join(grades, STAY_JOIN, "left")
         .groupBy(*axes)
         .agg(F.count("*").alias("present"), F.count_if("is_first").alias("new"), *day_totals())
     )

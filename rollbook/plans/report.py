@@ -11,11 +11,11 @@ from rollbook.functions.dates import day_label
 from rollbook.functions.display import schedule_flag
 from rollbook.functions.records import is_undeleted
 from rollbook.functions.text import as_code
-from rollbook.operators.counts import ALL_DAY, roster_counts, with_comparison
-from rollbook.operators.report import comparison_fields, named, report_fields, report_rows
+from rollbook.operators.counts import cohort_counts, roster_counts, with_comparison
+from rollbook.operators.report import comparison_columns, report_rows, wide_report
 from rollbook.operators.school_days import report_days
 from rollbook.operators.scope import ScheduledRuns, SingleRun, consecutive_dates, open_cohort
-from rollbook.operators.week import labelled_marks, student_report_days, with_day_marks
+from rollbook.operators.week import ReportWeek
 from rollbook.sources.district import District
 from rollbook.sources.schemas import PERIODS
 
@@ -56,8 +56,7 @@ def cohort_comparison(
 ) -> DataFrame:
     """Each student's missed days against the median of the schools due, as two bars and a band."""
     district, scope = open_cohort(spark, data_dir, run_date)
-    counts = roster_counts(district, scope, [ALL_DAY])
-    return with_comparison(counts, district.rules).select(*named(comparison_fields()))
+    return with_comparison(cohort_counts(district, scope), district.rules).select(*comparison_columns())
 
 
 def recent_school_days(
@@ -80,14 +79,13 @@ def recent_attendance(
 
     This is the unfiltered record behind the grid: every saved version and every repeat appears.
     """
-    district, scope = District(spark, data_dir), SingleRun(run_date, schools)
+    week = ReportWeek.of(District(spark, data_dir), SingleRun(run_date, schools))
     periods = [
         column
         for period in (0, *PERIODS)
         for column in (F.col(f"p{period}"), schedule_flag("bell", period).alias(f"d{period}"))
     ]
-    days = with_day_marks(student_report_days(district, scope), district, scope)
-    return days.select("school_id", "student_id", "cal_date", "all_day", *periods)
+    return week.saved_rows().select("school_id", "student_id", "cal_date", "all_day", *periods)
 
 
 def week_marks(
@@ -98,7 +96,8 @@ def week_marks(
     schools: Sequence[int] | None = None,
 ) -> DataFrame:
     """Every mark of the report days with its label and colour, one row per cell of the grid."""
-    return labelled_marks(District(spark, data_dir), SingleRun(run_date, schools)).select(
+    week = ReportWeek.of(District(spark, data_dir), SingleRun(run_date, schools))
+    return week.marks().select(
         F.col("school_id").alias("sc"),
         F.col("student_id").alias("id"),
         "report_day",
@@ -134,7 +133,7 @@ def weekly_report(
     """
     district, due = open_cohort(spark, data_dir, run_date)
     scope = due if schools is None else SingleRun(run_date, schools)
-    return report_rows(district, scope).select(*named(report_fields(district.rules)))
+    return wide_report(report_rows(district, scope), district.rules)
 
 
 def send_week_reports(
@@ -143,5 +142,4 @@ def send_week_reports(
     """The weekly reports of several run dates in a row, each with its own cohort, in one pass."""
     district = District(spark, data_dir)
     scope = ScheduledRuns(district.cohort_schedule, consecutive_dates(run_date, days))
-    fields = named(report_fields(district.rules))
-    return report_rows(district, scope).select("run_date", "layout", *fields)
+    return wide_report(scope.with_layout(report_rows(district, scope)), district.rules, "run_date", "layout")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import BANDS
 from rollbook.operators.counts import ALL_DAY, roster_counts, with_comparison
-from rollbook.operators.report import comparison_fields, named
+from rollbook.operators.report import comparison_columns
 from rollbook.operators.scope import ScheduledRuns, Scope, SingleRun, consecutive_dates
 from rollbook.operators.timeline import counts_on_run_dates, roster_steps
 from rollbook.plans.report import COUNT_COLUMNS
@@ -118,7 +118,7 @@ def report_backfill(
         steps = checkpointed(roster_steps(district, ScheduledRuns(district.cohort_schedule, pending)))
         for dates in batched(pending, dates_per_step):
             counts = counts_on_run_dates(steps, ScheduledRuns(district.cohort_schedule, dates))
-            rows = with_comparison(counts, district.rules).select("run_date", *named(comparison_fields()))
+            rows = with_comparison(counts, district.rules).select("run_date", *comparison_columns())
             replace_partitions(rows, history_path, divided_by="run_date")
             finished = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(dates))))
             append_rows(finished.toDF("run_date"), progress_path)

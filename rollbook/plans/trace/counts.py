@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.display import band_baseline
+from rollbook.functions.display import band_baseline, round_half_even
 from rollbook.functions.records import is_scheduled
 from rollbook.operators.counts import (
     ALL_DAY,
     CLASS,
+    cohort_counts,
     daily_absences,
     roster_counts,
-    with_cohort_median,
     with_comparison,
     within_intervals,
     year_counts,
@@ -26,7 +26,7 @@ from rollbook.operators.marks import dated_rows, filled_cells, school_definition
 from rollbook.operators.quantiles import medians
 from rollbook.operators.report import FILE_ORDER
 from rollbook.operators.school_days import school_day_rows
-from rollbook.operators.scope import ScheduledRuns
+from rollbook.operators.scope import Scope
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.plans.trace.view import cohort_view
 from rollbook.sources.district import District
@@ -37,7 +37,7 @@ INTERVAL = ["enter_date", "leave_date"]
 SAVE = ["entry_id", *STAY, "att_date"]
 
 
-def _saves(district: District, due: ScheduledRuns) -> DataFrame:
+def _saves(district: District, due: Scope) -> DataFrame:
     return due.restrict(dated_rows(district.attendance))
 
 
@@ -45,51 +45,51 @@ def _school_days(district: District) -> DataFrame:
     return school_day_rows(district.calendar).withColumnRenamed("cal_date", "att_date")
 
 
-def _compared(district: District, due: ScheduledRuns, *outcome: Column | str) -> DataFrame:
-    compared = with_comparison(roster_counts(district, due, [ALL_DAY]), district.rules)
+def _compared(district: District, due: Scope, *outcome: Column | str) -> DataFrame:
+    compared = with_comparison(cohort_counts(district, due), district.rules)
     return compared.select(*RECORD, ALL_DAY, "num_days_avg_miss", *outcome)
 
 
 @cohort_view
-def current_school_year(district: District, due: ScheduledRuns) -> DataFrame:
+def current_school_year(district: District, due: Scope) -> DataFrame:
     """The school year that is counted. All schools decide it, not just those due."""
     return latest_year(district.enrollments)
 
 
 @cohort_view
-def current_year_rows(district: District, due: ScheduledRuns) -> DataFrame:
+def current_year_rows(district: District, due: Scope) -> DataFrame:
     """The enrollment rows of that year, deleted ones included."""
     return due.restrict(current_year(district.enrollments)).select(*RECORD, *INTERVAL, "deleted")
 
 
 @cohort_view
-def open_and_closed_rows(district: District, due: ScheduledRuns) -> DataFrame:
+def open_and_closed_rows(district: District, due: Scope) -> DataFrame:
     """The year's undeleted enrollment rows, and which of them are still open."""
     rows = due.restrict(current_enrollments(district.enrollments))
     return rows.select(*RECORD, *INTERVAL, is_open().alias("is_open"))
 
 
 @cohort_view
-def counted_intervals(district: District, due: ScheduledRuns) -> DataFrame:
+def counted_intervals(district: District, due: Scope) -> DataFrame:
     """The distinct intervals that are counted, with the open ones ended on the run date."""
     return report_intervals(district.enrollments, due).select(*STAY, *INTERVAL, "filings")
 
 
 @cohort_view
-def school_day_saves(district: District, due: ScheduledRuns) -> DataFrame:
+def school_day_saves(district: District, due: Scope) -> DataFrame:
     """The undeleted attendance rows that are dated on a school day."""
     saves = _saves(district, due).join(_school_days(district), ["school_id", "att_date"], "left_semi")
     return saves.select(*SAVE, *COUNTED_CELLS)
 
 
 @cohort_view
-def saved_cells(district: District, due: ScheduledRuns) -> DataFrame:
+def saved_cells(district: District, due: Scope) -> DataFrame:
     """The counted cells of the undeleted attendance rows as typed, blank ones included."""
     return unpivot_cells(_saves(district, due), SAVE)
 
 
 @cohort_view
-def cell_meanings(district: District, due: ScheduledRuns) -> DataFrame:
+def cell_meanings(district: District, due: Scope) -> DataFrame:
     """What the school means by the code in each filled cell; null if it has not defined it."""
     marks = filled_cells(_saves(district, due), SAVE)
     defined = marks.join(school_definitions(district.absence_codes), ["school_id", "code"], "left")
@@ -97,7 +97,7 @@ def cell_meanings(district: District, due: ScheduledRuns) -> DataFrame:
 
 
 @cohort_view
-def cell_schedules(district: District, due: ScheduledRuns) -> DataFrame:
+def cell_schedules(district: District, due: Scope) -> DataFrame:
     """For each filled cell and each bell schedule of its school day: whether its slot met."""
     bells = _school_days(district).select("school_id", "att_date", "bell").distinct()
     marks = filled_cells(_saves(district, due), SAVE).join(bells, ["school_id", "att_date"])
@@ -105,7 +105,7 @@ def cell_schedules(district: District, due: ScheduledRuns) -> DataFrame:
 
 
 @cohort_view
-def covered_absences(district: District, due: ScheduledRuns) -> DataFrame:
+def covered_absences(district: District, due: Scope) -> DataFrame:
     """Each missed day once for every interval that covers it, which is how often it is counted."""
     intervals = report_intervals(district.enrollments, due)
     covered = within_intervals(daily_absences(district, due, [ALL_DAY]), intervals)
@@ -114,74 +114,74 @@ def covered_absences(district: District, due: ScheduledRuns) -> DataFrame:
 
 
 @cohort_view
-def missed_days(district: District, due: ScheduledRuns) -> DataFrame:
+def missed_days(district: District, due: Scope) -> DataFrame:
     """The all-day absences of every stay, on the roster or not."""
     return year_counts(district, due, [ALL_DAY]).select(*STAY, ALL_DAY)
 
 
 @cohort_view
-def missed_classes(district: District, due: ScheduledRuns) -> DataFrame:
+def missed_classes(district: District, due: Scope) -> DataFrame:
     """The class absences of every stay, on the roster or not."""
     return year_counts(district, due, [CLASS]).select(*STAY, CLASS)
 
 
 @cohort_view
-def enrolled_days(district: District, due: ScheduledRuns) -> DataFrame:
+def enrolled_days(district: District, due: Scope) -> DataFrame:
     """The distinct school days of every stay, on the roster or not."""
     return year_counts(district, due, []).select(*STAY, "num_days_enr")
 
 
 @cohort_view
-def counted_roster(district: District, due: ScheduledRuns) -> DataFrame:
+def counted_roster(district: District, due: Scope) -> DataFrame:
     """The roster rows that get a report, because their stay covers a school day."""
     return roster_counts(district, due, []).select(*RECORD, "school_name", "counselor", "num_days_enr")
 
 
 @cohort_view
-def sorted_counts(district: District, due: ScheduledRuns) -> DataFrame:
+def sorted_counts(district: District, due: Scope) -> DataFrame:
     """The cohort's counts in the order of the report files, fewest class absences first."""
     return roster_counts(district, due).select(*COUNT_COLUMNS).orderBy(*FILE_ORDER)
 
 
 @cohort_view
-def exact_median(district: District, due: ScheduledRuns) -> DataFrame:
+def exact_median(district: District, due: Scope) -> DataFrame:
     """The cohort's median of missed days before it is rounded."""
     return medians(roster_counts(district, due, [ALL_DAY]), ["run_date"], ALL_DAY)
 
 
 @cohort_view
-def cohort_medians(district: District, due: ScheduledRuns) -> DataFrame:
+def cohort_medians(district: District, due: Scope) -> DataFrame:
     """Each student's missed days beside the cohort's rounded median."""
     return _compared(district, due)
 
 
 @cohort_view
-def school_medians(district: District, due: ScheduledRuns) -> DataFrame:
-    """The rounded median that each student would be shown if their school were a cohort of its own."""
-    counts = with_cohort_median(roster_counts(district, due, [ALL_DAY]), by=["school_id"])
-    return counts.select(*RECORD, ALL_DAY, "num_days_avg_miss")
+def school_medians(district: District, due: Scope) -> DataFrame:
+    """Each school's own median, and how it would be rounded if the school were a cohort alone."""
+    by_school = medians(roster_counts(district, due, [ALL_DAY]), ["school_id"], ALL_DAY)
+    return by_school.withColumn("num_days_avg_miss", round_half_even(F.col("median")))
 
 
 @cohort_view
-def band_baselines(district: District, due: ScheduledRuns) -> DataFrame:
+def band_baselines(district: District, due: Scope) -> DataFrame:
     """The most days that each student could have missed and still be green."""
     baseline = band_baseline(F.col("num_days_avg_miss"), district.rules)
     return _compared(district, due, baseline.alias("baseline"))
 
 
 @cohort_view
-def student_bars(district: District, due: ScheduledRuns) -> DataFrame:
+def student_bars(district: District, due: Scope) -> DataFrame:
     """The width of each student's own bar."""
     return _compared(district, due, "stumiss_width")
 
 
 @cohort_view
-def cohort_bars(district: District, due: ScheduledRuns) -> DataFrame:
+def cohort_bars(district: District, due: Scope) -> DataFrame:
     """The width of the cohort's bar in each student's message."""
     return _compared(district, due, "avgmiss_width")
 
 
 @cohort_view
-def bands(district: District, due: ScheduledRuns) -> DataFrame:
+def bands(district: District, due: Scope) -> DataFrame:
     """The colour of each student's bar."""
     return _compared(district, due, "abs_graph_bg")

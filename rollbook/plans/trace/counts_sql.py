@@ -56,10 +56,10 @@ EXACT_MEDIAN = f"{_STEPS} SELECT run_date, median(num_all_day_abs) AS median FRO
 
 COHORT_MEDIANS = f"{_COMPARED} FROM comparison"
 
-SCHOOL_MEDIANS = f"""{_RECORDS}, num_all_day_abs,
-    CAST(round_even(median(num_all_day_abs) OVER (PARTITION BY school_id), 0) AS BIGINT)
-        AS num_days_avg_miss
-FROM counts"""
+SCHOOL_MEDIANS = f"""{_STEPS}
+SELECT school_id, median(num_all_day_abs) AS median,
+    CAST(round_even(median(num_all_day_abs), 0) AS BIGINT) AS num_days_avg_miss
+FROM counts GROUP BY ALL"""
 
 BAND_BASELINES = f"{_COMPARED}, greatest(3, m) AS baseline FROM comparison"
 

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.operators.scope import ScheduledRuns, open_cohort
+from rollbook.operators.scope import Scope, open_cohort
 from rollbook.sources.district import District
 
 
-def cohort_view(step: Callable[[District, ScheduledRuns], DataFrame]) -> Callable[..., DataFrame]:
+def cohort_view(step: Callable[[District, Scope], DataFrame]) -> Callable[..., DataFrame]:
     """Make a job ``(spark, data_dir, *, run_date)`` of a step on the district and the schools due."""
 
     def job(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -4,6 +4,7 @@ The student information system enforces no keys: any column may be null and any
 Timestamps carry no zone, so no result depends on the session's time zone.
 """
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -39,6 +40,8 @@ SCHEMAS = {
 
 # A stay is one student at one school. ``student_id`` follows the child across schools.
 STAY = ["school_id", "student_no"]
+# The same key for large joins and windows. They sort much faster with the selective column first.
+STAY_JOIN = ["student_no", "school_id"]
 # The attendance rows of one stay and day number are versions of each other.
 STUDENT_DAY = [*STAY, "day_no"]
 
@@ -74,3 +77,8 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
 def declared_schema(name: str) -> StructType:
     """The schema of one of the district's tables."""
     return StructType.fromDDL(SCHEMAS[name])
+
+
+def ddl_of(rows: DataFrame) -> str:
+    """The columns of a frame in the form in which schemas are declared."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)

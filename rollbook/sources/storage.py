@@ -59,16 +59,19 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def _writer(rows: DataFrame, divided_by: str | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, divided_by: str | None, rebalance: bool = True) -> DataFrameWriter:
+    """Rebalancing gives each value of ``divided_by`` a few full files, and still spreads a large
+    value over many tasks. It is not worth its shuffle if there are only a handful of values."""
     if divided_by is None:
         return rows.write
-    # Rebalancing gives each value a few full files and still splits a large value over many tasks.
-    return rows.hint("rebalance", divided_by).write.partitionBy(divided_by)
+    return (rows.hint("rebalance", divided_by) if rebalance else rows).write.partitionBy(divided_by)
 
 
-def replace_table(rows: DataFrame, path: str, divided_by: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Write ``rows`` in place of the table's earlier content and return the stored table."""
-    _writer(rows, divided_by).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+    _writer(rows, divided_by, rebalance).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 
 
@@ -77,9 +80,9 @@ def replace_partitions(rows: DataFrame, path: str, divided_by: str) -> None:
     _writer(rows, divided_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
-def append_rows(rows: DataFrame, path: str, divided_by: str | None = None) -> None:
+def append_rows(rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True) -> None:
     """Add ``rows`` to a table."""
-    _writer(rows, divided_by).parquet(path, "append")
+    _writer(rows, divided_by, rebalance).parquet(path, "append")
 
 
 def not_yet_stored(

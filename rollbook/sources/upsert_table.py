@@ -4,13 +4,15 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.config import Tuning
+from rollbook.operators.ordering import leading_rows
 from rollbook.sources.storage import matching_paths, no_rows
 
 _NUMBER = "commit_no"
@@ -41,34 +43,33 @@ class UpsertTable:
     keys: Sequence[str]
     precedence: Sequence[Column] = ()
 
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label has been applied."""
-        return any(commit.label == label for commit in self._commits())
+    def labels(self) -> list[str]:
+        """The labels of the batches applied so far."""
+        return [commit.label for commit in self._commits() if commit.kind == _CHANGES]
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Apply a batch that states each of its keys once, unless it has been applied before."""
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a batch label may hold only letters, digits and '_', not {label!r}")
-        if self.has(label):
+        if label in self.labels():
             return
         self._write(rows, _CHANGES, label)
         if len(self._live()) > Tuning.of(self.spark).max_live_commits:
             self.compact()
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its columns.
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood just before the batch with that label."""
+        live = self._live(before)
+        return self._merged(self._load(live), live)
 
-        ``matching`` holds some of the key columns and is applied before the commits are merged.
-        """
+    def touched_by(self, label: str, group: Sequence[str]) -> DataFrame:
+        """The current rows of just the groups that a batch names. ``group`` is part of the key."""
         live = self._live()
         rows = self._load(live)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        if len(live) > 1:
-            # A key occurs in at most ``max_live_commits`` commits, which bounds the window.
-            best = Window.partitionBy(*self.keys).orderBy(*self.precedence, F.desc(_NUMBER))
-            rows = rows.withColumn("rank", F.rank().over(best)).where("rank = 1").drop("rank")
-        return rows.drop(_NUMBER)
+        if [commit.label for commit in live] != [label]:
+            named = self.changes(label).select(*group).distinct()
+            rows = rows.join(named, list(group), "left_semi").select(*rows.columns)
+        return self._merged(rows, live)
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one batch brought."""
@@ -84,6 +85,12 @@ class UpsertTable:
         live = self._live()
         return [commit.path for commit in self._commits() if commit not in live]
 
+    def _merged(self, rows: DataFrame, live: list[_Commit]) -> DataFrame:
+        if len(live) > 1:
+            # A key occurs in at most ``max_live_commits`` commits, so no key can be hot.
+            rows = leading_rows(rows, self.keys, [*self.precedence, F.desc(_NUMBER)])
+        return rows.drop(_NUMBER)
+
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = max((commit.number for commit in self._commits()), default=0) + 1
         # The random suffix keeps a retry clear of what a failed attempt left behind.
@@ -103,8 +110,8 @@ class UpsertTable:
             commits.append(_Commit(int(number), kind, label, folder))
         return commits
 
-    def _live(self) -> list[_Commit]:
-        commits = self._commits()
+    def _live(self, before: str | None = None) -> list[_Commit]:
+        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
         start = max((c.number for c in commits if c.kind == _SNAPSHOT), default=0)
         return [commit for commit in commits if commit.number >= start]
 

@@ -13,10 +13,16 @@ from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.roster import mail_contacts
 from rollbook.operators.versions import SAVE_ORDER, save, versions
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY, STUDENT_DAY
+from rollbook.sources.schemas import STAY, STAY_JOIN, STUDENT_DAY
 from rollbook.sources.storage import job_folder
 from rollbook.sources.upsert_table import UpsertTable
-from rollbook.streaming.runner import attendance_stream, run_batches, run_upserts
+from rollbook.streaming.runner import (
+    attendance_stream,
+    distinct_by_bucket,
+    run_batches,
+    run_rollup,
+    run_upserts,
+)
 
 NOTICES_SCHEMA = "student_id bigint, att_date date, address string, first_recorded timestamp_ntz"
 ABSENCES_SCHEMA = "school_id bigint, student_no bigint, att_date date, reached_at timestamp_ntz"
@@ -83,11 +89,11 @@ def stream_threshold_alerts(
     absences = UpsertTable(spark, f"{folder}/absences", ABSENCES_SCHEMA, day, [F.asc("reached_at")])
     alerts = UpsertTable(spark, f"{folder}/table", ALERTS_SCHEMA, [*STAY, "threshold"])
     # One row per date, so the window is bounded by the calendar.
-    absences_before = F.row_number().over(Window.partitionBy(*STAY).orderBy("reached_at", "att_date")) - 1
+    absences_before = F.row_number().over(Window.partitionBy(*STAY_JOIN).orderBy("reached_at", "att_date")) - 1
 
     def amend(batch: DataFrame, label: str) -> None:
         absences.upsert(batch.groupBy(*day).agg(F.min("recorded_at").alias("reached_at")), label)
-        touched = absences.read(matching=absences.changes(label).select(*STAY).distinct())
+        touched = absences.touched_by(label, STAY_JOIN)
         passing = touched.withColumn("threshold", absences_before).where(
             F.col("threshold").isin(rules.band_floor, rules.band_floor * rules.band_factor)
         )
@@ -167,7 +173,7 @@ def stream_excuse_matches(
 
     def rematch(batch: DataFrame, label: str) -> None:
         saves.upsert(batch.distinct(), label)
-        touched = saves.read(matching=saves.changes(label).select(*STUDENT_DAY).distinct())
+        touched = saves.touched_by(label, [*STAY_JOIN, "day_no"])
         matches.upsert(match_excuses(touched, rules, timedelta(hours=within_hours)), label)
 
     relevant = (
@@ -184,23 +190,31 @@ def stream_illness_windows(
 ) -> DataFrame:
     """Count each school's illness reports and ill students over windows that start every midnight.
 
-    Reports are counted when their entry id is first seen, and students when they are first seen in
-    a window. Both counts are exact, and open windows are stored like closed ones.
+    A report belongs to one day, so reports are counted per day and then added to each window that
+    holds it. A student can be ill on several days and is counted per window. Both counts are exact,
+    and open windows are stored like closed ones.
     """
     district = District(spark, data_dir)
-    keys = ["school_id", "window_start"]
-    reports = (
+    saved_on, is_report = F.col("recorded_at").cast("date"), F.col("is_report")
+
+    def member(column: str, days_back: int) -> Column:
+        day = F.date_sub(saved_on, days_back).alias("day")
+        return F.struct(F.lit(column == "entry_id").alias("is_report"), day, F.col(column).alias("member"))
+
+    members = [member("entry_id", 0), *[member("student_no", back) for back in range(window_days)]]
+    illnesses = (
         attendance_stream(district)
         .where(is_undeleted() & all_known("school_id"))
         .where(as_code("all_day") == district.rules.illness_code)
-        .select("entry_id", *STAY, F.col("recorded_at").cast("date").alias("day"))
+        .select("school_id", F.inline(F.array(*members)))
     )
-    starts = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day")).alias("window_start")
-    new_reports = reports.dropDuplicates(["entry_id"]).select("school_id", starts, "entry_id")
-    new_students = reports.select("school_id", starts, "student_no").dropDuplicates()
-    windows = (
-        new_reports.unionByName(new_students, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("entry_id").alias("reports"), F.count("student_no").alias("students"))
+    first_start = F.when(is_report, F.date_sub("day", window_days - 1)).otherwise(F.col("day"))
+    parts = distinct_by_bucket(illnesses, ["day", "school_id", "is_report"], "member").withColumn(
+        "window_start", F.explode(F.sequence(first_start, "day"))
     )
-    return run_upserts(windows, keys, job_folder(spark, output_dir, "illness_windows"))
+    totals = [
+        F.sum(F.when(counted, F.col("members"))).alias(name)
+        for name, counted in {"reports": is_report, "students": ~is_report}.items()
+    ]
+    folder = job_folder(spark, output_dir, "illness_windows")
+    return run_rollup(parts, ["school_id", "window_start"], ["is_report", "day", "bucket"], totals, folder)

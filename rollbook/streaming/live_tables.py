@@ -15,8 +15,14 @@ from rollbook.operators.totals import RunningTotals
 from rollbook.operators.versions import save
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, STAY, STUDENT_DAY
-from rollbook.sources.storage import job_folder, read_table
-from rollbook.streaming.runner import attendance_stream, run_batches, run_query, run_upserts
+from rollbook.sources.storage import append_rows, job_folder, not_yet_stored, read_table
+from rollbook.streaming.runner import (
+    attendance_stream,
+    distinct_by_bucket,
+    run_batches,
+    run_rollup,
+    run_upserts,
+)
 
 
 def stream_attendance_ingest(
@@ -24,49 +30,42 @@ def stream_attendance_ingest(
 ) -> DataFrame:
     """Land every save exactly once in a clean table, with codes normalized and late saves flagged.
 
-    A repeated delivery is recognized by its entry id, however long after the first it comes.
+    The table itself is the memory of what has arrived. A batch adds only the entry ids that it
+    lacks, so neither a repeat months later nor a replayed batch adds anything, and the query needs
+    no state. Only the files whose ids overlap the batch's are consulted.
     """
     folder = job_folder(spark, output_dir, "clean_attendance")
+    path = f"{folder}/table"
     is_late = days_late(F.col("recorded_at"), F.col("att_date")) > late_after_days
-    clean = (
-        attendance_stream(District(spark, data_dir))
-        .select(
-            "entry_id",
-            *STUDENT_DAY,
-            "att_date",
-            *[code_or_null(cell).alias(cell) for cell in ALL_CELLS],
-            "deleted",
-            "recorded_at",
-            is_late.alias("is_late"),
-        )
-        .dropDuplicates(["entry_id"])
+    clean = attendance_stream(District(spark, data_dir)).select(
+        "entry_id",
+        *STUDENT_DAY,
+        "att_date",
+        *[code_or_null(cell).alias(cell) for cell in ALL_CELLS],
+        "deleted",
+        "recorded_at",
+        is_late.alias("is_late"),
     )
-    path = f"{folder}/table"
-    run_query(spark, clean.writeStream.format("parquet").option("path", path), folder)
-    return read_table(spark, path, clean.schema)
 
+    def land(batch: DataFrame, _label: str) -> None:
+        in_range = F.col("entry_id").between(*batch.agg(F.min("entry_id"), F.max("entry_id")).first())
+        append_rows(not_yet_stored(batch.distinct(), path, ["entry_id"], in_range), path)
 
-def stream_daily_counts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
-    """Keep the exact number of students per school, day and all-day code, and its latest save.
+    run_batches(clean, folder, land)
+    return read_table(spark, path, clean.schema)
 
-    A student is counted when first seen under a code, while every save may move the time on. The
-    state has one small entry per student and code, never a school's whole list.
-    """
+
+def stream_daily_counts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Keep the exact number of students per school, day and all-day code, and its latest save."""
     keys = ["school_id", "att_date", "code"]
     marks = (
         dated_rows(attendance_stream(District(spark, data_dir)))
         .where(is_filled("all_day"))
         .withColumn("code", as_code("all_day"))
     )
-    first_seen = marks.select(*keys, "student_no").dropDuplicates()
-    counts = (
-        first_seen.unionByName(marks.select(*keys, "recorded_at"), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.count("student_no").alias("students"), F.max("recorded_at").alias("last_recorded"))
-    )
-    return run_upserts(counts, keys, job_folder(spark, output_dir, "daily_counts"))
+    parts = distinct_by_bucket(marks, keys, "student_no", F.max("recorded_at").alias("latest"))
+    totals = [F.sum("members").alias("students"), F.max("latest").alias("last_recorded")]
+    return run_rollup(parts, keys, ["bucket"], totals, job_folder(spark, output_dir, "daily_counts"))
 
 
 def stream_absence_totals(
@@ -104,6 +103,6 @@ def stream_week_grid(
         .where(all_known(*STAY))
         .join(F.broadcast(days), F.col("att_date") == F.col("cal_date"))
         .groupBy(*STAY)
-        .agg(*[code_on(day) for day in range(1, district.rules.report_days + 1)])
+        .agg(*[code_on(day) for day in district.rules.day_numbers])
     )
     return run_upserts(grid, STAY, job_folder(spark, output_dir, f"week_grid/{run_date}"))

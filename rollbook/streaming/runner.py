@@ -4,19 +4,28 @@ A query's progress and state are checkpointed beside its tables. After a stop Sp
 batch that was under way with the same number, and the tables skip a number that they have seen.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config import Tuning
+from rollbook.session import session_defaults
 from rollbook.sources.district import District
-from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.schemas import SCHEMAS, ddl_of
 from rollbook.sources.upsert_table import UpsertTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark the state covers the school year, so it is kept off the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# A bucket holds 2**12 consecutive ids.
+_BUCKET_BITS = 12
 
 
 def attendance_stream(district: District) -> DataFrame:
@@ -30,48 +39,66 @@ def attendance_stream(district: District) -> DataFrame:
     )
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a query starts, fill in the state settings that the session leaves open."""
-    defaults = {
-        # Without a watermark the state covers the school year, so it is kept off the heap.
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    }
-    unset = defaults.keys() - spark.conf.getAll.keys()
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
+def run_batches(updates: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]) -> None:
+    """Hand each batch of new or changed rows to ``apply``, with a label that a replay repeats.
 
-def run_query(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run until the stream has caught up, or for good if ``stream_interval`` is set."""
+    Returns when the stream has caught up, or runs for good if ``stream_interval`` is set.
+    """
+    spark = updates.sparkSession
     interval = Tuning.of(spark).stream_interval
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(spark):
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+    writer = (
+        updates.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, number: apply(batch, f"batch_{number}"))
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    )
+    with session_defaults(spark, _STATE_SETTINGS):
+        query = writer.start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_batches(updates: DataFrame, folder: str, apply: Callable[[DataFrame, str], None]) -> None:
-    """Hand each batch of new or changed rows to ``apply``, with a label that a replay repeats."""
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, number: apply(batch, f"batch_{number}")
-    )
-    run_query(updates.sparkSession, writer, folder)
+def _store_updates(table: UpsertTable, batch: DataFrame, label: str) -> None:
+    if label in table.labels():
+        # Spark saves a batch's state while computing it, so a replay has to be computed too.
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, label)
 
 
 def run_upserts(updates: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Upsert the rows that each batch changes into a stored table, and return that table."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in updates.dtypes)
-    table = UpsertTable(updates.sparkSession, f"{folder}/table", schema, keys)
-    run_batches(updates, folder, table.upsert)
+    table = UpsertTable(updates.sparkSession, f"{folder}/table", ddl_of(updates), keys)
+    run_batches(updates, folder, partial(_store_updates, table))
+    return table.read()
+
+
+def distinct_by_bucket(rows: DataFrame, keys: Sequence[str], member: str, *more: Column) -> DataFrame:
+    """Count the distinct values of the id ``member`` exactly, per group and ``bucket`` of ids.
+
+    The buckets of a group add up to its distinct count. They bound every state row, and spread a
+    large group over many tasks.
+    """
+    bucket = F.shiftright(member, _BUCKET_BITS).alias("bucket")
+    return rows.groupBy(*keys, bucket).agg(F.size(F.collect_set(member)).alias("members"), *more)
+
+
+def run_rollup(
+    parts: DataFrame, keys: Sequence[str], part_keys: Sequence[str], totals: Sequence[Column], folder: str
+) -> DataFrame:
+    """Store the changing parts of each group, and keep and return a table of the groups' totals."""
+
+    def rolled_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*totals)
+
+    spark = parts.sparkSession
+    stored = UpsertTable(spark, f"{folder}/parts", ddl_of(parts), [*keys, *part_keys])
+    table = UpsertTable(spark, f"{folder}/table", ddl_of(rolled_up(parts)), keys)
+
+    def update(batch: DataFrame, label: str) -> None:
+        _store_updates(stored, batch, label)
+        table.upsert(rolled_up(stored.touched_by(label, keys)), label)
+
+    run_batches(parts, folder, update)
     return table.read()
