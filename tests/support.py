@@ -1,9 +1,10 @@
 """Helpers for writing small districts and comparing Spark results with DuckDB's."""
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -88,6 +89,30 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     return expected.num_rows
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(frame: DataFrame) -> None:
+    """The plan has no join without a key and runs no Python on the executors."""
+    plan = plan_of(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"):
+        assert operator not in plan, f"the plan has a {operator}"
+
+
+def job_name(job: Callable) -> str:
+    """The id of a test that is run for several jobs."""
+    return job.__name__
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never gives two of them the same name."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by all their columns."""
     chosen = frame.select(*columns) if columns else frame
