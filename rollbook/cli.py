@@ -11,15 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rollbook.models import (
-    adjusted_rates,
-    chronic_risk,
-    excuses,
-    forecast,
-    marking_staff,
-    message_effect,
-    profiles,
-)
+from rollbook.models import adjusted_rates, chronic_risk, excuses, forecast, marking_staff, message_effect, profiles
 from rollbook.plans import (
     ad_hoc,
     audits,
@@ -59,6 +51,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "*", "metavar": "ID"},
     Sequence[int] | None: {"type": int, "nargs": "*", "metavar": "ID"},
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
 }

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.operators.joins import broadcast_if_small
-from rollbook.operators.ledger import (
-    absence_rate,
-    day_totals,
-    days_of,
-    head_counts,
-    student_months,
-)
+from rollbook.operators.ledger import absence_rate, day_totals, days_of, head_counts, student_months
 from rollbook.sources.district import District
 from rollbook.sources.schemas import STAY
 from rollbook.sources.storage import checkpointed

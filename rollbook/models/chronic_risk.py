@@ -15,7 +15,7 @@ from rollbook.sources.storage import checkpointed, job_folder
 
 CHRONIC_PERCENT = 10
 MIN_DAYS_PER_TERM = 20
-# One student in this many is kept out of training, to judge the model by. All are scored.
+# One student in this many is kept out of training, to test the model on. All are scored.
 HELD_OUT_ONE_IN = 5
 
 

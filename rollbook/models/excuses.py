@@ -95,9 +95,7 @@ def excuse_likelihood(
     """
     cases = checkpointed(_cases_with_history(District(spark, data_dir), split_date))
     fit = fit_logistic(cases.where("is_training"), _features(), "excused_by_split")
-    scored = cases.where(~F.col("is_training")).select(
-        *STUDENT_DAY, "excused", fit.probability.alias("probability")
-    )
+    scored = cases.where(~F.col("is_training")).select(*STUDENT_DAY, "excused", fit.probability.alias("probability"))
     report_quality(
         prediction_quality(scored, "excused", "probability", fit.training_share),
         job_folder(spark, output_dir, "excuse_likelihood"),

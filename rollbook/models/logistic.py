@@ -31,9 +31,7 @@ class LogisticFit:
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: str) -> LogisticFit:
     """Fit a model of the boolean ``label``. Without both outcomes it predicts a smoothed share."""
     rounded = F.array(*[F.round(feature.cast("double"), FEATURE_DECIMALS) for feature in features])
-    points = checkpointed(
-        training.groupBy(rounded.alias("features"), F.col(label).cast("int").alias("label")).count()
-    )
+    points = checkpointed(training.groupBy(rounded.alias("features"), F.col(label).cast("int").alias("label")).count())
     outcomes = dict(points.groupBy("label").sum("count").collect())
     rows, positives = sum(outcomes.values()), outcomes.get(1, 0)
     if len(outcomes) < 2:

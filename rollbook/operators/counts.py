@@ -72,9 +72,7 @@ def absence_sums(intervals: DataFrame, daily: DataFrame, measures: Sequence[str]
 
 def enrolled_day_numbers(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per run and stay that covers a school day: ``num_days_enr``, its distinct day numbers."""
-    covered = days_between(
-        F.col("open_days"), F.col("origin"), F.col("enter_date"), F.col("leave_date")
-    )
+    covered = days_between(F.col("open_days"), F.col("origin"), F.col("enter_date"), F.col("leave_date"))
     numbered = F.when(F.col("block").isNotNull(), F.bit_count("covered")).otherwise(0)
     # Moving the intervals before they fan out into blocks spares both aggregations a shuffle.
     return (
@@ -98,9 +96,7 @@ def year_counts(district: District, scope: Scope, measures: Sequence[str]) -> Da
     return enrolled.join(missed, RUN_STAY, "left").fillna(0, list(measures))
 
 
-def roster_counts(
-    district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY, CLASS)
-) -> DataFrame:
+def roster_counts(district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY, CLASS)) -> DataFrame:
     """The roster rows that cover a school day, with their counts and letter language ``cl``.
 
     Asking for ``ALL_DAY`` alone leaves the period columns of the attendance table unread, and

@@ -7,14 +7,7 @@ from rollbook.config import Rules
 from rollbook.functions.dates import iso_text
 from rollbook.functions.display import legend_text
 from rollbook.functions.text import html_escaped, or_empty
-from rollbook.operators.report import (
-    COMPARISON_FIELDS,
-    cell_names,
-    cell_values,
-    heading,
-    legend_labels,
-    merge_spelling,
-)
+from rollbook.operators.report import COMPARISON_FIELDS, cell_names, cell_values, heading, legend_labels, merge_spelling
 
 PLACEHOLDER = r"\{\{([A-Za-z0-9_.]+)\}\}"
 
@@ -25,9 +18,7 @@ def with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
     Without a template in that language the layout's default is used. Should two templates claim
     the same place, the first by name wins, so that routing never repeats a row.
     """
-    choices = templates.groupBy("layout", F.col("lang").alias("cl")).agg(
-        F.min("template_name").alias("translated")
-    )
+    choices = templates.groupBy("layout", F.col("lang").alias("cl")).agg(F.min("template_name").alias("translated"))
     defaults = choices.where(F.col("cl").isNull()).select("layout", F.col("translated").alias("usual"))
     return (
         rows.join(choices, ["layout", "cl"], "left")

@@ -6,17 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """One row per group and value, for values that have few distinct levels, such as day counts.
 
     ``frequency`` counts the rows with the value, ``below`` the group's rows with a smaller one
-    and ``total`` all rows of the group.
+    and ``total`` all rows of the group. With ``weight``, each row stands for that many.
     """
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("frequency"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("frequency"))
         .withColumns(
             {
                 "below": F.sum("frequency").over(ascending) - F.col("frequency"),
@@ -54,15 +54,15 @@ def bucketed_medians(rows: DataFrame, keys: Sequence[str], value: str, width: in
     A histogram of buckets of the given width locates the middle; only the one or two buckets
     that hold it are then resolved to single values. The keys must not be null.
     """
-    bucketed = rows.withColumn("bucket", F.floor(F.col(value) / width))
+    bucketed = rows.groupBy(*keys, value).count().withColumn("bucket", F.floor(F.col(value) / width))
     in_bucket = [*keys, "bucket"]
     middle = (
-        histogram(bucketed, keys, "bucket")
+        histogram(bucketed, keys, "bucket", "count")
         .where(_holds_middle())
         .select(*in_bucket, F.col("below").alias("skipped"), F.col("total").alias("group_total"))
     )
     return (
-        histogram(bucketed.join(middle, in_bucket), [*in_bucket, "skipped", "group_total"], value)
+        histogram(bucketed.join(middle, in_bucket), [*in_bucket, "skipped", "group_total"], value, "count")
         .withColumns({"below": F.col("below") + F.col("skipped"), "total": F.col("group_total")})
         .groupBy(*keys, "total")
         .agg(median_of(value).alias("median"))

@@ -77,7 +77,10 @@ def cell_names(rules: Rules) -> list[str]:
 
 
 def cell_values(rules: Rules) -> Column:
-    """The text and background of every cell of a compact row, as one array. Blank means present."""
+    """The text and background of every cell of a compact row, as one array. Blank means present.
+
+    Few cells are marked, so the array is laid out from the marks and the runs of blanks between.
+    """
     size = rules.report_days * len(COUNTED_CELLS)
 
     def blanks(cells: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import Rules
 from rollbook.functions.display import counselor_shown
-from rollbook.functions.records import is_eligible, is_willing_contact
+from rollbook.functions.records import all_known, is_eligible, is_willing_contact
 from rollbook.functions.text import as_code, folded, is_filled
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.scope import Scope
@@ -120,18 +120,19 @@ def family_addresses(students: DataFrame, contacts: DataFrame, rules: Rules) ->
     records that lead to the address, and so the first run date on which it applies. Parent and
     contact addresses are stacked rather than paired, so their numbers add instead of multiplying.
     """
-    known = students.where(F.col("student_id").isNotNull())
+    known = students.where(all_known("student_id"))
     parents = known.where(is_filled("parent_email")).select(
         "student_id", folded("parent_email").alias("address"), "enter_date"
     )
-    first_entries = known.groupBy("student_id").agg(F.min("enter_date").alias("enter_date"))
-    others = (
-        mail_contacts(contacts, rules)
-        .select("student_id", folded("email").alias("address"))
-        .join(first_entries, "student_id")
+    others = mail_contacts(contacts, rules).select(
+        "student_id", folded("email").alias("address"), F.lit(True).alias("is_contact")
     )
+    first_entries = known.groupBy("student_id").agg(F.min("enter_date").alias("first_entry"))
+    known_since = F.when(F.col("is_contact"), F.col("first_entry")).otherwise(F.col("enter_date"))
     return (
-        parents.unionByName(others)
+        parents.unionByName(others, allowMissingColumns=True)
         .groupBy("student_id", "address")
-        .agg(F.min("enter_date").alias("known_since"))
+        .agg(F.min("enter_date").alias("enter_date"), F.bool_or("is_contact").alias("is_contact"))
+        .join(first_entries, "student_id")
+        .select("student_id", "address", known_since.alias("known_since"))
     )

@@ -12,16 +12,11 @@ from rollbook.functions.text import as_code
 from rollbook.operators.counts import ALL_DAY, roster_counts
 from rollbook.operators.enrollment import current_enrollments
 from rollbook.operators.ledger import student_totals
-from rollbook.operators.marks import (
-    absences,
-    filled_cells,
-    school_definitions,
-    sheet_definitions,
-)
+from rollbook.operators.marks import absences, filled_cells, school_definitions, sheet_definitions
 from rollbook.operators.school_days import school_dates
 from rollbook.operators.scope import SingleRun
 from rollbook.sources.district import District
-from rollbook.sources.schemas import COUNTED_CELLS, STAY, STUDENT_DAY
+from rollbook.sources.schemas import STAY, STAY_JOIN, STUDENT_DAY
 
 # The key that the jobs assume for each table, although the source does not enforce it.
 ASSUMED_KEYS = {
@@ -71,14 +66,11 @@ def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
-def orphan_marks(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def orphan_marks(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The saves that drop out of the year's counts for want of a student, school day or enrollment."""
     district = District(spark, data_dir)
     columns = ["entry_id", *STAY, "att_date"]
     saves = district.attendance.where(is_undeleted()).select(*columns)
-    has_key = all_known(*STAY, "att_date")
 
     # One interval per entry date, so a stay's list is bounded by the calendar.
     intervals = (
@@ -86,39 +78,36 @@ def orphan_marks(
         .where(all_known(*STAY, "enter_date"))
         .groupBy(*STAY, "enter_date")
         .agg(F.max(F.coalesce("leave_date", F.lit(run_date))).alias("leave_date"))
-        .groupBy(*STAY)
+        .groupBy(*STAY_JOIN)
         .agg(F.collect_list(F.struct("enter_date", "leave_date")).alias("intervals"))
     )
     stays = (
         district.students.where(is_undeleted() & all_known(*STAY))
-        .select(*STAY, F.lit(True).alias("known"))
+        .select(*STAY_JOIN, F.lit(True).alias("known"))
         .distinct()
-        .join(intervals, STAY, "left")
+        .join(intervals, STAY_JOIN, "left")
     )
     open_days = school_dates(district.calendar).select(
         "school_id", F.col("cal_date").alias("att_date"), F.lit(True).alias("open")
     )
     enrolled = F.exists("intervals", lambda i: F.col("att_date").between(i.enter_date, i.leave_date))
     reason = (
-        F.when(F.col("known").isNull(), "unknown_student")
+        F.when(~all_known(*STAY, "att_date"), "missing_key")
+        .when(F.col("known").isNull(), "unknown_student")
         .when(F.col("open").isNull(), "not_school_day")
         .when(~F.coalesce(enrolled, F.lit(False)), "not_enrolled")
     )
-    # Saves without a key bypass the joins, where they would all land in one task.
+    # Each save meets at most one row in either join, so Spark is free to split a hot or null key.
     return (
-        saves.where(has_key)
-        .join(open_days, ["school_id", "att_date"], "left")
-        .join(stays, STAY, "left")
+        saves.join(open_days, ["school_id", "att_date"], "left")
+        .join(stays, STAY_JOIN, "left")
         .select(*columns, reason.alias("reason"))
         .where(all_known("reason"))
-        .union(saves.where(~has_key).withColumn("reason", F.lit("missing_key")))
         .distinct()
     )
 
 
-def report_overcount_audit(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def report_overcount_audit(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Students whose report states more missed days than there were.
 
     The report counts a day again for each overlapping enrollment and repeated row, and counts
@@ -136,9 +125,7 @@ def report_overcount_audit(
     )
 
 
-def stored_totals_reconciliation(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def stored_totals_reconciliation(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The office's own day counters beside the days that calendar, enrollments and marks give."""
     district = District(spark, data_dir)
     status = (
@@ -188,9 +175,7 @@ def code_definition_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_sample(
-    spark: SparkSession, data_dir: str, *, per_school: int = 25, seed: int = 1
-) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, *, per_school: int = 25, seed: int = 1) -> DataFrame:
     """A repeatable random sample of each school's absences, to check against paper notes.
 
     ``weight`` is the number of absences that each drawn one stands for. The draw ranks absences by

@@ -16,9 +16,7 @@ from rollbook.operators.scope import ScheduledRuns, SingleRun
 from rollbook.sources.district import District
 
 
-def band_transitions(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def band_transitions(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How each student's colour band has moved since the report of a week before.
 
     Each report is banded by its own median. A student with several records at a school is judged
@@ -53,9 +51,7 @@ def band_transitions(
     )
 
 
-def school_grade_comparison(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def school_grade_comparison(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each student's missed days beside the exact medians of their own school and grade.
 
     ``share_below`` is the share of the school that missed strictly fewer days. All three figures
@@ -87,9 +83,7 @@ def counselor_watchlist(
     task before the shuffle.
     """
     district = District(spark, data_dir)
-    worst_first = Window.partitionBy("school_id", "counselor").orderBy(
-        F.desc(CLASS), F.desc(ALL_DAY), "student_no"
-    )
+    worst_first = Window.partitionBy("school_id", "counselor").orderBy(F.desc(CLASS), F.desc(ALL_DAY), "student_no")
     return (
         roster_counts(district, SingleRun(run_date))
         .where(F.col("grade") >= district.rules.counselor_min_grade)
@@ -102,9 +96,7 @@ def counselor_watchlist(
     )
 
 
-def school_recent_days(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def school_recent_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each school's own latest school days, and whether the report shows them.
 
     The anchor school's calendar picks the report days for everyone. Where ``in_report`` is false,

@@ -12,14 +12,7 @@ from rollbook.functions.text import code_or_empty, or_empty
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.quantiles import bucketed_medians, histogram, median_of, percentile_of
 from rollbook.operators.totals import RunningTotals
-from rollbook.operators.versions import (
-    SAVE_ORDER,
-    first_and_newest,
-    newest_first,
-    newest_versions,
-    save,
-    versions,
-)
+from rollbook.operators.versions import SAVE_ORDER, first_and_newest, newest_first, newest_versions, save, versions
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, STAY, STUDENT_DAY
 from rollbook.sources.storage import job_folder, replace_table
@@ -56,9 +49,7 @@ class CurrentMarks:
         return self.table.read().where(is_undeleted()).drop("deleted")
 
 
-def attendance_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def attendance_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the saves, one quarter at a time, into the table of current marks and return it.
 
     A batch is known by its quarter, its size and its last save. A rerun thus skips the quarters
@@ -129,9 +120,7 @@ def mark_history(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     Saves in a row with the same code form a stage, valid until the next one begins.
     """
-    saves = versions(District(spark, data_dir).attendance).select(
-        *STUDENT_DAY, *SAVE_ORDER, _all_day_code()
-    )
+    saves = versions(District(spark, data_dir).attendance).select(*STUDENT_DAY, *SAVE_ORDER, _all_day_code())
     ends_stage = F.col("next.code") != F.col("code")
     is_last_copy = ~F.col("next.entry_id").eqNullSafe(F.col("entry_id"))
     history = (

@@ -79,9 +79,7 @@ def rolling_absence_peak(
     )
 
 
-def truancy_milestones(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def truancy_milestones(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The dates of each student's third, sixth and ninth unexcused day, when letters fall due.
 
     One unexcused period is enough to make the day unexcused. The district sheet, not the school,

@@ -21,9 +21,7 @@ QUANTILE_ACCURACY = 2000
 SKETCH_PRECISION = 14
 
 
-def approx_absence_quantiles(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approx_absence_quantiles(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The median and upper quantiles of students' absence rates per school; null is the district."""
     estimates = F.percentile_approx("rate", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
@@ -51,9 +49,7 @@ def monthly_sketches(district: District) -> DataFrame:
     )
 
 
-def approx_absent_students(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def approx_absent_students(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """How many different students were absent per school and month, and in all totals of these.
 
     One sketch per school and month is stored. The totals come from the stored sketches alone, as

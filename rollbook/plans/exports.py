@@ -22,11 +22,12 @@ from rollbook.operators.report import (
     report_rows,
     wide_report,
 )
-from rollbook.operators.scope import open_cohort
+from rollbook.operators.roster import contact_pairs, eligible_students
+from rollbook.operators.scope import Scope, open_cohort
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.sources.csv_files import read_csv, write_csv
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY, ddl_of
+from rollbook.sources.schemas import STAY, STAY_JOIN, ddl_of
 from rollbook.sources.storage import checkpointed, job_folder, replace_table
 
 PREVIEW_ROWS = 5
@@ -53,9 +54,7 @@ def _head(report: DataFrame, rows: int) -> DataFrame:
     return report.orderBy(*FILE_ORDER).limit(rows)
 
 
-def numbered_report(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def numbered_report(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The weekly report in file order, fewest class absences first, numbered from 0 as ``row_no``."""
     district, scope = open_cohort(spark, data_dir, run_date)
     report = _numbered(report_rows(district, scope, [ALL_DAY, CLASS]))
@@ -98,6 +97,15 @@ def report_preview(
     return _write_merge_file(first, district.rules, job_folder(spark, output_dir, "report_preview"))
 
 
+def _snapshot(district: District, scope: Scope, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Store the counts and the report. Returns the compact rows and the stored report."""
+    folder = job_folder(district.spark, output_dir, "report_snapshot")
+    counts = checkpointed(roster_counts(district, scope).select("run_date", *COUNT_COLUMNS))
+    report = checkpointed(report_from_counts(counts, district, scope))
+    replace_table(counts.drop("run_date"), f"{folder}/counts", divided_by="school_id")
+    return report, replace_table(wide_report(report, district.rules), f"{folder}/report", divided_by="sc")
+
+
 def report_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -106,21 +114,36 @@ def report_snapshot(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the cohort's raw counts and its report as typed tables divided by school."""
-    district, scope = open_cohort(spark, data_dir, run_date)
-    folder = job_folder(spark, output_dir, "report_snapshot")
-    counts = checkpointed(roster_counts(district, scope).select("run_date", *COUNT_COLUMNS))
-    replace_table(counts.select(*COUNT_COLUMNS), f"{folder}/counts", divided_by="school_id")
-    report = wide_report(report_from_counts(counts, district, scope), district.rules)
-    return replace_table(report, f"{folder}/report", divided_by="sc")
+    _, stored = _snapshot(*open_cohort(spark, data_dir, run_date), output_dir)
+    return stored
 
 
-def student_history_export(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+def publish_weekly_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
+    """The whole run of a send day: snapshots, mail-merge CSV, its preview and the mailing list.
+
+    The report is computed once, so that all files agree even while marks are being saved.
+    """
+    district, scope = open_cohort(spark, data_dir, run_date)
+    folder = job_folder(spark, output_dir, f"weekly_report/{run_date}")
+    report, stored = _snapshot(district, scope, folder)
+    _write_merge_file(report, district.rules, f"{folder}/report_csv")
+    _write_merge_file(_head(report, PREVIEW_ROWS), district.rules, f"{folder}/report_preview")
+    addresses = contact_pairs(eligible_students(district, scope), district.contacts, district.rules)
+    write_csv(addresses, f"{folder}/mailing_list", quote_empty=False)
+    return stored
+
+
+def student_history_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write one JSON line per student with their schools and every all-day mark across them.
 
-    A lookup service can then answer for one child with a single read. Marks are gathered as sets,
-    already before the shuffle, so a record has at most one entry per date, school and code.
+    A lookup service can then answer for one child with a single read. Marks are made distinct
+    before they are gathered, so a record has at most one entry per date, school and code.
     """
     district = District(spark, data_dir)
     stays = (
@@ -134,10 +157,11 @@ def student_history_export(
     marks = (
         dated_rows(district.attendance)
         .where(is_filled("all_day"))
-        .join(stays, STAY)
-        .select("student_id", F.struct("att_date", "school_id", as_code("all_day").alias("code")).alias("mark"))
+        .select(*STAY, "att_date", as_code("all_day").alias("code"))
+        .distinct()
+        .join(stays, STAY_JOIN)
         .groupBy("student_id")
-        .agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+        .agg(F.sort_array(F.collect_set(F.struct("att_date", "school_id", "code"))).alias("marks"))
     )
     histories = (
         schools.join(marks, "student_id", "left")

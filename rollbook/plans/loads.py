@@ -1,4 +1,4 @@
-"""Jobs that bring outside data in: the database, CSV deliveries and the code sheet."""
+"""Jobs that bring outside data in: the database, settings files and CSV deliveries."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,21 +9,47 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.sources.code_sheet import load_code_sheet
-from rollbook.sources.database import DATABASE_TABLES, Database, extract_students, extract_table
+from rollbook.sources.csv_files import read_csv
+from rollbook.sources.database import DATABASE_TABLES, Database, extract_students
 from rollbook.sources.deliveries import load_deliveries
 from rollbook.sources.district import District
+from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.short_names import read_abbreviated
+from rollbook.sources.storage import create_table
+from rollbook.sources.template_files import read_templates
 
 
-def import_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the student information system's tables to ``data_dir`` and count the rows of each."""
-    database = Database.of(spark)
+def _add_tables(district: District, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store new tables where the jobs expect them, and count their rows. None is ever replaced."""
     counts = [
-        extract_table(database, name, data_dir).agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"))
-        for name in DATABASE_TABLES
+        create_table(rows, district.path(name)).agg(F.lit(name), F.count("*")).toDF("table_name", "rows")
+        for name, rows in tables.items()
     ]
     return reduce(DataFrame.union, counts)
 
 
+def import_database(spark: SparkSession, data_dir: str, *, abbreviated: bool = False) -> DataFrame:
+    """Copy the student information system's nine tables into a new ``data_dir``.
+
+    The database has the declared names and types, or the ``abbreviated`` ones (STU, ATT and so on).
+    """
+    database = Database.of(spark)
+    read = read_abbreviated if abbreviated else Database.read
+    return _add_tables(District(spark, data_dir), {name: read(database, name) for name in DATABASE_TABLES})
+
+
+def import_settings(
+    spark: SparkSession, data_dir: str, *, sheet_path: str, schedule_path: str, templates_dir: str
+) -> DataFrame:
+    """Complete a new ``data_dir`` with the code sheet and schedule from CSV and the HTML templates."""
+    tables = {
+        "code_map": read_csv(spark, sheet_path, SCHEMAS["code_map"]),
+        "cohort_schedule": read_csv(spark, schedule_path, SCHEMAS["cohort_schedule"]).distinct(),
+        "templates": read_templates(spark, templates_dir),
+    }
+    return _add_tables(District(spark, data_dir), tables)
+
+
 def import_students(
     spark: SparkSession,
     data_dir: str,

@@ -18,14 +18,7 @@ from rollbook.operators.scope import ScheduledRuns, SingleRun, consecutive_dates
 from rollbook.operators.week import RUN_STUDENT, ReportWeek
 from rollbook.plans.report import SEND_DAYS
 from rollbook.sources.district import District
-from rollbook.sources.storage import (
-    append_rows,
-    checkpointed,
-    job_folder,
-    not_yet_stored,
-    read_table,
-    replace_table,
-)
+from rollbook.sources.storage import append_rows, checkpointed, job_folder, not_yet_stored, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +36,7 @@ def template_routing(
     district = District(spark, data_dir)
     scope = ScheduledRuns(district.cohort_schedule, consecutive_dates(run_date, days))
     routed = with_template(scope.with_layout(roster_counts(district, scope, measures=[])), district.templates)
-    return _with_short_ids(routed).select(
-        "run_date", "sc", "id", "cl", "layout", "template_name", "is_fallback"
-    )
+    return _with_short_ids(routed).select("run_date", "sc", "id", "cl", "layout", "template_name", "is_fallback")
 
 
 def render_messages(
@@ -125,9 +116,7 @@ def mail_outbox(
     return read_table(spark, outbox_path, messages.schema).drop("body")
 
 
-def household_digest(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def household_digest(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """One summary per usable address: its children, and their red marks on the report days.
 
     A family with several children can then get a single message instead of one for each.

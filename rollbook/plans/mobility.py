@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.records import all_known, is_undeleted
 from rollbook.operators.enrollment import current_enrollments, is_open, merged_intervals, spans
-from rollbook.operators.ledger import (
-    STAY_MONTH,
-    absence_rate,
-    day_totals,
-    enrolled_masks,
-    marked_masks,
-)
+from rollbook.operators.ledger import STAY_MONTH, absence_rate, day_totals, enrolled_masks, marked_masks
 from rollbook.operators.marks import absence_rows
 from rollbook.sources.district import District
 from rollbook.sources.schemas import STAY
@@ -25,9 +19,7 @@ def enrollment_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans(District(spark, data_dir).enrollments)
 
 
-def merged_enrollments(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def merged_enrollments(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each stay's enrollments as intervals that neither overlap nor touch."""
     return merged_intervals(District(spark, data_dir).enrollments, STAY, run_date)
 
@@ -81,9 +73,7 @@ def year_to_year_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def concurrent_enrollments(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def concurrent_enrollments(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Students who were enrolled at two schools at once, with the dates that the two share.
 
     Two intervals overlap exactly if one holds the other's first day. Each interval is therefore
@@ -124,9 +114,7 @@ def concurrent_enrollments(
     )
 
 
-def district_absence_totals(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def district_absence_totals(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each child's enrolled and absent days over all their schools, every date counted once.
 
     Per-school totals start again at each move and so understate what mobile students miss.

@@ -81,9 +81,7 @@ def period_absence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_day_patterns(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.0015
-) -> DataFrame:
+def frequent_day_patterns(spark: SparkSession, data_dir: str, *, min_share: float = 0.0015) -> DataFrame:
     """The patterns of a day's seven cells, such as ``-|T|-|-|-|-|-``, that many rows share.
 
     Rows are counted as typed and only the few distinct spellings are then normalized. Partial

@@ -60,9 +60,7 @@ def student_day_ledger(
         return replace_table(ledger, path, divided_by="month_start", rebalance=False).drop("month_start")
 
 
-def chronic_absence_tiers(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def chronic_absence_tiers(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each student's share of days missed and their tier, from ``perfect`` to ``severe``."""
     tier = F.when(F.col("absent_days") == 0, "perfect")
     for name, percent in TIER_LIMITS.items():
@@ -71,9 +69,7 @@ def chronic_absence_tiers(
     return totals.withColumns({"absence_rate": absence_rate(), "tier": tier.otherwise("severe")})
 
 
-def daily_attendance_rates(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def daily_attendance_rates(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each school's daily head count, with its attendance rate for the day, five days and year."""
     present, enrolled = F.col("enrolled") - F.col("absent"), F.col("enrolled")
     by_date = Window.partitionBy("school_id").orderBy("cal_date")
@@ -90,9 +86,7 @@ def daily_attendance_rates(
     )
 
 
-def monthly_attendance_rollup(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def monthly_attendance_rollup(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Enrolled and absent days by school, grade and month, with every subtotal.
 
     ``grain`` adds 4, 2 and 1 for a school, grade and month that is summed over. A stay has one
@@ -127,9 +121,7 @@ def monthly_attendance_rollup(
     )
 
 
-def language_group_absence(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def language_group_absence(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each home language's absent days against what the rates of its schools would predict.
 
     An ``absence_ratio`` above 1 cannot be explained by where the group goes to school.
@@ -154,9 +146,7 @@ def language_group_absence(
     )
 
 
-def break_adjacent_absence(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def break_adjacent_absence(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each school's absence rate on the days just before and after breaks, and on all others."""
     district = District(spark, data_dir)
     return (

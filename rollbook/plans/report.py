@@ -51,17 +51,13 @@ def absence_counts(
     return roster_counts(district, SingleRun(run_date, schools)).select(*COUNT_COLUMNS)
 
 
-def cohort_comparison(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def cohort_comparison(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each student's missed days against the median of the schools due, as two bars and a band."""
     district, scope = open_cohort(spark, data_dir, run_date)
     return with_comparison(cohort_counts(district, scope), district.rules).select(*comparison_columns())
 
 
-def recent_school_days(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def recent_school_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The school days that the report shows, numbered from the oldest and labelled."""
     district = District(spark, data_dir)
     days = report_days(district.calendar, [run_date], district.rules)
@@ -108,9 +104,7 @@ def week_marks(
     )
 
 
-def absence_code_catalog(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def absence_code_catalog(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The codes that the schools due have defined, once for each title that they give them."""
     district, scope = open_cohort(spark, data_dir, run_date)
     return (

@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.functions.records import (
-    all_known,
-    is_undeleted,
-    is_usable_address,
-    is_willing_contact,
-)
+from rollbook.functions.records import all_known, is_undeleted, is_usable_address, is_willing_contact
 from rollbook.functions.text import as_code, folded, is_filled
 from rollbook.operators.enrollment import is_open
 from rollbook.operators.roster import (
@@ -80,9 +75,7 @@ def student_contacts(
     return contact_pairs(students, district.contacts, district.rules).fillna("")
 
 
-def unreachable_students(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def unreachable_students(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The eligible students whose family cannot get the weekly message, and the reason."""
     district = District(spark, data_dir)
     without_parent_address = (

@@ -1,8 +1,11 @@
 """How a student's counts, bars and band come about."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import band_baseline, round_half_even
 from rollbook.functions.records import is_scheduled
 from rollbook.operators.counts import (
@@ -15,20 +18,13 @@ from rollbook.operators.counts import (
     within_intervals,
     year_counts,
 )
-from rollbook.operators.enrollment import (
-    current_enrollments,
-    current_year,
-    is_open,
-    latest_year,
-    report_intervals,
-)
+from rollbook.operators.enrollment import current_enrollments, current_year, is_open, latest_year, report_intervals
 from rollbook.operators.marks import dated_rows, filled_cells, school_definitions, unpivot_cells
 from rollbook.operators.quantiles import medians
 from rollbook.operators.report import FILE_ORDER
 from rollbook.operators.school_days import school_day_rows
-from rollbook.operators.scope import Scope
+from rollbook.operators.scope import Scope, open_cohort
 from rollbook.plans.report import COUNT_COLUMNS
-from rollbook.plans.trace.view import cohort_view
 from rollbook.sources.district import District
 from rollbook.sources.schemas import COUNTED_CELLS, STAY
 
@@ -50,138 +46,137 @@ def _compared(district: District, due: Scope, *outcome: Column | str) -> DataFra
     return compared.select(*RECORD, ALL_DAY, "num_days_avg_miss", *outcome)
 
 
-@cohort_view
-def current_school_year(district: District, due: Scope) -> DataFrame:
+def current_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school year that is counted. All schools decide it, not just those due."""
-    return latest_year(district.enrollments)
+    return latest_year(District(spark, data_dir).enrollments)
 
 
-@cohort_view
-def current_year_rows(district: District, due: Scope) -> DataFrame:
+def current_year_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The enrollment rows of that year, deleted ones included."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return due.restrict(current_year(district.enrollments)).select(*RECORD, *INTERVAL, "deleted")
 
 
-@cohort_view
-def open_and_closed_rows(district: District, due: Scope) -> DataFrame:
+def open_and_closed_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The year's undeleted enrollment rows, and which of them are still open."""
+    district, due = open_cohort(spark, data_dir, run_date)
     rows = due.restrict(current_enrollments(district.enrollments))
     return rows.select(*RECORD, *INTERVAL, is_open().alias("is_open"))
 
 
-@cohort_view
-def counted_intervals(district: District, due: Scope) -> DataFrame:
+def counted_intervals(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The distinct intervals that are counted, with the open ones ended on the run date."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return report_intervals(district.enrollments, due).select(*STAY, *INTERVAL, "filings")
 
 
-@cohort_view
-def school_day_saves(district: District, due: Scope) -> DataFrame:
+def school_day_saves(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The undeleted attendance rows that are dated on a school day."""
+    district, due = open_cohort(spark, data_dir, run_date)
     saves = _saves(district, due).join(_school_days(district), ["school_id", "att_date"], "left_semi")
     return saves.select(*SAVE, *COUNTED_CELLS)
 
 
-@cohort_view
-def saved_cells(district: District, due: Scope) -> DataFrame:
+def saved_cells(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The counted cells of the undeleted attendance rows as typed, blank ones included."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return unpivot_cells(_saves(district, due), SAVE)
 
 
-@cohort_view
-def cell_meanings(district: District, due: Scope) -> DataFrame:
+def cell_meanings(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """What the school means by the code in each filled cell; null if it has not defined it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     marks = filled_cells(_saves(district, due), SAVE)
     defined = marks.join(school_definitions(district.absence_codes), ["school_id", "code"], "left")
     return defined.select(*SAVE, "slot", "code", "means_absent")
 
 
-@cohort_view
-def cell_schedules(district: District, due: Scope) -> DataFrame:
+def cell_schedules(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """For each filled cell and each bell schedule of its school day: whether its slot met."""
+    district, due = open_cohort(spark, data_dir, run_date)
     bells = _school_days(district).select("school_id", "att_date", "bell").distinct()
     marks = filled_cells(_saves(district, due), SAVE).join(bells, ["school_id", "att_date"])
     return marks.select(*SAVE, "slot", "bell", is_scheduled("bell", F.col("slot")).alias("scheduled"))
 
 
-@cohort_view
-def covered_absences(district: District, due: Scope) -> DataFrame:
+def covered_absences(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each missed day once for every interval that covers it, which is how often it is counted."""
+    district, due = open_cohort(spark, data_dir, run_date)
     intervals = report_intervals(district.enrollments, due)
     covered = within_intervals(daily_absences(district, due, [ALL_DAY]), intervals)
     weight = (F.col(ALL_DAY) * F.col("filings")).alias("weight")
     return covered.select(*STAY, "att_date", *INTERVAL, weight)
 
 
-@cohort_view
-def missed_days(district: District, due: Scope) -> DataFrame:
+def missed_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The all-day absences of every stay, on the roster or not."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return year_counts(district, due, [ALL_DAY]).select(*STAY, ALL_DAY)
 
 
-@cohort_view
-def missed_classes(district: District, due: Scope) -> DataFrame:
+def missed_classes(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The class absences of every stay, on the roster or not."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return year_counts(district, due, [CLASS]).select(*STAY, CLASS)
 
 
-@cohort_view
-def enrolled_days(district: District, due: Scope) -> DataFrame:
+def enrolled_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The distinct school days of every stay, on the roster or not."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return year_counts(district, due, []).select(*STAY, "num_days_enr")
 
 
-@cohort_view
-def counted_roster(district: District, due: Scope) -> DataFrame:
+def counted_roster(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The roster rows that get a report, because their stay covers a school day."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return roster_counts(district, due, []).select(*RECORD, "school_name", "counselor", "num_days_enr")
 
 
-@cohort_view
-def sorted_counts(district: District, due: Scope) -> DataFrame:
+def sorted_counts(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The cohort's counts in the order of the report files, fewest class absences first."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return roster_counts(district, due).select(*COUNT_COLUMNS).orderBy(*FILE_ORDER)
 
 
-@cohort_view
-def exact_median(district: District, due: Scope) -> DataFrame:
+def exact_median(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The cohort's median of missed days before it is rounded."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return medians(roster_counts(district, due, [ALL_DAY]), ["run_date"], ALL_DAY)
 
 
-@cohort_view
-def cohort_medians(district: District, due: Scope) -> DataFrame:
+def cohort_medians(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each student's missed days beside the cohort's rounded median."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return _compared(district, due)
 
 
-@cohort_view
-def school_medians(district: District, due: Scope) -> DataFrame:
+def school_medians(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each school's own median, and how it would be rounded if the school were a cohort alone."""
+    district, due = open_cohort(spark, data_dir, run_date)
     by_school = medians(roster_counts(district, due, [ALL_DAY]), ["school_id"], ALL_DAY)
     return by_school.withColumn("num_days_avg_miss", round_half_even(F.col("median")))
 
 
-@cohort_view
-def band_baselines(district: District, due: Scope) -> DataFrame:
+def band_baselines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The most days that each student could have missed and still be green."""
+    district, due = open_cohort(spark, data_dir, run_date)
     baseline = band_baseline(F.col("num_days_avg_miss"), district.rules)
     return _compared(district, due, baseline.alias("baseline"))
 
 
-@cohort_view
-def student_bars(district: District, due: Scope) -> DataFrame:
+def student_bars(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The width of each student's own bar."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return _compared(district, due, "stumiss_width")
 
 
-@cohort_view
-def cohort_bars(district: District, due: Scope) -> DataFrame:
+def cohort_bars(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The width of the cohort's bar in each student's message."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return _compared(district, due, "avgmiss_width")
 
 
-@cohort_view
-def bands(district: District, due: Scope) -> DataFrame:
+def bands(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The colour of each student's bar."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return _compared(district, due, "abs_graph_bg")

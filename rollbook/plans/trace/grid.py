@@ -1,17 +1,19 @@
 """How the marks of the report days become the grid and its legend."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.dates import day_label
 from rollbook.functions.display import legend_text, schedule_flag
 from rollbook.operators.enrollment import spans
 from rollbook.operators.marks import dated_rows, filled_cells
 from rollbook.operators.report import cell_names, cell_values, legend_labels
 from rollbook.operators.school_days import report_days
-from rollbook.operators.scope import Scope
+from rollbook.operators.scope import Scope, open_cohort
 from rollbook.operators.week import ALL_DAY_SLOT, ReportWeek, grids, marked_cells
-from rollbook.plans.trace.view import cohort_view
 from rollbook.sources.code_sheet import with_line_status, with_mark_counts
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, PERIODS, SLOT_OF_CELL, STAY
@@ -31,127 +33,127 @@ def _recent_saves(district: District, due: Scope) -> DataFrame:
     return saves.join(_days(district, due), "att_date", "left_semi")
 
 
-@cohort_view
-def report_day_saves(district: District, due: Scope) -> DataFrame:
+def report_day_saves(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The undeleted attendance rows that are dated on a report day."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return _recent_saves(district, due).select("entry_id", *STAY, "att_date", *ALL_CELLS)
 
 
-@cohort_view
-def saves_per_report_day(district: District, due: Scope) -> DataFrame:
+def saves_per_report_day(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How many rows each school has saved for each numbered report day. A gap means late entry."""
+    district, due = open_cohort(spark, data_dir, run_date)
     saves = due.restrict(dated_rows(district.attendance)).join(_days(district, due), "att_date")
     return saves.groupBy("school_id", "report_day", "att_date").agg(F.count("*").alias("saves"))
 
 
-@cohort_view
-def record_days(district: District, due: Scope) -> DataFrame:
+def record_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every student record with its school's calendar rows on the report days."""
+    district, due = open_cohort(spark, data_dir, run_date)
     days = district.students.join(ReportWeek.of(district, due).calendar, "school_id")
     return days.select(*RECORD, "cal_date", "day_no", "holiday")
 
 
-@cohort_view
-def stay_spans(district: District, due: Scope) -> DataFrame:
+def stay_spans(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The first entry from which each stay's grid is filled, and the last exit that it ignores."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return due.restrict(spans(district.enrollments)).select(*RECORD, "first_entry", "last_exit")
 
 
-@cohort_view
-def days_since_entry(district: District, due: Scope) -> DataFrame:
+def days_since_entry(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The report days of each record that lie on or after its first entry."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return ReportWeek.of(district, due).student_days().select(*RECORD, "first_entry", "cal_date")
 
 
-@cohort_view
-def day_headings(district: District, due: Scope) -> DataFrame:
+def day_headings(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The heading under which each of these days appears."""
+    district, due = open_cohort(spark, data_dir, run_date)
     heading = day_label("cal_date").alias("heading")
     return ReportWeek.of(district, due).student_days().select(*RECORD, "report_day", heading)
 
 
-@cohort_view
-def periods_met(district: District, due: Scope) -> DataFrame:
+def periods_met(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The bell schedule of each of these days, with an X for every period that met."""
+    district, due = open_cohort(spark, data_dir, run_date)
     flags = [schedule_flag("bell", period).alias(f"d{period}") for period in (0, *PERIODS)]
     return ReportWeek.of(district, due).student_days().select(*RECORD, "cal_date", "bell", *flags)
 
 
-@cohort_view
-def marks_by_day_number(district: District, due: Scope) -> DataFrame:
+def marks_by_day_number(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """What is saved under each day's number, which is where the grid looks."""
+    district, due = open_cohort(spark, data_dir, run_date)
     days = ReportWeek.of(district, due).saved_rows()
     return days.select(*RECORD, "cal_date", "day_no", *ALL_CELLS)
 
 
-@cohort_view
-def marks_by_date(district: District, due: Scope) -> DataFrame:
+def marks_by_date(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The distinct undeleted marks saved under each day's date, which is where the counts look."""
+    district, due = open_cohort(spark, data_dir, run_date)
     marks = filled_cells(_recent_saves(district, due), [*STAY, "att_date"]).distinct()
     days = ReportWeek.of(district, due).student_days().withColumnRenamed("cal_date", "att_date")
     return days.join(marks, [*STAY, "att_date"], "left").select(*RECORD, "att_date", "slot", "code")
 
 
-@cohort_view
-def chosen_rows(district: District, due: Scope) -> DataFrame:
+def chosen_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The one attendance row that the grid takes for each student and report day."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return ReportWeek.of(district, due).shown_rows().select(*STUDENT, "report_day", *ALL_CELLS)
 
 
-@cohort_view
-def grid_marks(district: District, due: Scope) -> DataFrame:
+def grid_marks(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The cells of the chosen rows that show in the grid."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return marked_cells(ReportWeek.of(district, due).shown_rows()).select(*CELL)
 
 
-@cohort_view
-def slot_names(district: District, due: Scope) -> DataFrame:
+def slot_names(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each of these cells under the slot name by which the counts and bell schedules know it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     slot = F.col("slot")
     name = F.when(slot == ALL_DAY_SLOT, SLOT_OF_CELL["all_day"]).otherwise(slot.cast("string"))
     return marked_cells(ReportWeek.of(district, due).shown_rows()).select(*CELL, name.alias("slot_name"))
 
 
-@cohort_view
-def sheet_lines(district: District, due: Scope) -> DataFrame:
+def sheet_lines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The lines of the stored code sheet, each with its status and the cohort's marks that use it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return with_mark_counts(with_line_status(district.code_map), due.restrict(district.attendance))
 
 
-@cohort_view
-def mark_definitions(district: District, due: Scope) -> DataFrame:
+def mark_definitions(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The sheet's definition of each mark in the grid; nulls if the sheet lacks the code."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return ReportWeek.of(district, due).marks().select(*CELL, "title", "attended", "code_type")
 
 
-@cohort_view
-def mark_labels(district: District, due: Scope) -> DataFrame:
+def mark_labels(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The label of each mark in the grid."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return ReportWeek.of(district, due).marks().select(*CELL, "label")
 
 
-@cohort_view
-def mark_colours(district: District, due: Scope) -> DataFrame:
+def mark_colours(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The background of each mark in the grid, beside what decides it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return ReportWeek.of(district, due).marks().select(*CELL, "attended", "code_type", "colour")
 
 
-@cohort_view
-def legend_entries(district: District, due: Scope) -> DataFrame:
+def legend_entries(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each marked student's distinct labels, in the order in which the grid first shows them."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return grids(ReportWeek.of(district, due).marks()).select(*STUDENT, legend_labels().alias("labels"))
 
 
-@cohort_view
-def legend_lines(district: District, due: Scope) -> DataFrame:
+def legend_lines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """These labels as the line that is printed under the grid."""
+    district, due = open_cohort(spark, data_dir, run_date)
     line = legend_text(legend_labels()).alias("codes_used")
     return grids(ReportWeek.of(district, due).marks()).select(*STUDENT, line)
 
 
-@cohort_view
-def wide_grids(district: District, due: Scope) -> DataFrame:
+def wide_grids(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The text and background of every cell, for each marked student, on the roster or not."""
+    district, due = open_cohort(spark, data_dir, run_date)
     cells = [F.get("grid", place).alias(name) for place, name in enumerate(cell_names(district.rules))]
     marked = grids(ReportWeek.of(district, due).marks())
     return marked.withColumn("grid", cell_values(district.rules)).select(*STUDENT, *cells)

@@ -1,8 +1,11 @@
 """Why a student is, or is not, on the roster, and who gets their message."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.dates import iso_text
 from rollbook.functions.display import language_number, letter_language
 from rollbook.functions.records import has_entered, is_active, is_in_regular_class, is_undeleted
@@ -18,141 +21,139 @@ from rollbook.operators.roster import (
     with_record_rank,
     with_school_name,
 )
-from rollbook.operators.scope import ScheduledRuns, Scope
-from rollbook.plans.trace.view import cohort_view
-from rollbook.sources.district import District
+from rollbook.operators.scope import ScheduledRuns, open_cohort
 from rollbook.sources.schemas import STAY
 
 RECORD = ["student_id", *STAY]
 
 
-@cohort_view
-def records_due(district: District, due: Scope) -> DataFrame:
+def records_due(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every student record of the schools due, with the layout that the schedule gives it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     scheduled = ScheduledRuns(district.cohort_schedule, due.run_dates)
     return scheduled.with_layout(scheduled.per_run(district.students)).select("run_date", *RECORD, "layout")
 
 
-@cohort_view
-def run_summary(district: District, due: Scope) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The run date as text and as the schedule's weekday, with each school's eligible records."""
+    district, due = open_cohort(spark, data_dir, run_date)
     run = [iso_text("run_date").alias("run_date"), F.weekday("run_date").alias("weekday")]
     records = F.count("*").alias("records")
     return eligible_students(district, due).groupBy(*run, "school_id").agg(records)
 
 
-@cohort_view
-def undeleted_records(district: District, due: Scope) -> DataFrame:
+def undeleted_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The records that have not been soft-deleted."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return due.restrict(district.students).where(is_undeleted()).select(*RECORD)
 
 
-@cohort_view
-def active_records(district: District, due: Scope) -> DataFrame:
+def active_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The records of eligible schools that carry no status tag."""
+    district, due = open_cohort(spark, data_dir, run_date)
     active = due.restrict(district.students).where(is_active(district.rules))
     return active.select(*RECORD, "status_tag")
 
 
-@cohort_view
-def regular_class_records(district: District, due: Scope) -> DataFrame:
+def regular_class_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The records whose grade and program are known and not excluded."""
+    district, due = open_cohort(spark, data_dir, run_date)
     regular = due.restrict(district.students).where(is_in_regular_class(district.rules))
     return regular.select(*RECORD, "grade", "program")
 
 
-@cohort_view
-def entered_records(district: District, due: Scope) -> DataFrame:
+def entered_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The records of students who had started by the run date."""
+    district, due = open_cohort(spark, data_dir, run_date)
     entered = due.per_run(district.students).where(has_entered(F.col("run_date")))
     return entered.select(*RECORD, "enter_date")
 
 
-@cohort_view
-def ranked_records(district: District, due: Scope) -> DataFrame:
+def ranked_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each record's rank among all of the student's records, at any school."""
+    district, due = open_cohort(spark, data_dir, run_date)
     records = district.students.select(*RECORD, "deleted", "enter_date", "leave_date", "status_tag")
     ranked = with_record_rank(records, record_precedence())
     return due.restrict(ranked).select(*RECORD, "deleted", "enter_date", "rn")
 
 
-@cohort_view
-def school_names(district: District, due: Scope) -> DataFrame:
+def school_names(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The name found for each eligible record's school."""
+    district, due = open_cohort(spark, data_dir, run_date)
     named = with_school_name(eligible_students(district, due), district.schools)
     return named.select(*RECORD, "school_name")
 
 
-@cohort_view
-def assigned_counselors(district: District, due: Scope) -> DataFrame:
+def assigned_counselors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The staff member that each eligible record's counselor number leads to."""
+    district, due = open_cohort(spark, data_dir, run_date)
     assigned = with_counselor(eligible_students(district, due), district.staff, district.rules)
     return assigned.select(*RECORD, "counselor_no", "staff_name")
 
 
-@cohort_view
-def shown_counselors(district: District, due: Scope) -> DataFrame:
+def shown_counselors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The counselor as the roster shows it, which is blank in the lower grades."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return roster(district, due).select(*RECORD, "grade", "counselor")
 
 
-@cohort_view
-def fluency_labels(district: District, due: Scope) -> DataFrame:
+def fluency_labels(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The description found for each eligible record's fluency code."""
+    district, due = open_cohort(spark, data_dir, run_date)
     decoded = with_description(eligible_students(district, due), district.code_lookup, "LF")
     return decoded.select(*RECORD, "fluency", "fluency_label")
 
 
-@cohort_view
-def birth_dates(district: District, due: Scope) -> DataFrame:
+def birth_dates(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each eligible record's stored time of birth and the date taken from it."""
+    district, due = open_cohort(spark, data_dir, run_date)
     birth_date = F.col("birth_ts").cast("date").alias("birth_date")
     return eligible_students(district, due).select(*RECORD, "birth_ts", birth_date)
 
 
-@cohort_view
-def letter_languages(district: District, due: Scope) -> DataFrame:
+def letter_languages(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which of its two language fields each eligible record is written to in."""
+    district, due = open_cohort(spark, data_dir, run_date)
     chosen = letter_language().alias("language")
     return eligible_students(district, due).select(*RECORD, "corr_lang", "home_lang", chosen)
 
 
-@cohort_view
-def language_numbers(district: District, due: Scope) -> DataFrame:
+def language_numbers(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The letter language as typed, and the number ``cl`` that picks the template."""
+    district, due = open_cohort(spark, data_dir, run_date)
     languages = [letter_language().alias("language"), language_number().alias("cl")]
     return eligible_students(district, due).select(*RECORD, *languages)
 
 
-@cohort_view
-def report_identities(district: District, due: Scope) -> DataFrame:
+def report_identities(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The roster rows under the short column names that the report gives them."""
+    district, due = open_cohort(spark, data_dir, run_date)
     names = [F.col(COMPARISON_FIELDS[name]).alias(name) for name in ("sc", "id", "ln", "fn")]
     return roster(district, due).select("run_date", *names)
 
 
-@cohort_view
-def willing_contacts(district: District, due: Scope) -> DataFrame:
+def willing_contacts(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The contacts of the schools' students that want attendance mail and have an address."""
+    district, due = open_cohort(spark, data_dir, run_date)
     willing = mail_contacts(district.contacts, district.rules)
     return willing.join(due.restrict(district.students), "student_id", "left_semi")
 
 
-@cohort_view
-def contacts_by_record(district: District, due: Scope) -> DataFrame:
+def contacts_by_record(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each eligible record with every address of its willing contacts, or with null for none."""
+    district, due = open_cohort(spark, data_dir, run_date)
     emails = mail_contacts(district.contacts, district.rules).select("student_id", "email").distinct()
     return eligible_students(district, due).select(*RECORD).join(emails, "student_id", "left")
 
 
-@cohort_view
-def address_pairs(district: District, due: Scope) -> DataFrame:
+def address_pairs(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The distinct pairs of contact and parent address, with missing ones still null."""
+    district, due = open_cohort(spark, data_dir, run_date)
     return contact_pairs(eligible_students(district, due), district.contacts, district.rules)
 
 
-@cohort_view
-def mailing_list(district: District, due: Scope) -> DataFrame:
+def mailing_list(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The address pairs as a mail-merge tool takes them, with ``''`` for a missing one."""
+    district, due = open_cohort(spark, data_dir, run_date)
     students = eligible_students(district, due)
     return contact_pairs(students, district.contacts, district.rules).fillna("")

@@ -24,9 +24,7 @@ _READING = _DIALECT | {
 }
 
 
-def write_csv(
-    rows: DataFrame, path: str, *, divided_by: str | None = None, quote_empty: bool = True
-) -> None:
+def write_csv(rows: DataFrame, path: str, *, divided_by: str | None = None, quote_empty: bool = True) -> None:
     """Write a folder of CSV files in place of earlier ones.
 
     Without ``quote_empty``, the empty string is written as a bare cell just like null.

@@ -8,13 +8,7 @@ from rollbook.functions.text import as_code, is_filled
 from rollbook.sources.csv_files import UNREADABLE, read_csv_leniently
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, SCHEMAS, STAY, STUDENT_DAY
-from rollbook.sources.storage import (
-    append_rows,
-    checkpointed,
-    job_folder,
-    not_yet_stored,
-    read_table,
-)
+from rollbook.sources.storage import append_rows, checkpointed, job_folder, not_yet_stored, read_table
 
 ACCEPTED = "accepted"
 OUTCOME_COLUMNS = ["entry_id", *STAY, "att_date", "status"]

@@ -67,9 +67,13 @@ def _writer(rows: DataFrame, divided_by: str | None, rebalance: bool = True) ->
     return (rows.hint("rebalance", divided_by) if rebalance else rows).write.partitionBy(divided_by)
 
 
-def replace_table(
-    rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True
-) -> DataFrame:
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new table and return it. It is an error if the path is taken."""
+    rows.write.parquet(path)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def replace_table(rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Write ``rows`` in place of the table's earlier content and return the stored table."""
     _writer(rows, divided_by, rebalance).option("partitionOverwriteMode", "static").parquet(path, "overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
@@ -85,9 +89,7 @@ def append_rows(rows: DataFrame, path: str, divided_by: str | None = None, rebal
     _writer(rows, divided_by, rebalance).parquet(path, "append")
 
 
-def not_yet_stored(
-    rows: DataFrame, path: str, keys: Sequence[str], within: Column | None = None
-) -> DataFrame:
+def not_yet_stored(rows: DataFrame, path: str, keys: Sequence[str], within: Column | None = None) -> DataFrame:
     """The rows whose key the table lacks. Appending just these makes a rerun harmless.
 
     ``within`` is a condition on the keys that all of ``rows`` meet. It lets the scan of the

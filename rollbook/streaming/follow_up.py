@@ -16,13 +16,7 @@ from rollbook.sources.district import District
 from rollbook.sources.schemas import STAY, STAY_JOIN, STUDENT_DAY
 from rollbook.sources.storage import job_folder
 from rollbook.sources.upsert_table import UpsertTable
-from rollbook.streaming.runner import (
-    attendance_stream,
-    distinct_by_bucket,
-    run_batches,
-    run_rollup,
-    run_upserts,
-)
+from rollbook.streaming.runner import attendance_stream, distinct_by_bucket, run_batches, run_rollup, run_upserts
 
 NOTICES_SCHEMA = "student_id bigint, att_date date, address string, first_recorded timestamp_ntz"
 ABSENCES_SCHEMA = "school_id bigint, student_no bigint, att_date date, reached_at timestamp_ntz"
@@ -39,9 +33,7 @@ MATCHES_SCHEMA = (
 )
 
 
-def stream_absence_notices(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def stream_absence_notices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Queue a notice for each willing contact as soon as an unexplained absence arrives.
 
     There is one notice per child, date and address, also if the absence is saved again or at a
@@ -74,9 +66,7 @@ def stream_absence_notices(
     return notices.read()
 
 
-def stream_threshold_alerts(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Raise an alert when a student's absences pass the least that can turn the bar yellow or red.
 
     An alert names the absence that did it and when that was first saved. The students of each

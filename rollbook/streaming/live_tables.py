@@ -16,13 +16,7 @@ from rollbook.operators.versions import save
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, STAY, STUDENT_DAY
 from rollbook.sources.storage import append_rows, job_folder, not_yet_stored, read_table
-from rollbook.streaming.runner import (
-    attendance_stream,
-    distinct_by_bucket,
-    run_batches,
-    run_rollup,
-    run_upserts,
-)
+from rollbook.streaming.runner import attendance_stream, distinct_by_bucket, run_batches, run_rollup, run_upserts
 
 
 def stream_attendance_ingest(
@@ -68,9 +62,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, *, output_dir: str |
     return run_rollup(parts, keys, ["bucket"], totals, job_folder(spark, output_dir, "daily_counts"))
 
 
-def stream_absence_totals(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
-) -> DataFrame:
+def stream_absence_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep each student's totals current, taking counts back when a mark is corrected or withdrawn."""
     district = District(spark, data_dir)
     folder = job_folder(spark, output_dir, "live_absence_totals")

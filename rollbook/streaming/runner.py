@@ -14,6 +14,7 @@ from rollbook.config import Tuning
 from rollbook.session import session_defaults
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, ddl_of
+from rollbook.sources.storage import matching_paths
 from rollbook.sources.upsert_table import UpsertTable
 
 # Without a watermark the state covers the school year, so it is kept off the heap.
@@ -30,12 +31,16 @@ _BUCKET_BITS = 12
 
 def attendance_stream(district: District) -> DataFrame:
     """The attendance table as a stream of its files, with the declared schema."""
+    path = district.path("attendance")
+    if not matching_paths(district.spark, f"{path}/*"):
+        # A file stream takes a folder or a pattern, so a table in one file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     return (
         district.spark.readStream.schema(SCHEMAS["attendance"])
         .option("maxFilesPerTrigger", Tuning.of(district.spark).files_per_batch)
         # Spark would otherwise pass over a new file that is a week older than the newest.
         .option("maxFileAge", "36500d")
-        .parquet(district.path("attendance"))
+        .parquet(path)
     )
 
 

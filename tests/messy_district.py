@@ -49,7 +49,8 @@ class _Generator:
 
     def address(self) -> str:
         home = f"home{self.random.randrange(70)}@example.org"
-        return self.pick([home, f" {home.upper()} ", "office@school.invalid", *BAD_ADDRESSES[:3], self.pick(BAD_ADDRESSES)])
+        unusable = ["office@school.invalid", *BAD_ADDRESSES[:3], self.pick(BAD_ADDRESSES)]
+        return self.pick([home, f" {home.upper()} ", *unusable])
 
     def student(self) -> dict:
         return self.stay() | {

@@ -16,13 +16,7 @@ from rollbook.models.profiles import COUNTS, attendance_profiles
 from rollbook.plans.common_sql import LEDGER, VERSIONS, absent, cells
 from rollbook.sources.schemas import SCHEMAS
 from tests.builders import MONDAY, enrollment, mark, school_setup, student, weekdays
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    run_sql,
-    sample_dir,
-    write_district,
-)
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, sample_dir, write_district
 
 CHRONIC_OUTCOMES = f"""
 WITH {LEDGER}, days AS (SELECT *, cal_date >= '2024-01-01' AS late FROM ledger)

@@ -7,20 +7,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from rollbook.plans import ad_hoc, audits, loads
+from rollbook.plans import ad_hoc, audits, loads, report, report_sql
 from rollbook.sources.code_sheet_sql import checked_lines
 from rollbook.sources.csv_files import read_csv, write_csv
 from rollbook.sources.database import DATABASE_TABLES, JDBC_PREFIX, STUDENT_EXTRACT_COLUMNS, Database
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, SchemaError
+from rollbook.sources.short_names import SHORT_NAMES
 from tests.builders import school_setup
-from tests.support import (
-    assert_matches_sql,
-    plan_of,
-    rows_of,
-    session_settings,
-    write_district,
-)
+from tests.support import assert_matches_sql, plan_of, rows_of, session_settings, write_district
 
 ATTENDANCE_HEADER = ",".join(column.split()[0] for column in SCHEMAS["attendance"].split(", "))
 
@@ -119,7 +114,7 @@ def test_student_extract_is_filtered_by_the_database(spark, database, messy_dir,
     assert assert_matches_sql(extract, expected, messy_dir) > 0
     assert loads.import_students(spark, str(tmp_path), schools=[]).isEmpty()
 
-    plan = plan_of(database.read("students", condition=F.col("school_id").isin(2, 16)))
+    plan = plan_of(database.read("students").where(F.col("school_id").isin(2, 16)))
     assert "*In(school_id" in plan and "numPartitions=8" in plan
     assert "s3cret" not in plan + repr(database)
 
@@ -130,5 +125,33 @@ def test_parameters_that_are_not_plain_values_are_refused(spark, database, tmp_p
         loads.import_students(spark, str(tmp_path), schools=["16) OR (1=1"])
     with pytest.raises(TypeError):
         loads.import_students(spark, str(tmp_path), schools=[16], run_date="2024-05-01' --")
-    with pytest.raises(KeyError):
-        database.read("students; DROP TABLE students")
+    with pytest.raises(ValueError, match="plain table name"):
+        database.scan("students; DROP TABLE students")
+
+
+def test_a_report_from_abbreviated_tables_and_settings_files(spark, database, messy_dir, tmp_path):
+    district, data_dir = District(spark, messy_dir), str(tmp_path / "data")
+    stored_as = {"date": "timestamp_ntz", "bigint": "int"}
+    for name, (table, columns) in SHORT_NAMES.items():
+        rows = district.table(name).drop("entry_id", "recorded_at")
+        rows = rows.select(*[F.col(column).cast(stored_as.get(kind, kind)) for column, kind in rows.dtypes])
+        rows.toDF(*columns.split()).write.format("jdbc").options(**database.options, dbtable=table).save()
+    files = {name: str(tmp_path / name) for name in ("sheet_path", "schedule_path", "templates_dir")}
+    write_csv(district.code_map, files["sheet_path"])
+    write_csv(district.cohort_schedule, files["schedule_path"])
+    (tmp_path / "templates_dir").mkdir()
+    for name in ("weekly_secondary.html", "our_weekly_elementary_lang3.html", "plain.html", "notes.txt"):
+        (tmp_path / "templates_dir" / name).write_text("<p>\n你好 {{fn}}</p>\n", encoding="utf-8")
+
+    loads.import_database(spark, data_dir, abbreviated=True)
+    loads.import_settings(spark, data_dir, **files)
+
+    assert assert_matches_sql(report.weekly_report(spark, data_dir), report_sql.WEEKLY_REPORT, messy_dir) > 0
+    assert rows_of(District(spark, data_dir).templates) == [
+        (name, layout, lang, "<p>\n你好 {{fn}}</p>\n")
+        for name, layout, lang in [
+            ("our_weekly_elementary_lang3", "elementary", 3),
+            ("plain", "plain", None),
+            ("weekly_secondary", "secondary", None),
+        ]
+    ]

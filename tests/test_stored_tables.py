@@ -13,14 +13,7 @@ from rollbook.sources.district import District
 from rollbook.sources.storage import shared_dir
 from rollbook.sources.upsert_table import UpsertTable
 from tests.builders import contact, enrollment, january, mark, school_setup, student
-from tests.support import (
-    add_file,
-    assert_matches_sql,
-    configured,
-    data_files,
-    rows_of,
-    write_district,
-)
+from tests.support import add_file, assert_matches_sql, configured, data_files, rows_of, write_district
 
 RUN_DATE = january(30)
 

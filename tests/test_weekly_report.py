@@ -3,14 +3,7 @@
 import pytest
 
 from rollbook.plans import exports, report
-from tests.builders import (
-    enrollment,
-    january,
-    mark,
-    school_day,
-    school_setup,
-    student,
-)
+from tests.builders import enrollment, january, mark, school_day, school_setup, student
 from tests.support import configured, plan_of, rows_of, write_district
 
 RUN_DATE = january(30)
@@ -138,10 +131,19 @@ def test_school_list_and_report_days_reach_the_attendance_scan(spark, data_dir):
         assert pushed in scan
 
 
-def test_merge_file_is_ordered_numbered_and_replaced(spark, data_dir, tmp_path):
-    for _ in range(2):
-        exports.report_csv(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path))
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("report_csv/*.csv"))]
+def test_published_files_are_ordered_numbered_and_replace_earlier_ones(spark, data_dir, tmp_path):
+    folder = tmp_path / f"weekly_report/{RUN_DATE}"
+    (folder / "report_csv").mkdir(parents=True)
+    (folder / "report_csv/earlier.csv").write_text("from an earlier attempt")
+    exports.publish_weekly_report(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path))
+
+    def read(name: str) -> list[list[str]]:
+        return [path.read_text().splitlines() for path in sorted(folder.glob(f"{name}/*.csv"))]
+
+    files = read("report_csv")
+    assert read("report_preview") == files
+    assert any("1,,home1@example.org" in file for file in read("mailing_list"))
+    assert spark.read.parquet(str(folder / "report_snapshot/counts/school_id=16")).count() == 4
     assert files[0][0].startswith("row_no,sc,id,ln,fn,cl,num_all_day_abs,")
     assert ",d1_date,d1_aL,d1_aL_bg,d1_p1," in files[0][0]
     lines = [line for file in files for line in file[1:]]
