@@ -75,7 +75,7 @@ class Tuning(_SessionSettings):
     """How the work is spread over the cluster. No setting here changes a result."""
 
     # An ordered group of about this many rows or more is split over several tasks.
-    hot_group_rows: int = 2_000_000
+    hot_group_rows: int = 1_000_000
     # A narrow table whose rows have been counted is broadcast up to this size.
     broadcast_rows: int = 1_000_000
     # An upsert table is compacted when readers would have to merge more commits than this.
