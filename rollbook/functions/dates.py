@@ -1,4 +1,4 @@
-"""Dates and durations."""
+"""Dates and durations. Timestamps are taken in UTC, whatever the session's time zone is."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def date_array(days: Iterable[date]) -> Column:
@@ -31,11 +32,23 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The date of a timestamp."""
+    micros = F.unix_micros(moment)
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The timestamp at which a date begins."""
+    return F.timestamp_micros(F.unix_date(day) * MICROS_PER_DAY)
+
+
 def days_late(recorded_at: Column, att_date: Column) -> Column:
     """How many calendar days after the school day a mark was saved; negative if ahead of it."""
-    return F.datediff(recorded_at.cast("date"), att_date)
+    return F.datediff(utc_date(recorded_at), att_date)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """The exact time between two zoneless timestamps, untouched by daylight saving."""
-    return ((end - start).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """The exact time between two timestamps."""
+    return F.unix_micros(end) - F.unix_micros(start)

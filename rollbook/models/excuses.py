@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import micros_between
+from rollbook.functions.dates import utc_midnight
 from rollbook.functions.records import all_known
 from rollbook.functions.text import code_or_empty
 from rollbook.models.logistic import fit_logistic, prediction_quality, report_quality
@@ -24,7 +24,7 @@ def _cases_with_history(district: District, split_date: date) -> DataFrame:
     unexplained one. A student's window is thus bounded by the number of days.
     """
     rules = district.rules
-    split = F.lit(split_date).cast("timestamp_ntz")
+    split = utc_midnight(F.lit(split_date))
     code, recorded = F.col("code"), F.col("recorded_at")
 
     def is_excuse(value: Column) -> Column:
@@ -39,11 +39,7 @@ def _cases_with_history(district: District, split_date: date) -> DataFrame:
     ).select("*", "first.*")
     opens, unexplained = F.col("event") == 0, code == rules.unexplained_code
     times = F.array(recorded, F.when(unexplained, F.col("first_excuse")))
-    earlier = (
-        Window.partitionBy(*STAY_JOIN)
-        .orderBy(micros_between(split, F.col("time")))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(*STAY_JOIN).orderBy(F.unix_micros("time")).rangeBetween(Window.unboundedPreceding, -1)
     history = {
         "past_cases": F.count_if(opens & unexplained),
         "past_excused": F.count_if(~opens),

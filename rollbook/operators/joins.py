@@ -9,8 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Tuning
+from rollbook.sources.storage import checkpointed
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Hint a broadcast if the known bound on the number of rows is within the configured limit."""
     return F.broadcast(rows) if at_most <= Tuning.of(rows.sparkSession).broadcast_rows else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a summary of a large table once, count it, and hint a broadcast if it is small.
+
+    Spark estimates a summary to be about as large as its source. Left alone, it would shuffle the
+    other side of the join before finding out better.
+    """
+    rows = checkpointed(rows)
+    return broadcast_if_small(rows, rows.count())

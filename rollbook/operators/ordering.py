@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.config import Tuning
+from rollbook.operators.joins import as_lookup
 from rollbook.sources.storage import checkpointed
 
 _GROUP, _SEGMENT, _POSITION, _CARRY, _HASH = "_group", "_segment", "_position", "_carry", "_hash"
@@ -102,7 +103,10 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Choose each group's route from an estimate of its size, which takes one light scan."""
+        """Choose each group's route from an estimate of its size, which takes one scan of the keys.
+
+        The estimate comes from a sample. A wrong one costs time but cannot change a result.
+        """
         hot_rows = Tuning.of(rows.sparkSession).hot_group_rows
         fraction = min(1.0, _PROBE_HITS / hot_rows)
         window = Window.partitionBy(_HASH, *keys).orderBy(*order)
@@ -112,7 +116,7 @@ class OrderedGroups:
         hot_keys = sizes.where(F.col("count") >= hot_rows * fraction).select(_GROUP)
         if hot_keys.isEmpty():
             return cls(_clustered(rows, keys), None, window)
-        hot_keys = checkpointed(hot_keys)
+        hot_keys = as_lookup(hot_keys)
         ordinary = _clustered(keyed.join(hot_keys, _GROUP, "left_anti").drop(_GROUP), keys)
         hot = _sorted_segments(keyed.join(hot_keys, _GROUP, "left_semi"), [*keys, *order])
         return cls(ordinary, hot, window)
@@ -164,7 +168,7 @@ class OrderedGroups:
         ordinary = self.ordinary.withColumn(name, over(value, self.window))
         if self.hot is None:
             return replace(self, ordinary=ordinary)
-        carried = checkpointed(
+        carried = as_lookup(
             self.hot.groupBy(_GROUP, _SEGMENT)
             .agg(summary.alias(_CARRY))
             .withColumn(_CARRY, over(F.col(_CARRY), Window.partitionBy(_GROUP).orderBy(_SEGMENT)))

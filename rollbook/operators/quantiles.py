@@ -43,9 +43,9 @@ def percentile_of(value: str, percent: int) -> Column:
     return F.min(F.when(reached, F.col(value)))
 
 
-def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """The ``median`` of each group, for values that have few distinct levels."""
-    return histogram(rows, keys, value).groupBy(*keys).agg(median_of(value).alias("median"))
+    return histogram(rows, keys, value, weight).groupBy(*keys).agg(median_of(value).alias("median"))
 
 
 def bucketed_medians(rows: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:

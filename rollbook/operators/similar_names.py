@@ -70,8 +70,9 @@ def similar_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
     deletions = _deletion_signatures(names)
     indexed = deletions.union(_part_signatures(names, 0))
     probes = deletions.union(_part_signatures(names, MAX_EDITS)).withColumnRenamed("name", "other")
+    # Spark does not know how many signatures a name has, and might broadcast them as if it were one.
     return (
-        indexed.join(probes, [*block, "signature"])
+        indexed.join(probes.hint("merge"), [*block, "signature"])
         .where(F.col("name") != F.col("other"))
         .select(
             *block,

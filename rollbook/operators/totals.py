@@ -12,7 +12,7 @@ from rollbook.sources.upsert_table import UpsertTable
 
 MEASURES = ["all_day_absences", "period_absences", "marked_days"]
 DAYS_SCHEMA = (
-    "school_id bigint, student_no bigint, day_no int, recorded_at timestamp_ntz, entry_id bigint, "
+    "school_id bigint, student_no bigint, day_no int, recorded_at timestamp, entry_id bigint, "
     "all_day_absences int, period_absences int, marked_days int"
 )
 TOTALS_SCHEMA = (

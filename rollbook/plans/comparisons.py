@@ -9,6 +9,7 @@ from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import BANDS, absence_band
 from rollbook.functions.records import all_known
 from rollbook.operators.counts import ALL_DAY, CLASS, cohort_counts, roster_counts, with_cohort_median
+from rollbook.operators.joins import as_lookup
 from rollbook.operators.marks import dated_rows
 from rollbook.operators.quantiles import histogram, medians
 from rollbook.operators.school_days import latest_dates, report_days, school_day_rows
@@ -60,13 +61,14 @@ def school_grade_comparison(spark: SparkSession, data_dir: str, *, run_date: dat
     columns = ["student_id", "school_id", "student_no", "grade", ALL_DAY]
     counts = cohort_counts(District(spark, data_dir), SingleRun(run_date))
     school, grade = ["school_id"], ["school_id", "grade"]
-    share_below = (F.col("below") / F.col("total")).alias("share_below")
-    return (
-        counts.join(medians(counts, school, ALL_DAY).toDF(*school, "school_median"), school)
-        .join(medians(counts, grade, ALL_DAY).toDF(*grade, "grade_median"), grade)
-        .join(histogram(counts, school, ALL_DAY), [*school, ALL_DAY])
-        .select(*columns, "school_median", "grade_median", share_below)
+    levels = counts.groupBy(*grade, ALL_DAY).count()
+    figures = as_lookup(
+        levels.join(medians(levels, school, ALL_DAY, "count").toDF(*school, "school_median"), school)
+        .join(medians(levels, grade, ALL_DAY, "count").toDF(*grade, "grade_median"), grade)
+        .join(histogram(levels, school, ALL_DAY, "count"), [*school, ALL_DAY])
+        .withColumn("share_below", F.col("below") / F.col("total"))
     )
+    return counts.join(figures, [*grade, ALL_DAY]).select(*columns, "school_median", "grade_median", "share_below")
 
 
 def counselor_watchlist(
@@ -108,6 +110,7 @@ def school_recent_days(spark: SparkSession, data_dir: str, *, run_date: date = D
     own = latest_dates(open_days, "school_id", district.rules.report_days, "day_rank")
     marked = (
         dated_rows(district.attendance)
+        .where(F.col("att_date").between(own.agg(F.min("cal_date")).scalar(), run_date))
         .withColumnRenamed("att_date", "cal_date")
         .join(own, school_day, "left_semi")
         .groupBy(*school_day)

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, days_late, micros_between
+from rollbook.functions.dates import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    days_late,
+    micros_between,
+    utc_date,
+    utc_midnight,
+)
 from rollbook.functions.records import all_known, is_undeleted
 from rollbook.functions.text import code_or_empty, or_empty
 from rollbook.operators.ordering import OrderedGroups
@@ -21,7 +28,7 @@ from rollbook.sources.upsert_table import UpsertTable
 CURRENT_MARKS_SCHEMA = (
     "school_id bigint, student_no bigint, day_no int, att_date date, all_day string, p0 string, "
     "p1 string, p2 string, p3 string, p4 string, p5 string, p6 string, entry_id bigint, "
-    "recorded_at timestamp_ntz, deleted int"
+    "recorded_at timestamp, deleted int"
 )
 
 
@@ -60,12 +67,12 @@ def attendance_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | N
     recorded = F.col("recorded_at")
     # Four rows for each year of records.
     quarters = (
-        saves.groupBy(F.trunc(recorded.cast("date"), "quarter").alias("start"))
+        saves.groupBy(F.trunc(utc_date(recorded), "quarter").alias("start"))
         .agg(F.count("*"), F.min("entry_id"), F.max("entry_id"))
         .collect()
     )
     for start, size, first_save, last_save in sorted(quarters):
-        begin, end = (F.add_months(F.lit(start), n).cast("timestamp_ntz") for n in (0, 3))
+        begin, end = (utc_midnight(F.add_months(F.lit(start), n)) for n in (0, 3))
         # The range of ids selects nothing more, but Parquet can skip files by it.
         batch = saves.where(F.col("entry_id").between(first_save, last_save))
         batch = batch.where((recorded >= begin) & (recorded < end))
@@ -90,12 +97,13 @@ def absence_totals_refresh(
     district = District(spark, data_dir)
     running = RunningTotals(district, job_folder(spark, output_dir, "absence_totals"))
     since = run_date - timedelta(weeks=1)
-    is_earlier = F.col("recorded_at") < F.lit(since).cast("timestamp_ntz")
+    is_earlier = F.col("recorded_at") < utc_midnight(F.lit(since))
     if not running.totals.labels():
         running.apply(district.attendance.where(is_earlier), f"before_{since:%Y%m%d}")
     later = district.attendance.where(~is_earlier)
-    week = f"since_{since:%Y%m%d}_{later.count()}"
-    running.apply(later, week)
+    size, first_save = later.agg(F.count("*"), F.min("entry_id")).first()
+    week = f"since_{since:%Y%m%d}_{size}"
+    running.apply(later.where(F.col("entry_id") >= first_save), week)
 
     def absences(totals: DataFrame, name: str) -> DataFrame:
         return totals.select(*STAY, F.col("all_day_absences").alias(name))
@@ -171,7 +179,7 @@ def entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school: which all-day codes get corrected to which, how often and how many hours later."""
     change = ["school_id", "from_code", "to_code", "withdrawn"]
-    waited = micros_between(F.col("first.recorded_at"), F.col("newest.recorded_at"))
+    waited = micros_between("first.recorded_at", "newest.recorded_at")
     corrected = (
         first_and_newest(District(spark, data_dir).attendance, [_all_day_code(), "deleted"])
         .where(F.col("first.entry_id") != F.col("newest.entry_id"))
@@ -204,8 +212,8 @@ def corrections_after_send(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     saves = versions(district.attendance).select(*STUDENT_DAY, *SAVE_ORDER, "att_date", _all_day_code())
     send_date = F.date_add("first_date", F.get("days_to_send", F.weekday("first_date")))
-    in_time = F.col("recorded_at").cast("date") <= F.col("send_date")
-    was_sent_and_replaced = in_time & (F.col("next_saved").cast("date") > F.col("send_date"))
+    in_time = utc_date("recorded_at") <= F.col("send_date")
+    was_sent_and_replaced = in_time & (utc_date("next_saved") > F.col("send_date"))
     is_late_and_final = ~in_time & F.col("next_saved").isNull()
     return (
         OrderedGroups.of(saves, STUDENT_DAY, SAVE_ORDER)

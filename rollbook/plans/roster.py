@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
+from rollbook.functions.dates import utc_date
 from rollbook.functions.records import all_known, is_undeleted, is_usable_address, is_willing_contact
 from rollbook.functions.text import as_code, folded, is_filled
 from rollbook.operators.enrollment import is_open
@@ -56,7 +57,7 @@ def active_roster(
     of ``schools`` is applied, so that a record has the same rank whoever asks for it.
     """
     records = roster(District(spark, data_dir), SingleRun(run_date))
-    records = records.withColumns({"birth_date": F.col("birth_ts").cast("date"), "left": ~is_open()})
+    records = records.withColumns({"birth_date": utc_date("birth_ts"), "left": ~is_open()})
     order = ["left", "enter_date", *ROSTER_COLUMNS]
     ranked = with_record_rank(records.select(*order), [F.asc_nulls_last(key) for key in order])
     return SingleRun(run_date, schools).restrict(ranked).select(*ROSTER_COLUMNS, "rn")
@@ -152,7 +153,7 @@ def duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
         .students.where(is_undeleted() & all_known("student_id", "birth_ts"))
         .where(is_filled("last_name") & is_filled("first_name"))
         .select(
-            F.col("birth_ts").cast("date").alias("birth_date"),
+            utc_date("birth_ts").alias("birth_date"),
             folded("last_name").alias("last_name"),
             folded("first_name").alias("name"),
             "student_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.functions.dates import iso_text
+from rollbook.functions.dates import iso_text, utc_date
 from rollbook.functions.display import language_number, letter_language
 from rollbook.functions.records import has_entered, is_active, is_in_regular_class, is_undeleted
 from rollbook.operators.report import COMPARISON_FIELDS
@@ -107,7 +107,7 @@ def fluency_labels(spark: SparkSession, data_dir: str, *, run_date: date = DEFAU
 def birth_dates(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each eligible record's stored time of birth and the date taken from it."""
     district, due = open_cohort(spark, data_dir, run_date)
-    birth_date = F.col("birth_ts").cast("date").alias("birth_date")
+    birth_date = utc_date("birth_ts").alias("birth_date")
     return eligible_students(district, due).select(*RECORD, "birth_ts", birth_date)
 
 

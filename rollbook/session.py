@@ -11,8 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the aggregation after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting once the smaller side's partitions are known to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Compact rows grow many times over after their last shuffle, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The jobs share most of their stages, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -11,10 +11,11 @@ UNREADABLE = "unreadable_line"
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = _DIALECT | {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_WRITING = _DIALECT | {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _READING = _DIALECT | {
     "multiLine": True,
     # Compare each file's header with the schema instead of trusting the order of its columns.

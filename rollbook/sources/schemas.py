@@ -1,7 +1,7 @@
 """The declared shape of the district's tables.
 
 The student information system enforces no keys: any column may be null and any row may repeat.
-Timestamps carry no zone, so no result depends on the session's time zone.
+Its timestamps carry no zone and are read as UTC.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 SCHEMAS = {
     "students": (
         "student_id bigint, school_id bigint, student_no bigint, last_name string, "
-        "first_name string, birth_ts timestamp_ntz, grade int, corr_lang string, "
+        "first_name string, birth_ts timestamp, grade int, corr_lang string, "
         "home_lang string, fluency string, parent_email string, counselor_no bigint, "
         "status_tag string, program string, enter_date date, leave_date date, "
         "days_absent int, days_enrolled int, days_present int, deleted int"
@@ -26,7 +26,7 @@ SCHEMAS = {
     "attendance": (
         "entry_id bigint, school_id bigint, student_no bigint, day_no int, att_date date, "
         "all_day string, p0 string, p1 string, p2 string, p3 string, p4 string, p5 string, "
-        "p6 string, teacher_no bigint, deleted int, recorded_at timestamp_ntz"
+        "p6 string, teacher_no bigint, deleted int, recorded_at timestamp"
     ),
     "calendar": "school_id bigint, day_no int, cal_date date, holiday string, bell string",
     "absence_codes": "school_id bigint, code string, title string, attended int, deleted int",

@@ -34,4 +34,6 @@ def read_abbreviated(database: Database, name: str) -> DataFrame:
     if name == "attendance":
         day = F.coalesce(F.col("att_date").cast("date"), F.date_from_unix_date(F.lit(0)))
         rows = rows.withColumns({"entry_id": F.xxhash64(F.to_json(F.struct(*kept))), "recorded_at": day})
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in declared])
+    # Times stay zoneless in the copy, as they are in the database.
+    types = {field.name: field.dataType.simpleString().replace("timestamp", "timestamp_ntz") for field in declared}
+    return rows.select(*[F.col(column).cast(kind) for column, kind in types.items()])

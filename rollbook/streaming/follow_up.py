@@ -1,11 +1,10 @@
 """What the office should act on, found as the marks arrive. Each job returns its stored table."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
+from rollbook.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_date
 from rollbook.functions.records import all_known, is_undeleted, is_usable_address
 from rollbook.functions.text import as_code, folded
 from rollbook.operators.marks import absence_rows, dated_rows
@@ -18,13 +17,13 @@ from rollbook.sources.storage import job_folder
 from rollbook.sources.upsert_table import UpsertTable
 from rollbook.streaming.runner import attendance_stream, distinct_by_bucket, run_batches, run_rollup, run_upserts
 
-NOTICES_SCHEMA = "student_id bigint, att_date date, address string, first_recorded timestamp_ntz"
-ABSENCES_SCHEMA = "school_id bigint, student_no bigint, att_date date, reached_at timestamp_ntz"
+NOTICES_SCHEMA = "student_id bigint, att_date date, address string, first_recorded timestamp"
+ABSENCES_SCHEMA = "school_id bigint, student_no bigint, att_date date, reached_at timestamp"
 ALERTS_SCHEMA = (
-    "school_id bigint, student_no bigint, threshold int, att_date date, reached_at timestamp_ntz"
+    "school_id bigint, student_no bigint, threshold int, att_date date, reached_at timestamp"
 )
 SAVES_SCHEMA = (
-    "school_id bigint, student_no bigint, day_no int, recorded_at timestamp_ntz, entry_id bigint, "
+    "school_id bigint, student_no bigint, day_no int, recorded_at timestamp, entry_id bigint, "
     "code string"
 )
 MATCHES_SCHEMA = (
@@ -122,7 +121,7 @@ def stream_absence_episodes(
     return run_upserts(episodes, STAY, job_folder(spark, output_dir, "absence_episodes"))
 
 
-def match_excuses(saves: DataFrame, rules: Rules, within: timedelta) -> DataFrame:
+def match_excuses(saves: DataFrame, rules: Rules, within_hours: int) -> DataFrame:
     """Pair each unexplained save with the first excuse of its student-day saved no earlier.
 
     Walking back in time, every absence takes the excuse seen last. This needs one sort, where a
@@ -130,19 +129,19 @@ def match_excuses(saves: DataFrame, rules: Rules, within: timedelta) -> DataFram
     """
     unexplained = F.col("code") == rules.unexplained_code
     backwards = [F.desc("recorded_at"), unexplained.asc(), F.desc("entry_id")]
-    in_time = F.col("excuse.recorded_at") <= F.col("recorded_at") + within
+    waited = micros_between("recorded_at", "excuse.recorded_at")
     return (
         OrderedGroups.of(saves, STUDENT_DAY, backwards)
         .with_previous("excuse", F.when(~unexplained, save("code")))
         .rows()
         .where(unexplained)
-        .withColumn("excuse", F.when(in_time, F.col("excuse")))
+        .withColumn("excuse", F.when(waited <= within_hours * MICROS_PER_HOUR, F.col("excuse")))
         .select(
             "entry_id",
             *STUDENT_DAY,
             F.col("excuse.entry_id").alias("excuse_entry_id"),
             F.col("excuse.code").alias("excuse_code"),
-            (F.col("excuse.recorded_at") - F.col("recorded_at")).cast("bigint").alias("wait_seconds"),
+            F.floor(waited / MICROS_PER_SECOND).alias("wait_seconds"),
         )
     )
 
@@ -164,7 +163,7 @@ def stream_excuse_matches(
     def rematch(batch: DataFrame, label: str) -> None:
         saves.upsert(batch.distinct(), label)
         touched = saves.touched_by(label, [*STAY_JOIN, "day_no"])
-        matches.upsert(match_excuses(touched, rules, timedelta(hours=within_hours)), label)
+        matches.upsert(match_excuses(touched, rules, within_hours), label)
 
     relevant = (
         versions(attendance_stream(district))
@@ -185,7 +184,7 @@ def stream_illness_windows(
     and open windows are stored like closed ones.
     """
     district = District(spark, data_dir)
-    saved_on, is_report = F.col("recorded_at").cast("date"), F.col("is_report")
+    saved_on, is_report = utc_date("recorded_at"), F.col("is_report")
 
     def member(column: str, days_back: int) -> Column:
         day = F.date_sub(saved_on, days_back).alias("day")

@@ -20,7 +20,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
+    "timestamp": pa.timestamp("us"),
 }
 
 
@@ -64,6 +64,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
 
 
+def _zoneless(table: pa.Table) -> pa.Table:
+    fields = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
@@ -76,6 +81,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     def shape(table: pa.Table) -> list[tuple]:
         return [(f.name, "nested" if pa.types.is_nested(f.type) else f.type) for f in table.schema]
 
+    actual, expected = _zoneless(actual), _zoneless(expected)
     assert shape(actual) == shape(expected), f"{shape(actual)} != {shape(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"

@@ -57,7 +57,7 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, messy_dir, monkeypatch
 
 @pytest.mark.parametrize(
     "job",
-    [corrections.attendance_upsert, corrections.mark_corrections, follow_up.stream_illness_windows],
+    [roster.active_roster, corrections.absence_totals_refresh, follow_up.stream_illness_windows],
     ids=job_name,
 )
 def test_in_another_time_zone(spark, messy_dir, job):

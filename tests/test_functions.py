@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
-from rollbook.functions import daymask, display, text
+from rollbook.functions import dates, daymask, display, text
 from rollbook.functions.records import is_usable_address
 from tests.builders import CODES
 
@@ -64,3 +64,10 @@ def test_day_masks_agree_with_sets_of_dates(spark):
 def test_first_position_of_a_mask_includes_the_sign_bit(spark):
     masks = [(1,), (12,), (-(2**63),), (-2,)]
     assert evaluate(spark, "mask long", masks, daymask.first_position(F.col("mask"))) == [0, 2, 63, 1]
+
+
+def test_the_date_of_a_timestamp_changes_exactly_at_midnight(spark):
+    days = [-700_000, -1, 0, 19_871, 2_900_000]
+    rows = [(day * dates.MICROS_PER_DAY + nudge,) for day in days for nudge in (-1, 0)]
+    found = evaluate(spark, "micros long", rows, F.unix_date(dates.utc_date(F.timestamp_micros("micros"))))
+    assert found == [day + nudge for day in days for nudge in (-1, 0)]
