@@ -7,6 +7,7 @@ from rollbook.config import Rules
 from rollbook.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_date
 from rollbook.functions.records import all_known, is_undeleted, is_usable_address
 from rollbook.functions.text import as_code, folded
+from rollbook.operators.joins import as_lookup
 from rollbook.operators.marks import absence_rows, dated_rows
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.roster import mail_contacts
@@ -42,19 +43,21 @@ def stream_absence_notices(spark: SparkSession, data_dir: str, *, output_dir: st
     folder = job_folder(spark, output_dir, "absence_notices")
     keys = ["student_id", "att_date", "address"]
     notices = UpsertTable(spark, f"{folder}/table", NOTICES_SCHEMA, keys, [F.asc("first_recorded")])
-    children = district.students.where(is_undeleted()).select("student_id", *STAY).distinct()
-    recipients = (
+    records = district.students.where(is_undeleted()).select("student_id", *STAY)
+    addresses = (
         mail_contacts(district.contacts, district.rules)
         .select("student_id", folded("email").alias("address"))
         .where(is_usable_address(F.col("address")))
-        .distinct()
     )
     earliest = F.min("first_recorded").alias("first_recorded")
 
     def queue(batch: DataFrame, label: str) -> None:
-        days = batch.groupBy(*STAY, "att_date").agg(earliest)
-        addressed = days.join(children, STAY).join(recipients, "student_id")
-        notices.upsert(addressed.groupBy(*keys).agg(earliest), label)
+        # Students and contacts are cut down to the batch before they are shuffled.
+        days = as_lookup(batch.groupBy(*STAY, "att_date").agg(earliest))
+        children = records.join(days, STAY_JOIN, "left_semi").distinct()
+        absent = as_lookup(children.join(days, STAY_JOIN).groupBy("student_id", "att_date").agg(earliest))
+        recipients = addresses.join(absent, "student_id", "left_semi").distinct()
+        notices.upsert(recipients.join(absent, "student_id"), label)
 
     unexplained = (
         dated_rows(attendance_stream(district))

@@ -64,8 +64,35 @@ def altered_sample(folder, alter) -> str:
     return write_district(folder, **tables | {"attendance": [alter(row) for row in tables["attendance"]]})
 
 
-def test_risk_beats_simple_rules_on_held_out_students(spark, tmp_path):
-    data_dir = sample_dir("sf0.01")
+def school_year_with_habits() -> dict[str, list[dict]]:
+    """A year in which each student has steady habits and Fridays are worse, with odd rows mixed in."""
+    chance, first, last = random.Random(7), date(2023, 9, 4), date(2024, 5, 28)
+    enrollments, saves = [], []
+    for number in range(400):
+        misses, is_late, excuses = (chance.choice(rates) for rates in ([0.02, 0.02, 0.2], [0, 0.2], [0.1, 0.9]))
+        school = {"school_id": chance.choice([16, 11])}
+        enrollments += [enrollment(number, first, **school)] * chance.choice([1, 2])
+        for day in weekdays(first, last):
+            if chance.random() < misses * (2 if day.weekday() == 4 else 1):
+                saves += [mark(number, day, chance.choice(["A", "a "]), **school)] * chance.choice([1, 1, 2])
+                if chance.random() < excuses:
+                    saves.append(mark(number, day, "I", **school))
+            elif chance.random() < is_late:
+                saves.append(mark(number, day, " ", p1="T", p6=chance.choice([None, "A"]), **school))
+    spoiled = ["school_id", "student_no", "day_no", "att_date", "deleted"]
+    saves += [mark(1, first, "A") | {column: None} for column in spoiled] + [mark(2, date(2042, 1, 1), "?")]
+    enrollments += [enrollment(900, None), enrollment(901, last, first), enrollment(902, last)]
+    return school_setup(first, last, (16, 11)) | {"enrollments": enrollments, "attendance": saves}
+
+
+@pytest.fixture(scope="module", params=["habits", "sf0.01"])
+def data_dir(request, tmp_path_factory):
+    if request.param == "habits":
+        return write_district(tmp_path_factory.mktemp("habits"), **school_year_with_habits())
+    return sample_dir(request.param)
+
+
+def test_risk_beats_simple_rules_on_held_out_students(spark, data_dir, tmp_path):
     result = chronic_absence_risk(spark, data_dir, output_dir=str(tmp_path))
     assert_matches_sql(result.drop("risk"), f"SELECT * EXCLUDE (early_rate) FROM ({CHRONIC_OUTCOMES})", data_dir)
 
@@ -88,8 +115,7 @@ def test_risk_ignores_what_held_out_students_did_later(spark, tmp_path):
     assert_same_rows(*[risk.drop("chronic").toArrow() for risk in risks])
 
 
-def test_excuse_probabilities_beat_the_training_share(spark, tmp_path):
-    data_dir = sample_dir("sf0.01")
+def test_excuse_probabilities_beat_the_training_share(spark, data_dir, tmp_path):
     cases = excuse_likelihood(spark, data_dir, output_dir=str(tmp_path)).toArrow().to_pandas()
     share = run_sql(EXCUSE_OUTCOMES, data_dir).to_pandas().query("early").excused.mean()
     error = squared_error(cases.probability, cases.excused)
@@ -115,8 +141,8 @@ def test_excuse_probabilities_ignore_later_saves_and_the_deleted_flag(spark, tmp
     assert_same_rows(altered.toArrow(), original.join(altered, altered.columns[:3], "left_semi").toArrow())
 
 
-def test_profiles_are_tight_clusters(spark, tmp_path):
-    students = attendance_profiles(spark, sample_dir("sf0.01"), output_dir=str(tmp_path)).toArrow().to_pandas()
+def test_profiles_are_tight_clusters(spark, data_dir, tmp_path):
+    students = attendance_profiles(spark, data_dir, output_dir=str(tmp_path)).toArrow().to_pandas()
     scaled = (students[COUNTS] - students[COUNTS].mean()) / students[COUNTS].std(ddof=0)
     means = scaled.groupby(students.profile).mean()
     distances = pd.DataFrame({profile: ((scaled - mean) ** 2).sum(axis=1) for profile, mean in means.iterrows()})
@@ -133,10 +159,10 @@ def test_profile_counts_on_odd_rows(spark, messy_dir):
     assert_matches_sql(attendance_profiles(spark, messy_dir).drop("profile"), PROFILE_COUNTS, messy_dir)
 
 
-@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
-def test_forecast_beats_the_schools_earlier_rate(spark, tmp_path, sample):
-    result = school_absence_forecast(spark, sample_dir(sample), output_dir=str(tmp_path)).toArrow().to_pandas()
-    days = run_sql(MAY_DAYS, sample_dir(sample)).to_pandas().merge(result, how="outer")
+@pytest.mark.parametrize("data_dir", ["habits", "sf0.01", "sf0.1"], indirect=True)
+def test_forecast_beats_the_schools_earlier_rate(spark, data_dir, tmp_path):
+    result = school_absence_forecast(spark, data_dir, output_dir=str(tmp_path)).toArrow().to_pandas()
+    days = run_sql(MAY_DAYS, data_dir).to_pandas().merge(result, how="outer")
     error, baseline_error = ((days[name] - days.actual).abs().mean() for name in ("forecast", "baseline"))
     assert days.baseline.notna().all() and days.forecast.between(0, days.enrolled).all()
     assert error < baseline_error
