@@ -18,7 +18,7 @@ from rollbook.operators.roster import roster
 from rollbook.operators.school_days import day_number_blocks
 from rollbook.operators.scope import ScheduledRuns, SingleRun
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY
+from rollbook.sources.schemas import STAY, STAY_JOIN
 
 
 def _intervals(district: District, scope: ScheduledRuns) -> DataFrame:
@@ -72,12 +72,12 @@ def count_steps(district: District, scope: ScheduledRuns) -> DataFrame:
     )
     absences = (
         daily_absences(district, scope, [ALL_DAY])
-        .join(intervals, STAY)
+        .join(intervals, STAY_JOIN)
         .where(F.col("att_date").between(F.col("enter_date"), F.col("end")))
         .select(*STAY, F.inline(changes))
         .where(F.col("change") != 0)
     )
-    in_order = Window.partitionBy(*STAY).orderBy("valid_from")
+    in_order = Window.partitionBy(*STAY_JOIN).orderBy("valid_from")
     return (
         openings.unionByName(absences, allowMissingColumns=True)
         .groupBy(*STAY, "valid_from")
@@ -95,15 +95,21 @@ def count_steps(district: District, scope: ScheduledRuns) -> DataFrame:
 
 
 def roster_steps(district: District, scope: ScheduledRuns) -> DataFrame:
-    """The count steps of every roster row that is eligible by the last run date."""
+    """Every roster row that is eligible by the last run date, with the list of its count ``steps``.
+
+    A stay has at most one step per date. Each row later grows into many, so the rows are first
+    spread evenly, whatever stay they belong to.
+    """
     students = roster(district, SingleRun(max(scope.run_dates))).select(
         *STAY, "student_id", "last_name", "first_name", "enter_date", language_number().alias("cl")
     )
-    return students.join(count_steps(district, scope), STAY)
+    step = F.struct("valid_from", "valid_until", ALL_DAY)
+    steps = count_steps(district, scope).groupBy(*STAY_JOIN).agg(F.collect_list(step).alias("steps"))
+    return students.join(steps, STAY_JOIN).hint("rebalance")
 
 
 def counts_on_run_dates(steps: DataFrame, scope: ScheduledRuns) -> DataFrame:
     """Look the run dates up in roster steps: the rows that ``roster_counts`` would give."""
     run_date, until = F.col("run_date"), F.col("valid_until")
     applies = (F.col("valid_from") <= run_date) & (until.isNull() | (run_date < until))
-    return scope.per_run(steps).where(applies & has_entered(run_date))
+    return scope.per_run(steps.select("*", F.inline("steps"))).where(applies & has_entered(run_date))
