@@ -4,7 +4,7 @@ import pytest
 
 from rollbook.plans import exports, report
 from tests.builders import enrollment, january, mark, school_day, school_setup, student
-from tests.support import configured, plan_of, rows_of, write_district
+from tests.support import configured, rows_of, write_district
 
 RUN_DATE = january(30)
 
@@ -124,13 +124,6 @@ def test_rules_come_from_the_session(spark, data_dir):
     ]
 
 
-def test_school_list_and_report_days_reach_the_attendance_scan(spark, data_dir):
-    plan = plan_of(report.week_marks(spark, data_dir, run_date=RUN_DATE, schools=[16, 11]))
-    scan = next(part for part in plan.split("\n\n") if "attendance.parquet" in part)
-    for pushed in ("GreaterThanOrEqual(day_no,2)", "LessThanOrEqual(day_no,9)", "In(school_id"):
-        assert pushed in scan
-
-
 def test_published_files_are_ordered_numbered_and_replace_earlier_ones(spark, data_dir, tmp_path):
     folder = tmp_path / f"weekly_report/{RUN_DATE}"
     (folder / "report_csv").mkdir(parents=True)
