@@ -71,6 +71,7 @@ def jobs_in(modules: Sequence) -> dict[str, Job]:
 
 
 def _add_commands(commands, jobs: dict[str, Job]) -> None:
+    todays_run = {"run_date": date.today(), "days": 1}
     for name, job in jobs.items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
@@ -80,7 +81,7 @@ def _add_commands(commands, jobs: dict[str, Job]) -> None:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "output_dir":
                 continue
-            default = date.today() if parameter.name == "run_date" else parameter.default
+            default = todays_run.get(parameter.name, parameter.default)
             given = {"default": default, "help": "default: %(default)s"}
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

@@ -69,11 +69,7 @@ def adjusted_absence_rates(
         .groupBy("school_id", "months", "enrolled_days")
         .agg(F.min("student_no").alias("pattern_no"), F.sum("absent_days").alias("absent_days"))
     )
-    pattern_months = (
-        patterns.repartition(*PATTERN)
-        .sortWithinPartitions(*PATTERN)
-        .select(*PATTERN, "enrolled_days", "absent_days", F.inline("months"))
-    )
+    pattern_months = patterns.repartition(*PATTERN).select(*PATTERN, "enrolled_days", "absent_days", F.inline("months"))
     exposures = _exposures(days_of(pattern_months, "enrolled"), days, iterations)
     by_months = patterns.select(*PATTERN, "months").join(exposures, PATTERN)
     return students.join(by_months, ["school_id", "months"], "left").select(

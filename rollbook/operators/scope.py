@@ -78,15 +78,20 @@ class ScheduledRuns:
 Scope = SingleRun | ScheduledRuns
 
 
-def open_cohort(spark: SparkSession, data_dir: str, run_date: date) -> tuple[District, Scope]:
-    """The district's tables, and the scope of the schools due on one run date.
+def cohort_on(district: District, run_date: date) -> Scope:
+    """The scope of the schools due on one run date.
 
     A cohort of ordinary size becomes a literal list, which reaches the scans and prunes tables
     that are divided by school. A larger one stays a table and is joined.
     """
-    district = District(spark, data_dir)
     scheduled = ScheduledRuns(district.cohort_schedule, [run_date])
     listed = scheduled.due.take(MAX_LISTED_SCHOOLS + 1)
     if len(listed) > MAX_LISTED_SCHOOLS:
-        return district, scheduled
-    return district, SingleRun(run_date, sorted(row.school_id for row in listed))
+        return scheduled
+    return SingleRun(run_date, sorted(row.school_id for row in listed))
+
+
+def open_cohort(spark: SparkSession, data_dir: str, run_date: date) -> tuple[District, Scope]:
+    """The district's tables together with the scope of the schools due."""
+    district = District(spark, data_dir)
+    return district, cohort_on(district, run_date)

@@ -105,11 +105,13 @@ def roster_steps(district: District, scope: ScheduledRuns) -> DataFrame:
     )
     step = F.struct("valid_from", "valid_until", ALL_DAY)
     steps = count_steps(district, scope).groupBy(*STAY_JOIN).agg(F.collect_list(step).alias("steps"))
-    return students.join(steps, STAY_JOIN).hint("rebalance")
+    partitions = int(district.spark.conf.get("spark.sql.shuffle.partitions"))
+    return students.join(steps, STAY_JOIN).repartition(partitions)
 
 
 def counts_on_run_dates(steps: DataFrame, scope: ScheduledRuns) -> DataFrame:
     """Look the run dates up in roster steps: the rows that ``roster_counts`` would give."""
     run_date, until = F.col("run_date"), F.col("valid_until")
     applies = (F.col("valid_from") <= run_date) & (until.isNull() | (run_date < until))
-    return scope.per_run(steps.select("*", F.inline("steps"))).where(applies & has_entered(run_date))
+    in_range = (F.col("valid_from") <= max(scope.run_dates)) & (until.isNull() | (until > min(scope.run_dates)))
+    return scope.per_run(steps.select("*", F.inline("steps")).where(in_range)).where(applies & has_entered(run_date))

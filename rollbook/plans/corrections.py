@@ -22,7 +22,7 @@ from rollbook.operators.totals import RunningTotals
 from rollbook.operators.versions import SAVE_ORDER, first_and_newest, newest_first, newest_versions, save, versions
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, STAY, STUDENT_DAY
-from rollbook.sources.storage import job_folder, replace_table
+from rollbook.sources.storage import checkpointed, job_folder, replace_table
 from rollbook.sources.upsert_table import UpsertTable
 
 CURRENT_MARKS_SCHEMA = (
@@ -90,28 +90,33 @@ def absence_totals_refresh(
 ) -> DataFrame:
     """Apply the saves since a week before the run date to the stored totals and show the change.
 
-    Only the first run counts the earlier part of the year. After that, just the students that the
-    week's saves name are recounted and written. The job must therefore run at least once a week;
-    ``stream_absence_totals`` also picks up saves that are delivered more than a week late.
+    Only the students that the week's saves name are recounted and written. Before that the totals
+    catch up on every earlier day whose number of saves has changed: all days on the first run, and
+    later just those with late deliveries.
     """
     district = District(spark, data_dir)
-    running = RunningTotals(district, job_folder(spark, output_dir, "absence_totals"))
+    folder = job_folder(spark, output_dir, "absence_totals")
+    running = RunningTotals(district, folder)
+    applied = UpsertTable(spark, f"{folder}/applied", "saved_on date, saves bigint", ["saved_on"])
+    attendance = district.attendance.withColumn("saved_on", utc_date("recorded_at"))
+    arrived = checkpointed(attendance.groupBy("saved_on").agg(F.count("*").alias("saves")))
     since = run_date - timedelta(weeks=1)
-    is_earlier = F.col("recorded_at") < utc_midnight(F.lit(since))
-    if not running.totals.labels():
-        running.apply(district.attendance.where(is_earlier), f"before_{since:%Y%m%d}")
-    later = district.attendance.where(~is_earlier)
-    size, first_save = later.agg(F.count("*"), F.min("entry_id")).first()
-    week = f"since_{since:%Y%m%d}_{size}"
-    running.apply(later.where(F.col("entry_id") >= first_save), week)
+    is_earlier = F.col("saved_on") < since
+    week = f"{since:%Y%m%d}_{arrived.agg(F.sum('saves')).first()[0]}"
+
+    # One row per date, which bounds the broadcast.
+    behind = arrived.where(is_earlier).join(applied.read(), arrived.columns, "left_anti")
+    running.apply(attendance.join(F.broadcast(behind), "saved_on", "left_semi"), f"before_{week}")
+    running.apply(attendance.where(~is_earlier), f"since_{week}")
+    applied.upsert(arrived, week)
 
     def absences(totals: DataFrame, name: str) -> DataFrame:
         return totals.select(*STAY, F.col("all_day_absences").alias(name))
 
     return (
         absences(running.totals.read(), "absences_after")
-        .join(absences(running.totals.read(before=week), "absences_before"), STAY, "left")
-        .join(absences(running.totals.changes(week), "recounted"), STAY, "left")
+        .join(absences(running.totals.read(before=f"since_{week}"), "absences_before"), STAY, "left")
+        .join(absences(running.totals.changes(f"since_{week}"), "recounted"), STAY, "left")
         .fillna(0, ["absences_before"])
         .select(
             *STAY,

@@ -14,7 +14,7 @@ from rollbook.functions.text import as_code
 from rollbook.operators.counts import cohort_counts, roster_counts, with_comparison
 from rollbook.operators.report import comparison_columns, report_rows, wide_report
 from rollbook.operators.school_days import report_days
-from rollbook.operators.scope import ScheduledRuns, SingleRun, consecutive_dates, open_cohort
+from rollbook.operators.scope import ScheduledRuns, SingleRun, cohort_on, consecutive_dates, open_cohort
 from rollbook.operators.week import ReportWeek
 from rollbook.sources.district import District
 from rollbook.sources.schemas import PERIODS
@@ -123,10 +123,11 @@ def weekly_report(
 ) -> DataFrame:
     """One wide row per student with all that the weekly message shows: bars, grid and legend.
 
-    The cohort is the schools due on the run date, unless ``schools`` names another.
+    The cohort is the schools due on the run date, unless ``schools`` names another. The rows come in
+    no particular order; ``numbered_report`` sorts them.
     """
-    district, due = open_cohort(spark, data_dir, run_date)
-    scope = due if schools is None else SingleRun(run_date, schools)
+    district = District(spark, data_dir)
+    scope = cohort_on(district, run_date) if schools is None else SingleRun(run_date, schools)
     return wide_report(report_rows(district, scope), district.rules)
 
 

@@ -11,7 +11,7 @@ from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.display import BANDS
 from rollbook.operators.counts import ALL_DAY, roster_counts, with_comparison
 from rollbook.operators.report import comparison_columns
-from rollbook.operators.scope import ScheduledRuns, Scope, SingleRun, consecutive_dates
+from rollbook.operators.scope import ScheduledRuns, Scope, SingleRun, cohort_on, consecutive_dates
 from rollbook.operators.timeline import counts_on_run_dates, roster_steps
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.sources.district import District
@@ -50,10 +50,9 @@ def refresh_snapshot(district: District, path: str, run_date: date) -> None:
     Each school due also gets a marker row without a student. Its partition is thereby replaced
     even if the school has no students left.
     """
-    scope = ScheduledRuns(district.cohort_schedule, [run_date])
-    markers = scope.due.select("run_date", "school_id")
-    rows = _snapshot_rows(district, scope).unionByName(markers, allowMissingColumns=True)
-    replace_partitions(rows, path, divided_by="school_id")
+    markers = ScheduledRuns(district.cohort_schedule, [run_date]).due.select("run_date", "school_id")
+    counts = _snapshot_rows(district, cohort_on(district, run_date))
+    replace_partitions(counts.unionByName(markers, allowMissingColumns=True), path, divided_by="school_id")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

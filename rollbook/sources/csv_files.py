@@ -42,8 +42,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read all CSV files below ``path``, keeping the text of malformed lines in ``UNREADABLE``.
 
-    Spark notices a malformed cell only in the columns that it is asked for. Store the result
-    whole before selecting from it.
+    Spark notices a malformed cell only in the columns that it is asked for. The caller must
+    therefore use all of them.
     """
     return (
         spark.read.schema(f"{schema}, {UNREADABLE} string")

@@ -81,7 +81,10 @@ class UpsertTable:
             self._write(self.read(), _SNAPSHOT, "")
 
     def superseded(self) -> list[str]:
-        """The folders whose data files no new reader needs, for the site's retention job."""
+        """The folders whose data files no new reader needs, for the site's retention job.
+
+        Their ``_SUCCESS`` markers must stay, since they record which batches have been applied.
+        """
         live = self._live()
         return [commit.path for commit in self._commits() if commit not in live]
 

@@ -19,7 +19,8 @@ def test_keyword_parameters_become_typed_options():
     assert (options.job, options.run_date, options.schools) == (report.weekly_report, date(2024, 1, 30), [11, 12])
 
 
-def test_the_run_date_is_today_unless_given():
+def test_a_run_covers_just_today_unless_told_otherwise():
+    assert parse("mail_outbox --data-dir d").days == 1
     options = parse("trace bands --data-dir d")
     assert (options.job, options.run_date) == (counts.bands, date.today())
 

@@ -92,17 +92,17 @@ def test_totals_refresh_writes_only_the_touched_students_and_is_repeatable(spark
     assert rows_of(spark.read.parquet(str(week)), "student_no") == [(1,), (3,)]
 
 
-def test_next_weeks_refresh_builds_on_the_stored_totals(spark, tmp_path):
+def test_next_weeks_refresh_builds_on_the_stored_totals_and_takes_in_late_deliveries(spark, tmp_path):
     attendance = [mark(1, january(22), "A"), mark(2, january(22), "A"), mark(2, january(24), "A")]
     data_dir, output = two_schools(tmp_path / "data", attendance=attendance), tmp_path / "out"
     corrections.absence_totals_refresh(spark, data_dir, run_date=RUN_DATE, output_dir=str(output))
     before = data_files(output / "absence_totals/days")
 
-    add_file(data_dir, "attendance", [mark(1, january(31), "A")])
+    add_file(data_dir, "attendance", [mark(1, january(31), "A"), mark(2, january(19), "A")])
     totals = corrections.absence_totals_refresh(spark, data_dir, run_date=date(2024, 2, 6), output_dir=str(output))
-    assert rows_of(totals) == [(16, 1, 1, 2, 1, True), (16, 2, 2, 2, 0, False)]
+    assert rows_of(totals) == [(16, 1, 1, 2, 1, True), (16, 2, 3, 3, 0, False)]
     written = data_files(output / "absence_totals/days") - before
-    assert spark.read.parquet(*map(str, written)).count() == 1
+    assert spark.read.parquet(*map(str, written)).count() == 2
 
 
 def test_snapshot_replaces_the_schools_due_even_with_nothing(spark, tmp_path):
