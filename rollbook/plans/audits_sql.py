@@ -5,14 +5,14 @@ from rollbook.plans.report_sql import COUNTS, all_schools
 
 _KEYS = {
     "students": ["school_id", "student_no"],
-    "contacts": ["student_id", "upper(rtrim(email))"],
+    "contacts": ["student_id", "upper(rtrim(email, ' '))"],
     "enrollments": ["school_id", "student_no", "school_year", "enter_date"],
     "attendance": ["school_id", "student_no", "day_no"],
     "calendar": ["school_id", "day_no"],
-    "absence_codes": ["school_id", "upper(rtrim(code))"],
+    "absence_codes": ["school_id", "upper(rtrim(code, ' '))"],
     "schools": ["school_id"],
     "staff": ["school_id", "staff_no"],
-    "code_lookup": ["upper(rtrim(table_code))", "upper(rtrim(field_code))", "upper(rtrim(code))"],
+    "code_lookup": ["upper(rtrim(table_code, ' '))", "upper(rtrim(field_code, ' '))", "upper(rtrim(code, ' '))"],
 }
 
 
@@ -67,14 +67,14 @@ FROM compared"""
 CODE_DEFINITION_CONFLICTS = f"""
 WITH saves AS (SELECT DISTINCT * FROM attendance WHERE deleted = 0 AND school_id IS NOT NULL),
 in_use AS (
-    SELECT school_id, upper(rtrim(cell)) AS code, count(*) AS marks,
+    SELECT school_id, upper(rtrim(cell, ' ')) AS code, count(*) AS marks,
         count(DISTINCT student_no) AS students
-    FROM ({cells("saves")}) WHERE rtrim(cell) <> '' GROUP BY ALL),
+    FROM ({cells("saves")}) WHERE rtrim(cell, ' ') <> '' GROUP BY ALL),
 by_school AS (
-    SELECT school_id, upper(rtrim(code)) AS code, bool_or(attended IS NOT DISTINCT FROM 0) AS school
+    SELECT school_id, upper(rtrim(code, ' ')) AS code, bool_or(attended IS NOT DISTINCT FROM 0) AS school
     FROM absence_codes GROUP BY ALL),
 by_sheet AS (
-    SELECT upper(rtrim(code)) AS code, arg_min(attended IS NOT DISTINCT FROM 0, sheet_row) AS sheet
+    SELECT upper(rtrim(code, ' ')) AS code, arg_min(attended IS NOT DISTINCT FROM 0, sheet_row) AS sheet
     FROM code_map GROUP BY ALL)
 SELECT school_id, code,
     CASE WHEN school IS NULL AND sheet IS NULL THEN 'undefined' WHEN school IS NULL THEN 'not_in_school'

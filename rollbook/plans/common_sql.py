@@ -8,29 +8,29 @@ RUN_DATE = "DATE '2024-05-28'"
 
 CURRENT_YEAR = "(SELECT max(school_year) FROM enrollments WHERE deleted = 0)"
 
-WILLING_CONTACT = """upper(rtrim(c.notify)) IN ('', 'Y')
-    AND (upper(rtrim(c.is_primary)) = 'Y' OR upper(rtrim(c.lives_with)) = 'Y')
-    AND c.deleted = 0 AND rtrim(c.relation) NOT IN ('23', '99') AND c.notify_pref <> 0"""
+WILLING_CONTACT = """upper(rtrim(c.notify, ' ')) IN ('', 'Y')
+    AND (upper(rtrim(c.is_primary, ' ')) = 'Y' OR upper(rtrim(c.lives_with, ' ')) = 'Y')
+    AND c.deleted = 0 AND rtrim(c.relation, ' ') NOT IN ('23', '99') AND c.notify_pref <> 0"""
 
 
 def eligible(run_date: str) -> str:
     """The condition under which the students row ``s`` gets a report."""
-    return f"""s.deleted = 0 AND rtrim(s.status_tag) = '' AND s.grade NOT IN (-2, 14, 17, 18)
-    AND upper(rtrim(s.program)) NOT IN ('K', 'N') AND s.enter_date <= {run_date}"""
+    return f"""s.deleted = 0 AND rtrim(s.status_tag, ' ') = '' AND s.grade NOT IN (-2, 14, 17, 18)
+    AND upper(rtrim(s.program, ' ')) NOT IN ('K', 'N') AND s.enter_date <= {run_date}"""
 
 
 def usable(address: str) -> str:
     """The condition under which an address can be written to."""
-    text = f"lower(trim({address}))"
+    text = f"lower(trim({address}, ' '))"
     return f"""({text} LIKE '_%@_%' AND {text} NOT LIKE '%@%@%'
     AND {text} NOT LIKE '% %' AND {text} NOT LIKE '%.invalid')"""
 
 
 def absent(cell: str, *exempt: str) -> str:
     """The condition under which a cell of the attendance row ``a`` counts as absent."""
-    exemptions = "".join(f" AND upper(rtrim(k.code)) <> '{code}'" for code in exempt)
+    exemptions = "".join(f" AND upper(rtrim(k.code, ' ')) <> '{code}'" for code in exempt)
     return f"""EXISTS (SELECT 1 FROM absence_codes k WHERE k.school_id = a.school_id
-        AND k.attended = 0 AND upper(rtrim(k.code)) = upper(rtrim(a.{cell})){exemptions})"""
+        AND k.attended = 0 AND upper(rtrim(k.code, ' ')) = upper(rtrim(a.{cell}, ' ')){exemptions})"""
 
 
 def cells(source: str) -> str:
@@ -46,7 +46,7 @@ CURRENT_ENROLLMENTS = f"""current_enrollments AS (
 
 SCHOOL_DATES = """school_dates AS (
     SELECT DISTINCT school_id, cal_date FROM calendar
-    WHERE rtrim(holiday) = '' AND school_id IS NOT NULL AND cal_date IS NOT NULL)"""
+    WHERE rtrim(holiday, ' ') = '' AND school_id IS NOT NULL AND cal_date IS NOT NULL)"""
 
 DATED = """dated AS (
     SELECT * FROM attendance
@@ -71,7 +71,7 @@ totals AS (
     FROM ledger GROUP BY ALL)"""
 
 VERSIONS = """versions AS (
-    SELECT *, coalesce(upper(rtrim(all_day)), '') AS code,
+    SELECT *, coalesce(upper(rtrim(all_day, ' ')), '') AS code,
         row_number() OVER (PARTITION BY school_id, student_no, day_no
                            ORDER BY recorded_at, entry_id) AS version_no,
         count(*) OVER (PARTITION BY school_id, student_no, day_no) AS version_count

@@ -28,11 +28,11 @@ TRUANCY_MILESTONES = f"""
 WITH {DATED},
 sheet AS (
     SELECT * FROM code_map
-    QUALIFY row_number() OVER (PARTITION BY upper(rtrim(code)) ORDER BY sheet_row) = 1),
+    QUALIFY row_number() OVER (PARTITION BY upper(rtrim(code, ' ')) ORDER BY sheet_row) = 1),
 days AS (
     SELECT DISTINCT school_id, student_no, att_date,
         dense_rank() OVER (PARTITION BY school_id, student_no ORDER BY att_date) AS nth
-    FROM ({cells("dated")}) JOIN sheet ON upper(rtrim(code)) = upper(rtrim(cell))
+    FROM ({cells("dated")}) JOIN sheet ON upper(rtrim(code, ' ')) = upper(rtrim(cell, ' '))
     WHERE attended = 0 AND code_type = 1 AND att_date <= {RUN_DATE})
 SELECT school_id, student_no, count(*) AS unexcused_days, max(att_date) FILTER (nth = 3) AS third_on,
     max(att_date) FILTER (nth = 6) AS sixth_on, max(att_date) FILTER (nth = 9) AS ninth_on

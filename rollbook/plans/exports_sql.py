@@ -33,8 +33,8 @@ stays AS (
 marked AS (
     SELECT student_id,
         list(struct_pack(att_date, school_id, code) ORDER BY att_date, school_id, code) AS marks
-    FROM (SELECT DISTINCT student_id, att_date, school_id, upper(rtrim(all_day)) AS code
-          FROM records JOIN dated USING (school_id, student_no) WHERE rtrim(all_day) <> '')
+    FROM (SELECT DISTINCT student_id, att_date, school_id, upper(rtrim(all_day, ' ')) AS code
+          FROM records JOIN dated USING (school_id, student_no) WHERE rtrim(all_day, ' ') <> '')
     GROUP BY ALL)
 SELECT student_id, coalesce(school_ids, []) AS school_ids, coalesce(marks, []) AS marks,
     CAST(coalesce(len(marks), 0) AS INT) AS mark_count

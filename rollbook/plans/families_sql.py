@@ -7,8 +7,8 @@ WITH RECURSIVE children AS (
     SELECT DISTINCT student_id FROM students WHERE deleted = 0 AND student_id IS NOT NULL),
 holders AS (
     SELECT student_id, address
-    FROM (SELECT student_id, lower(trim(parent_email)) AS address FROM students WHERE deleted = 0
-          UNION SELECT student_id, lower(trim(email)) FROM contacts WHERE deleted = 0)
+    FROM (SELECT student_id, lower(trim(parent_email, ' ')) AS address FROM students WHERE deleted = 0
+          UNION SELECT student_id, lower(trim(email, ' ')) FROM contacts WHERE deleted = 0)
     JOIN children USING (student_id) WHERE contains(address, '@')
     QUALIFY count(*) OVER (PARTITION BY address) <= 20),
 links AS (
@@ -22,8 +22,8 @@ SELECT student_id, min(relative) AS family_id, count(*) AS family_size FROM reac
 SIBLING_ABSENCE_DAYS = f"""
 WITH {ABSENCES},
 members AS (
-    SELECT lower(trim(parent_email)) AS address, student_id, school_id, student_no,
-        count(DISTINCT student_id) OVER (PARTITION BY lower(trim(parent_email))) AS home_size
+    SELECT lower(trim(parent_email, ' ')) AS address, student_id, school_id, student_no,
+        count(DISTINCT student_id) OVER (PARTITION BY lower(trim(parent_email, ' '))) AS home_size
     FROM students WHERE deleted = 0 AND student_id IS NOT NULL AND contains(parent_email, '@'))
 SELECT address, att_date, home_size, count(DISTINCT student_id) AS absent_students,
     count(DISTINCT school_id) AS school_count

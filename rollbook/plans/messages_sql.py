@@ -49,7 +49,7 @@ GROUP BY message_no, run_date, sc, id, template_name"""
 
 
 def _addresses(run_date: str) -> str:
-    return f"""SELECT DISTINCT {run_date} AS run_date, student_id AS id, lower(trim(raw)) AS address
+    return f"""SELECT DISTINCT {run_date} AS run_date, student_id AS id, lower(trim(raw, ' ')) AS address
     FROM (SELECT student_id, unnest([email, parent_email]) AS raw FROM ({contact_pairs(run_date)}))
     WHERE student_id IS NOT NULL AND {usable("raw")}"""
 

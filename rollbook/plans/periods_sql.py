@@ -4,23 +4,23 @@ from rollbook.plans.common_sql import DATED, absent, cells
 
 PERIOD_MARKS = f"""
 WITH saves AS (SELECT DISTINCT * FROM attendance WHERE deleted = 0)
-SELECT entry_id, slot, school_id, student_no, att_date, upper(rtrim(cell)) AS code,
+SELECT entry_id, slot, school_id, student_no, att_date, upper(rtrim(cell, ' ')) AS code,
     (SELECT min(attended) FROM absence_codes k
-     WHERE k.school_id = m.school_id AND upper(rtrim(k.code)) = upper(rtrim(m.cell))) AS attended,
+     WHERE k.school_id = m.school_id AND upper(rtrim(k.code, ' ')) = upper(rtrim(m.cell, ' '))) AS attended,
     EXISTS (FROM calendar c
-            WHERE c.school_id = m.school_id AND cal_date = m.att_date AND rtrim(holiday) = ''
-                AND (rtrim(bell) = '' OR contains(upper(bell), m.slot))) AS scheduled
-FROM ({cells("saves")}) m WHERE rtrim(cell) <> ''"""
+            WHERE c.school_id = m.school_id AND cal_date = m.att_date AND rtrim(holiday, ' ') = ''
+                AND (rtrim(bell, ' ') = '' OR contains(upper(bell), m.slot))) AS scheduled
+FROM ({cells("saves")}) m WHERE rtrim(cell, ' ') <> ''"""
 
 _CLASSES = f"""{DATED},
 classes AS (
     SELECT school_id, student_no, att_date, TRY_CAST(slot AS INT) AS period_no, cell
-    FROM ({cells("dated")}) WHERE slot <> 'AL' AND coalesce(rtrim(all_day), '') = '')"""
+    FROM ({cells("dated")}) WHERE slot <> 'AL' AND coalesce(rtrim(all_day, ' '), '') = '')"""
 
 PERIOD_ABSENCE_PROFILE = f"""
 WITH {_CLASSES},
 judged AS (
-    SELECT *, {absent("cell", "E", "M")} AS is_missed, upper(rtrim(cell)) = 'T' AS is_tardy
+    SELECT *, {absent("cell", "E", "M")} AS is_missed, upper(rtrim(cell, ' ')) = 'T' AS is_tardy
     FROM classes a)
 SELECT school_id, CAST(isodow(att_date) - 1 AS INT) AS weekday, period_no,
     count(DISTINCT (student_no, att_date)) FILTER (is_missed) AS missed,
@@ -29,7 +29,7 @@ SELECT school_id, CAST(isodow(att_date) - 1 AS INT) AS weekday, period_no,
 FROM judged WHERE is_missed OR is_tardy GROUP BY ALL"""
 
 FREQUENT_DAY_PATTERNS = """
-SELECT array_to_string([coalesce(nullif(upper(rtrim(cell)), ''), '-')
+SELECT array_to_string([coalesce(nullif(upper(rtrim(cell, ' ')), ''), '-')
                         FOR cell IN [all_day, p1, p2, p3, p4, p5, p6]], '|') AS pattern,
     count(*) AS estimated_rows
 FROM attendance WHERE deleted = 0 GROUP BY 1

@@ -6,7 +6,7 @@ STUDENT_DAY_LEDGER = f"""
 WITH {LEDGER},
 tardies AS (
     SELECT DISTINCT school_id, student_no, att_date AS cal_date, true AS late
-    FROM ({cells("dated")}) WHERE upper(rtrim(cell)) = 'T')
+    FROM ({cells("dated")}) WHERE upper(rtrim(cell, ' ')) = 'T')
 SELECT school_id, student_no, cal_date, absent, late IS NOT NULL AS tardy,
     count(*) FILTER (absent) OVER (PARTITION BY school_id, student_no ORDER BY cal_date)
         AS absences_to_date
@@ -47,8 +47,8 @@ FROM days GROUP BY CUBE (school_id, grade, month_start) HAVING count(*) > 0"""
 LANGUAGE_GROUP_ABSENCE = f"""
 WITH {LEDGER},
 languages AS (
-    SELECT school_id, student_no, min(trim(home_lang)) AS home_lang
-    FROM students WHERE deleted = 0 AND trim(home_lang) <> '' GROUP BY ALL),
+    SELECT school_id, student_no, min(trim(home_lang, ' ')) AS home_lang
+    FROM students WHERE deleted = 0 AND trim(home_lang, ' ') <> '' GROUP BY ALL),
 school_rates AS (SELECT school_id, avg(CAST(absent AS INT)) AS school_rate FROM ledger GROUP BY ALL)
 SELECT home_lang, count(DISTINCT (school_id, student_no)) AS students, count(*) AS enrolled_days,
     count(*) FILTER (absent) AS absent_days, fsum(school_rate) AS expected_days,

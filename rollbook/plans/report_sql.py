@@ -21,9 +21,9 @@ def schools_due(first: str = RUN_DATE, last: str = RUN_DATE, step_days: int = 1)
 
 SEND_WEEK = schools_due(last=f"{RUN_DATE} + 2")
 
-LANGUAGE_TEXT = "CASE WHEN rtrim(corr_lang) <> '' THEN corr_lang ELSE home_lang END"
-LANGUAGE_NUMBER = f"""CASE WHEN regexp_full_match(trim({LANGUAGE_TEXT}), '[+-]?[0-9]+')
-    THEN TRY_CAST(trim({LANGUAGE_TEXT}) AS BIGINT) END"""
+LANGUAGE_TEXT = "CASE WHEN rtrim(corr_lang, ' ') <> '' THEN corr_lang ELSE home_lang END"
+LANGUAGE_NUMBER = f"""CASE WHEN regexp_full_match(trim({LANGUAGE_TEXT}, ' '), '[+-]?[0-9]+')
+    THEN TRY_CAST(trim({LANGUAGE_TEXT}, ' ') AS BIGINT) END"""
 
 ROSTER = f"""roster AS (
     SELECT r.run_date, r.layout, s.*, CAST(s.birth_ts AS DATE) AS birth_date, h.school_name,
@@ -33,8 +33,8 @@ ROSTER = f"""roster AS (
     JOIN runs r ON r.school_id IS NOT DISTINCT FROM s.school_id
     LEFT JOIN schools h ON h.school_id = s.school_id
     LEFT JOIN staff t ON t.school_id = s.school_id AND t.staff_no = s.counselor_no
-    LEFT JOIN code_lookup l ON upper(rtrim(l.code)) = upper(rtrim(s.fluency))
-        AND upper(rtrim(l.table_code)) = 'STU' AND upper(rtrim(l.field_code)) = 'LF'
+    LEFT JOIN code_lookup l ON upper(rtrim(l.code, ' ')) = upper(rtrim(s.fluency, ' '))
+        AND upper(rtrim(l.table_code, ' ')) = 'STU' AND upper(rtrim(l.field_code, ' ')) = 'LF'
     WHERE {eligible("r.run_date")})"""
 
 INTERVALS = f"""intervals AS (
@@ -48,17 +48,17 @@ STAY_COUNTS = f"""{INTERVALS},
 covered_days AS (
     SELECT run_date, school_id, student_no, day_no, cal_date AS att_date, bell
     FROM intervals JOIN calendar USING (school_id)
-    WHERE rtrim(holiday) = '' AND cal_date BETWEEN enter_date AND leave_date),
+    WHERE rtrim(holiday, ' ') = '' AND cal_date BETWEEN enter_date AND leave_date),
 absent_marks AS (
-    SELECT m.school_id, m.student_no, m.att_date, m.slot, upper(rtrim(m.cell)) AS code
+    SELECT m.school_id, m.student_no, m.att_date, m.slot, upper(rtrim(m.cell, ' ')) AS code
     FROM ({cells("attendance")}) m
-    JOIN absence_codes k ON k.school_id = m.school_id AND upper(rtrim(k.code)) = upper(rtrim(m.cell))
+    JOIN absence_codes k ON k.school_id = m.school_id AND upper(rtrim(k.code, ' ')) = upper(rtrim(m.cell, ' '))
     WHERE m.deleted = 0 AND k.attended = 0),
 missed AS (
     SELECT run_date, school_id, student_no,
         count(*) FILTER (slot = 'AL' AND code <> 'N') AS all_day,
         count(*) FILTER (code NOT IN ('E', 'M')
-                         AND (rtrim(bell) = '' OR contains(upper(bell), slot))) AS classes
+                         AND (rtrim(bell, ' ') = '' OR contains(upper(bell), slot))) AS classes
     FROM covered_days JOIN absent_marks USING (school_id, student_no, att_date) GROUP BY ALL),
 stay_counts AS (
     SELECT run_date, school_id, student_no, coalesce(all_day, 0) AS num_all_day_abs,
@@ -90,7 +90,7 @@ REPORT_DAYS = """report_days AS (
         CAST(row_number() OVER (PARTITION BY run_date ORDER BY cal_date) AS INT) AS report_day
     FROM (SELECT DISTINCT run_date, cal_date
           FROM (SELECT DISTINCT run_date FROM runs) JOIN calendar ON cal_date <= run_date
-          WHERE school_id = 16 AND rtrim(holiday) = ''
+          WHERE school_id = 16 AND rtrim(holiday, ' ') = ''
           QUALIFY dense_rank() OVER (PARTITION BY run_date ORDER BY cal_date DESC) <= 5))"""
 
 RECENT = f"""{REPORT_DAYS},
@@ -187,7 +187,7 @@ SELECT report_day, cal_date, day_label FROM report_days"""
 
 def period_flag(period: int) -> str:
     """The column that tells whether a period met under ``bell``."""
-    return f"if(rtrim(bell) = '' OR contains(bell, '{period}'), 'X', '') AS d{period}"
+    return f"if(rtrim(bell, ' ') = '' OR contains(bell, '{period}'), 'X', '') AS d{period}"
 
 
 RECENT_ATTENDANCE = f"""
@@ -200,7 +200,7 @@ WEEK_MARKS = f"WITH {all_schools()}, {WEEK} SELECT * EXCLUDE (run_date) FROM wee
 
 ABSENCE_CODE_CATALOG = f"""
 WITH {schools_due()}
-SELECT DISTINCT upper(rtrim(code)) AS code, title
+SELECT DISTINCT upper(rtrim(code, ' ')) AS code, title
 FROM absence_codes JOIN runs USING (school_id) WHERE deleted = 0"""
 
 WEEKLY_REPORT = f"WITH {schools_due()}, {REPORT} SELECT {REPORT_COLUMNS} FROM report"

@@ -19,7 +19,7 @@ def contact_pairs(run_date: str) -> str:
     """The distinct contact and parent addresses of the students eligible on a date."""
     return f"""SELECT DISTINCT s.student_id, c.email, s.parent_email
     FROM students s
-    LEFT JOIN contacts c ON c.student_id = s.student_id AND rtrim(c.email) <> '' AND {WILLING_CONTACT}
+    LEFT JOIN contacts c ON c.student_id = s.student_id AND rtrim(c.email, ' ') <> '' AND {WILLING_CONTACT}
     WHERE {eligible(run_date)}"""
 
 
@@ -42,7 +42,7 @@ SELECT student_id,
 FROM unreachable u"""
 
 RECORD_ORDER = """deleted NULLS FIRST, leave_date IS NOT NULL, enter_date NULLS LAST,
-    upper(rtrim(status_tag)) NULLS FIRST, school_id NULLS LAST, student_no NULLS LAST"""
+    upper(rtrim(status_tag, ' ')) NULLS FIRST, school_id NULLS LAST, student_no NULLS LAST"""
 
 PRIMARY_STUDENT_RECORD = f"""
 SELECT student_id, school_id, student_no, enter_date, deleted, leave_date IS NULL AS is_open,
@@ -54,22 +54,22 @@ QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY {RECORD_ORDER}) = 1"
 STUDENT_CODE_DECODE = """
 WITH coded AS (
     SELECT school_id, unnest(['LF', 'HL', 'CL', 'SP', 'TG']) AS field_code,
-        upper(rtrim(unnest([fluency, home_lang, corr_lang, program, status_tag]))) AS code
+        upper(rtrim(unnest([fluency, home_lang, corr_lang, program, status_tag]), ' ')) AS code
     FROM students WHERE deleted = 0),
 counted AS (SELECT *, count(*) AS records FROM coded WHERE code <> '' GROUP BY ALL)
 SELECT school_id, field_code, code,
     (SELECT min(description) FROM code_lookup l
-     WHERE upper(rtrim(l.table_code)) = 'STU' AND upper(rtrim(l.field_code)) = c.field_code
-         AND upper(rtrim(l.code)) = c.code) AS description,
+     WHERE upper(rtrim(l.table_code, ' ')) = 'STU' AND upper(rtrim(l.field_code, ' ')) = c.field_code
+         AND upper(rtrim(l.code, ' ')) = c.code) AS description,
     records
 FROM counted c"""
 
 # DuckDB counts edits in bytes, so each pair is first respelt with one byte per distinct letter.
 DUPLICATE_STUDENTS = """
 WITH children AS (
-    SELECT student_id, CAST(birth_ts AS DATE) AS born, lower(trim(last_name)) AS family,
-        regexp_extract_all(lower(trim(first_name)), '(?s).') AS letters
-    FROM students WHERE deleted = 0 AND trim(last_name) <> '' AND trim(first_name) <> ''),
+    SELECT student_id, CAST(birth_ts AS DATE) AS born, lower(trim(last_name, ' ')) AS family,
+        regexp_extract_all(lower(trim(first_name, ' ')), '(?s).') AS letters
+    FROM students WHERE deleted = 0 AND trim(last_name, ' ') <> '' AND trim(first_name, ' ') <> ''),
 pairs AS (
     SELECT a.student_id AS id_a, b.student_id AS id_b, a.letters || b.letters AS alphabet,
         a.letters AS letters_a, b.letters AS letters_b

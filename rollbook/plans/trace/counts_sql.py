@@ -8,7 +8,7 @@ WITH {schools_due()}, {COMPARISON}, {DATED},
 year_rows AS (SELECT * FROM enrollments JOIN runs USING (school_id) WHERE school_year = {CURRENT_YEAR}),
 saves AS (SELECT * FROM dated JOIN runs USING (school_id)),
 saved_cells AS ({cells("saves")}),
-school_days AS (SELECT school_id, cal_date AS att_date, bell FROM calendar WHERE rtrim(holiday) = '')"""
+school_days AS (SELECT school_id, cal_date AS att_date, bell FROM calendar WHERE rtrim(holiday, ' ') = '')"""
 
 _STAYS = f"{_STEPS} SELECT school_id, student_no"
 _RECORDS = f"{_STEPS} SELECT student_id, school_id, student_no"
@@ -29,14 +29,14 @@ FROM saves SEMI JOIN school_days USING (school_id, att_date)"""
 
 SAVED_CELLS = f"{_SAVES}, slot, cell AS code FROM saved_cells WHERE cell IS NOT NULL"
 
-CELL_MEANINGS = f"""{_SAVES}, slot, upper(rtrim(cell)) AS code,
+CELL_MEANINGS = f"""{_SAVES}, slot, upper(rtrim(cell, ' ')) AS code,
     (SELECT bool_or(attended IS NOT DISTINCT FROM 0) FROM absence_codes k
-     WHERE k.school_id = m.school_id AND upper(rtrim(k.code)) = upper(rtrim(m.cell))) AS means_absent
-FROM saved_cells m WHERE rtrim(cell) <> ''"""
+     WHERE k.school_id = m.school_id AND upper(rtrim(k.code, ' ')) = upper(rtrim(m.cell, ' '))) AS means_absent
+FROM saved_cells m WHERE rtrim(cell, ' ') <> ''"""
 
-CELL_SCHEDULES = f"""{_SAVES}, slot, bell, rtrim(bell) = '' OR contains(upper(bell), slot) AS scheduled
+CELL_SCHEDULES = f"""{_SAVES}, slot, bell, rtrim(bell, ' ') = '' OR contains(upper(bell), slot) AS scheduled
 FROM saved_cells JOIN (SELECT DISTINCT * FROM school_days) USING (school_id, att_date)
-WHERE rtrim(cell) <> ''"""
+WHERE rtrim(cell, ' ') <> ''"""
 
 COVERED_ABSENCES = f"""{_STAYS}, att_date, enter_date, leave_date, count(*) AS weight
 FROM absent_marks JOIN school_days USING (school_id, att_date) JOIN intervals USING (school_id, student_no)

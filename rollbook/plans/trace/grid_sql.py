@@ -39,8 +39,8 @@ MARKS_BY_DAY_NUMBER = f"{_RECORDS}, cal_date, day_no, {_CODES} FROM recent"
 
 MARKS_BY_DATE = f"""{_RECORDS}, att_date, slot, code
 FROM (SELECT * RENAME (cal_date AS att_date) FROM student_days)
-LEFT JOIN (SELECT DISTINCT school_id, student_no, att_date, slot, upper(rtrim(cell)) AS code
-           FROM ({cells("recent_saves")}) WHERE rtrim(cell) <> '')
+LEFT JOIN (SELECT DISTINCT school_id, student_no, att_date, slot, upper(rtrim(cell, ' ')) AS code
+           FROM ({cells("recent_saves")}) WHERE rtrim(cell, ' ') <> '')
     USING (school_id, student_no, att_date)"""
 
 CHOSEN_ROWS = f"{_STEPS} SELECT school_id, student_id, report_day, {_CODES} FROM shown WHERE saved"

@@ -8,7 +8,7 @@ _STEPS = f"""
 WITH {schools_due()}, {ROSTER},
 records AS (SELECT * FROM students JOIN runs USING (school_id)),
 eligible AS (SELECT * FROM records s WHERE {eligible(RUN_DATE)}),
-willing AS (SELECT * FROM contacts c WHERE rtrim(email) <> '' AND {WILLING_CONTACT}),
+willing AS (SELECT * FROM contacts c WHERE rtrim(email, ' ') <> '' AND {WILLING_CONTACT}),
 pairs AS (SELECT DISTINCT student_id, email, parent_email FROM eligible LEFT JOIN willing USING (student_id))"""
 
 _RECORDS = f"{_STEPS} SELECT student_id, school_id, student_no"
@@ -22,10 +22,10 @@ FROM eligible e GROUP BY ALL"""
 
 UNDELETED_RECORDS = f"{_RECORDS} FROM records WHERE deleted = 0"
 
-ACTIVE_RECORDS = f"{_RECORDS}, status_tag FROM records WHERE rtrim(status_tag) = ''"
+ACTIVE_RECORDS = f"{_RECORDS}, status_tag FROM records WHERE rtrim(status_tag, ' ') = ''"
 
 REGULAR_CLASS_RECORDS = f"""{_RECORDS}, grade, program FROM records
-WHERE grade NOT IN (-2, 14, 17, 18) AND upper(rtrim(program)) NOT IN ('K', 'N')"""
+WHERE grade NOT IN (-2, 14, 17, 18) AND upper(rtrim(program, ' ')) NOT IN ('K', 'N')"""
 
 ENTERED_RECORDS = f"{_RECORDS}, enter_date FROM records WHERE enter_date <= run_date"
 
@@ -41,8 +41,8 @@ LEFT JOIN (SELECT * RENAME (staff_no AS counselor_no) FROM staff) USING (school_
 SHOWN_COUNSELORS = f"{_RECORDS}, grade, counselor FROM roster"
 
 FLUENCY_LABELS = f"""{_RECORDS}, fluency, description AS fluency_label FROM eligible
-LEFT JOIN code_lookup ON upper(rtrim(code)) = upper(rtrim(fluency))
-    AND upper(rtrim(table_code)) = 'STU' AND upper(rtrim(field_code)) = 'LF'"""
+LEFT JOIN code_lookup ON upper(rtrim(code, ' ')) = upper(rtrim(fluency, ' '))
+    AND upper(rtrim(table_code, ' ')) = 'STU' AND upper(rtrim(field_code, ' ')) = 'LF'"""
 
 BIRTH_DATES = f"{_RECORDS}, birth_ts, CAST(birth_ts AS DATE) AS birth_date FROM eligible"
 

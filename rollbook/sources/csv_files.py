@@ -1,8 +1,4 @@
-"""CSV as RFC 4180 has it: a header, doubled quotes, and line breaks allowed inside quotes.
-
-An empty cell is null and a quoted empty cell is the empty string, so a table survives the trip
-through a file unchanged.
-"""
+"""CSV as RFC 4180 has it: a header, doubled quotes, and line breaks allowed inside quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +16,6 @@ _READING = _DIALECT | {
     "multiLine": True,
     # Compare each file's header with the schema instead of trusting the order of its columns.
     "enforceSchema": False,
-    # By default Spark reads "" as null too. Naming a noncharacter as the null text stops that.
-    "nullValue": "\uffff",
 }
 
 
@@ -35,18 +29,23 @@ def write_csv(rows: DataFrame, path: str, *, divided_by: str | None = None, quot
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files with a declared schema. A wrong header or a malformed line is an error."""
+    """Read CSV files with a declared schema. A wrong header or a malformed line is an error.
+
+    An empty cell is null whether or not it is quoted, since spreadsheet programs differ in that.
+    """
     return spark.read.schema(schema).options(**_READING).csv(path, mode="FAILFAST")
 
 
 def read_csv_leniently(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read all CSV files below ``path``, keeping the text of malformed lines in ``UNREADABLE``.
 
-    Spark notices a malformed cell only in the columns that it is asked for. The caller must
-    therefore use all of them.
+    A bare empty cell is null and a quoted one is the empty string, so values arrive unchanged.
+    Spark notices a malformed cell only in the columns that it is asked for, so use all of them.
     """
     return (
         spark.read.schema(f"{schema}, {UNREADABLE} string")
         .options(**_READING)
+        # Naming a noncharacter as the text for null stops Spark from reading "" as null.
+        .option("nullValue", "\uffff")
         .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE, recursiveFileLookup=True)
     )

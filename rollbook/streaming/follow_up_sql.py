@@ -4,9 +4,9 @@ from rollbook.plans.common_sql import ABSENCES, DATED, VERSIONS, WILLING_CONTACT
 
 ABSENCE_NOTICES = f"""
 WITH {DATED}
-SELECT student_id, att_date, lower(trim(email)) AS address, min(recorded_at) AS first_recorded
+SELECT student_id, att_date, lower(trim(email, ' ')) AS address, min(recorded_at) AS first_recorded
 FROM dated JOIN students s USING (school_id, student_no) JOIN contacts c USING (student_id)
-WHERE upper(rtrim(all_day)) = 'A' AND s.deleted = 0 AND {WILLING_CONTACT} AND {usable("email")}
+WHERE upper(rtrim(all_day, ' ')) = 'A' AND s.deleted = 0 AND {WILLING_CONTACT} AND {usable("email")}
 GROUP BY ALL"""
 
 THRESHOLD_ALERTS = f"""
@@ -46,5 +46,5 @@ ILLNESS_WINDOWS = """
 SELECT school_id, window_start, count(DISTINCT entry_id) AS reports,
     count(DISTINCT student_no) AS students
 FROM (SELECT *, CAST(recorded_at AS DATE) - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start
-      FROM attendance WHERE deleted = 0 AND school_id IS NOT NULL AND upper(rtrim(all_day)) = 'I')
+      FROM attendance WHERE deleted = 0 AND school_id IS NOT NULL AND upper(rtrim(all_day, ' ')) = 'I')
 GROUP BY ALL"""

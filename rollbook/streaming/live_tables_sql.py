@@ -5,15 +5,15 @@ from rollbook.plans.report_sql import REPORT_DAYS
 
 CLEAN_ATTENDANCE = """
 SELECT DISTINCT entry_id, school_id, student_no, day_no, att_date,
-    nullif(upper(rtrim(COLUMNS('^(all_day|p[0-6])$'))), ''), deleted, recorded_at,
+    nullif(upper(rtrim(COLUMNS('^(all_day|p[0-6])$'), ' ')), ''), deleted, recorded_at,
     CAST(recorded_at AS DATE) - att_date > 7 AS is_late
 FROM attendance"""
 
 DAILY_COUNTS = f"""
 WITH {DATED}
-SELECT school_id, att_date, upper(rtrim(all_day)) AS code, count(DISTINCT student_no) AS students,
+SELECT school_id, att_date, upper(rtrim(all_day, ' ')) AS code, count(DISTINCT student_no) AS students,
     max(recorded_at) AS last_recorded
-FROM dated WHERE rtrim(all_day) <> '' GROUP BY ALL"""
+FROM dated WHERE rtrim(all_day, ' ') <> '' GROUP BY ALL"""
 
 _MISSED_PERIODS = " + ".join(f"CAST({absent(f'p{p}', 'E', 'M')} AS INT)" for p in range(1, 7))
 
@@ -28,7 +28,7 @@ SELECT school_id, student_no, count(*) FILTER (deleted = 0 AND all_day_missed) A
 FROM judged GROUP BY ALL"""
 
 _DAY_CODES = ", ".join(
-    f"coalesce(max(upper(rtrim(all_day))) FILTER (report_day = {day} AND deleted = 0), '') AS d{day}_code"
+    f"coalesce(max(upper(rtrim(all_day, ' '))) FILTER (report_day = {day} AND deleted = 0), '') AS d{day}_code"
     for day in range(1, 6)
 )
 

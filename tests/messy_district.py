@@ -12,7 +12,7 @@ from rollbook.sources.schemas import ALL_CELLS
 SCHOOLS = [16, 16, 16, 2, 11, 301, 99]
 FIRST_DAY, DAYS = date(2024, 3, 20), 80
 NEAR_RUN_DATE = [date(2024, 5, day) for day in (20, 21, 22, 27, 28, 28, 29, 30, 31)]
-CODES = [*"AAAAIIEMNTTUFSZ", "a", "A ", "t", "n ", " A", "Ä", 'said "ill",\nthen rang', "\\"]
+CODES = [*"AAAAIIEMNTTUFSZ", "a", "A ", "t", "n ", " A", "Ä", "\u00a0", 'said "ill",\nthen rang', "\\"]
 BLANKS = ["", "", " ", "  "]
 NAMES = ["Ana", "ana ", "Anna", "Hanna", "Añá", "An", "李", "李明", "<b>O'Neil & \"Co\"", "{{MGU}}", " "]
 LONG_NAMES = ["Maximiliana Theodora", "Maximilana Theodorra", "aximiliana Theodor", "Maximiliana Theo"]

@@ -5,6 +5,7 @@ import pytest
 from rollbook.operators import scope
 from rollbook.plans import corrections, messages, report, roster
 from rollbook.streaming import follow_up
+from tests.messy_district import messy_tables
 from tests.statements import BATCH_JOBS, STREAMING_JOBS, TRACE_VIEWS
 from tests.support import (
     assert_matches_sql,
@@ -13,6 +14,7 @@ from tests.support import (
     job_name,
     sample_dir,
     session_settings,
+    write_district,
 )
 
 STATEMENTS = BATCH_JOBS | STREAMING_JOBS | TRACE_VIEWS
@@ -63,3 +65,24 @@ def test_when_nothing_is_small_enough_to_broadcast(spark, messy_dir, monkeypatch
 def test_in_another_time_zone(spark, messy_dir, job):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         assert_matches_sql(job(spark, messy_dir), STATEMENTS[job], messy_dir)
+
+
+def test_row_order_partitioning_and_repeated_enrollments_change_no_report(spark, messy_dir, tmp_path):
+    tables = {name: rows[::-1] for name, rows in messy_tables(seed=1).items()}
+    rearranged = write_district(tmp_path, **tables | {"enrollments": tables["enrollments"] * 3})
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
+        assert_matches_sql(report.weekly_report(spark, rearranged), STATEMENTS[report.weekly_report], messy_dir)
+
+
+@pytest.mark.parametrize("emptied", ["attendance", "calendar", "absence_codes", "code_map", "templates"])
+def test_messages_with_an_empty_table(spark, tmp_path, emptied):
+    data_dir = write_district(tmp_path, **messy_tables(seed=1) | {emptied: []})
+    assert_matches_sql(messages.render_messages(spark, data_dir), STATEMENTS[messages.render_messages], data_dir)
+
+
+def test_reports_when_the_anchor_school_has_no_calendar(spark, tmp_path):
+    tables = messy_tables(seed=1)
+    calendar = [day for day in tables["calendar"] if day.get("school_id") != 16]
+    data_dir = write_district(tmp_path, **tables | {"calendar": calendar})
+    job = report.send_week_reports
+    assert assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir) > 0

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from rollbook.plans import ad_hoc, audits, loads, report, report_sql
 from rollbook.sources.code_sheet_sql import checked_lines
-from rollbook.sources.csv_files import read_csv, write_csv
+from rollbook.sources.csv_files import UNREADABLE, read_csv, read_csv_leniently, write_csv
 from rollbook.sources.database import DATABASE_TABLES, JDBC_PREFIX, STUDENT_EXTRACT_COLUMNS, Database
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, SchemaError
 from rollbook.sources.short_names import SHORT_NAMES
 from tests.builders import school_setup
+from tests.messy_district import messy_tables
 from tests.support import assert_matches_sql, plan_of, rows_of, session_settings, write_district
 
 ATTENDANCE_HEADER = ",".join(column.split()[0] for column in SCHEMAS["attendance"].split(", "))
@@ -23,7 +24,14 @@ ATTENDANCE_HEADER = ",".join(column.split()[0] for column in SCHEMAS["attendance
 @pytest.mark.parametrize("table", ["attendance", "students", "code_map"])
 def test_csv_keeps_every_value(spark, messy_dir, tmp_path, table):
     write_csv(District(spark, messy_dir).table(table), str(tmp_path / table))
-    assert_matches_sql(read_csv(spark, str(tmp_path / table), SCHEMAS[table]), f"FROM {table}", messy_dir)
+    lines = read_csv_leniently(spark, str(tmp_path / table), SCHEMAS[table])
+    assert_matches_sql(lines, f"SELECT *, CAST(NULL AS VARCHAR) AS {UNREADABLE} FROM {table}", messy_dir)
+
+
+def test_a_sheet_saved_by_a_spreadsheet_program_is_read(spark, tmp_path):
+    text = '\ufeff"sheet_row","code","title","attended","code_type"\r\n"2","A","","0",""\r\n'
+    (tmp_path / "sheet.csv").write_bytes(text.encode())
+    assert rows_of(read_csv(spark, str(tmp_path), SCHEMAS["code_map"])) == [(2, "A", None, 0, None)]
 
 
 def test_code_sheet_is_checked_and_split(spark, messy_dir, tmp_path):
@@ -146,7 +154,11 @@ def test_a_report_from_abbreviated_tables_and_settings_files(spark, database, me
     loads.import_database(spark, data_dir, abbreviated=True)
     loads.import_settings(spark, data_dir, **files)
 
-    assert assert_matches_sql(report.weekly_report(spark, data_dir), report_sql.WEEKLY_REPORT, messy_dir) > 0
+    # In a sheet, an empty title means that there is none.
+    tables = messy_tables(seed=1)
+    sheet = [line | {"title": line["title"] or None} for line in tables["code_map"]]
+    expected_dir = write_district(tmp_path / "expected", **tables | {"code_map": sheet})
+    assert assert_matches_sql(report.weekly_report(spark, data_dir), report_sql.WEEKLY_REPORT, expected_dir) > 0
     assert rows_of(District(spark, data_dir).templates) == [
         (name, layout, lang, "<p>\n你好 {{fn}}</p>\n")
         for name, layout, lang in [
