@@ -60,8 +60,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _writer(rows: DataFrame, divided_by: str | None, rebalance: bool = True) -> DataFrameWriter:
-    """Rebalancing gives each value of ``divided_by`` a few full files, and still spreads a large
-    value over many tasks. It is not worth its shuffle if there are only a handful of values."""
+    """A writer that divides the table by a column, if one is given.
+
+    Rebalancing gives each value a few full files and still spreads a large value over many tasks.
+    It is not worth its shuffle if there are only a handful of values.
+    """
     if divided_by is None:
         return rows.write
     return (rows.hint("rebalance", divided_by) if rebalance else rows).write.partitionBy(divided_by)
