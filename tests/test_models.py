@@ -33,8 +33,8 @@ FROM first_versions f JOIN newest_versions n USING (school_id, student_no, day_n
 PROFILE_COUNTS = f"""
 WITH judged AS (SELECT *, {absent("cell")} AS missed FROM ({cells("attendance")}) a WHERE deleted = 0)
 SELECT school_id, student_no, count(DISTINCT att_date) FILTER (slot = 'AL' AND missed) AS absent_days,
-    count(DISTINCT att_date) FILTER (upper(rtrim(cell)) = 'T') AS tardy_days,
-    count(DISTINCT att_date) FILTER (slot <> 'AL' AND missed AND coalesce(rtrim(all_day), '') = '') AS partial_days
+    count(DISTINCT att_date) FILTER (upper(rtrim(cell, ' ')) = 'T') AS tardy_days,
+    count(DISTINCT att_date) FILTER (slot <> 'AL' AND missed AND coalesce(rtrim(all_day, ' '), '') = '') AS partial_days
 FROM judged WHERE school_id IS NOT NULL AND student_no IS NOT NULL GROUP BY ALL"""
 
 MAY_DAYS = f"""
