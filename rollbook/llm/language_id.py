@@ -147,11 +147,12 @@ def identify_languages(
     )
 
 
-def keep_identified(
-    documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, languages: Sequence[str] | None = None
-) -> DataFrame:
-    """The rows, with all their columns, that are confidently in one of ``languages``, or in any learned one."""
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    wanted = F.col("lang_pred").isin(list(profiles.languages if languages is None else languages))
-    identified = identify_languages(rows, profiles, ["row"])
-    return identified.where(wanted & (F.col("score") >= min_score)).select("row.*")
+def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, that are in a learned language with a confidence of ``min_score``.
+
+    If no language was learned there is nothing to judge by, and all texts with a letter stay.
+    """
+    if not profiles.languages:
+        return documents.where(whole_text().rlike(r"\pL"))
+    identified = identify_languages(documents.select(F.struct("*").alias("row"), "text"), profiles, ["row"])
+    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

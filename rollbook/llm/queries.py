@@ -7,7 +7,16 @@ documents that they have not learned from, which the column ``held_out`` marks.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import language_id, likelihood, merge_dropout, packing, repeated_passages, simhash
+from rollbook.llm import (
+    language_id,
+    likelihood,
+    merge_dropout,
+    neighbours,
+    packing,
+    repeated_passages,
+    simhash,
+    toxicity,
+)
 from rollbook.llm.documents import in_fold, whole_text
 from rollbook.llm.vocabulary import PIECE_MODEL, WORD_TOKENIZER, Vocabulary, tokenizer_file
 
@@ -61,6 +70,20 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is to be toxic, as learned from the table of labels."""
+    documents = corpus_table(spark, data_dir, "documents").withColumn("held_out", in_fold(0))
+    model = toxicity.learn_toxicity(documents, corpus_table(spark, data_dir, "labels").where(~in_fold(0)))
+    scored = toxicity.score_toxicity(documents, model, keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings nearest to each one whose id is divisible by 20."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    return neighbours.search_index(neighbours.build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens, with a checksum of its ids."""
     documents = corpus_table(spark, data_dir, "documents")

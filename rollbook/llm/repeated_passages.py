@@ -195,7 +195,7 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> Columns:
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard_stretches: int = 512) -> DataFrame:
-    """``row, n_words, n_removed, kept_text`` for every input row, which ``row`` holds apart from its text.
+    """``row, n_words, n_removed, kept_text`` for every input row, whose columns the struct ``row`` holds.
 
     Words are compared unchanged. A word is removed if it lies in a window of ``window_words`` words
     that also starts in a document with a smaller id, or earlier in the same one. Windows are judged
@@ -208,11 +208,11 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard
     """
     spans = repeated_spans(documents, window_words, shard_stretches)
     listed = spans.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    rows = documents.select(*identity(), F.struct("*").dropFields("text").alias("row"), "text")
+    rows = documents.select(*identity(), F.struct("*").alias("row"))
     return derive_columns(
         rows.join(listed, IDENTITY, "left"),
         ["row"],
-        [whole_text(), F.col("spans")],
+        [whole_text("row.text"), F.col("spans")],
         _without_spans,
         "n_words long, n_removed long, kept_text string",
         MEGABYTE,
