@@ -17,7 +17,8 @@ from rollbook.config import Rules
 from rollbook.functions.daymask import days_between
 from rollbook.functions.display import absence_band, bar_width, language_number, round_half_even
 from rollbook.functions.records import any_of
-from rollbook.operators.enrollment import report_intervals
+from rollbook.operators.enrollment import SchoolYear
+from rollbook.operators.joins import as_lookup
 from rollbook.operators.marks import dated_rows, times_absent, with_absent_codes
 from rollbook.operators.quantiles import medians
 from rollbook.operators.roster import roster
@@ -61,41 +62,30 @@ def within_intervals(daily: DataFrame, intervals: DataFrame) -> DataFrame:
     return daily.join(intervals, STAY_JOIN).where(covers)
 
 
-def absence_sums(intervals: DataFrame, daily: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Per run and stay with an absence: the daily weights summed over every covering interval."""
-    return (
-        within_intervals(daily, intervals)
-        .groupBy(*RUN_STAY)
-        .agg(*[F.sum(F.col(measure) * F.col("filings")).alias(measure) for measure in measures])
-    )
-
+def year_counts(district: District, scope: Scope, measures: Sequence[str]) -> DataFrame:
+    """Per run and stay that covers a school day: ``num_days_enr``, its distinct day numbers, and the measures.
 
-def enrolled_day_numbers(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per run and stay that covers a school day: ``num_days_enr``, its distinct day numbers."""
+    Enrolled days and absences are stacked and aggregated together. Both start from the intervals, which
+    are moved once, before they fan out, so that the aggregations need no shuffle of their own.
+    """
+    year = SchoolYear.of(district.enrollments)
+    intervals = year.filings(scope).repartition(*STAY_JOIN)
     covered = days_between(F.col("open_days"), F.col("origin"), F.col("enter_date"), F.col("leave_date"))
-    numbered = F.when(F.col("block").isNotNull(), F.bit_count("covered")).otherwise(0)
-    # Moving the intervals before they fan out into blocks spares both aggregations a shuffle.
+    blocks = intervals.join(day_number_blocks(district.calendar), "school_id").where(covered != 0)
+    stacked = blocks.groupBy(*RUN_STAY, "block").agg(F.bit_count(F.bit_or(covered)).alias("days"))
+    if measures:
+        daily = daily_absences(district, scope, measures).where(F.col("att_date") >= year.first_entry)
+        stacked = stacked.unionByName(within_intervals(daily, intervals), allowMissingColumns=True)
+    numbered = F.sum(F.when(F.col("block").isNotNull(), F.col("days"))).alias("num_days_enr")
     return (
-        intervals.repartition(*STAY_JOIN)
-        .join(day_number_blocks(calendar), "school_id")
-        .where(covered != 0)
-        .groupBy(*RUN_STAY, "block")
-        .agg(F.bit_or(covered).alias("covered"))
-        .groupBy(*RUN_STAY)
-        .agg(F.sum(numbered).alias("num_days_enr"))
+        stacked.groupBy(*RUN_STAY)
+        .agg(F.count("days").alias("blocks"), numbered, *(F.sum(name).alias(name) for name in measures))
+        .where(F.col("blocks") > 0)
+        .drop("blocks")
+        .fillna(0, ["num_days_enr", *measures])
     )
 
 
-def year_counts(district: District, scope: Scope, measures: Sequence[str]) -> DataFrame:
-    """Per run and stay that covers a school day: ``num_days_enr`` and the chosen measures."""
-    intervals = report_intervals(district.enrollments, scope)
-    enrolled = enrolled_day_numbers(intervals, district.calendar)
-    if not measures:
-        return enrolled
-    missed = absence_sums(intervals, daily_absences(district, scope, measures), measures)
-    return enrolled.join(missed, RUN_STAY, "left").fillna(0, list(measures))
-
-
 def roster_counts(district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY, CLASS)) -> DataFrame:
     """The roster rows that cover a school day, with their counts and letter language ``cl``.
 
@@ -115,18 +105,27 @@ def cohort_counts(district: District, scope: Scope, measures: Sequence[str] = (A
     return checkpointed(roster_counts(district, scope, measures).select("run_date", *student, *measures))
 
 
-def with_cohort_median(counts: DataFrame) -> DataFrame:
-    """Add ``num_days_avg_miss``: the rounded median of missed days over all rows of the run."""
+def with_cohort_median(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``num_days_avg_miss``: the rounded median of missed days over all rows of the run.
+
+    With ``by``, such as ``school_id`` or ``grade``, it is taken over the rows that agree in those columns.
+    """
+    if by:
+        # Structs are equal even where their fields are null.
+        grouped = counts.withColumn("peers", F.struct("run_date", *by))
+        typical = round_half_even(F.col("median")).alias("num_days_avg_miss")
+        by_group = medians(grouped, ["peers"], ALL_DAY).select("peers", typical)
+        return grouped.join(as_lookup(by_group), "peers").drop("peers")
     entry = F.struct("run_date", round_half_even(F.col("median")))
     # A single value with one entry per run date.
     by_run = medians(counts, ["run_date"], ALL_DAY).agg(F.map_from_entries(F.collect_list(entry)))
     return counts.withColumn("num_days_avg_miss", F.try_element_at(by_run.scalar(), "run_date"))
 
 
-def with_comparison(counts: DataFrame, rules: Rules) -> DataFrame:
+def with_comparison(counts: DataFrame, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Add the cohort's median, the widths of the two bars and the band of the student's bar."""
     own, typical = F.col(ALL_DAY), F.col("num_days_avg_miss")
-    return with_cohort_median(counts).withColumns(
+    return with_cohort_median(counts, by).withColumns(
         {
             "stumiss_width": bar_width(own, typical),
             "avgmiss_width": bar_width(typical, own),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +32,37 @@ def current_enrollments(enrollments: DataFrame) -> DataFrame:
     return current_year(enrollments).where(is_undeleted())
 
 
-def report_intervals(enrollments: DataFrame, scope: Scope) -> DataFrame:
-    """The current intervals as each run sees them: open ones end on the run date.
+class SchoolYear(NamedTuple):
+    """The current year's undeleted enrollments, and their first entry, before which no mark can count.
 
-    Gives one row per ``run_date``, stay, ``enter_date`` and ``leave_date``. Repeated rows
-    collapse, except that ``filings`` counts the different student ids under which the interval
-    was filed. A leave date after the run date is kept.
+    Year and date are fetched up front. As literals they let the scans skip the files of earlier years.
     """
-    leave_date = F.coalesce("leave_date", "run_date").alias("leave_date")
-    return (
-        scope.per_run(current_enrollments(enrollments))
-        .where(all_known(*STAY, "enter_date"))
-        .groupBy("run_date", *STAY, "enter_date", leave_date)
-        .agg(F.count_distinct(F.struct("student_id")).alias("filings"))
-    )
+
+    enrollments: DataFrame
+    first_entry: Column
+
+    @classmethod
+    def of(cls, enrollments: DataFrame) -> Self:
+        undeleted = enrollments.where(is_undeleted())
+        years = undeleted.groupBy("school_year").agg(F.min("enter_date"))
+        year, first_entry = years.orderBy(F.desc("school_year")).first() or (None, None)
+        return cls(undeleted.where(F.col("school_year") == year), F.lit(first_entry).cast("date"))
+
+    def filings(self, scope: Scope) -> DataFrame:
+        """The intervals as each run sees them: open ones end on the run date, and a later leave date is kept.
+
+        Gives ``run_date``, the stay, ``enter_date`` and ``leave_date``, once for each of the different
+        student ids under which the interval was filed.
+        """
+        leave_date = F.coalesce("leave_date", "run_date").alias("leave_date")
+        known = scope.per_run(self.enrollments).where(all_known(*STAY, "enter_date"))
+        return known.select("student_id", "run_date", *STAY, "enter_date", leave_date).distinct().drop("student_id")
+
+
+def report_intervals(enrollments: DataFrame, scope: Scope) -> DataFrame:
+    """The distinct intervals of ``SchoolYear.filings``, each with the number of its ``filings``."""
+    filings = SchoolYear.of(enrollments).filings(scope)
+    return filings.groupBy(*filings.columns).agg(F.count("*").alias("filings"))
 
 
 def spans(enrollments: DataFrame) -> DataFrame:

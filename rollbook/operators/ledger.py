@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import month_start
 from rollbook.functions.daymask import MONTH_BITS, day_of_month_bit, days_between
 from rollbook.functions.records import all_known
-from rollbook.operators.enrollment import current_enrollments
+from rollbook.operators.enrollment import SchoolYear
 from rollbook.operators.marks import absence_rows
 from rollbook.operators.school_days import school_months
 from rollbook.sources.district import District
@@ -23,14 +23,13 @@ from rollbook.sources.schemas import STAY, STAY_JOIN
 STAY_MONTH = [*STAY_JOIN, "month_start"]
 
 
-def enrolled_masks(district: District, through: date) -> DataFrame:
+def enrolled_masks(year: SchoolYear, calendar: DataFrame, through: date) -> DataFrame:
     """Per current enrollment row and month: ``student_id`` and the school days ``enrolled``."""
     last = F.coalesce("leave_date", F.lit(through))
     enrolled = days_between(F.col("open_days"), F.col("month_start"), F.col("enter_date"), last)
     return (
-        current_enrollments(district.enrollments)
-        .where(all_known(*STAY))
-        .join(school_months(district.calendar, through), "school_id")
+        year.enrollments.where(all_known(*STAY))
+        .join(school_months(calendar, through), "school_id")
         .select("student_id", *STAY_MONTH, enrolled.alias("enrolled"))
         .where(F.col("enrolled") != 0)
     )
@@ -51,10 +50,12 @@ def student_months(district: District, through: date, **other_marks: DataFrame)
     """
     missed = absence_rows(district.attendance, district.absence_codes, district.rules)
     marks = {"absent": missed} | other_marks
+    year = SchoolYear.of(district.enrollments)
+    in_year = F.col("att_date") >= year.first_entry
     stacked = reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (marked_masks(rows, name, through) for name, rows in marks.items()),
-        enrolled_masks(district, through),
+        (marked_masks(rows.where(in_year), name, through) for name, rows in marks.items()),
+        enrolled_masks(year, district.calendar, through),
     )
     enrolled = F.bit_or("enrolled")
     marked = [F.coalesce(F.bit_or(name), F.lit(0)).bitwiseAND(enrolled).alias(name) for name in marks]
@@ -95,6 +96,14 @@ def days_of(months: DataFrame, mask: str) -> DataFrame:
     )
 
 
+def covered_days(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The distinct stays and school days (``cal_date``) that closed intervals cover."""
+    covered = days_between(F.col("open_days"), F.col("month_start"), F.col("enter_date"), F.col("leave_date"))
+    by_month = intervals.join(school_months(calendar), "school_id").where(covered != 0)
+    months = by_month.groupBy(*STAY_MONTH).agg(F.bit_or(covered).alias("covered"))
+    return days_of(months, "covered").select(*STAY, "cal_date")
+
+
 def head_counts(months: DataFrame) -> DataFrame:
     """Per ``school_id, cal_date`` with students: how many were ``enrolled`` and ``absent``.
 

@@ -30,19 +30,20 @@ def with_template(rows: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _single_fields(rules: Rules) -> dict[str, Column]:
-    """What a template can ask for besides the cells, computed from a compact report row."""
+    """What a template can ask for besides the cells, computed from a compact report row and safe in HTML."""
     ids = [or_empty(F.col(column).cast("string")) for column in ("school_id", "student_id")]
     message_id = F.concat_ws("-", iso_text("run_date"), *ids)
     return {
         **{name: F.col(source).cast("string") for name, source in COMPARISON_FIELDS.items()},
         **{f"d{day}_date": heading(day) for day in rules.day_numbers},
-        "codes_used": legend_text(legend_labels()),
-        "student.first_name": F.col("first_name"),
-        "student.last_name": F.col("last_name"),
         "MGU": message_id,
-        "contact_school_text": F.lit(rules.contact_school_text),
-        "mailset_link": F.concat(F.lit(rules.settings_link), message_id),
-        "unsub_link": F.concat(F.lit(rules.unsubscribe_link), message_id),
+        # Only free text needs escaping, and the settings are escaped once when the plan is made.
+        **dict.fromkeys(["fn", "student.first_name"], html_escaped(F.col("first_name"))),
+        **dict.fromkeys(["ln", "student.last_name"], html_escaped(F.col("last_name"))),
+        "codes_used": html_escaped(legend_text(legend_labels())),
+        "contact_school_text": html_escaped(F.lit(rules.contact_school_text)),
+        "mailset_link": F.concat(html_escaped(F.lit(rules.settings_link)), message_id),
+        "unsub_link": F.concat(html_escaped(F.lit(rules.unsubscribe_link)), message_id),
     }
 
 
@@ -57,7 +58,7 @@ class MailMerge:
     def __init__(self, templates: DataFrame, rules: Rules):
         single = _single_fields(rules)
         names = F.split(F.lit(" ".join([*single, *map(merge_spelling, cell_names(rules))])), " ")
-        self._values = F.concat(F.array(*single.values()), cell_values(rules))
+        self._values = F.concat(F.array(*single.values()), cell_values(rules, html_escaped))
         self._pieces = templates.select(
             "template_name",
             F.split("body", PLACEHOLDER).alias("literals"),
@@ -71,14 +72,10 @@ class MailMerge:
 
     def with_body(self, rows: DataFrame) -> DataFrame:
         """Add the ``body`` of each row's ``template_name``, with the values escaped for HTML."""
-
-        def merged(literal: Column, number: Column) -> Column:
-            value = F.get("values", number)
-            return F.when(value != "", F.concat(literal, html_escaped(value))).otherwise(literal)
-
+        merged = F.zip_with("literals", "numbers", lambda text, number: F.concat_ws("", text, F.get("values", number)))
         return (
             rows.withColumn("values", self._values)
             .join(self._pieces.drop("fields"), "template_name", "left")
-            .withColumn("body", F.array_join(F.zip_with("literals", "numbers", merged), ""))
+            .withColumn("body", F.array_join(merged, ""))
             .drop("values", "literals", "numbers")
         )

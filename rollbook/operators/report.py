@@ -5,7 +5,7 @@ columns at the very end, after all shuffles.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,16 +39,18 @@ COMPACT_COLUMNS = ["run_date", *COMPARISON_FIELDS.values(), "headings", "cells"]
 FILE_ORDER = [CLASS, "school_id", "student_no", "student_id", "last_name", "first_name", "cl"]
 
 
-def report_from_counts(counts: DataFrame, district: District, scope: Scope) -> DataFrame:
-    """Extend roster counts to compact report rows."""
+def report_from_counts(counts: DataFrame, district: District, scope: Scope, by: Sequence[str] = ()) -> DataFrame:
+    """Extend roster counts to compact report rows, each compared with the rows that share its ``by``."""
     week = ReportWeek.of(district, scope)
-    rows = with_comparison(counts, district.rules).join(grids(week.marks()), RUN_STUDENT, "left")
+    rows = with_comparison(counts, district.rules, by).join(grids(week.marks()), RUN_STUDENT, "left")
     return rows.withColumn("headings", week.headings())
 
 
-def report_rows(district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY,)) -> DataFrame:
+def report_rows(
+    district: District, scope: Scope, measures: Sequence[str] = (ALL_DAY,), by: Sequence[str] = ()
+) -> DataFrame:
     """The compact report row of every roster row that covers a school day."""
-    return report_from_counts(cohort_counts(district, scope, measures), district, scope)
+    return report_from_counts(cohort_counts(district, scope, measures), district, scope, by)
 
 
 def comparison_columns() -> list[Column]:
@@ -76,10 +78,11 @@ def cell_names(rules: Rules) -> list[str]:
     return [name for day in rules.day_numbers for name in day_cell_names(day)]
 
 
-def cell_values(rules: Rules) -> Column:
+def cell_values(rules: Rules, shown: Callable[[Column], Column] = lambda text: text) -> Column:
     """The text and background of every cell of a compact row, as one array. Blank means present.
 
     Few cells are marked, so the array is laid out from the marks and the runs of blanks between.
+    ``shown`` is applied to the text of each mark.
     """
     size = rules.report_days * len(COUNTED_CELLS)
 
@@ -88,7 +91,7 @@ def cell_values(rules: Rules) -> Column:
 
     def up_to(cell: Column, place: Column) -> Column:
         previous = F.coalesce(F.get("cells", place - 1)["number"], F.lit(-1))
-        return F.concat(blanks(cell["number"] - previous - 1), F.array(cell["text"], cell["colour"]))
+        return F.concat(blanks(cell["number"] - previous - 1), F.array(shown(cell["text"]), cell["colour"]))
 
     rest = blanks(size - 1 - F.element_at("cells", -1)["number"])
     return F.coalesce(F.concat(F.flatten(F.transform("cells", up_to)), rest), blanks(F.lit(size)))

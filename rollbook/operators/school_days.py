@@ -31,7 +31,7 @@ def school_dates(calendar: DataFrame, through: date | None = None) -> DataFrame:
     return school_day_rows(calendar, through).select("school_id", "cal_date").distinct()
 
 
-def school_months(calendar: DataFrame, through: date) -> DataFrame:
+def school_months(calendar: DataFrame, through: date | None = None) -> DataFrame:
     """``school_id, month_start, open_days``: each month's school days as a day mask."""
     return (
         school_day_rows(calendar, through)

@@ -17,6 +17,8 @@ from rollbook.sources.district import District
 
 MAX_LISTED_SCHOOLS = 1000
 
+Schools = Sequence[int] | None
+
 
 def consecutive_dates(first: date, days: int) -> list[date]:
     """``days`` calendar dates, starting with ``first``."""
@@ -28,7 +30,7 @@ class SingleRun:
     """One run date for the listed schools, or for all schools if there is no list."""
 
     run_date: date
-    schools: Sequence[int] | None = None
+    schools: Schools = None
 
     @property
     def run_dates(self) -> list[date]:
@@ -91,7 +93,12 @@ def cohort_on(district: District, run_date: date) -> Scope:
     return SingleRun(run_date, sorted(row.school_id for row in listed))
 
 
-def open_cohort(spark: SparkSession, data_dir: str, run_date: date) -> tuple[District, Scope]:
-    """The district's tables together with the scope of the schools due."""
+def open_cohort(spark: SparkSession, data_dir: str, run_date: date, schools: Schools = None) -> tuple[District, Scope]:
+    """The district's tables with the scope of the listed schools, or else of the schools due."""
     district = District(spark, data_dir)
-    return district, cohort_on(district, run_date)
+    return district, cohort_on(district, run_date) if schools is None else SingleRun(run_date, schools)
+
+
+def open_schools(spark: SparkSession, data_dir: str, run_date: date, schools: Schools) -> tuple[District, Scope]:
+    """The district's tables with the scope of the listed schools, or else of all schools."""
+    return District(spark, data_dir), SingleRun(run_date, schools)

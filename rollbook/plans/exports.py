@@ -1,9 +1,11 @@
 """Files for other systems: the mail-merge CSV, its preview, typed snapshots and JSON histories.
 
 Each job returns what its files hold when they are read back. A blank CSV cell comes back as null.
+The report jobs cover the schools due on the run date, unless ``schools`` names another cohort.
 """
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from rollbook.operators.report import (
     wide_report,
 )
 from rollbook.operators.roster import contact_pairs, eligible_students
-from rollbook.operators.scope import Scope, open_cohort
+from rollbook.operators.scope import Schools, Scope, open_cohort
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.sources.csv_files import read_csv, write_csv
 from rollbook.sources.district import District
@@ -54,18 +56,25 @@ def _head(report: DataFrame, rows: int) -> DataFrame:
     return report.orderBy(*FILE_ORDER).limit(rows)
 
 
-def numbered_report(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def numbered_report(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The weekly report in file order, fewest class absences first, numbered from 0 as ``row_no``."""
-    district, scope = open_cohort(spark, data_dir, run_date)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     report = _numbered(report_rows(district, scope, [ALL_DAY, CLASS]))
     return wide_report(report, district.rules, "row_no")
 
 
 def report_head(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, rows: int = PREVIEW_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
+    rows: int = PREVIEW_ROWS,
 ) -> DataFrame:
     """The first rows of the weekly report in file order, found without sorting the rest."""
-    district, scope = open_cohort(spark, data_dir, run_date)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     first = _head(report_rows(district, scope, [ALL_DAY, CLASS]), rows)
     return wide_report(first, district.rules)
 
@@ -75,10 +84,11 @@ def report_csv(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the weekly report as the CSV that a mail-merge tool reads, replacing the last one."""
-    district, scope = open_cohort(spark, data_dir, run_date)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     report = report_rows(district, scope, [ALL_DAY, CLASS])
     return _write_merge_file(report, district.rules, job_folder(spark, output_dir, "report_csv"))
 
@@ -88,11 +98,12 @@ def report_preview(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
     rows: int = PREVIEW_ROWS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the first rows of the mail-merge CSV on their own, for trying out a template."""
-    district, scope = open_cohort(spark, data_dir, run_date)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     first = _head(report_rows(district, scope, [ALL_DAY, CLASS]), rows)
     return _write_merge_file(first, district.rules, job_folder(spark, output_dir, "report_preview"))
 
@@ -111,10 +122,11 @@ def report_snapshot(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the cohort's raw counts and its report as typed tables divided by school."""
-    _, stored = _snapshot(*open_cohort(spark, data_dir, run_date), output_dir)
+    _, stored = _snapshot(*open_cohort(spark, data_dir, run_date, schools), output_dir)
     return stored
 
 
@@ -123,14 +135,17 @@ def publish_weekly_report(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole run of a send day: snapshots, mail-merge CSV, its preview and the mailing list.
 
-    The report is computed once, so that all files agree even while marks are being saved.
+    The report is computed once, so that all files agree even while marks are being saved. A list
+    of ``schools`` is published in a folder of its own, so the files of the day's cohort stay.
     """
-    district, scope = open_cohort(spark, data_dir, run_date)
-    folder = job_folder(spark, output_dir, f"weekly_report/{run_date}")
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    listed = "" if schools is None else f"-schools-{sha256(str(sorted(set(schools))).encode()).hexdigest()[:12]}"
+    folder = job_folder(spark, output_dir, f"weekly_report/{run_date}{listed}")
     report, stored = _snapshot(district, scope, folder)
     _write_merge_file(report, district.rules, f"{folder}/report_csv")
     _write_merge_file(_head(report, PREVIEW_ROWS), district.rules, f"{folder}/report_preview")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.records import all_known, is_undeleted
-from rollbook.operators.enrollment import current_enrollments, is_open, merged_intervals, spans
+from rollbook.operators.enrollment import SchoolYear, current_enrollments, is_open, merged_intervals, spans
 from rollbook.operators.ledger import STAY_MONTH, absence_rate, day_totals, enrolled_masks, marked_masks
 from rollbook.operators.marks import absence_rows
 from rollbook.sources.district import District
@@ -81,15 +81,16 @@ def concurrent_enrollments(spark: SparkSession, data_dir: str, *, run_date: date
     that does not overlap.
     """
     enrollments = District(spark, data_dir).enrollments
+    own = Window.partitionBy("student_id")
     intervals = (
         merged_intervals(enrollments, ["student_id", "school_id"], run_date)
         .withColumns(
             {
-                "starts": F.collect_set("from_date").over(Window.partitionBy("student_id")),
-                "schools": F.collect_set("school_id").over(Window.partitionBy("student_id")),
+                "starts": F.collect_set("from_date").over(own),
+                "has_two_schools": F.min("school_id").over(own) < F.max("school_id").over(own),
             }
         )
-        .where(F.size("schools") > 1)
+        .where("has_two_schools")
     )
     held = F.filter("starts", lambda day: day.between(F.col("from_date"), F.col("to_date")))
     later = intervals.select(
@@ -127,7 +128,8 @@ def district_absence_totals(spark: SparkSession, data_dir: str, *, run_date: dat
         .agg(F.bit_or("absent").alias("absent"))
     )
     absent_while_enrolled = F.coalesce("absent", F.lit(0)).bitwiseAND(F.col("enrolled"))
-    enrolled = enrolled_masks(district, run_date).where(all_known("student_id"))
+    year = SchoolYear.of(district.enrollments)
+    enrolled = enrolled_masks(year, district.calendar, run_date).where(all_known("student_id"))
     schools = enrolled.groupBy("student_id").agg(F.count_distinct("school_id").alias("school_count"))
     days = (
         enrolled.join(absent, STAY_MONTH, "left")

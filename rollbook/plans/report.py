@@ -14,7 +14,7 @@ from rollbook.functions.text import as_code
 from rollbook.operators.counts import cohort_counts, roster_counts, with_comparison
 from rollbook.operators.report import comparison_columns, report_rows, wide_report
 from rollbook.operators.school_days import report_days
-from rollbook.operators.scope import ScheduledRuns, SingleRun, cohort_on, consecutive_dates, open_cohort
+from rollbook.operators.scope import ScheduledRuns, Schools, SingleRun, consecutive_dates, open_cohort
 from rollbook.operators.week import ReportWeek
 from rollbook.sources.district import District
 from rollbook.sources.schemas import PERIODS
@@ -44,17 +44,27 @@ def absence_counts(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    schools: Sequence[int] | None = None,
+    schools: Schools = None,
 ) -> DataFrame:
     """Each eligible student's missed days, missed classes and enrolled days this school year."""
     district = District(spark, data_dir)
     return roster_counts(district, SingleRun(run_date, schools)).select(*COUNT_COLUMNS)
 
 
-def cohort_comparison(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Each student's missed days against the median of the schools due, as two bars and a band."""
-    district, scope = open_cohort(spark, data_dir, run_date)
-    return with_comparison(cohort_counts(district, scope), district.rules).select(*comparison_columns())
+def cohort_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    schools: Schools = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Each student's missed days against the median of the schools due, as two bars and a band.
+
+    ``schools`` names another cohort. ``by``, such as ``school_id``, gives each group its own median.
+    """
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return with_comparison(cohort_counts(district, scope), district.rules, by).select(*comparison_columns())
 
 
 def recent_school_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -69,7 +79,7 @@ def recent_attendance(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    schools: Sequence[int] | None = None,
+    schools: Schools = None,
 ) -> DataFrame:
     """Each student's raw codes on the report days, with an X for every period that met.
 
@@ -89,7 +99,7 @@ def week_marks(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    schools: Sequence[int] | None = None,
+    schools: Schools = None,
 ) -> DataFrame:
     """Every mark of the report days with its label and colour, one row per cell of the grid."""
     week = ReportWeek.of(District(spark, data_dir), SingleRun(run_date, schools))
@@ -104,9 +114,11 @@ def week_marks(
     )
 
 
-def absence_code_catalog(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The codes that the schools due have defined, once for each title that they give them."""
-    district, scope = open_cohort(spark, data_dir, run_date)
+def absence_code_catalog(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
+    """The codes that the schools due, or those listed, have defined, once for each title that they give them."""
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     return (
         scope.restrict(district.absence_codes.where(is_undeleted()))
         .select(as_code("code").alias("code"), "title")
@@ -119,16 +131,17 @@ def weekly_report(
     data_dir: str,
     *,
     run_date: date = DEFAULT_RUN_DATE,
-    schools: Sequence[int] | None = None,
+    schools: Schools = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One wide row per student with all that the weekly message shows: bars, grid and legend.
 
-    The cohort is the schools due on the run date, unless ``schools`` names another. The rows come in
-    no particular order; ``numbered_report`` sorts them.
+    The cohort is the schools due on the run date, unless ``schools`` names another. ``by``, such as
+    ``school_id``, gives each group its own median. The rows come in no particular order;
+    ``numbered_report`` sorts them.
     """
-    district = District(spark, data_dir)
-    scope = cohort_on(district, run_date) if schools is None else SingleRun(run_date, schools)
-    return wide_report(report_rows(district, scope), district.rules)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return wide_report(report_rows(district, scope, by=by), district.rules)
 
 
 def send_week_reports(

@@ -70,10 +70,13 @@ stay_counts AS (
 COUNTS = f"""{ROSTER}, {STAY_COUNTS},
 counts AS (SELECT * FROM roster JOIN stay_counts USING (run_date, school_id, student_no))"""
 
-COMPARISON = f"""{COUNTS},
+
+def compared_within(peers: str) -> str:
+    """``comparison``, with a median for each value of ``peers``."""
+    return f"""{COUNTS},
 with_median AS (
     SELECT *, num_all_day_abs AS a,
-        CAST(round_even(median(CAST(num_all_day_abs AS DOUBLE)) OVER (PARTITION BY run_date), 0)
+        CAST(round_even(median(CAST(num_all_day_abs AS DOUBLE)) OVER (PARTITION BY {peers}), 0)
              AS BIGINT) AS m
     FROM counts),
 comparison AS (
@@ -85,6 +88,9 @@ comparison AS (
              WHEN a <= 2 * greatest(3, m) THEN 'yellowbar' ELSE 'redbar' END AS abs_graph_bg
     FROM with_median)"""
 
+
+COMPARISON = compared_within("run_date")
+
 REPORT_DAYS = """report_days AS (
     SELECT run_date, cal_date, strftime(cal_date, '%A %-m/%-d') AS day_label,
         CAST(row_number() OVER (PARTITION BY run_date ORDER BY cal_date) AS INT) AS report_day

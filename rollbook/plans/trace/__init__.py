@@ -1,5 +1,6 @@
 """The weekly report one step at a time, for answering "why does this child's message say that?".
 
-Each view applies one of the report's own rules or operators to the schools due on the run date
-and shows its input beside its outcome. Filter a view by student to follow one case through.
+Each view applies one of the report's own rules or operators and shows its input beside its outcome.
+A view covers all schools, except that one about the cohort covers the schools due on the run date.
+``schools`` names others. Filter a view by student to follow one case through.
 """

@@ -23,7 +23,7 @@ from rollbook.operators.marks import dated_rows, filled_cells, school_definition
 from rollbook.operators.quantiles import medians
 from rollbook.operators.report import FILE_ORDER
 from rollbook.operators.school_days import school_day_rows
-from rollbook.operators.scope import Scope, open_cohort
+from rollbook.operators.scope import Schools, Scope, open_cohort, open_schools
 from rollbook.plans.report import COUNT_COLUMNS
 from rollbook.sources.district import District
 from rollbook.sources.schemas import COUNTED_CELLS, STAY
@@ -33,16 +33,16 @@ INTERVAL = ["enter_date", "leave_date"]
 SAVE = ["entry_id", *STAY, "att_date"]
 
 
-def _saves(district: District, due: Scope) -> DataFrame:
-    return due.restrict(dated_rows(district.attendance))
+def _saves(district: District, scope: Scope) -> DataFrame:
+    return scope.restrict(dated_rows(district.attendance))
 
 
 def _school_days(district: District) -> DataFrame:
     return school_day_rows(district.calendar).withColumnRenamed("cal_date", "att_date")
 
 
-def _compared(district: District, due: Scope, *outcome: Column | str) -> DataFrame:
-    compared = with_comparison(cohort_counts(district, due), district.rules)
+def _compared(district: District, scope: Scope, *outcome: Column | str) -> DataFrame:
+    compared = with_comparison(cohort_counts(district, scope), district.rules)
     return compared.select(*RECORD, ALL_DAY, "num_days_avg_miss", *outcome)
 
 
@@ -51,132 +51,172 @@ def current_school_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_year(District(spark, data_dir).enrollments)
 
 
-def current_year_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def current_year_rows(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The enrollment rows of that year, deleted ones included."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return due.restrict(current_year(district.enrollments)).select(*RECORD, *INTERVAL, "deleted")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return scope.restrict(current_year(district.enrollments)).select(*RECORD, *INTERVAL, "deleted")
 
 
-def open_and_closed_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def open_and_closed_rows(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The year's undeleted enrollment rows, and which of them are still open."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    rows = due.restrict(current_enrollments(district.enrollments))
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    rows = scope.restrict(current_enrollments(district.enrollments))
     return rows.select(*RECORD, *INTERVAL, is_open().alias("is_open"))
 
 
-def counted_intervals(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def counted_intervals(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The distinct intervals that are counted, with the open ones ended on the run date."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return report_intervals(district.enrollments, due).select(*STAY, *INTERVAL, "filings")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return report_intervals(district.enrollments, scope).select(*STAY, *INTERVAL, "filings")
 
 
-def school_day_saves(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def school_day_saves(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The undeleted attendance rows that are dated on a school day."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    saves = _saves(district, due).join(_school_days(district), ["school_id", "att_date"], "left_semi")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    saves = _saves(district, scope).join(_school_days(district), ["school_id", "att_date"], "left_semi")
     return saves.select(*SAVE, *COUNTED_CELLS)
 
 
-def saved_cells(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def saved_cells(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The counted cells of the undeleted attendance rows as typed, blank ones included."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return unpivot_cells(_saves(district, due), SAVE)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return unpivot_cells(_saves(district, scope), SAVE)
 
 
-def cell_meanings(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def cell_meanings(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """What the school means by the code in each filled cell; null if it has not defined it."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    marks = filled_cells(_saves(district, due), SAVE)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    marks = filled_cells(_saves(district, scope), SAVE)
     defined = marks.join(school_definitions(district.absence_codes), ["school_id", "code"], "left")
     return defined.select(*SAVE, "slot", "code", "means_absent")
 
 
-def cell_schedules(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def cell_schedules(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """For each filled cell and each bell schedule of its school day: whether its slot met."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     bells = _school_days(district).select("school_id", "att_date", "bell").distinct()
-    marks = filled_cells(_saves(district, due), SAVE).join(bells, ["school_id", "att_date"])
+    marks = filled_cells(_saves(district, scope), SAVE).join(bells, ["school_id", "att_date"])
     return marks.select(*SAVE, "slot", "bell", is_scheduled("bell", F.col("slot")).alias("scheduled"))
 
 
-def covered_absences(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def covered_absences(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each missed day once for every interval that covers it, which is how often it is counted."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    intervals = report_intervals(district.enrollments, due)
-    covered = within_intervals(daily_absences(district, due, [ALL_DAY]), intervals)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    intervals = report_intervals(district.enrollments, scope)
+    covered = within_intervals(daily_absences(district, scope, [ALL_DAY]), intervals)
     weight = (F.col(ALL_DAY) * F.col("filings")).alias("weight")
     return covered.select(*STAY, "att_date", *INTERVAL, weight)
 
 
-def missed_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def missed_days(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The all-day absences of every stay, on the roster or not."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return year_counts(district, due, [ALL_DAY]).select(*STAY, ALL_DAY)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return year_counts(district, scope, [ALL_DAY]).select(*STAY, ALL_DAY)
 
 
-def missed_classes(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def missed_classes(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The class absences of every stay, on the roster or not."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return year_counts(district, due, [CLASS]).select(*STAY, CLASS)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return year_counts(district, scope, [CLASS]).select(*STAY, CLASS)
 
 
-def enrolled_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def enrolled_days(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The distinct school days of every stay, on the roster or not."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return year_counts(district, due, []).select(*STAY, "num_days_enr")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return year_counts(district, scope, []).select(*STAY, "num_days_enr")
 
 
-def counted_roster(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def counted_roster(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The roster rows that get a report, because their stay covers a school day."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return roster_counts(district, due, []).select(*RECORD, "school_name", "counselor", "num_days_enr")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return roster_counts(district, scope, []).select(*RECORD, "school_name", "counselor", "num_days_enr")
 
 
-def sorted_counts(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def sorted_counts(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The cohort's counts in the order of the report files, fewest class absences first."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return roster_counts(district, due).select(*COUNT_COLUMNS).orderBy(*FILE_ORDER)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return roster_counts(district, scope).select(*COUNT_COLUMNS).orderBy(*FILE_ORDER)
 
 
-def exact_median(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def exact_median(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The cohort's median of missed days before it is rounded."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return medians(roster_counts(district, due, [ALL_DAY]), ["run_date"], ALL_DAY)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return medians(roster_counts(district, scope, [ALL_DAY]), ["run_date"], ALL_DAY)
 
 
-def cohort_medians(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def cohort_medians(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each student's missed days beside the cohort's rounded median."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return _compared(district, due)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return _compared(district, scope)
 
 
-def school_medians(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def school_medians(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each school's own median, and how it would be rounded if the school were a cohort alone."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    by_school = medians(roster_counts(district, due, [ALL_DAY]), ["school_id"], ALL_DAY)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    by_school = medians(roster_counts(district, scope, [ALL_DAY]), ["school_id"], ALL_DAY)
     return by_school.withColumn("num_days_avg_miss", round_half_even(F.col("median")))
 
 
-def band_baselines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def band_baselines(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The most days that each student could have missed and still be green."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
     baseline = band_baseline(F.col("num_days_avg_miss"), district.rules)
-    return _compared(district, due, baseline.alias("baseline"))
+    return _compared(district, scope, baseline.alias("baseline"))
 
 
-def student_bars(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def student_bars(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The width of each student's own bar."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return _compared(district, due, "stumiss_width")
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return _compared(district, scope, "stumiss_width")
 
 
-def cohort_bars(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def cohort_bars(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The width of the cohort's bar in each student's message."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return _compared(district, due, "avgmiss_width")
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return _compared(district, scope, "avgmiss_width")
 
 
-def bands(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def bands(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The colour of each student's bar."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return _compared(district, due, "abs_graph_bg")
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return _compared(district, scope, "abs_graph_bg")

@@ -1,19 +1,19 @@
 """The trace views of the counts as DuckDB SQL."""
 
 from rollbook.plans.common_sql import CURRENT_YEAR, DATED, cells
-from rollbook.plans.report_sql import COMPARISON, COUNT_COLUMNS, schools_due
+from rollbook.plans.report_sql import COMPARISON, COUNT_COLUMNS, COUNTS, all_schools, schools_due
 
 _STEPS = f"""
-WITH {schools_due()}, {COMPARISON}, {DATED},
-year_rows AS (SELECT * FROM enrollments JOIN runs USING (school_id) WHERE school_year = {CURRENT_YEAR}),
-saves AS (SELECT * FROM dated JOIN runs USING (school_id)),
-saved_cells AS ({cells("saves")}),
+WITH {all_schools()}, {COUNTS}, {DATED},
+year_rows AS (SELECT * FROM enrollments WHERE school_year = {CURRENT_YEAR}),
+saved_cells AS ({cells("dated")}),
 school_days AS (SELECT school_id, cal_date AS att_date, bell FROM calendar WHERE rtrim(holiday, ' ') = '')"""
 
 _STAYS = f"{_STEPS} SELECT school_id, student_no"
 _RECORDS = f"{_STEPS} SELECT student_id, school_id, student_no"
 _SAVES = f"{_STEPS} SELECT entry_id, school_id, student_no, att_date"
-_COMPARED = f"{_RECORDS}, num_all_day_abs, num_days_avg_miss"
+_COHORT = f"WITH {schools_due()}, {COMPARISON}"
+_COMPARED = f"{_COHORT} SELECT student_id, school_id, student_no, num_all_day_abs, num_days_avg_miss"
 
 CURRENT_SCHOOL_YEAR = f"SELECT {CURRENT_YEAR} AS school_year"
 
@@ -25,7 +25,7 @@ FROM year_rows WHERE deleted = 0"""
 COUNTED_INTERVALS = f"{_STAYS}, enter_date, leave_date, count(*) AS filings FROM intervals GROUP BY ALL"
 
 SCHOOL_DAY_SAVES = f"""{_SAVES}, all_day, p1, p2, p3, p4, p5, p6
-FROM saves SEMI JOIN school_days USING (school_id, att_date)"""
+FROM dated SEMI JOIN school_days USING (school_id, att_date)"""
 
 SAVED_CELLS = f"{_SAVES}, slot, cell AS code FROM saved_cells WHERE cell IS NOT NULL"
 
@@ -50,9 +50,9 @@ ENROLLED_DAYS = f"{_STAYS}, num_days_enr FROM stay_counts"
 
 COUNTED_ROSTER = f"{_RECORDS}, school_name, counselor, num_days_enr FROM counts"
 
-SORTED_COUNTS = f"{_STEPS} SELECT {COUNT_COLUMNS} FROM counts ORDER BY num_class_abs, school_id, student_no"
+SORTED_COUNTS = f"{_COHORT} SELECT {COUNT_COLUMNS} FROM counts ORDER BY num_class_abs, school_id, student_no"
 
-EXACT_MEDIAN = f"{_STEPS} SELECT run_date, median(num_all_day_abs) AS median FROM counts GROUP BY ALL"
+EXACT_MEDIAN = f"{_COHORT} SELECT run_date, median(num_all_day_abs) AS median FROM counts GROUP BY ALL"
 
 COHORT_MEDIANS = f"{_COMPARED} FROM comparison"
 

@@ -8,152 +8,192 @@ from pyspark.sql import functions as F
 from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.dates import day_label
 from rollbook.functions.display import legend_text, schedule_flag
-from rollbook.operators.enrollment import spans
+from rollbook.operators.enrollment import report_intervals, spans
+from rollbook.operators.ledger import covered_days
 from rollbook.operators.marks import dated_rows, filled_cells
 from rollbook.operators.report import cell_names, cell_values, legend_labels
 from rollbook.operators.school_days import report_days
-from rollbook.operators.scope import Scope, open_cohort
+from rollbook.operators.scope import Schools, Scope, open_cohort, open_schools
 from rollbook.operators.week import ALL_DAY_SLOT, ReportWeek, grids, marked_cells
 from rollbook.sources.code_sheet import with_line_status, with_mark_counts
 from rollbook.sources.district import District
-from rollbook.sources.schemas import ALL_CELLS, PERIODS, SLOT_OF_CELL, STAY
+from rollbook.sources.schemas import ALL_CELLS, PERIODS, SLOT_OF_CELL, STAY, STAY_JOIN
 
 RECORD = ["student_id", *STAY]
 STUDENT = ["school_id", "student_id"]
 CELL = [*STUDENT, "report_day", "slot", "code"]
 
 
-def _days(district: District, due: Scope) -> DataFrame:
-    days = report_days(district.calendar, due.run_dates, district.rules)
+def _days(district: District, scope: Scope) -> DataFrame:
+    days = report_days(district.calendar, scope.run_dates, district.rules)
     return F.broadcast(days.withColumnRenamed("cal_date", "att_date"))
 
 
-def _recent_saves(district: District, due: Scope) -> DataFrame:
-    saves = due.restrict(dated_rows(district.attendance))
-    return saves.join(_days(district, due), "att_date", "left_semi")
-
-
-def report_day_saves(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def report_day_saves(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The undeleted attendance rows that are dated on a report day."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return _recent_saves(district, due).select("entry_id", *STAY, "att_date", *ALL_CELLS)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    saves = scope.restrict(dated_rows(district.attendance)).join(_days(district, scope), "att_date", "left_semi")
+    return saves.select("entry_id", *STAY, "att_date", *ALL_CELLS)
 
 
-def saves_per_report_day(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def saves_per_report_day(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """How many rows each school has saved for each numbered report day. A gap means late entry."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    saves = due.restrict(dated_rows(district.attendance)).join(_days(district, due), "att_date")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    saves = scope.restrict(dated_rows(district.attendance)).join(_days(district, scope), "att_date")
     return saves.groupBy("school_id", "report_day", "att_date").agg(F.count("*").alias("saves"))
 
 
-def record_days(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def record_days(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Every student record with its school's calendar rows on the report days."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    days = district.students.join(ReportWeek.of(district, due).calendar, "school_id")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    days = district.students.join(ReportWeek.of(district, scope).calendar, "school_id")
     return days.select(*RECORD, "cal_date", "day_no", "holiday")
 
 
-def stay_spans(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def stay_spans(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The first entry from which each stay's grid is filled, and the last exit that it ignores."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return due.restrict(spans(district.enrollments)).select(*RECORD, "first_entry", "last_exit")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return scope.restrict(spans(district.enrollments)).select(*RECORD, "first_entry", "last_exit")
 
 
-def days_since_entry(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def days_since_entry(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The report days of each record that lie on or after its first entry."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return ReportWeek.of(district, due).student_days().select(*RECORD, "first_entry", "cal_date")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return ReportWeek.of(district, scope).student_days().select(*RECORD, "first_entry", "cal_date")
 
 
-def day_headings(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def day_headings(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The heading under which each of these days appears."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     heading = day_label("cal_date").alias("heading")
-    return ReportWeek.of(district, due).student_days().select(*RECORD, "report_day", heading)
+    return ReportWeek.of(district, scope).student_days().select(*RECORD, "report_day", heading)
 
 
-def periods_met(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def periods_met(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The bell schedule of each of these days, with an X for every period that met."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     flags = [schedule_flag("bell", period).alias(f"d{period}") for period in (0, *PERIODS)]
-    return ReportWeek.of(district, due).student_days().select(*RECORD, "cal_date", "bell", *flags)
+    return ReportWeek.of(district, scope).student_days().select(*RECORD, "cal_date", "bell", *flags)
 
 
-def marks_by_day_number(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def marks_by_day_number(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """What is saved under each day's number, which is where the grid looks."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    days = ReportWeek.of(district, due).saved_rows()
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    days = ReportWeek.of(district, scope).saved_rows()
     return days.select(*RECORD, "cal_date", "day_no", *ALL_CELLS)
 
 
-def marks_by_date(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The distinct undeleted marks saved under each day's date, which is where the counts look."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    marks = filled_cells(_recent_saves(district, due), [*STAY, "att_date"]).distinct()
-    days = ReportWeek.of(district, due).student_days().withColumnRenamed("cal_date", "att_date")
-    return days.join(marks, [*STAY, "att_date"], "left").select(*RECORD, "att_date", "slot", "code")
+def marks_by_date(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
+    """Every enrolled school day of the year with the distinct undeleted marks of its date, or nulls.
+
+    This is where the counts look. A day that several intervals cover appears once.
+    """
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    day = [*STAY_JOIN, "att_date"]
+    marks = filled_cells(scope.restrict(dated_rows(district.attendance)), day).distinct()
+    days = covered_days(report_intervals(district.enrollments, scope), district.calendar)
+    marked = days.withColumnRenamed("cal_date", "att_date").join(marks, day, "left")
+    return marked.select(*STAY, "att_date", "slot", "code")
 
 
-def chosen_rows(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def chosen_rows(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The one attendance row that the grid takes for each student and report day."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return ReportWeek.of(district, due).shown_rows().select(*STUDENT, "report_day", *ALL_CELLS)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return ReportWeek.of(district, scope).shown_rows().select(*STUDENT, "report_day", *ALL_CELLS)
 
 
-def grid_marks(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def grid_marks(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The cells of the chosen rows that show in the grid."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return marked_cells(ReportWeek.of(district, due).shown_rows()).select(*CELL)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return marked_cells(ReportWeek.of(district, scope).shown_rows()).select(*CELL)
 
 
-def slot_names(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def slot_names(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each of these cells under the slot name by which the counts and bell schedules know it."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     slot = F.col("slot")
     name = F.when(slot == ALL_DAY_SLOT, SLOT_OF_CELL["all_day"]).otherwise(slot.cast("string"))
-    return marked_cells(ReportWeek.of(district, due).shown_rows()).select(*CELL, name.alias("slot_name"))
+    return marked_cells(ReportWeek.of(district, scope).shown_rows()).select(*CELL, name.alias("slot_name"))
 
 
-def sheet_lines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def sheet_lines(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The lines of the stored code sheet, each with its status and the cohort's marks that use it."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return with_mark_counts(with_line_status(district.code_map), due.restrict(district.attendance))
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    return with_mark_counts(with_line_status(district.code_map), scope.restrict(district.attendance))
 
 
-def mark_definitions(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def mark_definitions(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The sheet's definition of each mark in the grid; nulls if the sheet lacks the code."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return ReportWeek.of(district, due).marks().select(*CELL, "title", "attended", "code_type")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return ReportWeek.of(district, scope).marks().select(*CELL, "title", "attended", "code_type")
 
 
-def mark_labels(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def mark_labels(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The label of each mark in the grid."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return ReportWeek.of(district, due).marks().select(*CELL, "label")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return ReportWeek.of(district, scope).marks().select(*CELL, "label")
 
 
-def mark_colours(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def mark_colours(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The background of each mark in the grid, beside what decides it."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return ReportWeek.of(district, due).marks().select(*CELL, "attended", "code_type", "colour")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return ReportWeek.of(district, scope).marks().select(*CELL, "attended", "code_type", "colour")
 
 
-def legend_entries(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def legend_entries(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each marked student's distinct labels, in the order in which the grid first shows them."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return grids(ReportWeek.of(district, due).marks()).select(*STUDENT, legend_labels().alias("labels"))
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return grids(ReportWeek.of(district, scope).marks()).select(*STUDENT, legend_labels().alias("labels"))
 
 
-def legend_lines(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def legend_lines(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """These labels as the line that is printed under the grid."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     line = legend_text(legend_labels()).alias("codes_used")
-    return grids(ReportWeek.of(district, due).marks()).select(*STUDENT, line)
+    return grids(ReportWeek.of(district, scope).marks()).select(*STUDENT, line)
 
 
-def wide_grids(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def wide_grids(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The text and background of every cell, for each marked student, on the roster or not."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     cells = [F.get("grid", place).alias(name) for place, name in enumerate(cell_names(district.rules))]
-    marked = grids(ReportWeek.of(district, due).marks())
+    marked = grids(ReportWeek.of(district, scope).marks())
     return marked.withColumn("grid", cell_values(district.rules)).select(*STUDENT, *cells)

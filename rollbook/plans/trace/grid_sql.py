@@ -2,15 +2,12 @@
 
 from rollbook.plans.common_sql import DATED, cells
 from rollbook.plans.mobility_sql import ENROLLMENT_SPANS
-from rollbook.plans.report_sql import GRID, GRID_CELLS, period_flag, schools_due
+from rollbook.plans.report_sql import GRID, GRID_CELLS, STAY_COUNTS, all_schools, period_flag, schools_due
 from rollbook.sources.code_sheet_sql import checked_lines
 
 _STEPS = f"""
-WITH {schools_due()}, {GRID}, {DATED},
-cohort_rows AS (SELECT * FROM attendance SEMI JOIN runs USING (school_id)),
-recent_saves AS (
-    SELECT dated.*, report_day FROM dated JOIN report_days ON att_date = cal_date
-    WHERE school_id IN (SELECT school_id FROM runs))"""
+WITH {all_schools()}, {GRID}, {DATED},
+recent_saves AS (SELECT dated.*, report_day FROM dated JOIN report_days ON att_date = cal_date)"""
 
 _CODES = "all_day, p0, p1, p2, p3, p4, p5, p6"
 _RECORDS = f"{_STEPS} SELECT student_id, school_id, student_no"
@@ -26,7 +23,7 @@ RECORD_DAYS = f"""{_RECORDS}, cal_date, day_no, holiday
 FROM students JOIN runs USING (school_id) JOIN calendar USING (school_id)
 JOIN report_days USING (run_date, cal_date)"""
 
-STAY_SPANS = f"{_RECORDS}, first_entry, last_exit FROM ({ENROLLMENT_SPANS}) JOIN runs USING (school_id)"
+STAY_SPANS = f"{_RECORDS}, first_entry, last_exit FROM ({ENROLLMENT_SPANS})"
 
 DAYS_SINCE_ENTRY = f"{_RECORDS}, first_entry, cal_date FROM student_days"
 
@@ -37,10 +34,12 @@ PERIODS_MET = f"{_RECORDS}, cal_date, bell, {', '.join(map(period_flag, range(7)
 
 MARKS_BY_DAY_NUMBER = f"{_RECORDS}, cal_date, day_no, {_CODES} FROM recent"
 
-MARKS_BY_DATE = f"""{_RECORDS}, att_date, slot, code
-FROM (SELECT * RENAME (cal_date AS att_date) FROM student_days)
+MARKS_BY_DATE = f"""
+WITH {all_schools()}, {STAY_COUNTS}, {DATED}
+SELECT school_id, student_no, att_date, slot, code
+FROM (SELECT DISTINCT school_id, student_no, att_date FROM covered_days)
 LEFT JOIN (SELECT DISTINCT school_id, student_no, att_date, slot, upper(rtrim(cell, ' ')) AS code
-           FROM ({cells("recent_saves")}) WHERE rtrim(cell, ' ') <> '')
+           FROM ({cells("dated")}) WHERE rtrim(cell, ' ') <> '')
     USING (school_id, student_no, att_date)"""
 
 CHOSEN_ROWS = f"{_STEPS} SELECT school_id, student_id, report_day, {_CODES} FROM shown WHERE saved"
@@ -49,7 +48,9 @@ GRID_MARKS = f"{_CELLS} FROM week"
 
 SLOT_NAMES = f"{_CELLS}, ['AL', '1', '2', '3', '4', '5', '6'][slot + 1] AS slot_name FROM week"
 
-SHEET_LINES = f"{_STEPS} {checked_lines('cohort_rows')}"
+SHEET_LINES = f"""
+WITH {schools_due()}, cohort_rows AS (SELECT * FROM attendance SEMI JOIN runs USING (school_id))
+{checked_lines("cohort_rows")}"""
 
 MARK_DEFINITIONS = f"{_CELLS}, title, attended, code_type FROM week LEFT JOIN sheet USING (code)"
 

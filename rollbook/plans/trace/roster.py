@@ -21,7 +21,8 @@ from rollbook.operators.roster import (
     with_record_rank,
     with_school_name,
 )
-from rollbook.operators.scope import ScheduledRuns, open_cohort
+from rollbook.operators.scope import ScheduledRuns, Schools, open_cohort, open_schools
+from rollbook.sources.district import District
 from rollbook.sources.schemas import STAY
 
 RECORD = ["student_id", *STAY]
@@ -29,131 +30,167 @@ RECORD = ["student_id", *STAY]
 
 def records_due(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every student record of the schools due, with the layout that the schedule gives it."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    scheduled = ScheduledRuns(district.cohort_schedule, due.run_dates)
+    district = District(spark, data_dir)
+    scheduled = ScheduledRuns(district.cohort_schedule, [run_date])
     return scheduled.with_layout(scheduled.per_run(district.students)).select("run_date", *RECORD, "layout")
 
 
-def run_summary(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def run_summary(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The run date as text and as the schedule's weekday, with each school's eligible records."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     run = [iso_text("run_date").alias("run_date"), F.weekday("run_date").alias("weekday")]
     records = F.count("*").alias("records")
-    return eligible_students(district, due).groupBy(*run, "school_id").agg(records)
+    return eligible_students(district, scope).groupBy(*run, "school_id").agg(records)
 
 
-def undeleted_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def undeleted_records(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The records that have not been soft-deleted."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return due.restrict(district.students).where(is_undeleted()).select(*RECORD)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return scope.restrict(district.students).where(is_undeleted()).select(*RECORD)
 
 
-def active_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The records of eligible schools that carry no status tag."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    active = due.restrict(district.students).where(is_active(district.rules))
+def active_records(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
+    """The cohort's records at eligible schools that carry no status tag."""
+    district, scope = open_cohort(spark, data_dir, run_date, schools)
+    active = scope.restrict(district.students).where(is_active(district.rules))
     return active.select(*RECORD, "status_tag")
 
 
-def regular_class_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def regular_class_records(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The records whose grade and program are known and not excluded."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    regular = due.restrict(district.students).where(is_in_regular_class(district.rules))
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    regular = scope.restrict(district.students).where(is_in_regular_class(district.rules))
     return regular.select(*RECORD, "grade", "program")
 
 
-def entered_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def entered_records(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The records of students who had started by the run date."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    entered = due.per_run(district.students).where(has_entered(F.col("run_date")))
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    entered = scope.per_run(district.students).where(has_entered(F.col("run_date")))
     return entered.select(*RECORD, "enter_date")
 
 
-def ranked_records(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def ranked_records(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each record's rank among all of the student's records, at any school."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     records = district.students.select(*RECORD, "deleted", "enter_date", "leave_date", "status_tag")
     ranked = with_record_rank(records, record_precedence())
-    return due.restrict(ranked).select(*RECORD, "deleted", "enter_date", "rn")
+    return scope.restrict(ranked).select(*RECORD, "deleted", "enter_date", "rn")
 
 
-def school_names(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def school_names(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The name found for each eligible record's school."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    named = with_school_name(eligible_students(district, due), district.schools)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    named = with_school_name(eligible_students(district, scope), district.schools)
     return named.select(*RECORD, "school_name")
 
 
-def assigned_counselors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def assigned_counselors(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The staff member that each eligible record's counselor number leads to."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    assigned = with_counselor(eligible_students(district, due), district.staff, district.rules)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    assigned = with_counselor(eligible_students(district, scope), district.staff, district.rules)
     return assigned.select(*RECORD, "counselor_no", "staff_name")
 
 
-def shown_counselors(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def shown_counselors(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The counselor as the roster shows it, which is blank in the lower grades."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return roster(district, due).select(*RECORD, "grade", "counselor")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return roster(district, scope).select(*RECORD, "grade", "counselor")
 
 
-def fluency_labels(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def fluency_labels(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The description found for each eligible record's fluency code."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    decoded = with_description(eligible_students(district, due), district.code_lookup, "LF")
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    decoded = with_description(eligible_students(district, scope), district.code_lookup, "LF")
     return decoded.select(*RECORD, "fluency", "fluency_label")
 
 
-def birth_dates(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def birth_dates(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each eligible record's stored time of birth and the date taken from it."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     birth_date = utc_date("birth_ts").alias("birth_date")
-    return eligible_students(district, due).select(*RECORD, "birth_ts", birth_date)
+    return eligible_students(district, scope).select(*RECORD, "birth_ts", birth_date)
 
 
-def letter_languages(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def letter_languages(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Which of its two language fields each eligible record is written to in."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     chosen = letter_language().alias("language")
-    return eligible_students(district, due).select(*RECORD, "corr_lang", "home_lang", chosen)
+    return eligible_students(district, scope).select(*RECORD, "corr_lang", "home_lang", chosen)
 
 
-def language_numbers(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def language_numbers(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The letter language as typed, and the number ``cl`` that picks the template."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     languages = [letter_language().alias("language"), language_number().alias("cl")]
-    return eligible_students(district, due).select(*RECORD, *languages)
+    return eligible_students(district, scope).select(*RECORD, *languages)
 
 
-def report_identities(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def report_identities(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The roster rows under the short column names that the report gives them."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     names = [F.col(COMPARISON_FIELDS[name]).alias(name) for name in ("sc", "id", "ln", "fn")]
-    return roster(district, due).select("run_date", *names)
+    return roster(district, scope).select("run_date", *names)
 
 
-def willing_contacts(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The contacts of the schools' students that want attendance mail and have an address."""
-    district, due = open_cohort(spark, data_dir, run_date)
+def willing_contacts(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
+    """The contacts that want attendance mail and have an address."""
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     willing = mail_contacts(district.contacts, district.rules)
-    return willing.join(due.restrict(district.students), "student_id", "left_semi")
+    return willing if schools is None else willing.join(scope.restrict(district.students), "student_id", "left_semi")
 
 
-def contacts_by_record(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def contacts_by_record(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """Each eligible record with every address of its willing contacts, or with null for none."""
-    district, due = open_cohort(spark, data_dir, run_date)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
     emails = mail_contacts(district.contacts, district.rules).select("student_id", "email").distinct()
-    return eligible_students(district, due).select(*RECORD).join(emails, "student_id", "left")
+    return eligible_students(district, scope).select(*RECORD).join(emails, "student_id", "left")
 
 
-def address_pairs(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def address_pairs(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The distinct pairs of contact and parent address, with missing ones still null."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    return contact_pairs(eligible_students(district, due), district.contacts, district.rules)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    return contact_pairs(eligible_students(district, scope), district.contacts, district.rules)
 
 
-def mailing_list(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def mailing_list(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
     """The address pairs as a mail-merge tool takes them, with ``''`` for a missing one."""
-    district, due = open_cohort(spark, data_dir, run_date)
-    students = eligible_students(district, due)
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    students = eligible_students(district, scope)
     return contact_pairs(students, district.contacts, district.rules).fillna("")

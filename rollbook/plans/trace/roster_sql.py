@@ -1,19 +1,21 @@
 """The roster's trace views as DuckDB SQL."""
 
 from rollbook.plans.common_sql import RUN_DATE, WILLING_CONTACT, eligible
-from rollbook.plans.report_sql import LANGUAGE_NUMBER, LANGUAGE_TEXT, ROSTER, schools_due
+from rollbook.plans.report_sql import LANGUAGE_NUMBER, LANGUAGE_TEXT, ROSTER, all_schools, schools_due
 from rollbook.plans.roster_sql import RECORD_ORDER
 
 _STEPS = f"""
-WITH {schools_due()}, {ROSTER},
-records AS (SELECT * FROM students JOIN runs USING (school_id)),
+WITH {all_schools()}, {ROSTER},
+records AS (SELECT *, {RUN_DATE} AS run_date FROM students),
 eligible AS (SELECT * FROM records s WHERE {eligible(RUN_DATE)}),
 willing AS (SELECT * FROM contacts c WHERE rtrim(email, ' ') <> '' AND {WILLING_CONTACT}),
 pairs AS (SELECT DISTINCT student_id, email, parent_email FROM eligible LEFT JOIN willing USING (student_id))"""
 
 _RECORDS = f"{_STEPS} SELECT student_id, school_id, student_no"
 
-RECORDS_DUE = f"{_STEPS} SELECT run_date, student_id, school_id, student_no, layout FROM records"
+_COHORT = f"WITH {schools_due()}, records AS (SELECT * FROM students JOIN runs USING (school_id))"
+
+RECORDS_DUE = f"{_COHORT} SELECT run_date, student_id, school_id, student_no, layout FROM records"
 
 RUN_SUMMARY = f"""{_STEPS}
 SELECT strftime(e.run_date, '%Y-%m-%d') AS run_date, CAST(isodow(e.run_date) - 1 AS INT) AS weekday,
@@ -22,7 +24,8 @@ FROM eligible e GROUP BY ALL"""
 
 UNDELETED_RECORDS = f"{_RECORDS} FROM records WHERE deleted = 0"
 
-ACTIVE_RECORDS = f"{_RECORDS}, status_tag FROM records WHERE rtrim(status_tag, ' ') = ''"
+ACTIVE_RECORDS = f"""{_COHORT}
+SELECT student_id, school_id, student_no, status_tag FROM records WHERE rtrim(status_tag, ' ') = ''"""
 
 REGULAR_CLASS_RECORDS = f"""{_RECORDS}, grade, program FROM records
 WHERE grade NOT IN (-2, 14, 17, 18) AND upper(rtrim(program, ' ')) NOT IN ('K', 'N')"""
@@ -31,7 +34,7 @@ ENTERED_RECORDS = f"{_RECORDS}, enter_date FROM records WHERE enter_date <= run_
 
 RANKED_RECORDS = f"""{_RECORDS}, deleted, enter_date,
     CAST(row_number() OVER (PARTITION BY student_id ORDER BY {RECORD_ORDER}) AS INT) AS rn
-FROM students QUALIFY rn > 0 AND school_id IN (SELECT school_id FROM runs)"""
+FROM students"""
 
 SCHOOL_NAMES = f"{_RECORDS}, school_name FROM eligible LEFT JOIN schools USING (school_id)"
 
@@ -53,7 +56,7 @@ LANGUAGE_NUMBERS = f"{_RECORDS}, {LANGUAGE_TEXT} AS language, {LANGUAGE_NUMBER}
 REPORT_IDENTITIES = f"""{_STEPS}
 SELECT run_date, school_id AS sc, student_id AS id, last_name AS ln, first_name AS fn FROM roster"""
 
-WILLING_CONTACTS = f"{_STEPS} SELECT * FROM willing WHERE student_id IN (SELECT student_id FROM records)"
+WILLING_CONTACTS = f"{_STEPS} SELECT * FROM willing"
 
 CONTACTS_BY_RECORD = f"""{_RECORDS}, email FROM eligible
 LEFT JOIN (SELECT DISTINCT student_id, email FROM willing) USING (student_id)"""
