@@ -6,8 +6,10 @@ common surname with a default birth date, over all tasks.
 
 * Short names use their deletion neighbourhood: what is left after removing up to two letters.
 * That grows with the square of the length, so long names use the pigeonhole scheme of Li, Deng,
-  Wang and Feng, "Pass-Join" (VLDB 2011). Two edits leave one third of a name intact, and move it
-  by at most two places.
+  Wang and Feng, "Pass-Join" (VLDB 2011). Two edits leave all but two of a name's eight parts
+  intact. A signature holds all of these, so a common first word is not enough to share one.
+
+Names that still crowd on one signature are compared in tiles, each in a task of its own.
 """
 
 from collections.abc import Sequence
@@ -16,8 +18,11 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.joins import as_lookup
+
 MAX_EDITS = 2
-PARTS = MAX_EDITS + 1
+PARTS = 8
+TILE_NAMES = 1000
 # A pair is found through deletions if its shorter name has at most this length.
 SHORT_NAME = 15
 
@@ -45,35 +50,53 @@ def _deletion_signatures(names: DataFrame) -> DataFrame:
     )
 
 
-def _part_signatures(names: DataFrame, slack: int) -> DataFrame:
-    """The parts of a name of up to ``slack`` fewer letters, moved by up to ``slack`` places."""
-    choices = list(product(range(slack + 1), range(PARTS), range(-slack, slack + 1)))
-    name, part = F.col("name"), F.col("part")
+def _part_signatures(names: DataFrame, is_probe: bool) -> DataFrame:
+    """What is left of a name without two of its parts: a head, a middle and a tail.
+
+    A probe is cut like a name of up to two letters fewer. Head and tail stay at its ends, and an
+    edit before the middle moves that by one place at most.
+    """
+    variants = product(range(MAX_EDITS + 1), (-1, 0, 1)) if is_probe else [(0, 0)]
+    choices = [
+        (fewer, shift, first, second)
+        for (fewer, shift), (first, second) in product(variants, combinations(range(PARTS), 2))
+        if shift == 0 or second > first + 1
+    ]
+    name, first, second = F.col("name"), F.col("first"), F.col("second")
     length = F.length(name) - F.col("fewer")
-    start, end = (F.floor(length * boundary / PARTS).cast("int") for boundary in (part, part + 1))
-    moved = start + F.col("shift")
-    signature = F.xxhash64(length, part, F.substr(name, moved + 1, end - start))
+    head, start, end, tail = (F.floor(length * part / PARTS) for part in (first, first + 1, second, second + 1))
+    left = [F.left(name, head), F.substr(name, start + F.col("shift") + 1, end - start), F.right(name, length - tail)]
     return (
         names.where(F.length(name) > SHORT_NAME)
-        .select("*", _table(choices, "fewer", "part", "shift"))
-        .where((length > SHORT_NAME) & (moved >= 0))
-        .select(*names.columns, signature.alias("signature"))
+        .select("*", _table(choices, "fewer", "shift", "first", "second"))
+        .where(length > SHORT_NAME)
+        .select(*names.columns, F.xxhash64(length, first, second, *left).alias("signature"))
     )
 
 
+def candidate_pairs(names: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The block columns, ``name`` and ``other``, once for each signature that two different names share."""
+    key = [*block, "signature"]
+    deletions = _deletion_signatures(names)
+    indexed = deletions.union(_part_signatures(names, is_probe=False))
+    probes = deletions.union(_part_signatures(names, is_probe=True)).withColumnRenamed("name", "other")
+    sizes = indexed.groupBy(*key).agg(F.ceil(F.count("*") / TILE_NAMES).alias("tiles"))
+    crowded, tiles = as_lookup(sizes.where(F.col("tiles") > 1)), F.coalesce("tiles", F.lit(1))
+    indexed = indexed.join(crowded, key, "left").withColumn("tile", F.pmod(F.xxhash64("name"), tiles))
+    probes = probes.join(crowded, key, "left").withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # Spark does not know how many signatures a name has, and might broadcast them as if it were one.
+    met = indexed.join(probes.hint("merge"), [*key, "tile"])
+    return met.where(F.col("name") != F.col("other")).select(*block, "name", "other")
+
+
 def similar_names(names: DataFrame, block: Sequence[str]) -> DataFrame:
     """Pair the different values of ``name`` in each block that are at most two edits apart.
 
     ``names`` holds distinct rows of the block columns and ``name``. Gives the block columns,
     ``name``, the greater ``other`` and their ``distance``, each pair once.
     """
-    deletions = _deletion_signatures(names)
-    indexed = deletions.union(_part_signatures(names, 0))
-    probes = deletions.union(_part_signatures(names, MAX_EDITS)).withColumnRenamed("name", "other")
-    # Spark does not know how many signatures a name has, and might broadcast them as if it were one.
     return (
-        indexed.join(probes.hint("merge"), [*block, "signature"])
-        .where(F.col("name") != F.col("other"))
+        candidate_pairs(names, block)
         .select(
             *block,
             F.least("name", "other").alias("name"),

@@ -23,6 +23,7 @@ from rollbook.operators.roster import (
 from rollbook.operators.scope import SingleRun
 from rollbook.operators.similar_names import similar_names
 from rollbook.sources.district import District
+from rollbook.sources.storage import checkpointed
 
 ROSTER_COLUMNS = [
     "student_id",
@@ -53,14 +54,13 @@ def active_roster(
 ) -> DataFrame:
     """The records eligible on the run date, with school name, counselor and fluency label.
 
-    ``rn`` ranks a student's records, the open and older ones first. It is given before the list
-    of ``schools`` is applied, so that a record has the same rank whoever asks for it.
+    ``rn`` ranks a student's records at the listed ``schools`` from 1, the open and older ones first.
     """
-    records = roster(District(spark, data_dir), SingleRun(run_date))
+    records = roster(District(spark, data_dir), SingleRun(run_date, schools))
     records = records.withColumns({"birth_date": utc_date("birth_ts"), "left": ~is_open()})
     order = ["left", "enter_date", *ROSTER_COLUMNS]
     ranked = with_record_rank(records.select(*order), [F.asc_nulls_last(key) for key in order])
-    return SingleRun(run_date, schools).restrict(ranked).select(*ROSTER_COLUMNS, "rn")
+    return ranked.select(*ROSTER_COLUMNS, "rn")
 
 
 def student_contacts(
@@ -165,7 +165,7 @@ def duplicate_students(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((F.min("student_id") < F.max("student_id")).alias("shared"))
         .where("shared")
     )
-    holders = children.join(shared_blocks, block, "left_semi").distinct()
+    holders = checkpointed(children.join(shared_blocks, block, "left_semi").distinct())
     spellings = holders.drop("student_id").distinct()
     matches = similar_names(spellings, block).unionByName(
         spellings.withColumns({"other": F.col("name"), "distance": F.lit(0)})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.components import connected_components
 from rollbook.operators.ordering import OrderedGroups, with_row_number
 from rollbook.operators.quantiles import bucketed_medians, medians
-from rollbook.operators.similar_names import SHORT_NAME, similar_names
+from rollbook.operators.similar_names import SHORT_NAME, candidate_pairs, similar_names
 from tests.support import configured, rows_of, session_settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -87,7 +87,15 @@ def edits(left: str, right: str, budget: int = 3) -> int:
     return 1 + min(edits(*rest, budget - 1) for rest in rests)
 
 
-def test_similar_names_miss_no_pair_at_any_length(spark):
+def test_long_names_with_a_common_first_word_do_not_all_meet(spark):
+    chance = random.Random(5)
+    names = [(1, "maria " + "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12))) for _ in range(2000)]
+    assert candidate_pairs(spark.createDataFrame(names, "block int, name string"), ["block"]).count() < len(names)
+
+
+@pytest.mark.parametrize("tile_names", [3, 1000])
+def test_similar_names_miss_no_pair_at_any_length(spark, monkeypatch, tile_names):
+    monkeypatch.setattr("rollbook.operators.similar_names.TILE_NAMES", tile_names)
     chance = random.Random(4)
     letters = "abé李🌱"
 
