@@ -26,7 +26,7 @@ COMPARISONS = {
 Z_95 = 1.96
 
 
-def _students(district: District, run_date: date, min_days: int) -> DataFrame:
+def _students(district: District, run_date: date) -> DataFrame:
     """One row per eligible stay: its traits, its absence ``rate`` and whether it is ``messaged``."""
     records = eligible_students(district, SingleRun(run_date))
     reachable = (
@@ -46,7 +46,7 @@ def _students(district: District, run_date: date, min_days: int) -> DataFrame:
             F.min(as_integer("home_lang")).alias("language"),
             F.bool_or(all_known("reachable", "scheduled")).alias("messaged"),
         )
-        .join(student_totals(district, run_date).where(F.col("enrolled_days") >= min_days), STAY)
+        .join(student_totals(district, run_date), STAY)
         .withColumn("rate", absence_rate())
     )
 
@@ -54,10 +54,12 @@ def _students(district: District, run_date: date, min_days: int) -> DataFrame:
 def _strata(students: DataFrame) -> DataFrame:
     """Per comparison and group of alike students that has both arms: the moments of each arm."""
     arms = {"messaged": F.col("messaged"), "other": ~F.col("messaged")}
+    days, rate = F.col("enrolled_days"), F.col("rate")
+    terms = {"count": F.lit(1), "days": days, "days_squared": days**2, "sum": days * rate, "squares": days * rate**2}
     moments = {
-        f"{arm}_{name}": F.sum(F.when(member, F.col("rate") ** power).otherwise(0.0))
+        f"{arm}_{name}": F.sum(F.when(member, term).otherwise(0.0))
         for arm, member in arms.items()
-        for power, name in enumerate(["count", "sum", "squares"])
+        for name, term in terms.items()
     }
     memberships = [
         F.struct(
@@ -76,40 +78,42 @@ def _strata(students: DataFrame) -> DataFrame:
     )
 
 
-def message_effect_estimate(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, min_days: int = 20
-) -> DataFrame:
+def message_effect_estimate(spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The absence rate of messaged students minus that of comparable others, in four comparisons.
 
     A student is messaged if their school is on the schedule and the family has a usable address.
     Within each group of alike students the two arms are compared, and the differences are averaged
-    over the messaged ones. A negative ``effect`` means that they miss less. Students with fewer
-    than ``min_days`` enrolled days have no reliable rate and take no part.
+    over the messaged ones. A negative ``effect`` means that they miss less. Every student weighs
+    as much as their enrolled days, so a short stay takes part without swaying the result.
 
     Nobody was assigned at random. Families without an address may differ in ways that the records
     do not show, so even the strictest comparison is an association, not proof.
     """
-    messaged, others = F.col("messaged_count"), F.col("other_count")
+    messaged, others = F.col("messaged_days"), F.col("other_days")
 
     def weighted_rate(arm: str) -> Column:
-        return F.sum(messaged * F.col(f"{arm}_sum") / F.col(f"{arm}_count")) / F.sum(messaged)
+        return F.sum(messaged * F.col(f"{arm}_sum") / F.col(f"{arm}_days")) / F.sum(messaged)
 
     def scatter(arm: str) -> Column:
-        return F.col(f"{arm}_squares") - F.col(f"{arm}_sum") ** 2 / F.col(f"{arm}_count")
+        return F.col(f"{arm}_squares") - F.col(f"{arm}_sum") ** 2 / F.col(f"{arm}_days")
+
+    def typical_days(arm: str) -> Column:
+        return F.col(f"{arm}_days_squared") / F.col(f"{arm}_days")
 
     # Many groups have a single unmessaged student, so the variance is pooled over all groups.
     variance = F.try_divide(
         F.greatest(F.sum(scatter("messaged") + scatter("other")), F.lit(0.0)),
-        F.sum(messaged + others - 2),
+        F.sum(messaged + others - typical_days("messaged") - typical_days("other")),
     )
-    std_error = F.sqrt(variance * F.sum(messaged + messaged**2 / others)) / F.sum(messaged)
+    squared_weights = F.sum(messaged * typical_days("messaged") + messaged**2 * typical_days("other") / others)
+    std_error = F.sqrt(variance * squared_weights) / F.sum(messaged)
     effect, margin = F.col("effect"), Z_95 * F.col("std_error")
     return (
-        _strata(_students(District(spark, data_dir), run_date, min_days))
+        _strata(_students(District(spark, data_dir), run_date))
         .groupBy("comparison")
         .agg(
-            F.sum(messaged).cast("bigint").alias("messaged_students"),
-            F.sum(others).cast("bigint").alias("other_students"),
+            F.sum("messaged_count").cast("bigint").alias("messaged_students"),
+            F.sum("other_count").cast("bigint").alias("other_students"),
             weighted_rate("messaged").alias("messaged_rate"),
             weighted_rate("other").alias("comparable_rate"),
             (weighted_rate("messaged") - weighted_rate("other")).alias("effect"),
