@@ -78,7 +78,7 @@ class Tuning(_SessionSettings):
     hot_group_rows: int = 1_000_000
     # A narrow table whose rows have been counted is broadcast up to this size.
     broadcast_rows: int = 1_000_000
-    # An upsert table is compacted when readers would have to merge more commits than this.
+    # A part of an upsert table is compacted when readers would have to merge more commits than this.
     max_live_commits: int = 12
     # A stream takes this many files per batch. With an interval such as "5 minutes" it keeps
     # running; without one it stops when it has caught up.

@@ -32,6 +32,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def day_block(day_number: Column | str) -> Column:
+    """A block of 16 days, for dividing stored tables. Blocks come round again, so stray days make at most 256."""
+    return F.shiftright(day_number, 4).bitwiseAND(255)
+
+
 def utc_date(moment: Column | str) -> Column:
     """The date of a timestamp."""
     micros = F.unix_micros(moment)

@@ -76,3 +76,8 @@ def is_school_day() -> Column:
 def is_scheduled(bell: Column | str, slot: Column | str) -> Column:
     """The slot meets under the bell schedule. A blank schedule admits every slot, even ``AL``."""
     return is_blank(bell) | F.upper(bell).contains(slot)
+
+
+def content_hash(*columns: str) -> Column:
+    """A hash of the values that also tells which of them are null; Spark's own skips nulls."""
+    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))

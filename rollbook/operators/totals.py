@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import day_block
 from rollbook.functions.records import is_undeleted
 from rollbook.operators.marks import is_absent, with_absent_codes
 from rollbook.operators.versions import newest_first, newest_versions
@@ -12,33 +13,50 @@ from rollbook.sources.upsert_table import UpsertTable
 
 MEASURES = ["all_day_absences", "period_absences", "marked_days"]
 DAYS_SCHEMA = (
-    "school_id bigint, student_no bigint, day_no int, recorded_at timestamp, entry_id bigint, "
+    "school_id bigint, student_no bigint, day_no int, block int, recorded_at timestamp, entry_id bigint, "
     "all_day_absences int, period_absences int, marked_days int"
 )
-TOTALS_SCHEMA = (
-    "school_id bigint, student_no bigint, "
-    "all_day_absences bigint, period_absences bigint, marked_days bigint"
-)
+_SUMS = ", ".join(f"{measure} bigint" for measure in MEASURES)
+TOTALS_SCHEMA = f"school_id bigint, student_no bigint, {_SUMS}, blocks array<struct<block int, {_SUMS}>>"
 
 
 class RunningTotals:
-    """Two stored tables: what each student-day currently adds, and the totals per student.
+    """Two stored tables: what each student-day currently adds, and one row of totals per student.
 
-    A batch updates the first and then recounts only the students that it names. Recounting
-    instead of adding differences makes batches safe to repeat and to apply in any order.
+    The first is divided into blocks of days, and the second keeps the sums of each block. A batch
+    recounts only the blocks and students that it names. Recounting instead of adding differences
+    makes batches safe to repeat and to apply in any order.
     """
 
     def __init__(self, district: District, folder: str):
         spark = district.spark
         self._district = district
-        self.days = UpsertTable(spark, f"{folder}/days", DAYS_SCHEMA, STUDENT_DAY, newest_first())
+        self.days = UpsertTable(spark, f"{folder}/days", DAYS_SCHEMA, STUDENT_DAY, newest_first(), F.col("block"))
         self.totals = UpsertTable(spark, f"{folder}/totals", TOTALS_SCHEMA, STAY)
 
     def apply(self, attendance: DataFrame, label: str) -> None:
         """Take in a batch of attendance rows, or finish one that was interrupted."""
-        self.days.upsert(self._contributions(attendance), label)
-        sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-        self.totals.upsert(self.days.touched_by(label, STAY_JOIN).groupBy(*STAY).agg(*sums), label)
+        self.days.upsert(self._contributions(attendance).withColumn("block", day_block("day_no")), label)
+        recounted = (
+            self.days.touched_by(label, [*STAY_JOIN, "block"])
+            .groupBy(*STAY_JOIN, "block")
+            .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
+            .groupBy(*STAY_JOIN)
+            .agg(F.collect_list(F.struct("block", *MEASURES)).alias("recounted"))
+        )
+        stored = self.totals.lookup(self.days.changes(label).select(*STAY_JOIN).distinct())
+        unchanged = F.filter("blocks", lambda sums: ~F.array_contains("recounted.block", sums.block))
+        zero = F.lit(0).cast("long")
+        self.totals.upsert(
+            recounted.join(stored, STAY_JOIN, "left")
+            .withColumn("blocks", F.coalesce(F.concat("recounted", unchanged), "recounted"))
+            .withColumns({name: F.aggregate(f"blocks.{name}", zero, lambda a, b: a + b) for name in MEASURES}),
+            label,
+        )
+
+    def read(self) -> DataFrame:
+        """The current totals of every student."""
+        return self.totals.read().drop("blocks")
 
     def _contributions(self, attendance: DataFrame) -> DataFrame:
         rules = self._district.rules

@@ -9,20 +9,22 @@ from rollbook.config import DEFAULT_RUN_DATE
 from rollbook.functions.dates import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
+    day_block,
     days_late,
     micros_between,
     utc_date,
     utc_midnight,
 )
-from rollbook.functions.records import all_known, is_undeleted
+from rollbook.functions.records import all_known, content_hash, is_undeleted
 from rollbook.functions.text import code_or_empty, or_empty
 from rollbook.operators.ordering import OrderedGroups
 from rollbook.operators.quantiles import bucketed_medians, histogram, median_of, percentile_of
 from rollbook.operators.totals import RunningTotals
 from rollbook.operators.versions import SAVE_ORDER, first_and_newest, newest_first, newest_versions, save, versions
+from rollbook.sources.arrivals import Arrivals
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, STAY, STUDENT_DAY
-from rollbook.sources.storage import checkpointed, job_folder, replace_table
+from rollbook.sources.storage import job_folder, replace_table
 from rollbook.sources.upsert_table import UpsertTable
 
 CURRENT_MARKS_SCHEMA = (
@@ -45,7 +47,7 @@ class CurrentMarks:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, CURRENT_MARKS_SCHEMA, STUDENT_DAY, newest_first())
+        self.table = UpsertTable(spark, path, CURRENT_MARKS_SCHEMA, STUDENT_DAY, newest_first(), day_block("day_no"))
 
     def merge(self, attendance: DataFrame, label: str) -> None:
         """Insert, update and remove the student-days that a batch of attendance rows names."""
@@ -59,28 +61,39 @@ class CurrentMarks:
 def attendance_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the saves, one quarter at a time, into the table of current marks and return it.
 
-    A batch is known by its quarter, its size and its last save. A rerun thus skips the quarters
-    that are merged, but takes up one again that has since received late rows.
+    A batch is known by its quarter and a hash of its content. A rerun thus skips the quarters that
+    are as they were last merged, but takes up one again in which any row has changed.
     """
     saves = versions(District(spark, data_dir).attendance)
     marks = CurrentMarks(spark, job_folder(spark, output_dir, "current_marks"))
     recorded = F.col("recorded_at")
-    # Four rows for each year of records.
+    # Four rows for each year of records. A sum of hashes does not depend on the order of the rows.
     quarters = (
         saves.groupBy(F.trunc(utc_date(recorded), "quarter").alias("start"))
-        .agg(F.count("*"), F.min("entry_id"), F.max("entry_id"))
+        .agg(F.sum(content_hash(*saves.columns).cast("decimal(38, 0)")), F.min("entry_id"), F.max("entry_id"))
         .collect()
     )
-    for start, size, first_save, last_save in sorted(quarters):
+    for start, content, first_save, last_save in sorted(quarters):
+        digest = f"{int(content) % 2**64:016x}"
+        merged = [label for label in marks.table.labels() if label.startswith(f"{start:%Y_%m}_")]
+        if merged and merged[-1].endswith(digest):
+            continue
         begin, end = (utc_midnight(F.add_months(F.lit(start), n)) for n in (0, 3))
         # The range of ids selects nothing more, but Parquet can skip files by it.
         batch = saves.where(F.col("entry_id").between(first_save, last_save))
         batch = batch.where((recorded >= begin) & (recorded < end))
-        marks.merge(batch, f"{start:%Y_%m}_{size}_{abs(last_save)}")
+        marks.merge(batch, f"{start:%Y_%m}_{len(merged)}_{digest}")
     marks.table.compact()
     return marks.read()
 
 
+def _totals_folder(district: District, output_dir: str | None, cut_off: str) -> str:
+    """Settled saves cannot be taken back, so a run that lies before the stored one gets tables of its own."""
+    folder = job_folder(district.spark, output_dir, "absence_totals")
+    settled = RunningTotals(district, f"{folder}/settled").days.labels()
+    return f"{folder}/as_of_{cut_off}" if any(label.split("_")[1] > cut_off for label in settled) else folder
+
+
 def absence_totals_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -90,32 +103,28 @@ def absence_totals_refresh(
 ) -> DataFrame:
     """Apply the saves since a week before the run date to the stored totals and show the change.
 
-    Only the students that the week's saves name are recounted and written. Before that the totals
-    catch up on every earlier day whose number of saves has changed: all days on the first run, and
-    later just those with late deliveries.
+    Only the students that the week's saves name are recounted and written. They are compared with the
+    ``settled`` totals, which hold just the saves before that week, late deliveries included. A run opens
+    only the files that are new or that still held unsettled saves, so it does not read the year.
     """
-    district = District(spark, data_dir)
-    folder = job_folder(spark, output_dir, "absence_totals")
-    running = RunningTotals(district, folder)
-    applied = UpsertTable(spark, f"{folder}/applied", "saved_on date, saves bigint", ["saved_on"])
-    attendance = district.attendance.withColumn("saved_on", utc_date("recorded_at"))
-    arrived = checkpointed(attendance.groupBy("saved_on").agg(F.count("*").alias("saves")))
-    since = run_date - timedelta(weeks=1)
-    is_earlier = F.col("saved_on") < since
-    week = f"{since:%Y%m%d}_{arrived.agg(F.sum('saves')).first()[0]}"
-
-    # One row per date, which bounds the broadcast.
-    behind = arrived.where(is_earlier).join(applied.read(), arrived.columns, "left_anti")
-    running.apply(attendance.join(F.broadcast(behind), "saved_on", "left_semi"), f"before_{week}")
-    running.apply(attendance.where(~is_earlier), f"since_{week}")
-    applied.upsert(arrived, week)
+    district, since = District(spark, data_dir), run_date - timedelta(weeks=1)
+    folder = _totals_folder(district, output_dir, f"{since:%Y%m%d}")
+    running, settled = RunningTotals(district, folder), RunningTotals(district, f"{folder}/settled")
+    arrivals = Arrivals(district, f"{folder}/files")
+    week, cut_off = f"{since:%Y%m%d}_{arrivals.digest}", utc_midnight(F.lit(since))
+
+    is_earlier = F.col("recorded_at") < cut_off
+    settled.apply(arrivals.unsettled.where(is_earlier), f"before_{week}")
+    running.apply(arrivals.new.where(is_earlier), f"before_{week}")
+    running.apply(arrivals.unsettled.where(~is_earlier), f"since_{week}")
+    arrivals.settle(cut_off, week)
 
     def absences(totals: DataFrame, name: str) -> DataFrame:
         return totals.select(*STAY, F.col("all_day_absences").alias(name))
 
     return (
-        absences(running.totals.read(), "absences_after")
-        .join(absences(running.totals.read(before=f"since_{week}"), "absences_before"), STAY, "left")
+        absences(running.read(), "absences_after")
+        .join(absences(settled.read(), "absences_before"), STAY, "left")
         .join(absences(running.totals.changes(f"since_{week}"), "recounted"), STAY, "left")
         .fillna(0, ["absences_before"])
         .select(

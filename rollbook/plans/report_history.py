@@ -21,6 +21,7 @@ from rollbook.sources.storage import (
     job_folder,
     read_table,
     replace_partitions,
+    replace_schools,
     replace_table,
 )
 
@@ -45,20 +46,16 @@ def load_snapshot(district: District, path: str, run_date: date) -> None:
 
 
 def refresh_snapshot(district: District, path: str, run_date: date) -> None:
-    """Replace the snapshot's rows of the schools due; the files of other schools are not touched.
-
-    Each school due also gets a marker row without a student. Its partition is thereby replaced
-    even if the school has no students left.
-    """
-    markers = ScheduledRuns(district.cohort_schedule, [run_date]).due.select("run_date", "school_id")
+    """Replace the snapshot's rows of the schools due; the files of other schools are not touched."""
+    # One row per school due, each of which is a folder of the snapshot.
+    due = [row.school_id for row in ScheduledRuns(district.cohort_schedule, [run_date]).due.collect()]
     counts = _snapshot_rows(district, cohort_on(district, run_date))
-    replace_partitions(counts.unionByName(markers, allowMissingColumns=True), path, divided_by="school_id")
+    replace_schools(counts.hint("rebalance", "school_id"), path, "school_id", due)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The stored counts, without the marker rows."""
-    stored = read_table(spark, path, StructType.fromDDL(SNAPSHOT_SCHEMA))
-    return stored.where(F.col("student_no").isNotNull())
+    """The stored counts."""
+    return read_table(spark, path, StructType.fromDDL(SNAPSHOT_SCHEMA))
 
 
 def counts_snapshot_refresh(

@@ -19,13 +19,19 @@ _READING = _DIALECT | {
 }
 
 
+def csv_format(quote_empty: bool = True) -> dict:
+    """The format and options for saving CSV. Without ``quote_empty``, ``''`` is a bare cell just like null."""
+    return _WRITING | {"format": "csv", "emptyValue": '""' if quote_empty else ""}
+
+
 def write_csv(rows: DataFrame, path: str, *, divided_by: str | None = None, quote_empty: bool = True) -> None:
-    """Write a folder of CSV files in place of earlier ones.
+    """Write a folder of CSV files in place of earlier ones."""
+    rows.write.save(path, mode="overwrite", partitionBy=divided_by, **csv_format(quote_empty))
 
-    Without ``quote_empty``, the empty string is written as a bare cell just like null.
-    """
-    writer = rows.write if divided_by is None else rows.write.partitionBy(divided_by)
-    writer.options(**_WRITING).csv(path, "overwrite", emptyValue='""' if quote_empty else "")
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of the first CSV file at ``path``."""
+    return spark.read.options(**_READING).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,9 +1,16 @@
-"""The district's tables, read from a folder of Parquet data."""
+"""The district's tables, read from a folder of Parquet data that loads keep up to date."""
+
+import uuid
+from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import Rules
 from rollbook.sources.schemas import SCHEMAS, check_schema, declared_schema
+from rollbook.sources.storage import matching_paths, touch
+
+_COMPLETE = "_COMPLETE"
 
 
 def _table(name: str) -> property:
@@ -15,6 +22,10 @@ class District:
 
     Table ``x`` is the file or folder ``x.parquet``. It is opened on first use, so a job needs
     only the tables that it reads, and with its declared schema, so nothing is inferred.
+
+    A load replaces or extends tables by writing a new numbered folder under ``loads``, which counts
+    once it is marked complete. All its tables thus change at once, running jobs keep the state that
+    they opened, and nothing is ever removed.
     """
 
     students = _table("students")
@@ -37,16 +48,58 @@ class District:
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
+        """Where a table lies until a load replaces it."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def paths(self, name: str) -> list[str]:
+        """Where a table's rows lie now: its latest whole copy, and what was added since."""
+        paths = [self.path(name)]
+        for path in self._loaded:
+            if path.endswith(f"/{name}.whole"):
+                paths = [path]
+            elif path.endswith(f"/{name}.added"):
+                paths.append(path)
+        return paths
+
+    def arrivals(self, name: str) -> str:
+        """A pattern for all files of a table, past and future, for reading it as a stream."""
+        return f"{self.data_dir}/{{{name}.parquet,loads/*/{name}.*}}"
+
+    def has(self, name: str) -> bool:
+        """Whether the table exists yet."""
+        return bool(matching_paths(self.spark, self.paths(name)[0]))
+
     def table(self, name: str) -> DataFrame:
         """A table by name. Its files are listed once, so one job sees one state of it."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self.paths(name))
         return self._opened[name]
 
     def checked_table(self, name: str) -> DataFrame:
         """A table by name, after comparing the schema of its files with the declared one."""
-        check_schema(name, self.spark.read.parquet(self.path(name)).schema, declared_schema(name))
+        check_schema(name, self.spark.read.parquet(*self.paths(name)).schema, declared_schema(name))
         return self.table(name)
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> "District":
+        """Store whole tables in one load, and return the district as it is then."""
+        return self._load({f"{name}.whole": rows for name, rows in tables.items()})
+
+    def extend(self, name: str, rows: DataFrame) -> "District":
+        """Add rows to a table, or start it with them, and return the district as it is then."""
+        return self._load({f"{name}.{'added' if self.has(name) else 'whole'}": rows})
+
+    @cached_property
+    def _loaded(self) -> list[str]:
+        """All that the complete loads hold, oldest first."""
+        paths = matching_paths(self.spark, f"{self.data_dir}/loads/*/*")
+        complete = {path.rpartition("/")[0] for path in paths if path.endswith(f"/{_COMPLETE}")}
+        return [path for path in paths if path.rpartition("/")[0] in complete]
+
+    def _load(self, contents: Mapping[str, DataFrame]) -> "District":
+        earlier = matching_paths(self.spark, f"{self.data_dir}/loads/[0-9]*")
+        number = max((int(path.rpartition("/")[2].partition("-")[0]) for path in earlier), default=0) + 1
+        folder = f"{self.data_dir}/loads/{number:09d}-{uuid.uuid4().hex[:8]}"
+        for name, rows in contents.items():
+            rows.write.parquet(f"{folder}/{name}")
+        touch(self.spark, f"{folder}/{_COMPLETE}")
+        return District(self.spark, self.data_dir, self.rules)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
+def touch(spark: SparkSession, name: str) -> None:
+    """Make an empty file, on whichever file system the path names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, False).close()
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
@@ -87,6 +93,23 @@ def replace_partitions(rows: DataFrame, path: str, divided_by: str) -> None:
     _writer(rows, divided_by).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
+def replace_schools(
+    rows: DataFrame, path: str, column: str, schools: Collection[int] | None, format: str = "parquet", **options
+) -> None:
+    """Replace the listed schools, or all, in a table divided by school, also where ``rows`` has none of one.
+
+    Spark replaces only the partitions that it writes to. A listed school that still has its old files
+    afterwards is therefore overwritten with no rows.
+    """
+    spark, files = rows.sparkSession, f"{path}/{column}=*/part-*"
+    earlier = set(matching_paths(spark, files))
+    rows.write.save(path, format, "overwrite", column, partitionOverwriteMode="dynamic", **options)
+    unwritten = {int(file.split("/")[-2].partition("=")[2]) for file in earlier & set(matching_paths(spark, files))}
+    for school in unwritten if schools is None else unwritten & set(schools):
+        nothing = no_rows(spark, rows.drop(column).schema)
+        nothing.write.save(f"{path}/{column}={school:d}", format, "overwrite", **options)
+
+
 def append_rows(rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True) -> None:
     """Add ``rows`` to a table."""
     _writer(rows, divided_by, rebalance).parquet(path, "append")

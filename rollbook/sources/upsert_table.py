@@ -2,9 +2,10 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from rollbook.config import Tuning
 from rollbook.operators.ordering import leading_rows
 from rollbook.sources.storage import matching_paths, no_rows
 
-_NUMBER = "commit_no"
+_NUMBER, _PART = "commit_no", "part"
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
@@ -24,6 +25,8 @@ class _Commit(NamedTuple):
     kind: str
     label: str
     path: str
+    # The subfolders that hold its rows. An undivided table has the one part ``""``.
+    parts: list[str]
 
 
 @dataclass(frozen=True)
@@ -31,10 +34,13 @@ class UpsertTable:
     """Rows by key, where an upsert replaces whatever the table held for the keys that it names.
 
     Each upsert writes only its own rows, into a new folder that counts once Spark has marked it
-    complete. Its cost therefore follows the batch and not the table, and a stop in mid-write
-    leaves the previous state readable. Reading keeps each key's rows from the newest folder, or
-    those that come first by ``precedence`` if one is given. Compaction folds the folders into a
-    snapshot from time to time. The table expects one writer and never removes a file.
+    complete, so a stop in mid-write leaves the previous state readable. Reading keeps each key's rows
+    from the newest folder, or those that come first by ``precedence`` if one is given.
+
+    ``divided_by`` is a function of the key with few values, such as a block of days. A batch then
+    reads and compacts only the parts that it names, so its cost does not grow with the table.
+
+    The table expects one writer, lists its folders once, and never removes a file.
     """
 
     spark: SparkSession
@@ -42,43 +48,44 @@ class UpsertTable:
     schema: str
     keys: Sequence[str]
     precedence: Sequence[Column] = ()
+    divided_by: Column | None = None
 
     def labels(self) -> list[str]:
-        """The labels of the batches applied so far."""
-        return [commit.label for commit in self._commits() if commit.kind == _CHANGES]
+        """The labels of the batches applied so far, oldest first."""
+        return [commit.label for commit in self._commits if commit.kind == _CHANGES]
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Apply a batch that states each of its keys once, unless it has been applied before."""
         if not re.fullmatch(r"\w+", label):
             raise ValueError(f"a batch label may hold only letters, digits and '_', not {label!r}")
-        if label in self.labels():
-            return
-        self._write(rows, _CHANGES, label)
-        if len(self._live()) > Tuning.of(self.spark).max_live_commits:
-            self.compact()
+        if label not in self.labels():
+            self._write(rows, _CHANGES, label)
+            self.compact(Tuning.of(self.spark).max_live_commits)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood just before the batch with that label."""
-        live = self._live(before)
-        return self._merged(self._load(live), live)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._live())
+
+    def lookup(self, groups: DataFrame) -> DataFrame:
+        """The current rows of just the given groups, whose columns are part of the key."""
+        return self._current(self._live(), groups)
 
     def touched_by(self, label: str, group: Sequence[str]) -> DataFrame:
-        """The current rows of just the groups that a batch names. ``group`` is part of the key."""
-        live = self._live()
-        rows = self._load(live)
-        if [commit.label for commit in live] != [label]:
-            named = self.changes(label).select(*group).distinct()
-            rows = rows.join(named, list(group), "left_semi").select(*rows.columns)
-        return self._merged(rows, live)
+        """The current rows of the groups that a batch names. A group must lie within one part."""
+        batch = self._batch(label)
+        live = {part: folders for part, folders in self._live().items() if part in batch.parts}
+        is_all_there_is = all(folders == [batch.path] for folders in live.values())
+        return self._current(live, None if is_all_there_is else self.changes(label).select(*group).distinct())
 
     def changes(self, label: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._load([c for c in self._commits() if c.label == label]).drop(_NUMBER)
+        batch = self._batch(label)
+        return self._current({part: [batch.path] for part in batch.parts})
 
-    def compact(self) -> None:
-        """Store the current rows as one snapshot, which is read without a shuffle."""
-        if len(self._live()) > 1:
-            self._write(self.read(), _SNAPSHOT, "")
+    def compact(self, beyond: int = 1) -> None:
+        """Fold each part that lies in more than ``beyond`` folders into one, which is read without a shuffle."""
+        if scattered := {part: folders for part, folders in self._live().items() if len(folders) > beyond}:
+            self._write(self._current(scattered), _SNAPSHOT, "")
 
     def superseded(self) -> list[str]:
         """The folders whose data files no new reader needs, for the site's retention job.
@@ -86,40 +93,54 @@ class UpsertTable:
         Their ``_SUCCESS`` markers must stay, since they record which batches have been applied.
         """
         live = self._live()
-        return [commit.path for commit in self._commits() if commit not in live]
+        return [f"{c.path}/{part}" for c in self._commits for part in c.parts if c.path not in live[part]]
 
-    def _merged(self, rows: DataFrame, live: list[_Commit]) -> DataFrame:
-        if len(live) > 1:
+    @cached_property
+    def _commits(self) -> list[_Commit]:
+        return self._listed("*")
+
+    def _listed(self, pattern: str) -> list[_Commit]:
+        parts = defaultdict(list)
+        for path in matching_paths(self.spark, f"{self.path}/{pattern}/{{_SUCCESS,{_PART}=*}}"):
+            folder, _, name = path.rpartition("/")
+            parts[folder].append(name)
+        commits = []
+        for folder, (marker, *names) in parts.items():
+            if marker == "_SUCCESS":
+                number, kind, label, _ = folder.rpartition("/")[2].split("-")
+                commits.append(_Commit(int(number), kind, label, folder, [""] if self.divided_by is None else names))
+        return commits
+
+    def _batch(self, label: str) -> _Commit:
+        return next(commit for commit in reversed(self._commits) if commit.label == label)
+
+    def _live(self) -> dict[str, list[str]]:
+        """For each part, the folders of its latest snapshot and of the changes since."""
+        live = {}
+        for commit in self._commits:
+            for part in commit.parts:
+                live[part] = [commit.path] if commit.kind == _SNAPSHOT else [*live.get(part, []), commit.path]
+        return live
+
+    def _current(self, live: dict[str, list[str]], groups: DataFrame | None = None) -> DataFrame:
+        rows = self._load(f"{folder}/{part}" for part, folders in live.items() for folder in folders)
+        if groups is not None:
+            rows = rows.join(groups, groups.columns, "left_semi").select(*rows.columns)
+        if any(len(folders) > 1 for folders in live.values()):
             # A key occurs in at most ``max_live_commits`` commits, so no key can be hot.
             rows = leading_rows(rows, self.keys, [*self.precedence, F.desc(_NUMBER)])
         return rows.drop(_NUMBER)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        number = max((commit.number for commit in self._commits()), default=0) + 1
+        number = self._commits[-1].number + 1 if self._commits else 1
         # The random suffix keeps a retry clear of what a failed attempt left behind.
-        folder = f"{self.path}/{number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.to(StructType.fromDDL(self.schema))
-            .withColumn(_NUMBER, F.lit(number))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(folder)
-        )
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _ = folder.rpartition("/")[2].split("-")
-            commits.append(_Commit(int(number), kind, label, folder))
-        return commits
-
-    def _live(self, before: str | None = None) -> list[_Commit]:
-        commits = list(takewhile(lambda commit: commit.label != before, self._commits()))
-        start = max((c.number for c in commits if c.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
-
-    def _load(self, commits: list[_Commit]) -> DataFrame:
-        schema = StructType.fromDDL(f"{self.schema}, {_NUMBER} int")
-        if not commits:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[commit.path for commit in commits])
+        name = f"{number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        rows = rows.to(StructType.fromDDL(self.schema)).withColumn(_NUMBER, F.lit(number))
+        is_divided = self.divided_by is not None
+        writer = rows.withColumn(_PART, self.divided_by).write.partitionBy(_PART) if is_divided else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        self._commits.extend(self._listed(name))
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        schema, folders = StructType.fromDDL(f"{self.schema}, {_NUMBER} int"), list(folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)

@@ -1,10 +1,10 @@
 """What the office should act on, found as the marks arrive. Each job returns its stored table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import Rules
-from rollbook.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, utc_date
+from rollbook.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, day_block, micros_between, utc_date
 from rollbook.functions.records import all_known, is_undeleted, is_usable_address
 from rollbook.functions.text import as_code, folded
 from rollbook.operators.joins import as_lookup
@@ -19,7 +19,7 @@ from rollbook.sources.upsert_table import UpsertTable
 from rollbook.streaming.runner import attendance_stream, distinct_by_bucket, run_batches, run_rollup, run_upserts
 
 NOTICES_SCHEMA = "student_id bigint, att_date date, address string, first_recorded timestamp"
-ABSENCES_SCHEMA = "school_id bigint, student_no bigint, att_date date, reached_at timestamp"
+EARLIEST_SCHEMA = "school_id bigint, student_no bigint, earliest array<struct<reached_at timestamp, att_date date>>"
 ALERTS_SCHEMA = (
     "school_id bigint, student_no bigint, threshold int, att_date date, reached_at timestamp"
 )
@@ -41,8 +41,8 @@ def stream_absence_notices(spark: SparkSession, data_dir: str, *, output_dir: st
     """
     district = District(spark, data_dir)
     folder = job_folder(spark, output_dir, "absence_notices")
-    keys = ["student_id", "att_date", "address"]
-    notices = UpsertTable(spark, f"{folder}/table", NOTICES_SCHEMA, keys, [F.asc("first_recorded")])
+    keys, block = ["student_id", "att_date", "address"], day_block(F.unix_date("att_date"))
+    notices = UpsertTable(spark, f"{folder}/table", NOTICES_SCHEMA, keys, [F.asc("first_recorded")], block)
     records = district.students.where(is_undeleted()).select("student_id", *STAY)
     addresses = (
         mail_contacts(district.contacts, district.rules)
@@ -73,23 +73,26 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str, *, output_dir: s
 
     An alert names the absence that did it and when that was first saved. The students of each
     batch are ranked anew, so a late row amends their alerts instead of adding more.
+
+    One row per student holds their earliest absences up to the highest threshold. Those behind them
+    can never matter again: a new row only moves an absence forward, and then it is in the batch itself.
     """
     district = District(spark, data_dir)
     rules = district.rules
     folder = job_folder(spark, output_dir, "threshold_alerts")
-    day = [*STAY, "att_date"]
-    absences = UpsertTable(spark, f"{folder}/absences", ABSENCES_SCHEMA, day, [F.asc("reached_at")])
+    day, thresholds = [*STAY, "att_date"], [rules.band_floor, rules.band_floor * rules.band_factor]
+    leading = UpsertTable(spark, f"{folder}/earliest", EARLIEST_SCHEMA, STAY)
     alerts = UpsertTable(spark, f"{folder}/table", ALERTS_SCHEMA, [*STAY, "threshold"])
-    # One row per date, so the window is bounded by the calendar.
-    absences_before = F.row_number().over(Window.partitionBy(*STAY_JOIN).orderBy("reached_at", "att_date")) - 1
+    # One entry per date, so the list is bounded by the calendar.
+    in_order = F.sort_array(F.collect_list(F.struct("reached_at", "att_date")))
 
     def amend(batch: DataFrame, label: str) -> None:
-        absences.upsert(batch.groupBy(*day).agg(F.min("recorded_at").alias("reached_at")), label)
-        touched = absences.touched_by(label, STAY_JOIN)
-        passing = touched.withColumn("threshold", absences_before).where(
-            F.col("threshold").isin(rules.band_floor, rules.band_floor * rules.band_factor)
-        )
-        alerts.upsert(passing, label)
+        stored = leading.lookup(batch.select(*STAY_JOIN).distinct()).select(*STAY, F.inline("earliest"))
+        absences = batch.withColumnRenamed("recorded_at", "reached_at").unionByName(stored)
+        firsts = absences.groupBy(*day).agg(F.min("reached_at").alias("reached_at"))
+        leading.upsert(firsts.groupBy(*STAY).agg(F.slice(in_order, 1, max(thresholds) + 1).alias("earliest")), label)
+        ranked = leading.changes(label).select(*STAY, F.posexplode("earliest").alias("threshold", "absence"))
+        alerts.upsert(ranked.where(F.col("threshold").isin(thresholds)).select(*STAY, "threshold", "absence.*"), label)
 
     missed = absence_rows(attendance_stream(district), district.absence_codes, rules)
     run_batches(missed.select(*day, "recorded_at"), folder, amend)
@@ -160,8 +163,9 @@ def stream_excuse_matches(
     district = District(spark, data_dir)
     rules = district.rules
     folder = job_folder(spark, output_dir, "excuse_matches")
-    saves = UpsertTable(spark, f"{folder}/saves", SAVES_SCHEMA, [*STUDENT_DAY, "entry_id"])
-    matches = UpsertTable(spark, f"{folder}/table", MATCHES_SCHEMA, ["entry_id"])
+    keys, block = [*STUDENT_DAY, "entry_id"], day_block("day_no")
+    saves = UpsertTable(spark, f"{folder}/saves", SAVES_SCHEMA, keys, divided_by=block)
+    matches = UpsertTable(spark, f"{folder}/table", MATCHES_SCHEMA, keys, divided_by=block)
 
     def rematch(batch: DataFrame, label: str) -> None:
         saves.upsert(batch.distinct(), label)
@@ -209,4 +213,5 @@ def stream_illness_windows(
         for name, counted in {"reports": is_report, "students": ~is_report}.items()
     ]
     folder = job_folder(spark, output_dir, "illness_windows")
-    return run_rollup(parts, ["school_id", "window_start"], ["is_report", "day", "bucket"], totals, folder)
+    keys = ["school_id", "window_start"]
+    return run_rollup(parts, keys, "window_start", ["is_report", "day", "bucket"], totals, folder)

@@ -59,7 +59,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, *, output_dir: str |
     )
     parts = distinct_by_bucket(marks, keys, "student_no", F.max("recorded_at").alias("latest"))
     totals = [F.sum("members").alias("students"), F.max("latest").alias("last_recorded")]
-    return run_rollup(parts, keys, ["bucket"], totals, job_folder(spark, output_dir, "daily_counts"))
+    return run_rollup(parts, keys, "att_date", ["bucket"], totals, job_folder(spark, output_dir, "daily_counts"))
 
 
 def stream_absence_totals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_absence_totals(spark: SparkSession, data_dir: str, *, output_dir: str
     folder = job_folder(spark, output_dir, "live_absence_totals")
     running = RunningTotals(district, folder)
     run_batches(attendance_stream(district), folder, running.apply)
-    return running.totals.read()
+    return running.read()
 
 
 def stream_week_grid(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Tuning
+from rollbook.functions.dates import day_block
 from rollbook.session import session_defaults
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, ddl_of
-from rollbook.sources.storage import matching_paths
 from rollbook.sources.upsert_table import UpsertTable
 
 # Without a watermark the state covers the school year, so it is kept off the heap.
@@ -30,17 +30,13 @@ _BUCKET_BITS = 12
 
 
 def attendance_stream(district: District) -> DataFrame:
-    """The attendance table as a stream of its files, with the declared schema."""
-    path = district.path("attendance")
-    if not matching_paths(district.spark, f"{path}/*"):
-        # A file stream takes a folder or a pattern, so a table in one file is named by a pattern.
-        path = f"{path[:-1]}[{path[-1]}]"
+    """The attendance table as a stream of its files and those of later loads, with the declared schema."""
     return (
         district.spark.readStream.schema(SCHEMAS["attendance"])
         .option("maxFilesPerTrigger", Tuning.of(district.spark).files_per_batch)
         # Spark would otherwise pass over a new file that is a week older than the newest.
         .option("maxFileAge", "36500d")
-        .parquet(path)
+        .parquet(district.arrivals("attendance"))
     )
 
 
@@ -90,16 +86,19 @@ def distinct_by_bucket(rows: DataFrame, keys: Sequence[str], member: str, *more:
 
 
 def run_rollup(
-    parts: DataFrame, keys: Sequence[str], part_keys: Sequence[str], totals: Sequence[Column], folder: str
+    parts: DataFrame, keys: Sequence[str], day: str, part_keys: Sequence[str], totals: Sequence[Column], folder: str
 ) -> DataFrame:
-    """Store the changing parts of each group, and keep and return a table of the groups' totals."""
+    """Store the changing parts of each group, and keep and return a table of the groups' totals.
+
+    ``day`` is the date among the keys. Both tables are divided by it, so a batch reads only its own days.
+    """
 
     def rolled_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*totals)
 
-    spark = parts.sparkSession
-    stored = UpsertTable(spark, f"{folder}/parts", ddl_of(parts), [*keys, *part_keys])
-    table = UpsertTable(spark, f"{folder}/table", ddl_of(rolled_up(parts)), keys)
+    spark, block = parts.sparkSession, day_block(F.unix_date(day))
+    stored = UpsertTable(spark, f"{folder}/parts", ddl_of(parts), [*keys, *part_keys], divided_by=block)
+    table = UpsertTable(spark, f"{folder}/table", ddl_of(rolled_up(parts)), keys, divided_by=block)
 
     def update(batch: DataFrame, label: str) -> None:
         _store_updates(stored, batch, label)

@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook.plans import corrections, corrections_sql, messages, rates, report_history
+from rollbook.sources.arrivals import Arrivals
 from rollbook.sources.district import District
 from rollbook.sources.storage import shared_dir
 from rollbook.sources.upsert_table import UpsertTable
 from tests.builders import contact, enrollment, january, mark, school_setup, student
-from tests.support import add_file, assert_matches_sql, configured, data_files, rows_of, write_district
+from tests.statements import BATCH_JOBS
+from tests.support import add_file, assert_matches_sql, configured, data_files, job_name, rows_of, write_district
 
 RUN_DATE = january(30)
 
@@ -105,6 +107,51 @@ def test_next_weeks_refresh_builds_on_the_stored_totals_and_takes_in_late_delive
     assert spark.read.parquet(*map(str, written)).count() == 2
 
 
+@pytest.mark.parametrize("job", [corrections.attendance_upsert, corrections.absence_totals_refresh], ids=job_name)
+def test_a_correction_that_leaves_the_row_count_alone_is_taken_in(spark, tmp_path, job):
+    absent, other = mark(1, january(22), "A"), mark(2, january(22), "A")
+    for extract, code in enumerate("AFA"):
+        data_dir = two_schools(tmp_path / f"data{extract}", attendance=[absent | {"all_day": code}, other])
+        assert_matches_sql(job(spark, data_dir, output_dir=str(tmp_path / "out")), BATCH_JOBS[job], data_dir)
+
+
+def test_the_totals_before_the_week_depend_on_the_run_date_and_not_on_earlier_runs(spark, tmp_path):
+    data_dir = two_schools(tmp_path / "data", attendance=[mark(1, january(22), "A"), mark(1, january(24), "A")])
+
+    def refreshed(run_date: date) -> list[tuple]:
+        return rows_of(corrections.absence_totals_refresh(spark, data_dir, run_date=run_date, output_dir=str(tmp_path)))
+
+    assert refreshed(RUN_DATE) == [(16, 1, 1, 2, 1, True)]
+    add_file(data_dir, "attendance", [mark(2, january(19), "A"), mark(2, january(25), "A")])
+    assert refreshed(RUN_DATE) == [(16, 1, 1, 2, 1, True), (16, 2, 1, 2, 1, True)]
+    assert refreshed(january(28)) == [(16, 1, 0, 2, 2, True), (16, 2, 1, 2, 1, True)]
+
+
+def test_a_refresh_does_not_open_the_files_that_it_has_settled(spark, tmp_path):
+    data_dir = two_schools(tmp_path / "data", attendance=[mark(1, date(2023, 10, 2), "A")])
+    add_file(data_dir, "attendance", [mark(1, january(24), "A")])
+    corrections.absence_totals_refresh(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path))
+    add_file(data_dir, "attendance", [mark(1, date(2023, 10, 3), "A")])
+    opened = Arrivals(District(spark, data_dir), str(tmp_path / "absence_totals/files")).unsettled.inputFiles()
+    assert sorted(path.rpartition("/")[2] for path in opened) == ["part-001.parquet", "part-002.parquet"]
+
+
+def test_a_batch_reads_and_compacts_only_its_own_part(spark, tmp_path):
+    def table() -> UpsertTable:
+        return UpsertTable(spark, str(tmp_path), "day bigint, id bigint", ["day", "id"], divided_by=F.col("day"))
+
+    with configured(spark, max_live_commits=2):
+        table().upsert(spark.range(4).selectExpr("id AS day", "0 AS id"), "year")
+        table().upsert(spark.range(0).selectExpr("id AS day", "id"), "nothing")
+        for number in (1, 2, 3):
+            table().upsert(spark.sql(f"SELECT 3 AS day, {number} AS id"), f"batch_{number}")
+    touched = table().touched_by("batch_3", ["day"])
+    assert rows_of(touched) == [(3, number) for number in range(4)]
+    assert all("/part=3/" in path for path in touched.inputFiles())
+    assert [path.name for path in tmp_path.glob("*-snapshot-*/part=*")] == ["part=3"]
+    assert table().read().count() == 7 and table().touched_by("nothing", ["day"]).isEmpty()
+
+
 def test_snapshot_replaces_the_schools_due_even_with_nothing(spark, tmp_path):
     output = tmp_path / "out"
 
@@ -112,6 +159,7 @@ def test_snapshot_replaces_the_schools_due_even_with_nothing(spark, tmp_path):
         stored = report_history.counts_snapshot_refresh(
             spark, data_dir, run_date=RUN_DATE, days=1, output_dir=str(output)
         )
+        assert rows_of(spark.read.parquet(str(output / "counts_snapshot")), *stored.columns) == rows_of(stored)
         return rows_of(stored, "school_id", "run_date", "num_all_day_abs")
 
     assert refresh(two_schools(tmp_path / "full")) == [(11, january(23), 0), (16, RUN_DATE, 2)]
