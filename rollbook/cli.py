@@ -25,6 +25,7 @@ from rollbook.plans import (
     messages,
     mobility,
     periods,
+    publishing,
     rates,
     report,
     report_history,
@@ -40,7 +41,7 @@ from rollbook.streaming import follow_up, live_tables
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = [
-    *(report, exports, messages, report_history, comparisons, roster, families, mobility),
+    *(report, exports, publishing, messages, report_history, comparisons, roster, families, mobility),
     *(rates, early_warning, periods, corrections, audits, estimates, loads, ad_hoc),
     *(live_tables, follow_up),
     *(adjusted_rates, chronic_risk, profiles, forecast, excuses, marking_staff, message_effect),
@@ -51,6 +52,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[int]: {"type": int, "nargs": "*", "metavar": "ID"},
     Sequence[int] | None: {"type": int, "nargs": "*", "metavar": "ID"},
+    Sequence[str]: {"nargs": "*", "metavar": "COLUMN"},
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
@@ -95,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rollbook", description="School attendance jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     _add_commands(commands, jobs_in(_JOB_MODULES))
-    trace = commands.add_parser("trace", help="One step of the weekly report, for the schools due.")
+    trace = commands.add_parser("trace", help="One step of the weekly report.")
     _add_commands(trace.add_subparsers(required=True, metavar="VIEW"), jobs_in(_TRACE_MODULES))
     return parser
 

@@ -7,16 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
+from rollbook.functions.dates import date_array
 from rollbook.functions.records import all_known, is_undeleted
-from rollbook.functions.text import as_code
+from rollbook.functions.text import as_code, code_or_empty, or_empty
 from rollbook.operators.counts import ALL_DAY, roster_counts
 from rollbook.operators.enrollment import current_enrollments
 from rollbook.operators.ledger import student_totals
 from rollbook.operators.marks import absences, filled_cells, school_definitions, sheet_definitions
+from rollbook.operators.ordering import aggregate_by
 from rollbook.operators.school_days import school_dates
-from rollbook.operators.scope import SingleRun
+from rollbook.operators.scope import Schools, SingleRun, open_schools
+from rollbook.operators.versions import save
+from rollbook.operators.week import ReportWeek
 from rollbook.sources.district import District
-from rollbook.sources.schemas import STAY, STAY_JOIN, STUDENT_DAY
+from rollbook.sources.schemas import COUNTED_CELLS, STAY, STAY_JOIN, STUDENT_DAY
 
 # The key that the jobs assume for each table, although the source does not enforce it.
 ASSUMED_KEYS = {
@@ -193,3 +197,38 @@ def audit_sample(spark: SparkSession, data_dir: str, *, per_school: int = 25, se
         .withColumn("weight", F.col("population") / F.least("population", F.lit(per_school)))
         .drop("draw")
     )
+
+
+def report_grid_audit(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, schools: Schools = None
+) -> DataFrame:
+    """The cells of the weekly grid that show a withdrawn, superseded or misdated mark, or hide a current one.
+
+    The current code is that of the last row saved for the date in any of the student's stays at the
+    school, unless that row is deleted. ``problem`` is ``not_shown``, ``not_on_record`` or ``other_code``.
+    """
+    district, scope = open_schools(spark, data_dir, run_date, schools)
+    week, student = ReportWeek.of(district, scope), ["student_id", "school_id"]
+    days, day = week.dates[run_date], [*student, "report_day"]
+    records = scope.restrict(district.students).where(is_undeleted() & all_known(*student))
+    codes = F.array(*map(code_or_empty, COUNTED_CELLS))
+
+    dated = scope.restrict(district.attendance).where(F.col("att_date").isin(days))
+    last_save = F.max(save(F.when(is_undeleted(), codes).alias("codes"))).alias("last")
+    on_record = (
+        aggregate_by(dated, [*STAY, "att_date"], last_save)
+        .join(records.select("student_id", *STAY).distinct(), STAY_JOIN)
+        .select(*student, F.array_position(date_array(days), F.col("att_date")).cast("int").alias("report_day"), "last")
+    )
+    in_grid = week.shown_rows().join(records.select(*student).distinct(), student).select(*day, codes.alias("shown"))
+    both = on_record.unionByName(in_grid, allowMissingColumns=True)
+
+    shown, current = (or_empty(F.get(side, "slot")) for side in ("shown", "last.codes"))
+    problem = F.when(shown == "", "not_shown").when(current == "", "not_on_record").otherwise("other_code")
+    return (
+        aggregate_by(both, day, F.max("last").alias("last"), F.max("shown").alias("shown"))
+        .withColumn("slot", F.explode(F.lit(list(range(len(COUNTED_CELLS))))))
+        .where(shown != current)
+        .select("school_id", "student_id", "report_day", "slot", shown, current, problem)
+        .toDF("sc", "id", "report_day", "slot", "shown_code", "current_code", "problem")
+    )

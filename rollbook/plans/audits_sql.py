@@ -1,7 +1,7 @@
 """The checks on the records as DuckDB SQL."""
 
 from rollbook.plans.common_sql import CURRENT_ENROLLMENTS, LEDGER, RUN_DATE, SCHOOL_DATES, cells
-from rollbook.plans.report_sql import COUNTS, all_schools
+from rollbook.plans.report_sql import COUNTS, WEEK, all_schools
 
 _KEYS = {
     "students": ["school_id", "student_no"],
@@ -82,3 +82,20 @@ SELECT school_id, code,
     marks, students
 FROM in_use LEFT JOIN by_school USING (school_id, code) LEFT JOIN by_sheet USING (code)
 WHERE problem IS NOT NULL"""
+
+REPORT_GRID_AUDIT = f"""
+WITH {all_schools()}, {WEEK},
+stays AS (SELECT DISTINCT school_id, student_id, student_no FROM students WHERE deleted = 0 AND student_id IS NOT NULL),
+last_rows AS (
+    SELECT * FROM attendance JOIN stays USING (school_id, student_no) JOIN report_days ON att_date = cal_date
+    QUALIFY row_number() OVER (PARTITION BY school_id, student_id, att_date
+                               ORDER BY recorded_at DESC, entry_id DESC) = 1),
+on_record AS (
+    SELECT school_id AS sc, student_id AS id, report_day, CAST(replace(slot, 'AL', '0') AS INT) AS slot, cell
+    FROM ({cells("last_rows")}) WHERE deleted = 0),
+in_grid AS (SELECT * FROM week SEMI JOIN stays ON sc = school_id AND id = student_id)
+SELECT sc, id, report_day, slot,
+    coalesce(upper(rtrim(code, ' ')), '') AS shown_code, coalesce(upper(rtrim(cell, ' ')), '') AS current_code,
+    CASE WHEN shown_code = '' THEN 'not_shown' WHEN current_code = '' THEN 'not_on_record'
+         ELSE 'other_code' END AS problem
+FROM in_grid FULL JOIN on_record USING (sc, id, report_day, slot) WHERE shown_code <> current_code"""

@@ -8,46 +8,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.sources.code_sheet import load_code_sheet
+from rollbook.functions.records import is_undeleted
+from rollbook.sources.change_log import ChangeLog
+from rollbook.sources.code_sheet import load_code_sheet, read_code_sheet
 from rollbook.sources.csv_files import read_csv
 from rollbook.sources.database import DATABASE_TABLES, Database, extract_students
 from rollbook.sources.deliveries import load_deliveries
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS
-from rollbook.sources.short_names import read_abbreviated
-from rollbook.sources.storage import create_table
+from rollbook.sources.short_names import read_abbreviated, with_first_seen
+from rollbook.sources.storage import job_folder
 from rollbook.sources.template_files import read_templates
 
 
-def _add_tables(district: District, tables: dict[str, DataFrame]) -> DataFrame:
-    """Store new tables where the jobs expect them, and count their rows. None is ever replaced."""
-    counts = [
-        create_table(rows, district.path(name)).agg(F.lit(name), F.count("*")).toDF("table_name", "rows")
-        for name, rows in tables.items()
-    ]
+def _store_tables(district: District, tables: dict[str, DataFrame]) -> DataFrame:
+    """Put tables in place of the district's, all at once, and count their rows."""
+    loaded = district.replace(tables)
+    counts = [loaded.table(name).agg(F.lit(name), F.count("*")).toDF("table_name", "rows") for name in tables]
     return reduce(DataFrame.union, counts)
 
 
 def import_database(spark: SparkSession, data_dir: str, *, abbreviated: bool = False) -> DataFrame:
-    """Copy the student information system's nine tables into a new ``data_dir``.
+    """Copy the student information system's nine tables into ``data_dir``, in place of earlier copies.
 
     The database has the declared names and types, or the ``abbreviated`` ones (STU, ATT and so on).
     """
-    database = Database.of(spark)
+    database, district = Database.of(spark), District(spark, data_dir)
     read = read_abbreviated if abbreviated else Database.read
-    return _add_tables(District(spark, data_dir), {name: read(database, name) for name in DATABASE_TABLES})
+    tables = {name: read(database, name) for name in DATABASE_TABLES}
+    if abbreviated and district.has("attendance"):
+        tables["attendance"] = with_first_seen(tables["attendance"], district.attendance)
+    return _store_tables(district, tables)
+
+
+def import_extract(
+    spark: SparkSession, data_dir: str, *, extract_dir: str | None = None, sheet_path: str | None = None
+) -> DataFrame:
+    """Replace tables in ``data_dir`` by those of a Parquet extract, and the code sheet by a CSV file.
+
+    A wrong column, header or line in any of them fails the load, and then nothing changes.
+    """
+    tables = {}
+    if extract_dir:
+        extract = District(spark, extract_dir)
+        tables = {name: extract.checked_table(name) for name in SCHEMAS if extract.has(name)}
+    if not tables and (extract_dir or not sheet_path):
+        raise ValueError(f"there is no table to import in {extract_dir}")
+    if sheet_path:
+        tables["code_map"] = read_code_sheet(spark, sheet_path)
+    return _store_tables(District(spark, data_dir), tables)
 
 
 def import_settings(
     spark: SparkSession, data_dir: str, *, sheet_path: str, schedule_path: str, templates_dir: str
 ) -> DataFrame:
-    """Complete a new ``data_dir`` with the code sheet and schedule from CSV and the HTML templates."""
+    """Put the code sheet and schedule from CSV, and the HTML templates, into ``data_dir``."""
     tables = {
-        "code_map": read_csv(spark, sheet_path, SCHEMAS["code_map"]),
+        "code_map": read_code_sheet(spark, sheet_path),
         "cohort_schedule": read_csv(spark, schedule_path, SCHEMAS["cohort_schedule"]).distinct(),
         "templates": read_templates(spark, templates_dir),
     }
-    return _add_tables(District(spark, data_dir), tables)
+    return _store_tables(District(spark, data_dir), tables)
+
+
+def log_mark_changes(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Log which marks are new, corrected or withdrawn since the last import, and return the whole log.
+
+    Run it after each full import from a system that keeps only the current version of a mark.
+    """
+    log = ChangeLog(spark, job_folder(spark, output_dir, "mark_changes"))
+    log.add_extract(District(spark, data_dir).attendance.where(is_undeleted()), run_date)
+    return log.summary()
 
 
 def import_students(
@@ -64,8 +97,8 @@ def import_students(
 def import_deliveries(
     spark: SparkSession, data_dir: str, *, deliveries_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load attendance deliveries from CSV, checking them against the district's calendar and codes."""
-    return load_deliveries(District(spark, data_dir), deliveries_dir, output_dir)
+    """Check CSV deliveries against the calendar and codes, and add the good rows to the attendance."""
+    return load_deliveries(District(spark, data_dir), deliveries_dir, output_dir, extend_district=True)
 
 
 def import_code_sheet(

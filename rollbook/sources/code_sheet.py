@@ -2,18 +2,37 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.display import is_marked
 from rollbook.functions.records import all_known
 from rollbook.operators.marks import unpivot_cells
-from rollbook.sources.csv_files import read_csv
-from rollbook.sources.schemas import SCHEMAS
+from rollbook.sources.csv_files import csv_header, read_csv
+from rollbook.sources.schemas import SCHEMAS, declared_schema
 from rollbook.sources.storage import checkpointed, job_folder, replace_table
 
 log = logging.getLogger(__name__)
 
+# The office's names for code, title, attended and code_type.
+OFFICE_HEADER = ["CD", "TI", "AD", "TY"]
+
+
+def read_code_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """The table ``code_map`` from CSV, headed like that table or with ``OFFICE_HEADER``. Any other header fails.
+
+    The office's sheet has no row numbers, so its lines are numbered as a spreadsheet shows them, from 2.
+    """
+    declared = declared_schema("code_map")
+    if [name.upper() for name in csv_header(spark, path)] != OFFICE_HEADER:
+        return read_csv(spark, path, SCHEMAS["code_map"])
+    fields = zip(OFFICE_HEADER, declared.fields[1:], strict=True)
+    lines = read_csv(spark, path, ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in fields))
+    placed = lines.withColumn("place", F.struct("_metadata.file_path", F.monotonically_increasing_id()))
+    # The sheet is kept by hand, so one task can number it.
+    sheet_row = F.row_number().over(Window.orderBy("place")).cast("long") + 1
+    return placed.select(sheet_row, *OFFICE_HEADER).toDF(*declared.names)
+
 
 def with_line_status(sheet: DataFrame) -> DataFrame:
     """Add each line's ``status``: ``no_code``, ``shadowed`` by a line above, ``incomplete`` or ``ok``.
@@ -50,7 +69,7 @@ def load_code_sheet(sheet_path: str, attendance: DataFrame, output_dir: str | No
     """
     spark = attendance.sparkSession
     folder = job_folder(spark, output_dir, "code_sheet")
-    lines = checkpointed(with_line_status(read_csv(spark, sheet_path, SCHEMAS["code_map"])))
+    lines = checkpointed(with_line_status(read_code_sheet(spark, sheet_path)))
     replace_table(lines.where(_defines_code()).drop("status"), f"{folder}/usable")
     if rejected := replace_table(lines.where(~_defines_code()), f"{folder}/rejected").count():
         log.warning("%d lines of the code sheet define nothing; see %s/rejected", rejected, folder)

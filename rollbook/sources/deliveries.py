@@ -52,25 +52,42 @@ def _delivered_lines(district: District, path: str) -> DataFrame:
     )
 
 
-def load_deliveries(district: District, deliveries_dir: str, output_dir: str | None = None) -> DataFrame:
+def new_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """The lines that neither table holds. Readable ones are known by their id and the others by their text.
+
+    They part before the joins, so that no join meets a key that is null for nearly every line.
+    """
+    is_unreadable = F.col(UNREADABLE).isNotNull()
+    readable = (
+        lines.where(~is_unreadable)
+        .transform(not_yet_stored, accepted_path, ["entry_id"])
+        .transform(not_yet_stored, quarantine_path, ["entry_id"], all_known("entry_id"))
+    )
+    unreadable = not_yet_stored(lines.where(is_unreadable), quarantine_path, [UNREADABLE], is_unreadable)
+    return readable.unionByName(unreadable)
+
+
+def load_deliveries(
+    district: District, deliveries_dir: str, output_dir: str | None = None, *, extend_district: bool = False
+) -> DataFrame:
     """Load every CSV file below ``deliveries_dir`` and return the outcome of all saves so far.
 
-    Good rows are added to the table ``accepted``, divided by school. All others, and unreadable
-    lines, are added to ``quarantine`` with their reason as ``status``. Whatever either table holds
-    already is skipped, so a delivery can be loaded twice and a stopped load can be repeated.
+    Good rows are added to the table ``accepted``, divided by school, and with ``extend_district`` to
+    the district's attendance too. All others, and unreadable lines, are added to ``quarantine`` with
+    their reason as ``status``. Whatever a table holds already is skipped, so a delivery can be loaded
+    twice and a stopped load can be repeated.
     """
     spark = district.spark
     folder = job_folder(spark, output_dir, "attendance_deliveries")
     accepted_path, quarantine_path = f"{folder}/accepted", f"{folder}/quarantine"
-    new_lines = (
-        _delivered_lines(district, deliveries_dir)
-        .transform(not_yet_stored, accepted_path, ["entry_id"])
-        .transform(not_yet_stored, quarantine_path, ["entry_id"])
-        .transform(not_yet_stored, quarantine_path, [UNREADABLE])
-    )
-    checked = checkpointed(with_status(new_lines, district.calendar, district.absence_codes))
+    lines = new_lines(checkpointed(_delivered_lines(district, deliveries_dir)), accepted_path, quarantine_path)
+    checked = checkpointed(with_status(lines, district.calendar, district.absence_codes))
     is_good = F.col("status") == ACCEPTED
-    append_rows(checked.where(is_good).drop(UNREADABLE, "status"), accepted_path, "school_id")
+    good = checked.where(is_good).drop(UNREADABLE, "status")
+    if extend_district:
+        missing = good.join(district.attendance, "entry_id", "left_anti") if district.has("attendance") else good
+        district.extend("attendance", missing)
+    append_rows(good, accepted_path, "school_id")
     append_rows(checked.where(~is_good), quarantine_path)
 
     outcome = checked.select(*OUTCOME_COLUMNS).schema

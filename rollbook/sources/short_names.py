@@ -1,10 +1,14 @@
 """Reading a student information system that keeps its records under abbreviated names."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.records import content_hash
+from rollbook.operators.versions import SAVE_ORDER, save
 from rollbook.sources.database import Database
-from rollbook.sources.schemas import declared_schema
+from rollbook.sources.schemas import STUDENT_DAY, declared_schema
 
 # The system's name for each table, and for its columns in the order in which they are declared.
 SHORT_NAMES = {
@@ -25,15 +29,26 @@ def read_abbreviated(database: Database, name: str) -> DataFrame:
     """One table under its declared names and types. A value that does not fit its type is an error.
 
     Such a system keeps only the current version of a mark. Each row therefore counts as saved at
-    the start of its day, under a number derived from its content.
+    the time of the extract, under a number derived from its content and that time. Jobs that measure
+    when marks are saved, such as ``entry_lag``, are then only as exact as extracts are frequent.
     """
     table, columns = SHORT_NAMES[name]
     declared = declared_schema(name)
-    kept = [column for column in declared.names if column not in ("entry_id", "recorded_at")]
+    kept = [column for column in declared.names if column not in SAVE_ORDER]
     rows = database.scan(table, _SPLIT_COLUMNS.get(table)).select(*columns.split()).toDF(*kept)
-    if name == "attendance":
-        day = F.coalesce(F.col("att_date").cast("date"), F.date_from_unix_date(F.lit(0)))
-        rows = rows.withColumns({"entry_id": F.xxhash64(F.to_json(F.struct(*kept))), "recorded_at": day})
     # Times stay zoneless in the copy, as they are in the database.
     types = {field.name: field.dataType.simpleString().replace("timestamp", "timestamp_ntz") for field in declared}
-    return rows.select(*[F.col(column).cast(kind) for column, kind in types.items()])
+    rows = rows.select(*[F.col(column).cast(types[column]) for column in kept])
+    if name == "attendance":
+        now = F.lit(datetime.now(UTC))
+        rows = rows.withColumns({"entry_id": F.xxhash64(content_hash(*kept), now), "recorded_at": now})
+    return rows.select(*declared.names)
+
+
+def with_first_seen(extracted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the marks that an earlier extract already had the number and time that they got then."""
+    content = content_hash(*(column for column in stored.columns if column not in SAVE_ORDER)).alias("content")
+    key = [content, F.struct(*STUDENT_DAY).alias("day")]
+    known = stored.groupBy(*key).agg(F.min(save()).alias("first"))
+    matched = extracted.select("*", *key).join(known, ["content", "day"], "left")
+    return matched.withColumns({name: F.coalesce(f"first.{name}", name) for name in SAVE_ORDER}).select(*stored.columns)

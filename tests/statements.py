@@ -22,6 +22,8 @@ from rollbook.plans import (
     mobility_sql,
     periods,
     periods_sql,
+    publishing,
+    publishing_sql,
     rates,
     rates_sql,
     report,
@@ -70,6 +72,8 @@ BATCH_JOBS = {
     exports.numbered_report: exports_sql.NUMBERED_REPORT,
     exports.report_head: exports_sql.REPORT_HEAD,
     exports.student_history_export: exports_sql.STUDENT_HISTORIES,
+    publishing.school_report_republish: publishing_sql.REPUBLISHED_REPORTS,
+    audits.report_grid_audit: audits_sql.REPORT_GRID_AUDIT,
     ad_hoc.run_statement: ad_hoc_sql.ENTERED_STUDENTS,
     corrections.attendance_upsert: corrections_sql.CURRENT_MARKS,
     corrections.absence_totals_refresh: corrections_sql.REFRESHED_ABSENCE_TOTALS,

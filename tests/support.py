@@ -6,11 +6,13 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from rollbook.config import CONF_PREFIX
 from rollbook.sources.schemas import SCHEMAS
@@ -26,6 +28,8 @@ _ARROW_TYPES = {
 
 def sample_dir(name: str) -> str:
     """One of the sample districts, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -109,6 +113,22 @@ def assert_scalable_plan(frame: DataFrame) -> None:
         assert operator not in plan, f"the plan has a {operator}"
 
 
+@contextmanager
+def checked_plans() -> Iterator[None]:
+    """Within the block, check the plan of all that is written or checkpointed; later it shows as a mere scan."""
+    checkpoint, write = ClassicFrame.checkpoint, ClassicFrame.write.fget
+
+    def checking(method: Callable) -> Callable:
+        def checked(frame: DataFrame):
+            assert_scalable_plan(frame)
+            return method(frame)
+
+        return checked
+
+    with patch.multiple(ClassicFrame, checkpoint=checking(checkpoint), write=property(checking(write))):
+        yield
+
+
 def job_name(job: Callable) -> str:
     """The id of a test that is run for several jobs."""
     return job.__name__

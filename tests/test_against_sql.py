@@ -10,6 +10,7 @@ from tests.statements import BATCH_JOBS, STREAMING_JOBS, TRACE_VIEWS
 from tests.support import (
     assert_matches_sql,
     assert_scalable_plan,
+    checked_plans,
     configured,
     job_name,
     sample_dir,
@@ -22,7 +23,8 @@ STATEMENTS = BATCH_JOBS | STREAMING_JOBS | TRACE_VIEWS
 
 @pytest.mark.parametrize("job", BATCH_JOBS | TRACE_VIEWS, ids=job_name)
 def test_on_a_messy_district(spark, messy_dir, job):
-    result = job(spark, messy_dir)
+    with checked_plans():
+        result = job(spark, messy_dir)
     assert_scalable_plan(result)
     assert assert_matches_sql(result, STATEMENTS[job], messy_dir) > 0
 

@@ -10,7 +10,8 @@ from rollbook.operators.joins import as_lookup
 from rollbook.operators.scope import SingleRun
 from rollbook.plans import audits, comparisons, messages, rates, report
 from rollbook.sources.district import District
-from tests.support import configured, job_name, plan_of, sample_dir, session_settings
+from rollbook.sources.storage import checkpointed, replace_table
+from tests.support import checked_plans, configured, job_name, plan_of, sample_dir, session_settings
 
 
 def attendance_scans(plan: str) -> list[str]:
@@ -49,3 +50,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, limit, is_broadcast)
     with configured(spark, broadcast_rows=limit), session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         plan = plan_of(spark.range(100).join(as_lookup(spark.range(10)), "id"))
     assert ("BroadcastHashJoin" in plan) == is_broadcast
+
+
+@pytest.mark.parametrize("job", [report.absence_counts, rates.chronic_absence_tiers], ids=job_name)
+def test_the_start_of_the_year_reaches_the_attendance_scan(spark, job):
+    (scan,) = attendance_scans(plan_of(job(spark, sample_dir("sf0.001"))))
+    assert "GreaterThanOrEqual(att_date," in scan
+
+
+def test_a_cross_join_is_noticed_behind_a_write_or_a_checkpoint(spark, tmp_path):
+    for store in (checkpointed, lambda rows: replace_table(rows, str(tmp_path / "table"))):
+        with checked_plans(), pytest.raises(AssertionError, match="NestedLoopJoin"):
+            store(spark.range(2).crossJoin(spark.range(2).toDF("other")))

@@ -1,5 +1,6 @@
 """Tables passing through CSV and JDBC unchanged, and what the loaders do with bad input."""
 
+import re
 import uuid
 from datetime import date
 
@@ -7,14 +8,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from rollbook.plans import ad_hoc, audits, loads, report, report_sql
+from rollbook.plans import ad_hoc, audits, corrections, exports, loads, report, report_sql
 from rollbook.sources.code_sheet_sql import checked_lines
 from rollbook.sources.csv_files import UNREADABLE, read_csv, read_csv_leniently, write_csv
 from rollbook.sources.database import DATABASE_TABLES, JDBC_PREFIX, STUDENT_EXTRACT_COLUMNS, Database
+from rollbook.sources.deliveries import new_lines
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, SchemaError
 from rollbook.sources.short_names import SHORT_NAMES
-from tests.builders import school_setup
+from tests.builders import enrollment, january, mark, school_setup, student
 from tests.messy_district import messy_tables
 from tests.support import assert_matches_sql, plan_of, rows_of, session_settings, write_district
 
@@ -80,6 +82,13 @@ def test_deliveries_are_sorted_into_accepted_and_quarantine_once(spark, tmp_path
     quarantine = spark.read.parquet(str(tmp_path / "attendance_deliveries/quarantine"))
     assert (quarantine.count(), quarantine.where("status = 'unreadable'").count()) == (7, 3)
     assert (tmp_path / "attendance_deliveries/accepted/school_id=16").is_dir()
+    assert rows_of(District(spark, data_dir).attendance, "entry_id") == [(1,), (6,)]
+
+    stored = [str(tmp_path / "attendance_deliveries" / table) for table in ("accepted", "quarantine")]
+    readable = District(spark, data_dir).attendance.withColumn(UNREADABLE, F.lit(None).cast("string"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled_on = re.findall(r"hashpartitioning\((\w+)", plan_of(new_lines(readable, *stored)))
+    assert set(shuffled_on) == {"entry_id"}
 
 
 def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
@@ -137,13 +146,31 @@ def test_parameters_that_are_not_plain_values_are_refused(spark, database, tmp_p
         database.scan("students; DROP TABLE students")
 
 
-def test_a_report_from_abbreviated_tables_and_settings_files(spark, database, messy_dir, tmp_path):
-    district, data_dir = District(spark, messy_dir), str(tmp_path / "data")
+def store_abbreviated(district: District, database: Database) -> None:
     stored_as = {"date": "timestamp_ntz", "bigint": "int"}
     for name, (table, columns) in SHORT_NAMES.items():
         rows = district.table(name).drop("entry_id", "recorded_at")
         rows = rows.select(*[F.col(column).cast(stored_as.get(kind, kind)) for column, kind in rows.dtypes])
-        rows.toDF(*columns.split()).write.format("jdbc").options(**database.options, dbtable=table).save()
+        rows.toDF(*columns.split()).write.save(format="jdbc", mode="overwrite", dbtable=table, **database.options)
+
+
+def test_a_corrected_mark_shows_after_the_next_import(spark, database, tmp_path):
+    tables = school_setup() | {"students": [student(1)], "enrollments": [enrollment(1)]}
+    store, output = write_district(tmp_path / "store", **school_setup()), str(tmp_path / "out")
+    for code, missed, cell in [("A", 2, "A - Unverified"), ("F", 1, "F - Field trip")]:
+        marks = [mark(1, january(22), "I"), mark(1, january(30), code)]
+        store_abbreviated(District(spark, write_district(tmp_path / code, **tables, attendance=marks)), database)
+        loads.import_database(spark, store, abbreviated=True)
+        published = exports.publish_weekly_report(spark, store, run_date=january(30), output_dir=output)
+        assert rows_of(published, "num_all_day_abs", "d5_al") == [(missed, cell)]
+        current = corrections.attendance_upsert(spark, store, output_dir=output)
+        assert rows_of(current, "all_day") == [(code,), ("I",)]
+    assert current.select("recorded_at").distinct().count() == 2
+
+
+def test_a_report_from_abbreviated_tables_and_settings_files(spark, database, messy_dir, tmp_path):
+    district, data_dir = District(spark, messy_dir), str(tmp_path / "data")
+    store_abbreviated(district, database)
     files = {name: str(tmp_path / name) for name in ("sheet_path", "schedule_path", "templates_dir")}
     write_csv(district.code_map, files["sheet_path"])
     write_csv(district.cohort_schedule, files["schedule_path"])
