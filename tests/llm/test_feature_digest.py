@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -48,7 +47,8 @@ def test_the_commonest_entropy_ranks_last(spark):
 def test_likeness_follows_the_share_of_common_text(spark, rarity, words):
     text, other = (prose(random.Random(seed), words) for seed in (2, 3))
     quarter = len(text) // 4
-    variants = [text, "Moved along. " + text, text[:-quarter] + other[:quarter], text[:quarter] + other[quarter:], other]
+    mixed = [text[:-quarter] + other[:quarter], text[:quarter] + other[quarter:]]
+    variants = [text, "Moved along. " + text, *mixed, other]
     given = documents(spark, [(n, text, variant) for n, variant in enumerate(variants)], ", variant string")
     compared = fingerprint_documents(given, rarity, ["variant"])
     stored = compare_fingerprints(compared, "variant_fingerprint", "fingerprint").orderBy("doc_id").collect()

@@ -58,5 +58,6 @@ def test_without_documents_or_without_labels(spark, profiles):
 
 def test_held_out_accuracy(spark):
     folder = sample_dir("sf0.01")
-    judged = queries.language_predictions(spark, folder).join(queries.corpus_table(spark, folder, "documents"), "doc_id")
+    truth = queries.corpus_table(spark, folder, "documents")
+    judged = queries.language_predictions(spark, folder).join(truth, "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] > 0.97

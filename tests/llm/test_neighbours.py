@@ -40,7 +40,8 @@ def test_recall_on_clusters_of_uneven_norm_through_a_stored_index(spark, tmp_pat
     vectors = clustered * chance.lognormal(0, 0.5, (6000, 1))
     given = embeddings(spark, list(enumerate(vectors.tolist())))
     build_index(given, shard_rows=2000).write.parquet(str(tmp_path / "index"))
-    found = search_index(spark.read.parquet(str(tmp_path / "index")), given.where("vec_id % 20 = 0"), 20, block_rows=200)
+    index = spark.read.parquet(str(tmp_path / "index"))
+    found = search_index(index, given.where("vec_id % 20 = 0"), 20, block_rows=200)
     assert_scalable_plan(found)
     assert recall(found, vectors, 20) > 0.95
 

@@ -60,7 +60,8 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     rows = awkward_rows()
     for row in score_toxicity(documents(spark, rows), model, ["text", "score"]).collect():
         assert 0 <= row.score < 0.5 and (row.score > 0) == bool(words_of(row.text))
-    assert unordered(drop_toxic(documents(spark, [*rows, (99, INSULTS[0])]), model)) == unordered(documents(spark, rows))
+    kept = drop_toxic(documents(spark, [*rows, (99, INSULTS[0])]), model)
+    assert unordered(kept) == unordered(documents(spark, rows))
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
