@@ -83,7 +83,8 @@ def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
 def _suspects(texts: DataFrame, width: int, shard_stretches: int) -> DataFrame:
     """Per document, the list of its stretches whose anchor recurs, each with its shard key."""
     schema = f"anchor long, {_DOCUMENT}, start int, windows int"
-    stretches = materialized(map_batches(texts, lambda batch: _stretches(batch, width), schema))
+    # Cutting the texts twice is cheaper than storing a row for every seventh word.
+    stretches = map_batches(texts, lambda batch: _stretches(batch, width), schema)
     shards = F.ceil(F.col("count") / shard_stretches).alias("shards")
     recurring = materialized(stretches.groupBy("anchor").count().where("count > 1").select("anchor", shards))
     # The salt is 0 for an anchor that lies in one shard, and counts from 1 for one that is dealt out.
