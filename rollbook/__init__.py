@@ -1,3 +1,3 @@
 """School attendance reporting and analytics on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -72,13 +72,14 @@ def jobs_in(modules: Sequence) -> dict[str, Job]:
     }
 
 
-def _add_commands(commands, jobs: dict[str, Job]) -> None:
+def add_commands(commands, jobs: dict[str, Job]) -> None:
+    """Give a parser's ``commands`` one more for each job."""
     todays_run = {"run_date": date.today(), "days": 1}
     for name, job in jobs.items():
         summary = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="the folder of the district's tables")
+        command.add_argument("--data-dir", required=True, help="the folder of the tables")
         command.add_argument("--output-dir", help="where to store the job's tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name == "output_dir":
@@ -96,19 +97,19 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, and the trace views under the command ``trace``."""
     parser = argparse.ArgumentParser("rollbook", description="School attendance jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    _add_commands(commands, jobs_in(_JOB_MODULES))
+    add_commands(commands, jobs_in(_JOB_MODULES))
     trace = commands.add_parser("trace", help="One step of the weekly report.")
-    _add_commands(trace.add_subparsers(required=True, metavar="VIEW"), jobs_in(_TRACE_MODULES))
+    add_commands(trace.add_subparsers(required=True, metavar="VIEW"), jobs_in(_TRACE_MODULES))
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job and show its first rows.
 
     A job that stores tables does so under ``--output-dir``. The result of any other job is stored
     there under the job's name.
     """
-    options = vars(build_parser().parse_args(argv))
+    options = vars((parser or build_parser()).parse_args(argv))
     job, data_dir, output_dir = (options.pop(name) for name in ("job", "data_dir", "output_dir"))
     logging.basicConfig()
     logging.getLogger("rollbook").setLevel(logging.INFO)
