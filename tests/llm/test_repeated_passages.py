@@ -3,12 +3,14 @@
 import hashlib
 import random
 
+import duckdb
 import pytest
 
 from rollbook.llm import queries
+from rollbook.llm.queries_sql import PASSAGE_REMOVAL
 from rollbook.llm.repeated_passages import remove_repeated_passages
 from tests.llm.corpus import awkward_rows, documents, prose, unordered, words_of
-from tests.support import sample_dir
+from tests.support import assert_same_rows, sample_dir
 
 
 def plain_removal(rows: list[tuple], width: int) -> list[tuple]:
@@ -60,6 +62,11 @@ def test_without_any_window(spark, rows):
 
 
 def test_the_sample_corpus(spark):
-    rows = unordered(queries.corpus_table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "text"))
+    folder = sample_dir("sf0.01")
+    result = queries.passage_removal(spark, folder)
+    rows = unordered(queries.corpus_table(spark, folder, "documents").select("doc_id", "text"))
     expected = [(*counts, hashlib.sha256(kept.encode()).hexdigest()) for *counts, kept in plain_removal(rows, 20)]
-    assert unordered(queries.passage_removal(spark, sample_dir("sf0.01"))) == expected
+    assert unordered(result) == expected
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        assert_same_rows(result.toArrow(), connection.sql(PASSAGE_REMOVAL).to_arrow_table())
