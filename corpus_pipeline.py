@@ -42,10 +42,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     All rows stay, and those without such a passage are unchanged.
     """
     cleaned = remove_repeated_passages(docs, window_words=20)
-    edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(F.when(F.col("n_removed") > 0, edited).otherwise(F.col("row")).alias("row")).select("row.*")
+        length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(F.col("n_removed") > 0, length).otherwise(F.col("row.n_chars"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return cleaned.select("row.*")
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

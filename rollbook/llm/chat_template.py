@@ -6,6 +6,8 @@ A control string inside a text or role gets a backslash after its first characte
 one more if it has some there already. Nothing else changes, and no text can pose as another turn.
 """
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,5 +52,16 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The texts under the loss mask, unescaped and in order."""
-    return F.transform(loss_spans, lambda span: unescaped(F.substring(formatted, span.start + 1, span.length)))
+    """The texts under the loss mask, unescaped and in order.
+
+    They are cut from a copy with four bytes to a code point. Cutting the string itself would walk it
+    from its start for every turn.
+    """
+
+    def cut(points: Column, span: Column) -> Column:
+        # The decoder drops a leading byte order mark, which must not be the text's own.
+        marked = F.concat(F.lit(codecs.BOM_UTF32_BE), F.substring(points, 4 * span.start + 1, 4 * span.length))
+        return unescaped(F.decode(marked, "UTF-32"))
+
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.transform(once, lambda points: F.transform(loss_spans, lambda span: cut(points, span)))[0]

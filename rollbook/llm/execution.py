@@ -24,7 +24,13 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 MEGABYTE = 2**20
 HOT_KEYS = 1000
+ROWS_PER_SALT = 500
+_MOST_SALTS = 10_000
 
+_WHILE_MATERIALIZING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -73,6 +79,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(part for batch in batches for part in _slices(batch, batch_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            # Workers outlive their tasks, and would otherwise keep the most memory that any batch needed.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -112,19 +120,35 @@ def derive_columns(
     )
 
 
+def filter_texts(rows: DataFrame, accept: Callable[[pa.Array], np.ndarray | pa.Array]) -> DataFrame:
+    """The whole rows whose ``text`` is accepted. Null is judged as empty, and broken UTF-8 is repaired."""
+    place = [name.lower() for name in rows.columns].index("text")
+    valid = rows.withColumn("text", F.make_valid_utf8("text"))
+    numbered = valid.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+
+    def accepted(batch: pa.RecordBatch) -> Columns:
+        return batch.filter(accept(batch.column(place).fill_null(""))).columns
+
+    return map_batches(numbered, accepted, numbered.schema, 2 * MEGABYTE).toDF(*rows.columns)
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a reliable checkpoint, and let Spark free the shuffle files that led to it."""
-    with session_defaults(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        # A frame reads the setting when it is made, hence the new one.
+    with session_defaults(rows.sparkSession, _WHILE_MATERIALIZING):
+        # A frame reads the settings when it is made, hence the new one.
         return checkpointed(rows.select("*"))
 
 
-def join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
-    """Left-join a ``lookup`` with one narrow row per ``key``, whose ``weight`` counts that key's rows.
+def salted_join(rows: DataFrame, lookup: DataFrame, sizes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a ``lookup`` with one narrow row per key, dealing the rows of a hot key over many tasks.
 
-    The ``HOT_KEYS`` heaviest keys are broadcast and their rows stay in place. Any other key then
-    holds under a thousandth of the rows. Both sides are read twice, so materialize them first.
+    ``sizes`` has the key columns, then the number of ``rows`` with that key. Only the ``HOT_KEYS``
+    largest are broadcast and salted; any other key holds under a thousandth of the rows.
     """
-    hot = F.broadcast(lookup.orderBy(F.desc(weight), key).limit(HOT_KEYS))
-    others = rows.join(hot, key, "left_anti").join(lookup, key, "left")
-    return rows.join(hot, key).unionByName(others)
+    *keys, size = sizes.columns
+    largest = sizes.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    wanted = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    hot, salts = F.broadcast(largest.select(*keys, wanted.alias("_salts"))), F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt", "_salts")

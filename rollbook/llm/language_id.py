@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Words, character_grams, sums, text_hashes
 from rollbook.llm.documents import whole_text
-from rollbook.llm.execution import MEGABYTE, Columns, derive_columns, map_partitions, materialized
+from rollbook.llm.execution import MEGABYTE, Columns, derive_columns, filter_texts, map_partitions, materialized
 from rollbook.operators.joins import as_lookup
 
 UNDETERMINED = "und"
@@ -68,7 +68,8 @@ class LanguageProfiles:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         tokens, words = _tokens_and_words(texts)
-        totals = tokens.totals(words.totals(self.word_scores(words.distinct)))
+        by_language = np.ascontiguousarray(self.word_scores(words.distinct).T)
+        totals = np.column_stack([tokens.totals(words.totals(scores)) for scores in by_language])
         evidence = totals / np.maximum(tokens.totals(words.lengths) / _EVIDENCE_WORDS, 1)[:, None]
         confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
@@ -142,17 +143,16 @@ def identify_languages(
     no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    return derive_columns(
-        documents, keep, [whole_text()], lambda texts: shared.value.predict(texts), "lang_pred string, score double"
-    )
+    schema = "lang_pred string, score double"
+    return derive_columns(documents, keep, [whole_text()], lambda texts: shared.value.predict(texts), schema)
 
 
 def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, that are in a learned language with a confidence of ``min_score``.
 
-    If no language was learned there is nothing to judge by, and all texts with a letter stay.
+    If no language was learned there is nothing to go by, and all texts with a letter stay.
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\pL"))
-    identified = identify_languages(documents.select(F.struct("*").alias("row"), "text"), profiles, ["row"])
-    return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    shared = documents.sparkSession.sparkContext.broadcast(profiles)
+    return filter_texts(documents, lambda texts: pc.greater_equal(shared.value.predict(texts)[1], min_score))

@@ -5,6 +5,7 @@ of the partitions' totals then place every document in the stream, and the secon
 multiples of the sequence length. No tokens are shuffled until the sequences are assembled.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from pathlib import Path
@@ -77,6 +78,8 @@ def _tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
     encoder = documents.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # Spark gives a task one core, on which the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         before = 0
         for batch in batches:
             ids, offsets = encoder.value.encode(batch["text"])
@@ -85,7 +88,7 @@ def _tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
             before += len(ids)
 
     texts = documents.select(doc_id(), whole_text().alias("text"))
-    tokens = map_partitions(texts, tokenize, "doc_id long, ids binary, doc_tokens long, before long", 8 * MEGABYTE)
+    tokens = map_partitions(texts, tokenize, "doc_id long, ids binary, doc_tokens long, before long")
     return tokens.withColumn("part", F.spark_partition_id())
 
 

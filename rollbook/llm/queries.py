@@ -66,7 +66,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat an earlier passage, with a digest of the words that stay."""
     cleaned = repeated_passages.remove_repeated_passages(corpus_table(spark, data_dir, "documents"), window_words=20)
-    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(whole_text("row.text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 

@@ -43,7 +43,15 @@ from rollbook.llm.arrays import (
     window_hashes,
 )
 from rollbook.llm.documents import IDENTITY, identity, whole_text
-from rollbook.llm.execution import MEGABYTE, Columns, derive_columns, map_batches, map_partitions, materialized
+from rollbook.llm.execution import (
+    MEGABYTE,
+    Columns,
+    derive_columns,
+    map_batches,
+    map_partitions,
+    materialized,
+    salted_join,
+)
 
 _DOCUMENT = "doc_order long, text_hash long"
 _PLACE = [*IDENTITY, "start"]
@@ -85,12 +93,12 @@ def _suspects(texts: DataFrame, width: int, shard_stretches: int) -> DataFrame:
     schema = f"anchor long, {_DOCUMENT}, start int, windows int"
     # Cutting the texts twice is cheaper than storing a row for every seventh word.
     stretches = map_batches(texts, lambda batch: _stretches(batch, width), schema)
-    shards = F.ceil(F.col("count") / shard_stretches).alias("shards")
-    recurring = materialized(stretches.groupBy("anchor").count().where("count > 1").select("anchor", shards))
+    recurring = materialized(stretches.groupBy("anchor").count().where("count > 1"))
+    shards = F.ceil(F.col("count") / shard_stretches)
     # The salt is 0 for an anchor that lies in one shard, and counts from 1 for one that is dealt out.
-    salt = F.when(F.col("shards") > 1, F.pmod(F.xxhash64(*_PLACE), F.col("shards")) + 1).otherwise(0).alias("salt")
+    salt = F.when(shards > 1, F.pmod(F.xxhash64(*_PLACE), shards) + 1).otherwise(0).alias("salt")
     listed = F.collect_set(F.struct("anchor", salt, "start", "windows")).alias("stretches")
-    return stretches.join(recurring, "anchor").groupBy(*IDENTITY).agg(listed)
+    return salted_join(stretches, recurring, recurring).groupBy(*IDENTITY).agg(listed)
 
 
 def _stretch_texts(batch: pa.RecordBatch, width: int) -> Columns:
@@ -159,7 +167,7 @@ def repeated_spans(documents: DataFrame, window_words: int = 20, shard_stretches
     texts = documents.select(*identity(), whole_text().alias("text"))
     suspects = materialized(_suspects(texts, window_words, shard_stretches))
     stretches = map_batches(
-        texts.join(suspects, IDENTITY).dropDuplicates(IDENTITY),
+        texts.dropDuplicates(IDENTITY).join(suspects, IDENTITY),
         lambda batch: _stretch_texts(batch, window_words),
         f"anchor long, salt long, {_DOCUMENT}, start int, text string",
         MEGABYTE,
@@ -169,8 +177,9 @@ def repeated_spans(documents: DataFrame, window_words: int = 20, shard_stretches
     found = materialized(found)
 
     undecided = found.where(F.col("digest").isNotNull())
-    earliest = undecided.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("earliest"))
-    later = undecided.join(earliest, "digest").where(F.struct(*_PLACE) > F.col("earliest")).drop("earliest")
+    earliest = undecided.groupBy("digest").agg(F.min(F.struct(*_PLACE)).alias("earliest"), F.count("*").alias("shards"))
+    compared = salted_join(undecided, earliest, earliest.select("digest", "shards"))
+    later = compared.where(F.struct(*_PLACE) > F.col("earliest")).select(*found.columns)
     repeats = found.where(F.col("digest").isNull()).unionByName(later)
     return repeats.select(*_PLACE, (F.col("windows") + window_words - 1).alias("length"))
 
@@ -196,25 +205,22 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> Columns:
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard_stretches: int = 512) -> DataFrame:
-    """``row, n_words, n_removed, kept_text`` for every input row, whose columns the struct ``row`` holds.
+    """``row, n_words, n_removed`` for every input row. The struct ``row`` has its columns, with the text that stays.
 
     Words are compared unchanged. A word is removed if it lies in a window of ``window_words`` words
     that also starts in a document with a smaller id, or earlier in the same one. Windows are judged
     on the input, not on what is left. Everything else keeps its spacing and line breaks.
 
-    A null text counts as empty, a text shorter than a window is left alone, and a long one is read
+    A null text stays null, a text shorter than a window is left alone, and a long one is read
     whole. Rows with the same id and text are one document and get the same result. Rows without an id
     come after all others, and different texts under one id are ordered by their hashes. Other columns
     may have any name, and no rows give no rows.
     """
     spans = repeated_spans(documents, window_words, shard_stretches)
     listed = spans.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    rows = documents.select(*identity(), F.struct("*").alias("row"))
-    return derive_columns(
-        rows.join(listed, IDENTITY, "left"),
-        ["row"],
-        [whole_text("row.text"), F.col("spans")],
-        _without_spans,
-        "n_words long, n_removed long, kept_text string",
-        MEGABYTE,
-    )
+    # The text travels beside its row, which meanwhile just remembers whether it was null.
+    hollow = F.struct("*").withField("text", F.left("text", F.lit(0)))
+    rows = documents.select(*identity(), hollow.alias("row"), "text").join(listed, IDENTITY, "left")
+    schema = "n_words long, n_removed long, kept string"
+    cleaned = derive_columns(rows, ["row"], [whole_text(), F.col("spans")], _without_spans, schema, MEGABYTE)
+    return cleaned.withColumn("row", F.col("row").withField("text", F.concat("row.text", "kept"))).drop("kept")

@@ -6,12 +6,14 @@ number of steps logarithmic in the depth. The paths are ranked, and the same poi
 the chosen ones. Only keys travel through these joins; the texts are joined once, at the end.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm import chat_template
 from rollbook.llm.documents import whole_text
-from rollbook.llm.execution import materialized
+from rollbook.llm.execution import materialized, salted_join
 
 _KEY = ["tree_id", "message_id"]
 
@@ -21,8 +23,10 @@ def turns_as_replies(conversations: DataFrame) -> DataFrame:
 
     Every row is kept, also a repeated one. Rows are ordered by turn, then role and text, with nulls last.
     """
-    order = Window.partitionBy("conv_id").orderBy(*(F.asc_nulls_last(name) for name in ("turn", "role", "text")))
-    numbered = conversations.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order), "role", "text")
+    # A short stand-in breaks ties, so that the texts need not be shuffled where only the links are wanted.
+    keys = ["turn", "role", F.left("text", F.lit(16)), F.xxhash64("text")]
+    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, keys))
+    numbered = conversations.select("conv_id", F.row_number().over(order), "role", "text")
     messages = numbered.toDF(*_KEY, "role", "text")
     return messages.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
@@ -45,11 +49,19 @@ def _nodes(messages: DataFrame) -> DataFrame:
 
 
 def _doubled(nodes: DataFrame) -> DataFrame:
-    """Extend each stretch by the one above it. A stretch that has reached its root has no ancestor."""
-    above = nodes.select("tree_id", F.col("message_id").alias("ancestor"), F.struct("*").alias("above"))
-    extended = nodes.dropna(subset="ancestor").join(above, ["tree_id", "ancestor"], "left")
+    """Extend each stretch by the one above it. A stretch that has reached its root has no ancestor.
+
+    A finished stretch that nothing points at will never be needed again, and is left behind. Each step
+    thus works only on the trees that are deep enough for it.
+    """
+    pointer = ["tree_id", "ancestor"]
+    unfinished = nodes.dropna(subset="ancestor")
+    pointed_at = unfinished.groupBy(*pointer).count()
+    needed = nodes.join(pointed_at.withColumnRenamed("ancestor", "message_id"), _KEY, "left_semi")
+    above = needed.select("tree_id", F.col("message_id").alias("ancestor"), F.struct("*").alias("above"))
+    extended = salted_join(unfinished, above, pointed_at, "left")
     sums = [(F.col(name) + F.coalesce(f"above.{name}", F.lit(0))).alias(name) for name in ("depth", "total")]
-    return extended.select(*_KEY, "above.ancestor", *sums, "is_leaf").unionByName(nodes.where("ancestor IS NULL"))
+    return extended.select(*_KEY, "above.ancestor", *sums, "is_leaf").unionByName(needed.where("ancestor IS NULL"))
 
 
 def _pointer_tables(messages: DataFrame) -> list[DataFrame]:
@@ -67,20 +79,30 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     Paths are ranked within their tree by the mean score of their messages, then the longer first, then
     by the id of the leaf. ``branch`` is that rank, from 1 to ``branches``; ``None`` keeps all paths.
     """
-    *pointers, finished = _pointer_tables(messages.dropna(subset=_KEY))
-    leaves = finished.where("is_leaf AND ancestor IS NULL").withColumn("path_score", F.col("total") / F.col("depth"))
-    ranking = Window.partitionBy("tree_id").orderBy(F.desc("path_score"), F.desc("depth"), "message_id")
-    ranked = leaves.withColumn("branch", F.row_number().over(ranking))
-    chosen = ranked if branches is None else ranked.where(F.col("branch") <= branches)
-
-    path = ["tree_id", "branch", "leaf_id", "path_score"]
-    steps = chosen.withColumns({"leaf_id": F.col("message_id"), "position": F.col("depth") - 1})
-    for level, table in reversed(list(enumerate(pointers))):
+    tables = _pointer_tables(messages.dropna(subset=_KEY))
+    leaves = reduce(DataFrame.unionByName, tables).where("is_leaf AND ancestor IS NULL")
+    path_score = F.col("total") / F.col("depth")
+    ranking = Window.partitionBy("tree_id").orderBy(path_score.desc(), F.desc("depth"), "message_id")
+    ranked = leaves.select(
+        "tree_id",
+        F.row_number().over(ranking).alias("branch"),
+        F.col("message_id").alias("leaf_id"),
+        path_score.alias("path_score"),
+        (F.col("depth") - 1).alias("position"),
+        "message_id",
+    )
+    chosen = materialized(ranked if branches is None else ranked.where(F.col("branch") <= branches))
+
+    # The longest jumps come first, and a path joins in at the longest one that fits into it.
+    position, path = F.col("position"), chosen.columns[:-2]
+    steps = chosen.limit(0)
+    for level, table in reversed(list(enumerate(tables[:-1]))):
         jumps = table.dropna(subset="ancestor").select(*_KEY, F.col("ancestor").alias("target"))
         here = F.struct("position", "message_id")
-        there = F.struct((F.col("position") - 2**level).alias("position"), F.col("target").alias("message_id"))
-        steps = steps.join(jumps, _KEY, "left").select(*path, F.inline(F.array(here, there))).where("position >= 0")
-    return steps.select(*path, "position", "message_id")
+        there = F.struct((position - 2**level).alias("position"), F.col("target").alias("message_id"))
+        steps = steps.union(chosen.where(F.shiftright(position, level) == 1)).join(jumps, _KEY, "left")
+        steps = steps.select(*path, F.inline(F.array(here, there))).where(position >= 0)
+    return steps.union(chosen.where(position == 0))
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -96,10 +118,11 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     """
     content = F.struct(whole_text("role").alias("role"), whole_text().alias("text"))
     contents = messages.groupBy(*_KEY).agg(F.max(content).alias("content"))
-    role, path = F.col("content.role"), ["tree_id", "branch", "leaf_id", "path_score"]
+    role, path = F.col("content.role"), ["tree_id", "branch", "leaf_id"]
     placed = best_paths(messages, branches).join(contents, _KEY)
     turns = placed.select(
         *path,
+        "path_score",
         "position",
         (role == chat_template.ASSISTANT).alias("learned"),
         chat_template.opening(role).alias("opening"),
@@ -113,9 +136,10 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     span = F.when(F.col("learned"), F.struct(start.cast("int").alias("start"), F.length("body").alias("length")))
     ordered = F.sort_array(F.collect_list(F.struct("position", "written")))
     return (
-        turns.select(*path, "position", written.alias("written"), span.alias("span"))
+        turns.select(*path, "path_score", "position", written.alias("written"), span.alias("span"))
         .groupBy(*path)
         .agg(
+            F.max("path_score").alias("path_score"),
             F.concat(F.lit(chat_template.BEGIN), F.array_join(ordered.written, "")).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )

@@ -22,10 +22,10 @@ from rollbook.llm.execution import (
     MEGABYTE,
     Columns,
     derive_columns,
-    join_hot_keys_apart,
     map_batches,
     map_partitions,
     materialized,
+    salted_join,
 )
 from rollbook.operators.components import connected_components
 from rollbook.operators.joins import as_lookup
@@ -147,9 +147,8 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     linked = linked.where(F.col("component").isNotNull() | (F.col("copies") > 1))
     linked = materialized(linked.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("variants"))
-    led = join_hot_keys_apart(linked, materialized(leaders), "component", "variants")
-    led = materialized(led.select("fingerprint", "leader", "copies"))
-    grouped = join_hot_keys_apart(hashed, led, "fingerprint", "copies")
+    led = salted_join(linked.select("component", "fingerprint"), leaders, leaders.select("component", "variants"))
+    grouped = salted_join(hashed, led, linked.select("fingerprint", "copies"), "left")
     return grouped.select("fingerprint", "member", F.coalesce("leader", "member").alias("leader"))
 
 
@@ -179,4 +178,4 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     """
     leaders = _grouped(documents, shingle_words, max_distance).where("member = leader").select("leader.*")
     rows = documents.select(*identity(), F.struct("*").alias("row"))
-    return rows.join(leaders, IDENTITY, "left_semi").dropDuplicates(IDENTITY).select("row.*")
+    return rows.dropDuplicates(IDENTITY).join(leaders, IDENTITY, "left_semi").select("row.*")

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Words, character_grams, offsets_of, owners, ranges, text_hashes
 from rollbook.llm.documents import IDENTITY, doc_id, identity, whole_text
-from rollbook.llm.execution import MEGABYTE, derive_columns, materialized
+from rollbook.llm.execution import MEGABYTE, derive_columns, filter_texts, materialized
 from rollbook.llm.recurrent import Adam, Pass, initial_weights, sigmoid
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
-_GRAM_ORDERS = (4, 5)
+# Shorter n-grams, such as the ending of "worthless", occur in too many harmless words.
+_GRAM_ORDER = 5
+_LONGEST_TERM = 24
 _WINDOWS_AT_ONCE = 384
 
 
@@ -56,21 +58,19 @@ class ToxicitySettings:
 
 
 def _terms(texts: pa.Array) -> Words:
-    """The words in lower case, without the punctuation around them."""
+    """The words in lower case, without the punctuation around them. An overlong one is read as several."""
     words = Words.of(texts)
-    coded = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?\"'()[]«»“”‘’¿¡*#$%&").dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy()[words.ids], words.offsets)
+    bare = pc.utf8_trim(pc.utf8_lower(words.distinct), ".,;:!?\"'()[]«»“”‘’¿¡*#$%&")
+    is_long = pc.greater(pc.utf8_length(bare), _LONGEST_TERM)
+    cut = pc.replace_substring_regex(bare.filter(is_long), f".{{{_LONGEST_TERM}}}", r"\0 ")
+    terms = Words.of(pc.replace_with_mask(bare, is_long, cut))
+    ids, offsets = _chosen((terms.ids, terms.offsets), words.ids)
+    return Words(terms.distinct, ids, offsets[words.offsets])
 
 
 def _hashed_features(terms: pa.Array) -> list[Ragged]:
     """Two ragged arrays of hashes: each term itself, and its character n-grams."""
-    grams = list(character_grams(terms, _GRAM_ORDERS))
-    offsets = sum(own_offsets for _, own_offsets in grams)
-    hashes, filled = np.empty(offsets[-1], np.uint64), offsets[:-1]
-    for own_hashes, own_offsets in grams:
-        hashes[ranges(filled, np.diff(own_offsets))] = own_hashes
-        filled = filled + np.diff(own_offsets)
-    return [(text_hashes(terms), np.arange(len(terms) + 1)), (hashes, offsets)]
+    return [(text_hashes(terms), np.arange(len(terms) + 1)), *character_grams(terms, [_GRAM_ORDER])]
 
 
 def _chosen(items: Ragged, chosen: np.ndarray) -> Ragged:
@@ -235,9 +235,9 @@ def learn_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``score``, from 0 to 1, for every row.
 
-    Only the text is read, and every window of it however long it is. Null, empty and blank texts
-    score 0. Repeated rows are each scored, a kept column named ``score`` is replaced, and no rows give
-    no rows.
+    Only the text is read, and every window of it however long it is. Null and empty texts, and
+    others without a word, score 0. Repeated rows are each scored, a kept column named ``score`` is
+    replaced, and no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return derive_columns(documents, keep, [whole_text()], lambda texts: [shared.value.scores(texts)], "score double")
@@ -245,5 +245,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[st
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    scored = score_toxicity(documents.select(F.struct("*").alias("row"), "text"), model, ["row"])
-    return scored.where(F.col("score") < threshold).select("row.*")
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return filter_texts(documents, lambda texts: shared.value.scores(texts) < threshold)

@@ -65,8 +65,8 @@ def within_intervals(daily: DataFrame, intervals: DataFrame) -> DataFrame:
 def year_counts(district: District, scope: Scope, measures: Sequence[str]) -> DataFrame:
     """Per run and stay that covers a school day: ``num_days_enr``, its distinct day numbers, and the measures.
 
-    Enrolled days and absences are stacked and aggregated together. Both start from the intervals, which
-    are moved once, before they fan out, so that the aggregations need no shuffle of their own.
+    Enrolled days and absences are stacked and aggregated together. Both start from one scan and one
+    shuffle of the intervals, which are moved before they fan out into blocks of days.
     """
     year = SchoolYear.of(district.enrollments)
     intervals = year.filings(scope).repartition(*STAY_JOIN)

@@ -69,6 +69,7 @@ def with_absent_codes(attendance: DataFrame, absence_codes: DataFrame) -> DataFr
     """
     by_school = (
         _absent_codes(absence_codes)
+        .repartition("school_id")
         .groupBy("school_id", "code")
         .count()
         .groupBy("school_id")

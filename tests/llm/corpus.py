@@ -9,7 +9,7 @@ ODD_TEXTS = [
     None,
     "",
     " \t\r\n\x0b\x0c",
-    "one",
+    "\ufeffone",
     "  Two  WORDS\n",
     "ÉCOLE İstanbul ΟΔΟΣ straße é ́x",
     "no break wide\x1cfile\x85next \x00 nul",

@@ -29,7 +29,7 @@ def plain_removal(rows: list[tuple], width: int) -> list[tuple]:
 
 def removal(spark, rows: list[tuple], width: int, shard_stretches: int = 512) -> list[tuple]:
     cleaned = remove_repeated_passages(documents(spark, rows), width, shard_stretches).collect()
-    return unordered((r.row.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.kept_text))) for r in cleaned)
+    return unordered((r.row.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.row.text))) for r in cleaned)
 
 
 @pytest.mark.parametrize("shard_stretches", [3, 512])
@@ -53,7 +53,7 @@ def test_overlapping_repeats_in_a_tiny_alphabet(spark, width):
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, " a  b\tc\n"), (2, "x\n\na b c\n\ny  z a b c")]
     cleaned = remove_repeated_passages(documents(spark, rows), window_words=3)
-    assert unordered(cleaned.select("row.doc_id", "kept_text")) == [rows[0], (2, "x\n\ny  z ")]
+    assert unordered(cleaned.select("row.doc_id", "row.text")) == [rows[0], (2, "x\n\ny  z ")]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -66,6 +66,7 @@ def test_hostile_texts_and_roles_come_back_unchanged(spark):
 
     texts = [*ODD_TEXTS, "long <\\\\/s> " * 50_000, *(hostile() for _ in range(400))]
     rows = [(n // 7, n, chance.choice(["user", "assistant", None, hostile()]), text) for n, text in enumerate(texts)]
+    rows += [(99, n, "assistant", text) for n, text in enumerate(ODD_TEXTS)]
     formatted = F.col("formatted")
     read_back = format_reply_trees(conversations(spark, rows)).select(
         "tree_id", read_turns(formatted), read_loss_texts(formatted, F.col("loss_spans"))

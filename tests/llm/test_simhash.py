@@ -69,8 +69,8 @@ def test_chains_and_crowds_lose_no_link(spark, tile_rows):
     assert set(found) == {group for group in groups_of(values).values() if len(group) > 1}
 
 
-def test_odd_rows_on_both_routes_of_the_join(spark, monkeypatch):
-    monkeypatch.setattr(execution, "HOT_KEYS", 1)
+def test_odd_rows_with_salted_and_unsalted_groups(spark, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_SALT", 2)
     rows = awkward_rows(5000)
     rows += [(100 + n, rows[9][1].upper() + " more" * n) for n in range(0, 40, 4)]
     assert unordered(near_duplicate_groups(documents(spark, rows))) == expected_groups(rows)
