@@ -1,8 +1,9 @@
 """The unigram subword model of Kudo, "Subword Regularization" (ACL 2018).
 
 A text is a sequence of pieces that are drawn independently, followed by an end mark. Its
-probability is the sum over all ways to cut it into pieces. No piece reaches across a space, so
-that sum is a product over words, and a batch of words is one lattice of many separate parts.
+probability is the sum over all ways to cut it into pieces. Wherever no piece reaches across a
+position, as at every space, that sum becomes a product. A batch of words is therefore one lattice
+of many short parts, also in a script that writes no spaces, and the parts advance side by side.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from rollbook.llm.arrays import owners, surrounded, utf8_bytes
+from rollbook.llm.arrays import owners, sums, surrounded, utf8_bytes
 from rollbook.llm.vocabulary import Vocabulary
 
 # The end mark is spelled with a separator, so that no word can be taken for it.
@@ -44,33 +45,38 @@ def _path_sums(nodes: int, origins, sources, targets, weights, steps) -> np.ndar
 
 @dataclass(frozen=True)
 class Lattice:
-    """Every piece that occurs in a batch of words, as an edge between two positions of its word."""
+    """Every piece that occurs in a batch of words, as an edge from a ``source`` to a ``target`` node.
 
+    The parts form a ragged array by ``word_offsets``, and each has a ``first`` and a ``last`` node.
+    """
+
+    word_offsets: np.ndarray
     first: np.ndarray
     last: np.ndarray
-    word: np.ndarray
+    part: np.ndarray
     source: np.ndarray
     target: np.ndarray
     piece: np.ndarray
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        steps = self.source - self.first[self.word]
+        steps = self.source - self.first[self.part]
         return _path_sums(self.last[-1] + 1, self.first, self.source, self.target, weights, steps)
 
     def _backward(self, weights: np.ndarray) -> np.ndarray:
-        steps = self.last[self.word] - self.target
+        steps = self.last[self.part] - self.target
         return _path_sums(self.last[-1] + 1, self.last, self.target, self.source, weights, steps)
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, over all its segmentations."""
-        return self._forward(log_probabilities[self.piece])[self.last]
+        return sums(self._forward(log_probabilities[self.piece])[self.last], self.word_offsets)
 
     def expected_uses(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used if the words occur ``word_counts`` times."""
         weights = log_probabilities[self.piece]
         forward, backward = self._forward(weights), self._backward(weights)
-        posterior = np.exp(forward[self.source] + weights + backward[self.target] - forward[self.last][self.word])
-        return np.bincount(self.piece, posterior * word_counts[self.word], len(log_probabilities))
+        posterior = np.exp(forward[self.source] + weights + backward[self.target] - forward[self.last][self.part])
+        part_counts = word_counts[owners(self.word_offsets)]
+        return np.bincount(self.piece, posterior * part_counts[self.part], len(log_probabilities))
 
 
 class PieceSet:
@@ -115,6 +121,9 @@ class PieceSet:
             begins = starts[pieces >= 0]
             found.append((begins, begins + len(found) + 1, pieces[pieces >= 0]))
         begins, ends, pieces = map(np.concatenate, zip(*found, strict=True))
-        # Shifting each word by its number gives it a last node apart from the next word's first.
-        word, shift = owners(offsets)[begins], np.arange(len(words))
-        return Lattice(offsets[:-1] + shift, offsets[1:] + shift, word, begins + word, ends + word, pieces)
+        entered, left = (np.bincount(positions, minlength=len(data)) for positions in (begins + 1, ends))
+        cuts = np.flatnonzero(np.cumsum(entered - left) == 0)
+        # Shifting each part by its number gives it a last node apart from the next part's first.
+        part, shift = owners(cuts)[begins], np.arange(len(cuts) - 1)
+        first, last = cuts[:-1] + shift, cuts[1:] + shift
+        return Lattice(np.searchsorted(cuts, offsets), first, last, part, begins + part, ends + part, pieces)

@@ -39,6 +39,14 @@ def test_marginals_and_expected_uses_equal_those_of_all_listed_segmentations(voc
     np.testing.assert_allclose(lattice.expected_uses(pieces.log_probabilities, counts), uses)
 
 
+def test_a_long_text_without_spaces_falls_into_short_parts(vocabulary):
+    pieces = PieceSet(vocabulary)
+    lattice = pieces.lattice(pa.array(["汉字" * times for times in (1, 2, 100_000)]))
+    once, twice, long = lattice.log_marginals(pieces.log_probabilities)
+    assert long == pytest.approx(once + 99_999 * (twice - once))
+    assert (lattice.last - lattice.first).max() < 10
+
+
 def test_the_scores_of_a_unigram_vocabulary_are_taken_as_probabilities(spark):
     shares = {" ": 0.1, "a": 0.2, "b": 0.1, " a": 0.25, "ab": 0.1}
     unigram = Vocabulary(dict.fromkeys(shares, 0), {piece: math.log(share) for piece, share in shares.items()}, {}, 5)
