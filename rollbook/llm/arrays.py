@@ -98,15 +98,16 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def character_grams(words: pa.Array, orders: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, a ragged array of the hashed n-grams of each word between two spaces."""
+    """For each order, a ragged array of the hashed n-grams of each word between two spaces. A space alone is none."""
     padded = surrounded(words, " ", " ")
     points = np.frombuffer(utf8_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     hashes = mix(points.astype(np.uint64) + 1)
     lengths = pc.utf8_length(padded).to_numpy()
     starts = offsets_of(lengths)[:-1]
     for order in orders:
-        counts = np.maximum(lengths - order + 1, 0)
-        yield window_hashes(hashes, order)[ranges(starts, counts)], offsets_of(counts)
+        inset = int(order == 1)
+        counts = np.maximum(lengths - order + 1 - 2 * inset, 0)
+        yield window_hashes(hashes, order)[ranges(starts + inset, counts)], offsets_of(counts)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -52,29 +52,30 @@ class LanguageProfiles:
         scores[places >= 0] = self.log_frequencies[order][places[places >= 0]]
         return scores, places >= 0
 
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """A row of scores by language for each word; zeros if nothing about it is known."""
+    def word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row of scores by language for each word, and whether any of it is known. If not, they are zero."""
         scores, known = self._lookup(_WORD, text_hashes(words))
-        pending = np.flatnonzero(~known)
         for order in _GRAM_ORDERS:
+            pending = np.flatnonzero(~known)
             ((hashes, offsets),) = character_grams(words.take(pending), [order])
             totals, hits = (sums(values, offsets) for values in self._lookup(order, hashes))
-            scores[pending] = totals / np.maximum(hits, 1)[:, None]
-            pending = pending[hits == 0]
-        return scores
+            scores[pending], known[pending] = totals / np.maximum(hits, 1)[:, None], hits > 0
+        return scores, known
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The best language of each text and the confidence in it."""
+        """The best language of each text, the confidence in it, and the share of its words that gave evidence."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))
         tokens, words = _tokens_and_words(texts)
-        by_language = np.ascontiguousarray(self.word_scores(words.distinct).T)
-        totals = np.column_stack([tokens.totals(words.totals(scores)) for scores in by_language])
-        evidence = totals / np.maximum(tokens.totals(words.lengths) / _EVIDENCE_WORDS, 1)[:, None]
+        scores, known = self.word_scores(words.distinct)
+        totals = np.column_stack([tokens.totals(words.totals(own)) for own in np.ascontiguousarray(scores.T)])
+        word_counts = tokens.totals(words.lengths)
+        known_share = tokens.totals(words.totals(known)) / np.maximum(word_counts, 1)
+        evidence = totals / np.maximum(word_counts / _EVIDENCE_WORDS, 1)[:, None]
         confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(self.languages).take(evidence.argmax(axis=1))
-        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, confidence, 0.0)
+        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, confidence, 0.0), known_share
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -135,7 +136,10 @@ def _profiles(kept: pa.Table) -> LanguageProfiles:
 def identify_languages(
     documents: DataFrame, profiles: LanguageProfiles, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """The columns ``keep``, ``lang_pred`` and ``score``, the confidence from 0 to 1, for every row.
+    """The columns ``keep``, ``lang_pred``, ``score`` and ``known_share`` for every row.
+
+    ``score`` is the confidence, from 0 to 1, among the learned languages. ``known_share`` is the share of
+    the words that these know anything of; it is low for a text in another script.
 
     Only the text is read, and all of it. A text that is null or has no letter is ``und`` with score 0,
     and so is every text if no language was learned. Ties go to the first language in alphabetical
@@ -143,16 +147,23 @@ def identify_languages(
     no rows give no rows.
     """
     shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    schema = "lang_pred string, score double"
+    schema = "lang_pred string, score double, known_share double"
     return derive_columns(documents, keep, [whole_text()], lambda texts: shared.value.predict(texts), schema)
 
 
-def keep_identified(documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that are in a learned language with a confidence of ``min_score``.
+def keep_identified(
+    documents: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, min_known_share: float = 0.5
+) -> DataFrame:
+    """The rows, with all their columns, that reach both thresholds in ``identify_languages``.
 
     If no language was learned there is nothing to go by, and all texts with a letter stay.
     """
     if not profiles.languages:
         return documents.where(whole_text().rlike(r"\pL"))
     shared = documents.sparkSession.sparkContext.broadcast(profiles)
-    return filter_texts(documents, lambda texts: pc.greater_equal(shared.value.predict(texts)[1], min_score))
+
+    def is_identified(texts: pa.Array) -> np.ndarray:
+        _, score, known_share = shared.value.predict(texts)
+        return (score.to_numpy() >= min_score) & (known_share >= min_known_share)
+
+    return filter_texts(documents, is_identified)

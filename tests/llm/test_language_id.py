@@ -20,12 +20,16 @@ def profiles(spark):
 
 
 def test_a_known_word_is_scored_whole_and_an_unknown_one_by_its_longest_known_grams(profiles):
-    shared, own, by_five, by_two = profiles.word_scores(pa.array(["tu", "kalamo", "kalax", "xrrx"]))
+    scores, known = profiles.word_scores(pa.array(["tu", "kalamo", "kalax", "xrrx", "xrx", "xx"]))
+    shared, own, by_five, by_two, by_one, unknown = scores
+    assert list(known) == [True] * 5 + [False] and not unknown.any()
     assert list(shared) == pytest.approx([math.log(1 / 4), math.log(1 / 2)])
     assert list(own) == pytest.approx([math.log(3 / 4), math.log(1 / 40)])
     # " kala" is 3 of the first language's 12 five-grams; "rr" is 1 of the second's 8 two-grams.
     assert list(by_five) == pytest.approx([math.log(3 / 12), math.log(3 / 120)])
     assert list(by_two) == pytest.approx([math.log(1 / 240), math.log(1 / 8)])
+    # "r" is 2 of the second language's 6 letters, and the rarest letter is 1 of the first's 20.
+    assert list(by_one) == pytest.approx([math.log(1 / 200), math.log(2 / 6)])
 
 
 def test_the_whole_text_decides(spark, profiles):
@@ -42,17 +46,24 @@ def test_odd_rows_are_undetermined_just_if_they_have_no_letter(spark, profiles):
         assert (row.lang_pred != "und") == any(map(str.isalpha, row.text or "")) == (0.5 <= row.score <= 1)
 
 
+def test_a_text_that_is_mostly_in_an_unlearned_script_is_not_kept(spark, profiles):
+    given = documents(spark, [(1, "kalamo tu kalamo λόγος"), (2, "kalamo λόγος слово 汉字"), (3, "汉字")])
+    shares = identify_languages(given, profiles).select("doc_id", "known_share")
+    assert unordered(shares) == [(1, 0.75), (2, 0.25), (3, 0.0)]
+    assert unordered(keep_identified(given, profiles).select("doc_id")) == [(1,)]
+
+
 def test_a_tie_goes_to_the_first_language_and_is_not_confident(spark):
     given = documents(spark, [(n, "tu", language) for n, language in enumerate("cab")], ", lang string")
     alike = learn_languages(given)
-    assert unordered(identify_languages(given, alike, [])) == [("a", pytest.approx(1 / 3))] * 3
+    assert unordered(identify_languages(given, alike, [])) == [("a", pytest.approx(1 / 3), 1.0)] * 3
     assert keep_identified(given, alike).isEmpty()
 
 
 def test_without_documents_or_without_labels(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).isEmpty()
     given, nothing = documents(spark, [(1, "tu"), (2, "?")]), learn_languages(documents(spark, [], ", lang string"))
-    assert unordered(identify_languages(given, nothing)) == [(1, "und", 0.0), (2, "und", 0.0)]
+    assert unordered(identify_languages(given, nothing)) == [(1, "und", 0.0, 0.0), (2, "und", 0.0, 0.0)]
     assert unordered(keep_identified(given, nothing).select("doc_id")) == [(1,)]
 
 
