@@ -166,7 +166,8 @@ class ToxicityModel:
         optimiser, settings = Adam(self.weights), self.settings
         classes = [np.flatnonzero(toxic == label) for label in (0, 1)]
         for step in range(settings.steps):
-            batch = np.concatenate(list(map(random.choice, classes, [settings.batch_clean, settings.batch_toxic])))
+            drawn = np.concatenate(list(map(random.choice, classes, [settings.batch_clean, settings.batch_toxic])))
+            batch, draws = np.unique(drawn, return_counts=True)
             ids, offsets = _chosen((terms.ids, terms.offsets), batch)
             ids, used = pd.factorize(ids)
             vectors = self._term_vectors([_chosen(kind, used) for kind in rows])
@@ -177,7 +178,7 @@ class ToxicityModel:
             worst = windows[np.lexsort((self._logits(vectors, windows), owners(bounds)))[bounds[1:] - 1]]
 
             reading = self._read(vectors, worst)
-            errors = (sigmoid(reading.logits) - toxic[batch]).astype(np.float32) / len(batch)
+            errors = ((sigmoid(reading.logits) - toxic[batch]) * draws / len(drawn)).astype(np.float32)
             by_weight, by_input = reading.gradients(errors)
             pace = min(1.0, 2 * (1 - step / settings.steps))
             optimiser.step(by_weight, settings.network_rate * pace)
