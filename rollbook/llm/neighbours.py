@@ -22,6 +22,8 @@ INDEX_SCHEMA = (
     " layer_sizes array<long>, layer_widths array<long>, neighbours array<int>"
 )
 _RESCORED_AT_ONCE = 512
+# In the graph, a vector is at most this many times as large as the typical one, so that products stay finite.
+_GRAPH_RANGE = 1e12
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -37,9 +39,15 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["embedding"].combine_chunks().flatten().to_numpy().astype(float).reshape(rows.num_rows, -1)
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None) -> np.ndarray:
-    """Scaling all vectors alike, or a query on its own, changes no order and rules out overflow."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _graph_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, scaled by the typical one, so that a huge one cannot round the rest to zero."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / np.maximum(np.median(sizes), sizes / _GRAPH_RANGE)).astype(np.float32)
+
+
+def _graph_queries(queries: np.ndarray) -> np.ndarray:
+    """The queries in single precision. Each is scaled on its own, which changes no order."""
+    return (queries / np.abs(queries).max(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _spread(rows: DataFrame, groups: int, *keys: str):
@@ -62,7 +70,7 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8192, links: int = 16,
         node_of = np.random.default_rng(rows["shard"][0].as_py()).permutation(len(distinct))
         vectors = distinct[np.argsort(node_of)]
         nodes, members = np.unique([node_of[copy_of], rows["vec_id"].to_numpy()], axis=1)
-        layers = Graph.build(_single_precision(vectors, None), links, beam).layers
+        layers = Graph.build(_graph_vectors(vectors), links, beam).layers
         sizes, widths = np.transpose([layer.shape for layer in layers])
         arrays = {
             "vectors": vectors.ravel(),
@@ -87,13 +95,13 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> pd.D
     vectors = arrays["vectors"].reshape(len(arrays["member_counts"]), -1)
     layers = np.split(arrays["neighbours"], np.cumsum(arrays["layer_sizes"] * arrays["layer_widths"])[:-1])
     layers = [layer.reshape(size, -1) for layer, size in zip(layers, arrays["layer_sizes"], strict=True)]
-    graph, member_starts = Graph(_single_precision(vectors, None), layers), offsets_of(arrays["member_counts"])
+    graph, member_starts = Graph(_graph_vectors(vectors), layers), offsets_of(arrays["member_counts"])
 
     results = []
     for start in range(0, queries.num_rows, _RESCORED_AT_ONCE):
         block = queries.slice(start, _RESCORED_AT_ONCE)
         wanted = _matrix(block)
-        nodes = graph.search(_single_precision(wanted, 1), max(beam, k + 1))
+        nodes = graph.search(_graph_queries(wanted), max(beam, k + 1))
         scores = np.where(nodes < 0, -np.inf, np.stack([(vectors[own] * wanted).sum(axis=1) for own in nodes.T], 1))
         # The k + 1 best nodes, their ties, and the k + 1 least ids of each suffice: one may be the query itself.
         query, place = np.nonzero((nodes >= 0) & (scores >= np.sort(scores)[:, [-k - 1]]))

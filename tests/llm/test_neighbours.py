@@ -46,6 +46,13 @@ def test_recall_on_clusters_of_uneven_norm_through_a_stored_index(spark, tmp_pat
     assert recall(found, vectors, 20) > 0.95
 
 
+def test_one_huge_vector_does_not_hide_the_others(spark):
+    vectors = np.random.default_rng(3).normal(size=(1000, 8))
+    vectors[7] *= 1e60
+    given = embeddings(spark, list(enumerate(vectors.tolist())))
+    assert recall(search_index(build_index(given), given.where("vec_id % 20 = 0"), 20), vectors, 20) > 0.95
+
+
 def test_recall_on_the_sample_table(spark):
     table = queries.corpus_table(spark, sample_dir("sf0.1"), "embeddings").orderBy("vec_id")
     vectors = np.array([row.embedding for row in table.collect()])
