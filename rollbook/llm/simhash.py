@@ -174,8 +174,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of each of ``near_duplicate_groups``, with all its columns: the one with the least id.
 
-    Rows without an id come last. Of rows with the same id and text, any one stays.
+    Rows without an id come last. Of rows with the same id and text, the one stays whose other columns
+    come first when written as text, so a task that is run again makes the same choice.
     """
     leaders = _grouped(documents, shingle_words, max_distance).where("member = leader").select("leader.*")
     rows = documents.select(*identity(), F.struct("*").alias("row"))
-    return rows.dropDuplicates(IDENTITY).join(leaders, IDENTITY, "left_semi").select("row.*")
+    first = F.min_by("row", F.col("row").withField("text", F.isnull("row.text")).cast("string")).alias("row")
+    return rows.groupBy(*IDENTITY).agg(first).join(leaders, IDENTITY, "left_semi").select("row.*")

@@ -6,6 +6,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rollbook.llm import execution, golay, queries
 from rollbook.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
@@ -91,6 +92,12 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_the_other_columns_decide_between_rows_with_the_same_id_and_text(spark):
+    rows = [(1, "same words", source) for source in "bac"] + [(2, None, "a"), (2, "", "a")]
+    kept = drop_near_duplicates(documents(spark, rows, ", source string").withColumn("tags", F.expr("map(1, 2)")))
+    assert unordered(kept.select("doc_id", "text", "source")) == [(1, "same words", "a"), (2, "", "a")]
+
+
 def test_a_distance_beyond_the_guarantee_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 4"):
         link_fingerprints(spark.range(1).toDF("fingerprint"), max_distance=5)
