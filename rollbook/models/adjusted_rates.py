@@ -71,7 +71,9 @@ def adjusted_absence_rates(
     )
     pattern_months = patterns.repartition(*PATTERN).select(*PATTERN, "enrolled_days", "absent_days", F.inline("months"))
     exposures = _exposures(days_of(pattern_months, "enrolled"), days, iterations)
-    by_months = patterns.select(*PATTERN, "months").join(exposures, PATTERN)
+    # All full-year students of a school have one pattern, so they stay in place while the patterns are few.
+    entries = patterns.agg(F.sum(F.size("months"))).first()[0] or 0
+    by_months = broadcast_if_small(patterns.select(*PATTERN, "months").join(exposures, PATTERN), entries)
     return students.join(by_months, ["school_id", "months"], "left").select(
         *STAY,
         absence_rate().alias("raw_rate"),
