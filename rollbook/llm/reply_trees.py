@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from rollbook.llm import chat_template
 from rollbook.llm.documents import whole_text
 from rollbook.llm.execution import materialized, salted_join
+from rollbook.operators.ordering import OrderedGroups
 
 _KEY = ["tree_id", "message_id"]
+_PRUNED_RANKS = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def turns_as_replies(conversations: DataFrame) -> DataFrame:
@@ -73,6 +75,21 @@ def _pointer_tables(messages: DataFrame) -> list[DataFrame]:
     return tables
 
 
+def _leading(leaves: DataFrame, branches: int | None) -> DataFrame:
+    """Each tree's best leaves with their rank as ``branch``, without gathering a hot tree in one task.
+
+    Spark prunes a short top list in every task before the shuffle. For a longer one, a hot tree is
+    ranked in ordered segments.
+    """
+    order = [F.desc("path_score"), F.desc("depth"), "message_id"]
+    if branches is not None and branches <= int(leaves.sparkSession.conf.get(_PRUNED_RANKS)):
+        ranked = leaves.withColumn("branch", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
+    else:
+        counted = OrderedGroups.of(leaves, ["tree_id"], order).with_sum_before("better", F.lit(1)).rows()
+        ranked = counted.withColumn("branch", (F.col("better") + 1).cast("int"))
+    return ranked if branches is None else ranked.where(F.col("branch") <= branches)
+
+
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """``tree_id, branch, leaf_id, path_score, position, message_id`` for each message of the chosen paths.
 
@@ -81,17 +98,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     tables = _pointer_tables(messages.dropna(subset=_KEY))
     leaves = reduce(DataFrame.unionByName, tables).where("is_leaf AND ancestor IS NULL")
-    path_score = F.col("total") / F.col("depth")
-    ranking = Window.partitionBy("tree_id").orderBy(path_score.desc(), F.desc("depth"), "message_id")
-    ranked = leaves.select(
-        "tree_id",
-        F.row_number().over(ranking).alias("branch"),
-        F.col("message_id").alias("leaf_id"),
-        path_score.alias("path_score"),
-        (F.col("depth") - 1).alias("position"),
-        "message_id",
-    )
-    chosen = materialized(ranked if branches is None else ranked.where(F.col("branch") <= branches))
+    ranked = _leading(leaves.withColumn("path_score", F.col("total") / F.col("depth")), branches)
+    leaf = [F.col("message_id").alias("leaf_id"), "path_score", (F.col("depth") - 1).alias("position"), "message_id"]
+    chosen = materialized(ranked.select("tree_id", "branch", *leaf))
 
     # The longest jumps come first, and a path joins in at the longest one that fits into it.
     position, path = F.col("position"), chosen.columns[:-2]

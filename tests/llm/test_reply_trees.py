@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.chat_template import read_loss_texts, read_turns
 from rollbook.llm.reply_trees import best_paths, format_reply_trees, turns_as_replies
 from tests.llm.corpus import ODD_TEXTS, unordered
-from tests.support import plan_of
+from tests.support import configured, plan_of
 
 
 def messages(spark, rows: list[tuple]):
@@ -38,6 +38,20 @@ def test_paths_of_deep_and_bushy_trees(spark, branches):
     assert unordered(best_paths(messages(spark, rows), branches)) == unordered(expected)
 
 
+@pytest.mark.parametrize("branches", [1200, None])
+def test_a_tree_with_most_of_the_leaves_is_ranked_in_segments(spark, branches):
+    scores = {(1, node): float(node % 7) for node in range(1, 1500)} | {(2, 1): 0.0, (2, 2): 4.0}
+    roots = [(tree, 0, None, "user", "", 0.0) for tree in (1, 2)]
+    given = messages(spark, [*roots, *((*key, 0, "assistant", "", score) for key, score in scores.items())])
+    expected = []
+    for tree in (1, 2):
+        ranked = sorted((-score, node) for (owner, node), score in scores.items() if owner == tree)
+        expected += [(tree, branch, leaf) for branch, (_, leaf) in enumerate(ranked[:branches], 1)]
+    with configured(spark, hot_group_rows=100):
+        paths = best_paths(given, branches).where("position = 0")
+    assert unordered(paths.select("tree_id", "branch", "leaf_id")) == unordered(expected)
+
+
 def test_the_better_reply_is_formatted_and_broken_links_have_defined_results(spark):
     rows = [
         *[(1, 1, None, "user", "Hi <s>", None)] * 2,
