@@ -90,7 +90,13 @@ def build_index(embeddings: DataFrame, shard_rows: int = 8192, links: int = 16,
     return materialized(_spread(dealt, shards, "shard", "dimensions").applyInArrow(build, INDEX_SCHEMA))
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> pd.DataFrame:
+def _scanned(vectors: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
+    """For each query the ``count`` nearest of all nodes, filled up with -1 like the graph's answer."""
+    nodes = np.argsort(-(queries @ vectors.T), axis=1)[:, :count]
+    return np.pad(nodes, [(0, 0), (0, count - nodes.shape[1])], constant_values=-1)
+
+
+def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int | None) -> pd.DataFrame:
     arrays = {name: shard[name][0].values.to_numpy() for name in shard.column_names if shard[name].type.num_fields}
     vectors = arrays["vectors"].reshape(len(arrays["member_counts"]), -1)
     layers = np.split(arrays["neighbours"], np.cumsum(arrays["layer_sizes"] * arrays["layer_widths"])[:-1])
@@ -101,7 +107,10 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int) -> pd.D
     for start in range(0, queries.num_rows, _RESCORED_AT_ONCE):
         block = queries.slice(start, _RESCORED_AT_ONCE)
         wanted = _matrix(block)
-        nodes = graph.search(_graph_queries(wanted), max(beam, k + 1))
+        if beam is None:
+            nodes = _scanned(vectors, wanted, k + 1)
+        else:
+            nodes = graph.search(_graph_queries(wanted), max(beam, k + 1))
         scores = np.where(nodes < 0, -np.inf, np.stack([(vectors[own] * wanted).sum(axis=1) for own in nodes.T], 1))
         # The k + 1 best nodes, their ties, and the k + 1 least ids of each suffice: one may be the query itself.
         query, place = np.nonzero((nodes >= 0) & (scores >= np.sort(scores)[:, [-k - 1]]))
@@ -123,6 +132,24 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = 128,
     vectors of their own length. An id that has several rows appears once, with its best score. No
     queries or an empty index give no rows.
     """
+    return _nearest(index, queries, k, beam, block_rows)
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, k: int, beam: int = 128, block_rows: int = 8192) -> DataFrame:
+    """``query_id, recall``: the share of its true ``k`` nearest rows that ``search_index`` finds with this ``beam``.
+
+    The truth comes from scanning every shard with each block of queries. A row that ties with the
+    true last one counts as found. Queries that are unusable or have no candidate give no row.
+    """
+    exact = _nearest(index, queries, k, None, block_rows)
+    truth = exact.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("wanted"))
+    found = truth.join(search_index(index, queries, k, beam, block_rows), "query_id", "left")
+    hits = F.count_if(F.col("score") >= F.col("least"))
+    return found.groupBy("query_id").agg(F.least(hits / F.max("wanted"), F.lit(1.0)).alias("recall"))
+
+
+def _nearest(index: DataFrame, queries: DataFrame, k: int, beam: int | None, block_rows: int) -> DataFrame:
+    """Merge the shards' answers. Without a ``beam``, each shard is scanned instead of walked."""
     schema = pa.schema({"query_id": "int64", "vec_id": "int64", "score": "double"})
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:

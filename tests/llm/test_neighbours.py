@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rollbook.llm import queries
-from rollbook.llm.neighbours import build_index, search_index
+from rollbook.llm.neighbours import build_index, measure_recall, search_index
 from rollbook.llm.small_world import Graph
 from tests.llm.corpus import unordered
 from tests.support import assert_scalable_plan, sample_dir
@@ -46,6 +46,20 @@ def test_recall_on_clusters_of_uneven_norm_through_a_stored_index(spark, tmp_pat
     assert recall(found, vectors, 20) > 0.95
 
 
+def test_measured_recall_exposes_a_poor_graph(spark):
+    vectors = np.random.default_rng(4).normal(size=(2000, 32))
+    given = embeddings(spark, list(enumerate(vectors.tolist())))
+    index, asked = build_index(given, shard_rows=1000, links=2, beam=2), given.where("vec_id % 20 = 0")
+    measured = [row.recall for row in measure_recall(index, asked, 5, beam=6).collect()]
+    assert len(measured) == 100 and np.mean(measured) < 0.9
+    assert np.mean(measured) == pytest.approx(recall(search_index(index, asked, 5, beam=6), vectors, 5))
+
+
+def test_recall_is_whole_with_ties_and_few_candidates(spark):
+    given = embeddings(spark, [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, None), (5, [1.0])])
+    assert unordered(measure_recall(build_index(given), given, 20)) == [(1, 1.0), (2, 1.0), (3, 1.0)]
+
+
 def test_one_huge_vector_does_not_hide_the_others(spark):
     vectors = np.random.default_rng(3).normal(size=(1000, 8))
     vectors[7] *= 1e60
