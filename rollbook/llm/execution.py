@@ -1,6 +1,8 @@
 """How the operators run on a cluster: Python on bounded batches, cut lineage, and joins with hot keys."""
 
+import ctypes
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -52,6 +54,13 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what the allocators still hold for arrays that are gone."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of about ``limit`` bytes. A row is never cut, however long it is."""
     sizes = np.zeros(batch.num_rows, np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import Words, character_grams, offsets_of, owners, ranges, text_hashes
 from rollbook.llm.documents import IDENTITY, doc_id, identity, whole_text
-from rollbook.llm.execution import MEGABYTE, derive_columns, filter_texts, materialized
+from rollbook.llm.execution import MEGABYTE, derive_columns, filter_texts, materialized, release_freed_memory
 from rollbook.llm.recurrent import Adam, Pass, initial_weights, sigmoid
 
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -230,7 +230,11 @@ def learn_toxicity(
     clean, toxic = labelled.agg(*(F.count_if(F.col("toxic") == value) for value in (0, 1))).first()
     sample = _training_sample(documents, labelled, settings)
     odds = (toxic + 1) / (clean + 1)
-    return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), odds, settings)
+    model = ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), odds, settings)
+    # Fitting needs far more memory than the model, and the jobs that follow share this process.
+    del sample
+    release_freed_memory()
+    return model
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
