@@ -118,6 +118,44 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
+@dataclass(frozen=True)
+class WordBounds:
+    """Where the words of a batch of texts lie in its bytes, for work that needs no copy of each word.
+
+    ``data`` holds the texts, each after one added space at its place in ``text_offsets``. ``starts`` and
+    ``ends`` are ragged by ``offsets``. The words are those of ``split_words``.
+    """
+
+    data: np.ndarray
+    text_offsets: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "WordBounds":
+        data, text_offsets = utf8_bytes(surrounded(texts, " "))
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T.copy()
+        return cls(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is read eight bytes at a time."""
+        blocks = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=1)
+
+        def hashed(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+            surplus = 8 * np.maximum(8 - remaining, 0)
+            return mix((blocks[starts] << surplus.view(np.uint64)) + remaining.view(np.uint64) * GOLDEN)
+
+        lengths = self.ends - self.starts
+        hashes = hashed(self.starts, lengths)
+        longer = np.flatnonzero(lengths > 8)
+        further = (lengths[longer] - 1) // 8
+        words, skipped = np.repeat(longer, further), 8 * ranges(1, further)
+        np.add.at(hashes, words, hashed(self.starts[words] + skipped, lengths[words] - skipped))
+        return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts: a ragged array of positions in ``distinct``."""

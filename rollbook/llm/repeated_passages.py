@@ -8,8 +8,8 @@ routed to the one shard that can know it:
    which is the short phrase with the least hash in the window. Equal windows have equal anchors, so a
    stretch whose anchor occurs only once holds no repeat, and its text goes no further.
 2. The other stretches are sharded by anchor. Each shard confirms which of its windows recur, compiles
-   them into an automaton over words, and streams its stretches through it in corpus order. Every
-   match but a phrase's first is a repeat.
+   them into an automaton over words, and streams its stretches through it in corpus order. Stretches
+   with the same text are streamed once and share their matches. Every match but a phrase's first is a repeat.
 3. A very common anchor is dealt over many shards. Their first matches, one per phrase and shard, are
    then compared with each other.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import (
+    WordBounds,
     Words,
     binary_array,
     list_array,
@@ -34,11 +35,7 @@ from rollbook.llm.arrays import (
     owners,
     ranges,
     run_starts,
-    split_words,
     sums,
-    surrounded,
-    text_hashes,
-    utf8_bytes,
     whole_groups,
     window_hashes,
 )
@@ -71,18 +68,18 @@ def _phrases(words: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
 
 def _stretches(batch: pa.RecordBatch, width: int) -> Columns:
     """The anchor, the document, the first window and the number of windows of each stretch."""
-    words = Words.of(batch["text"])
+    words = WordBounds.of(batch["text"])
     anchor_words = max(2 * width // 5, 1)
-    anchors = window_hashes(text_hashes(words.distinct)[words.ids], anchor_words)
+    anchors = window_hashes(words.hashes(), anchor_words)
     # The low half holds the position, so the minimum also tells where it lies.
-    ranked = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64)
-    least = ranked.copy()
-    for shift in range(1, width - anchor_words + 1):
-        np.minimum(least[:-shift], ranked[shift:], out=least[:-shift])
+    least = anchors >> 32 << 32 | np.arange(len(anchors), dtype=np.uint64)
+    covered, choices = 1, width - anchor_words + 1
+    while shift := min(covered, choices - covered):
+        least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
     windows = _window_starts(words.offsets, width)
     chosen = least[windows] & 0xFFFFFFFF
     firsts = run_starts(chosen)
-    rows = owners(words.offsets)[windows[firsts]]
+    rows = owners(np.searchsorted(windows[firsts], words.offsets))
     document = [batch[name].take(rows) for name in IDENTITY]
     starts = windows[firsts] - words.offsets[rows]
     return anchors[chosen[firsts]].view(np.int64), *document, starts, np.diff(firsts, append=len(windows))
@@ -92,8 +89,9 @@ def _suspects(texts: DataFrame, width: int, shard_stretches: int) -> DataFrame:
     """Per document, the list of its stretches whose anchor recurs, each with its shard key."""
     schema = f"anchor long, {_DOCUMENT}, start int, windows int"
     # Cutting the texts twice is cheaper than storing a row for every seventh word.
-    stretches = map_batches(texts, lambda batch: _stretches(batch, width), schema)
-    recurring = materialized(stretches.groupBy("anchor").count().where("count > 1"))
+    anchors = map_batches(texts, lambda batch: _stretches(batch, width)[:1], "anchor long", 2 * MEGABYTE)
+    stretches = map_batches(texts, lambda batch: _stretches(batch, width), schema, 2 * MEGABYTE)
+    recurring = materialized(anchors.groupBy("anchor").count().where("count > 1"))
     shards = F.ceil(F.col("count") / shard_stretches)
     # The salt is 0 for an anchor that lies in one shard, and counts from 1 for one that is dealt out.
     salt = F.when(shards > 1, F.pmod(F.xxhash64(*_PLACE), shards) + 1).otherwise(0).alias("salt")
@@ -102,21 +100,25 @@ def _suspects(texts: DataFrame, width: int, shard_stretches: int) -> DataFrame:
 
 
 def _stretch_texts(batch: pa.RecordBatch, width: int) -> Columns:
-    words, offsets = split_words(batch["text"])
+    words = WordBounds.of(batch["text"])
     rows = pc.list_parent_indices(batch["stretches"]).to_numpy()
     anchor, salt, start, windows = batch["stretches"].flatten().flatten()
-    texts = _phrases(words, offsets[rows] + start.to_numpy(), windows.to_numpy() + width - 1)
+    first = words.offsets[rows] + start.to_numpy()
+    bounds = zip(words.starts[first].tolist(), words.ends[first + windows.to_numpy() + width - 2].tolist(), strict=True)
+    data = words.data.tobytes()
+    texts = pa.array([data[begin:end] for begin, end in bounds], pa.binary()).view(pa.string())
     return anchor, salt, *(batch[name].take(rows) for name in IDENTITY), start, texts
 
 
-def _later_matches(words: Words, width: int) -> np.ndarray:
-    """The starts of the windows that repeat an earlier one, as positions among a shard's words."""
+def _matches(words: Words, is_copied: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where recurring windows start among the words of distinct stretches, and whether they also start earlier."""
     windows = _window_starts(words.offsets, width)
     hashes = window_hashes(mix(words.ids.astype(np.uint64) + 1), width)[windows]
-    _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-    recurring = windows[firsts[counts > 1]]
+    phrases = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    firsts = windows[run_starts(np.maximum.accumulate(phrases))]
+    recurring = firsts[(np.bincount(phrases) > 1) | is_copied[owners(words.offsets)[firsts]]]
     if not len(recurring):
-        return recurring
+        return recurring, np.zeros(0, bool)
 
     # Each distinct word is one character. U+0001 ends a stretch, so that no match spans two.
     symbols = np.insert(words.ids + 2, words.offsets[1:], 1).astype("<u4")
@@ -127,29 +129,42 @@ def _later_matches(words: Words, width: int) -> np.ndarray:
     automaton.make_automaton()
     ends, earliest = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64).reshape(-1, 2).T
     starts = ends - width + 1
-    return offsets_of(symbols > 1)[starts[starts > earliest]]
+    return offsets_of(symbols > 1)[starts], starts > earliest
 
 
 def _scan_shard(shard: pa.RecordBatch, width: int) -> Iterator[Columns]:
     """Runs of repeated windows; then, with a digest, the windows that another shard may have seen earlier."""
     shard = shard.sort_by([(name, "ascending") for name in _PLACE])
-    words = Words.of(shard["text"])
-    row_of = owners(words.offsets)
+    coded = shard["text"].dictionary_encode()
+    text_of = coded.indices.to_numpy()
+    first_rows = run_starts(np.maximum.accumulate(text_of))
+    words = Words.of(coded.dictionary)
 
-    def located(positions: np.ndarray) -> list:
-        rows = row_of[positions]
-        starts = shard["start"].to_numpy()[rows] + positions - words.offsets[rows]
+    def located(rows: np.ndarray, positions: np.ndarray) -> list:
+        starts = shard["start"].to_numpy()[rows] + positions - words.offsets[text_of[rows]]
         return [*(shard[name].take(rows) for name in IDENTITY), starts]
 
-    repeats = _later_matches(words, width)
-    firsts = run_starts(repeats - np.arange(len(repeats)), row_of[repeats])
-    yield *located(repeats[firsts]), np.diff(firsts, append=len(repeats)), pa.nulls(len(firsts), pa.binary())
-
-    windows = _window_starts(words.offsets, width)
-    undecided = np.setdiff1d(windows[shard["salt"].to_numpy()[row_of[windows]] > 0], repeats, assume_unique=True)
-    phrases = _phrases(words.distinct.take(words.ids), undecided, np.full(len(undecided), width))
-    digests = list(map(xxhash.xxh3_128_digest, phrases.cast(pa.binary()).to_numpy(zero_copy_only=False)))
-    yield *located(undecided), np.ones(len(undecided), np.int32), digests
+    def runs(repeats: np.ndarray, rows: np.ndarray) -> Columns:
+        texts = owners(np.searchsorted(repeats, words.offsets))
+        firsts = run_starts(repeats - np.arange(len(repeats)), texts)
+        bounds = np.searchsorted(repeats[firsts], words.offsets)
+        counts = np.diff(bounds)[text_of[rows]]
+        shared = ranges(bounds[text_of[rows]], counts)
+        lengths = np.diff(firsts, append=len(repeats))[shared]
+        return *located(np.repeat(rows, counts), repeats[firsts][shared]), lengths, pa.nulls(len(shared), pa.binary())
+
+    matches, is_later = _matches(words, np.bincount(text_of) > 1, width)
+    yield runs(matches[is_later], first_rows)
+    yield runs(matches, np.delete(np.arange(len(text_of)), first_rows))
+
+    is_dealt = shard["salt"].to_numpy()[first_rows] > 0
+    if is_dealt.any():
+        windows = ranges(words.offsets[:-1][is_dealt], words.lengths[is_dealt] - width + 1)
+        undecided = np.setdiff1d(windows, matches[is_later], assume_unique=True)
+        phrases = _phrases(words.distinct.take(words.ids), undecided, np.full(len(undecided), width))
+        digests = list(map(xxhash.xxh3_128_digest, phrases.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+        rows = first_rows[owners(words.offsets)[undecided]]
+        yield *located(rows, undecided), np.ones(len(undecided), np.int32), digests
 
 
 def repeated_spans(documents: DataFrame, window_words: int = 20, shard_stretches: int = 512) -> DataFrame:
@@ -186,22 +201,20 @@ def repeated_spans(documents: DataFrame, window_words: int = 20, shard_stretches
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> Columns:
     """The texts without the words of their spans, each of which takes the white space after it along."""
-    data, offsets = utf8_bytes(surrounded(texts, " "))
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    word_starts = np.flatnonzero(in_word[1:] > in_word[:-1]) + 1
-    word_offsets = np.searchsorted(word_starts, offsets)
-
+    words = WordBounds.of(texts)
     start, length = (field.to_numpy() for field in spans.flatten().flatten())
-    first = np.repeat(word_offsets[:-1], pc.list_value_length(spans).fill_null(0).to_numpy()) + start
-    is_removed = np.zeros(len(word_starts), bool)
+    first = np.repeat(words.offsets[:-1], pc.list_value_length(spans).fill_null(0).to_numpy()) + start
+    is_removed = np.zeros(len(words.starts), bool)
     is_removed[ranges(first, length)] = True
 
-    removed = np.flatnonzero(is_removed)
-    ends = np.minimum(np.append(word_starts, len(data))[removed + 1], offsets[owners(word_offsets)[removed] + 1])
-    stays = np.ones(len(data), bool)
-    stays[offsets[:-1]] = stays[ranges(word_starts[removed], ends - word_starts[removed])] = False
-    kept = binary_array(data[stays], offsets - np.searchsorted(np.flatnonzero(~stays), offsets))
-    return np.diff(word_offsets), sums(is_removed, word_offsets), kept
+    # The parts of a text are the added space, the white space that it begins with, and its words.
+    before = np.repeat(words.offsets[:-1], 2)
+    part_starts = np.insert(words.starts, before, (words.text_offsets[:-1, None] + [0, 1]).ravel())
+    stays = np.insert(~is_removed, before, np.tile([False, True], len(texts)))
+    sizes = np.diff(part_starts, append=len(words.data))
+    kept_offsets = offsets_of(sizes * stays)[words.offsets + 2 * np.arange(len(words.offsets))]
+    kept = binary_array(words.data[np.repeat(stays, sizes)], kept_offsets)
+    return np.diff(words.offsets), sums(is_removed, words.offsets), kept
 
 
 def remove_repeated_passages(documents: DataFrame, window_words: int = 20, shard_stretches: int = 512) -> DataFrame:

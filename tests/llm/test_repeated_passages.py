@@ -2,13 +2,18 @@
 
 import hashlib
 import random
+from itertools import pairwise
+from unittest.mock import Mock
 
+import ahocorasick
 import duckdb
+import pyarrow as pa
 import pytest
 
 from rollbook.llm import queries
+from rollbook.llm.arrays import WordBounds
 from rollbook.llm.queries_sql import PASSAGE_REMOVAL
-from rollbook.llm.repeated_passages import remove_repeated_passages
+from rollbook.llm.repeated_passages import _scan_shard, remove_repeated_passages
 from tests.llm.corpus import awkward_rows, documents, prose, unordered, words_of
 from tests.support import assert_same_rows, sample_dir
 
@@ -50,6 +55,30 @@ def test_overlapping_repeats_in_a_tiny_alphabet(spark, width):
     assert removal(spark, rows, width, shard_stretches=20) == plain_removal(rows, width)
 
 
+def test_copies_of_a_stretch_pass_through_the_automaton_once(monkeypatch):
+    automaton = Mock(wraps=ahocorasick.Automaton(ahocorasick.STORE_INTS))
+    monkeypatch.setattr(ahocorasick, "Automaton", lambda _: automaton)
+    stretch = {"salt": 0, "text_hash": 0, "start": 3, "text": " ".join(map(str, range(25)))}
+    shard = pa.RecordBatch.from_pylist([stretch | {"doc_order": doc_id} for doc_id in range(300)])
+    found = [
+        run
+        for doc_ids, _, starts, windows, _ in _scan_shard(shard, 20)
+        for run in zip(doc_ids.to_pylist(), starts, windows, strict=True)
+    ]
+    assert found == [(doc_id, 3, 6) for doc_id in range(1, 300)]
+    assert [len(call.args[0]) for call in automaton.iter.call_args_list] == [26]
+
+
+def test_words_are_found_and_hashed_in_place():
+    near_twins = " ".join("x" * place + "y" + "x" * (20 - place) for place in range(21))
+    texts = [text or "" for _, text in awkward_rows()] + [near_twins, f"a a\0 \0a\t{near_twins}"]
+    bounds = WordBounds.of(pa.array(texts))
+    words = [bounds.data[start:end].tobytes().decode() for start, end in zip(bounds.starts, bounds.ends, strict=True)]
+    assert [words[start:end] for start, end in pairwise(bounds.offsets)] == [words_of(text) for text in texts]
+    hashes = bounds.hashes().tolist()
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes, strict=True)))
+
+
 def test_what_stays_keeps_its_layout(spark):
     rows = [(1, " a  b\tc\n"), (2, "x\n\na b c\n\ny  z a b c")]
     cleaned = remove_repeated_passages(documents(spark, rows), window_words=3)
