@@ -114,16 +114,21 @@ def derive_columns(
 ) -> DataFrame:
     """The columns ``keep``, then those that ``compute`` makes of the arrays of ``inputs``, row for row.
 
-    A new column replaces a kept one of the same name.
+    A new column replaces a kept one of the same name. An input that names a kept column is sent only once.
     """
     derived = StructType.fromDDL(schema)
     kept = [rows.schema[name] for name in keep if name.lower() not in derived.names]
-    quoted = [F.col("`" + field.name.replace("`", "``") + "`") for field in kept]
-    numbered = [column.alias(f"c{place}") for place, column in enumerate([*quoted, *inputs])]
+    names = [field.name for field in kept]
+    sent, places = [F.col("`" + name.replace("`", "``") + "`") for name in names], []
+    for column in inputs:
+        is_kept = isinstance(column, str) and column in names
+        places.append(names.index(column) if is_kept else len(sent))
+        if not is_kept:
+            sent.append(column)
     count = len(kept)
     return map_batches(
-        rows.select(*numbered),
-        lambda batch: [*batch.columns[:count], *compute(*batch.columns[count:])],
+        rows.select(*sent).toDF(*(f"c{place}" for place in range(len(sent)))),
+        lambda batch: [*batch.columns[:count], *compute(*map(batch.column, places))],
         StructType([*kept, *derived]),
         batch_bytes,
     )

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -24,50 +23,83 @@ from rollbook.llm.vocabulary import Vocabulary
 
 # Runs up to this length work through their agendas side by side; longer ones use a heap each.
 _SHORT_RUN = 64
-_NO_ENTRY = 2**30
+# How many symbols merge side by side, so that their agendas stay in the processor's cache.
+_BLOCK_SYMBOLS = 2**16
+# An agenda entry is one number that sorts by its piece's rank, then by its position, and ends in the piece.
+_PIECE_BITS = 24
+_PIECE_MASK = 2**_PIECE_BITS - 1
+_RANK = _SHORT_RUN << _PIECE_BITS
+_NO_ENTRY = 2**60
+# The entry of two symbols that do not even touch inside any piece.
+_APART = 2 * _NO_ENTRY
+
+
+class _PairTable:
+    """The entries of numbered pairs, for a whole array at a time. Only pairs whose slot another holds are searched."""
+
+    def __init__(self, entries: dict[int, int]):
+        self.pairs, self.entries = np.array([*sorted(entries.items()), (_APART, _APART)]).T.copy()
+        self.bits = (8 * len(self.pairs)).bit_length()
+        best_first = np.argsort(self.entries, kind="stable")
+        slots, firsts = np.unique(self._slots(self.pairs[best_first]), return_index=True)
+        self.held = np.full((2**self.bits, 2), _APART)
+        self.held[slots] = np.column_stack([self.pairs, self.entries])[best_first[firsts]]
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * GOLDEN >> 64 - self.bits).view(np.int64)
+
+    def get(self, pairs: np.ndarray) -> np.ndarray:
+        held, entries = self.held.take(self._slots(pairs), axis=0).T
+        (others,) = ((held != pairs) & (held != _APART)).nonzero()
+        wanted = pairs[others]
+        places = self.pairs.searchsorted(wanted)
+        entries[others] = np.where(self.pairs[places] == wanted, self.entries[places], _APART)
+        return entries
 
 
 class _Merges:
-    """A vocabulary as lookup tables. An id of -1 means no piece, and reads each table's last entry."""
+    """A vocabulary as lookup tables."""
 
     def __init__(self, vocabulary: Vocabulary):
         if len(vocabulary.byte_ids) < 256:
             raise ValueError("lossless encoding needs a vocabulary with byte fallback")
         ids, self.size = vocabulary.ids, vocabulary.size
-        self.of_byte = np.array([vocabulary.byte_ids[value] for value in range(256)], np.int32)
+        self.of_byte = np.array([vocabulary.byte_ids[value] for value in range(256)])
+        self.of_byte[:0x80] = [ids.get(chr(value), self.of_byte[value]) for value in range(0x80)]
         self.of_character = np.full(0x110000, -1, np.int32)
-        self.length = np.ones(self.size, np.int64)
-        self.priority = np.full(self.size + 1, _NO_ENTRY, np.int32)
-        ranks = np.unique([-vocabulary.scores[piece] for piece in ids], return_inverse=True)[1]
-        self.priority[list(ids.values())] = ranks * _SHORT_RUN
+        ranks = np.unique([-vocabulary.scores[piece] for piece in ids], return_inverse=True)[1].tolist()
+        entries = {piece: rank * _RANK + ids[piece] for piece, rank in zip(ids, ranks, strict=True)}
 
         # Characters that touch inside some piece are listed even if they spell no piece themselves.
         self.of_pair: dict[int, int] = {}
         for piece, number in ids.items():
-            self.length[number] = len(piece)
             if len(piece) == 1:
                 self.of_character[ord(piece)] = number
             halves = [(piece[:cut], piece[cut:]) for cut in range(1, len(piece))]
             for left, right in [*pairwise(piece), *halves]:
                 if left in ids and right in ids:
-                    self.of_pair[ids[left] * self.size + ids[right]] = ids.get(left + right, -1)
-        self._pairs = pd.Index(list(self.of_pair), dtype=np.int64)
-        self.merged = np.array([*self.of_pair.values(), -1])
+                    self.of_pair[self.pair(ids[left], ids[right])] = entries.get(left + right, _NO_ENTRY)
+        self._table = _PairTable(self.of_pair)
+
+    def pair(self, left, right):
+        """One number for two symbols, or for each pair of two arrays."""
+        return left * self.size + right
 
     def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Where pairs of symbols stand in ``merged``, or -1."""
-        return self._pairs.get_indexer(left * self.size + right)
+        """The agenda entries of pairs of symbols, without a position."""
+        return self._table.get(self.pair(left, right))
 
     def first_symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A space and the characters of each text that is not empty. Unknown characters become bytes."""
         data, offsets = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, surrounded(texts, " ")))
-        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
-        leads = data & 0xC0 != 0x80
+        symbols, wide = self.of_byte.take(data), np.flatnonzero(data >= 0x80)
+        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+        leads = data[wide] & 0xC0 != 0x80
         pieces = self.of_character.take(points)[np.cumsum(leads) - 1]
-        unknown = pieces < 0
-        pieces[unknown] = self.of_byte[data[unknown]]
-        kept = leads | unknown
-        return pieces[kept].astype(np.int64), offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
+        known = pieces >= 0
+        symbols[wide[known]] = pieces[known]
+        surplus = wide[known & ~leads]
+        return np.delete(symbols, surplus), offsets - np.searchsorted(surplus, offsets)
 
 
 class _Segmentation:
@@ -76,86 +108,87 @@ class _Segmentation:
     def __init__(self, merges: _Merges, texts: pa.Array, keys: np.ndarray, dropout: float):
         self.merges = merges
         self.symbols, self.offsets = merges.first_symbols(texts)
-        positions = np.arange(len(self.symbols))
-        self.previous = positions - 1
-        origins = keys - self.offsets[:-1].astype(np.uint64) * GOLDEN
-        self.keys = np.repeat(origins, np.diff(self.offsets)) + positions.view(np.uint64) * GOLDEN
         self.threshold = round(dropout * 2**32)
 
-        places = np.full(len(self.symbols), -1)
-        places[:-1] = merges.find(self.symbols[:-1], self.symbols[1:])
-        places[self.offsets[self.offsets > 0] - 1] = -1
-        self.candidates = merges.merged[places]
+        self.entries = np.empty_like(self.symbols)
+        for start in range(0, len(self.symbols), _BLOCK_SYMBOLS):
+            block = self.symbols[start : start + _BLOCK_SYMBOLS + 1]
+            self.entries[start : start + len(block) - 1] = merges.find(block[:-1], block[1:])
+        self.entries[self.offsets[self.offsets > 0] - 1] = _APART
         # No merge ever crosses two characters that touch in no piece, so the runs between are independent.
-        self.run_ends = np.flatnonzero(places < 0) + 1
-
-    def _survives(self, key, piece):
-        return mix((key + piece) & MASK_64) >> 32 >= self.threshold
-
-    def _merge_side_by_side(self, starts: np.ndarray, length: int) -> None:
-        """Work through runs of one length. Each has a column of ``agenda``, with a row per position."""
-        merges, symbols = self.merges, self.symbols
-        rows = np.arange(length, dtype=np.int32)[:, None]
-        agenda = merges.priority[self.candidates[starts + rows]] + rows
-        cells, width = agenda.reshape(-1), len(starts)
-
-        def propose(runs: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-            self.candidates[left] = pieces = merges.merged[merges.find(symbols[left], symbols[right])]
-            self.previous[right] = left
-            row = left - starts[runs]
-            cells[row * width + runs] = merges.priority[pieces] + row
-
-        while len(runs := np.flatnonzero((best := agenda.min(axis=0)) < _NO_ENTRY)):
-            row = (best[runs] & (_SHORT_RUN - 1)).astype(np.int64)
-            cells[row * width + runs] = _NO_ENTRY
-            left = starts[runs] + row
-            pieces = self.candidates[left]
-            kept = np.flatnonzero(self._survives(self.keys[left], pieces.view(np.uint64)))
-            runs, row, left, pieces = runs[kept], row[kept], left[kept], pieces[kept]
-
-            step, span = merges.length[symbols[left]], merges.length[pieces]
-            symbols[left], symbols[left + step] = pieces, -1
-            cells[(row + step) * width + runs] = _NO_ENTRY
-            inner = np.flatnonzero(row > 0)
-            propose(runs[inner], self.previous[left[inner]], left[inner])
-            inner = np.flatnonzero(row + span < length)
-            propose(runs[inner], left[inner], (left + span)[inner])
-
-    def _merge_by_heap(self, start: int, end: int) -> None:
+        ends = np.flatnonzero(self.entries == _APART) + 1
+        self.lengths = np.diff(ends, prepend=0)
+        self.starts = ends - self.lengths
+        origins = keys - self.offsets[:-1].astype(np.uint64) * GOLDEN
+        runs_per_text = np.diff(np.searchsorted(self.starts, self.offsets))
+        self.keys = np.repeat(origins, runs_per_text) + self.starts.view(np.uint64) * GOLDEN
+
+    def _survives(self, run_key, position, piece):
+        return mix((run_key + position * GOLDEN + piece) & MASK_64) >> 32 >= self.threshold
+
+    def _merge_side_by_side(self, block: np.ndarray, length: int) -> None:
+        """Work through runs of one length. Each has a column of cells, with a row per position."""
+        merges, keys, width = self.merges, self.keys[block], len(block)
+        rows = np.arange(length)
+        positions = (self.starts[block] + rows[:, None]).ravel()
+        places = np.repeat(rows << _PIECE_BITS, width)
+        symbols, agenda = self.symbols.take(positions), self.entries.take(positions) + places
+        previous, following = np.arange(-width, len(symbols)), np.arange(width, len(symbols) + width)
+        columns = agenda.reshape(length, width)[:-1]
+
+        while len(runs := ((best := columns.min(axis=0)) < _NO_ENTRY).nonzero()[0]):
+            best = best.take(runs)
+            row, pieces = best >> _PIECE_BITS & _SHORT_RUN - 1, best & _PIECE_MASK
+            left = row * width + runs
+            agenda[left] = _NO_ENTRY
+            (kept,) = self._survives(keys.take(runs), row.view(np.uint64), pieces.view(np.uint64)).nonzero()
+            left, pieces = left.take(kept), pieces.take(kept)
+
+            before, right = previous.take(left), following.take(left)
+            after = following.take(right)
+            symbols[left], symbols[right], agenda[right] = pieces, -1, _NO_ENTRY
+            following[left], previous[after] = after, left
+            left = np.concatenate([before.compress(before >= 0), left.compress(after < len(symbols))])
+            agenda[left] = merges.find(symbols.take(left), symbols.take(following.take(left))) + places.take(left)
+        self.symbols[positions] = symbols
+
+    def _merge_by_heap(self, run: int) -> None:
         """Work through one long run, in time that grows no faster than n log n."""
-        merges = self.merges
-        symbols, keys = self.symbols[start:end].tolist(), self.keys[start:end].tolist()
+        merges, key = self.merges, int(self.keys[run])
+        span = slice(self.starts[run], self.starts[run] + self.lengths[run])
+        symbols = self.symbols[span].tolist()
         previous, following = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
         agenda = []
 
         def propose(left: int, right: int) -> None:
             if left >= 0 and right < len(symbols):
-                piece = merges.of_pair.get(symbols[left] * merges.size + symbols[right], -1)
-                if piece >= 0:
-                    heapq.heappush(agenda, (int(merges.priority[piece]), left, right, following[right], piece))
+                entry = merges.of_pair.get(merges.pair(symbols[left], symbols[right]), _APART)
+                if entry < _NO_ENTRY:
+                    heapq.heappush(agenda, (entry // _RANK, left, right, following[right], entry & _PIECE_MASK))
 
         for left in range(len(symbols)):
             propose(left, left + 1)
         while agenda:
             _, left, right, after, piece = heapq.heappop(agenda)
             unchanged = symbols[left] >= 0 and following[left] == right and following[right] == after
-            if unchanged and self._survives(keys[left], piece):
+            if unchanged and self._survives(key, left, piece):
                 symbols[left], symbols[right] = piece, -1
                 following[left], previous[after] = after, left
                 propose(previous[left], left)
                 propose(left, after)
-        self.symbols[start:end] = symbols
+        self.symbols[span] = symbols
 
     def finish(self) -> pa.Array:
         """Empty all agendas and give the ids of each text."""
-        lengths = np.diff(self.run_ends, prepend=0)
-        for length in np.unique(lengths[lengths > 1]).tolist():
-            ends = self.run_ends[lengths == length]
-            if length <= _SHORT_RUN:
-                self._merge_side_by_side(ends - length, length)
-            else:
-                for end in ends:
-                    self._merge_by_heap(end - length, end)
+        classes = np.minimum(self.lengths, _SHORT_RUN + 1).astype(np.uint8)
+        bounds = np.cumsum(np.bincount(classes, minlength=_SHORT_RUN + 2))[:-1]
+        *short, long = np.split(np.argsort(classes, kind="stable"), bounds)
+        for length, runs in enumerate(short[2:], 2):
+            width = _BLOCK_SYMBOLS // length
+            for first in range(0, len(runs), width):
+                self._merge_side_by_side(runs[first : first + width], length)
+        for run in long:
+            self._merge_by_heap(run)
         standing = np.flatnonzero(self.symbols >= 0)
         return list_array(self.symbols[standing].astype(np.int32), np.searchsorted(standing, self.offsets))
 
@@ -205,5 +238,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
         texts = binary_array(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
         return [pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)]
 
-    spelled = derive_columns(encoded, keep, [F.col("ids")], spell, "decoded binary")
+    spelled = derive_columns(encoded, keep, ["ids"], spell, "decoded binary")
     return spelled.withColumn("decoded", whole_text("decoded"))

@@ -1,17 +1,19 @@
 """Merge dropout against SentencePiece itself, against a plain agenda, and by round trip."""
 
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from rollbook.llm import queries
 from rollbook.llm.arrays import GOLDEN, MASK_64, mix
-from rollbook.llm.merge_dropout import decode, encode
+from rollbook.llm.merge_dropout import _APART, _PairTable, decode, encode
 from rollbook.llm.vocabulary import PIECE_MODEL, Vocabulary, tokenizer_file
 from tests.llm.corpus import awkward_rows, documents, prose, unordered
-from tests.support import sample_dir
+from tests.support import plan_of, sample_dir
 
 
 def plain_dropout(text: str, key: int, dropout: float, vocabulary: Vocabulary) -> list[int]:
@@ -65,5 +67,19 @@ def test_foreign_ids_and_empty_tables(spark, vocabulary):
     assert unordered(decode(encode(documents(spark, [(1, None)]), vocabulary), vocabulary)) == [(1, "")]
 
 
+def test_ids_that_are_kept_travel_to_the_decoder_once(spark, vocabulary):
+    ids = [vocabulary.ids[" a"]]
+    encoded = spark.createDataFrame([(1, ids)], "doc_id long, ids array<int>")
+    decoded = decode(encoded, vocabulary, keep=encoded.columns)
+    assert re.search(r"MapInArrow\nInput \[2\]", plan_of(decoded))
+    assert unordered(decoded) == [(1, ids, "a")]
+
+
+def test_pairs_that_share_a_slot_keep_their_own_entries():
+    pairs = random.Random(6).sample(range(2**30), 20_000)
+    entries = {pair: entry for entry, pair in enumerate(pairs[::4])}
+    assert _PairTable(entries).get(np.array(pairs)).tolist() == [entries.get(pair, _APART) for pair in pairs]
+
+
 def test_the_sample_corpus_is_lossless(spark):
     assert queries.dropout_encoding(spark, sample_dir("sf0.001")).agg(F.every("lossless")).first()[0]
