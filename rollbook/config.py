@@ -76,6 +76,8 @@ class Tuning(_SessionSettings):
 
     # An ordered group of about this many rows or more is split over several tasks.
     hot_group_rows: int = 1_000_000
+    # Narrow rows that have been counted are shuffled into tasks of about this many.
+    task_rows: int = 1_000_000
     # A narrow table whose rows have been counted is broadcast up to this size.
     broadcast_rows: int = 1_000_000
     # A part of an upsert table is compacted when readers would have to merge more commits than this.

@@ -1,10 +1,14 @@
 """Text as the student information system treats it: codes ignore case and trailing spaces."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters that HTML gives a meaning, with their entities. The ampersand must come first.
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
+# NUL separates packed texts, so it is escaped within them. The escape character must come first.
+_PACKING_ESCAPES = {"\x01": "\x01\x02", "\x00": "\x01\x01"}
 
 
 def is_blank(text: Column | str) -> Column:
@@ -53,3 +57,23 @@ def html_escaped(text: Column) -> Column:
     for character, entity in _HTML_ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
+
+
+def packed(texts: Sequence[Column | str]) -> Column:
+    """Several texts as one, which compares and sorts exactly like their struct but is far smaller in a shuffle."""
+
+    def part(text: Column | str) -> Column:
+        for character, escape in _PACKING_ESCAPES.items():
+            text = F.replace(text, F.lit(character), F.lit(escape))
+        return or_empty(F.concat(F.lit("="), text))
+
+    return F.concat_ws("\x00", *map(part, texts))
+
+
+def unpacked(texts: Column, place: int) -> Column:
+    """One of the texts that ``packed`` joined, counting from 0."""
+    part = F.substring_index(F.substring_index(texts, "\x00", place + 1), "\x00", -1)
+    text = F.substr(F.nullif(part, F.lit("")), F.lit(2))
+    for character, escape in reversed(_PACKING_ESCAPES.items()):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text

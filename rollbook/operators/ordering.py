@@ -1,5 +1,6 @@
 """Window functions and row numbers that never need a whole group in one task."""
 
+import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -54,6 +55,17 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(_key_hash(keys), *keys).agg(*aggregates).drop(_HASH)
 
 
+def evenly_partitioned(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by keys that have few rows each, into tasks of about ``task_rows`` rows. The rows are counted first.
+
+    Grouping by such keys then needs no aggregation before the shuffle, which would sort all rows and
+    save none. Spark would size the tasks by compressed bytes, and so overfill them with narrow rows.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(rows.count() / Tuning.of(spark).task_rows)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(*keys).select("*", _key_hash(keys))
 

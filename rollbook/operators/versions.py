@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.records import all_known
-from rollbook.operators.ordering import aggregate_by
+from rollbook.operators.ordering import aggregate_by, evenly_partitioned
 from rollbook.sources.schemas import STUDENT_DAY
 
 SAVE_ORDER = ["recorded_at", "entry_id"]
+# A block holds up to 2**12 consecutive student numbers of one school and day.
+_BLOCK_BITS = 12
 
 
 def versions(attendance: DataFrame) -> DataFrame:
@@ -36,6 +38,19 @@ def per_student_day(attendance: DataFrame, *aggregates: Column) -> DataFrame:
     return aggregate_by(versions(attendance), STUDENT_DAY, *aggregates)
 
 
+def per_student_day_in_blocks(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Like ``per_student_day``, for whole tables in which most student-days have just a row or two.
+
+    Neighbouring students of a school and day stay together and in order, so that the shuffle and
+    whatever is stored from it compress well.
+    """
+    block = F.xxhash64("school_id", "day_no", F.shiftright("student_no", _BLOCK_BITS))
+    order = F.shiftleft(block, _BLOCK_BITS).bitwiseOR(F.col("student_no").bitwiseAND(2**_BLOCK_BITS - 1))
+    numbered = versions(rows).withColumn("_block", F.shiftright("student_no", _BLOCK_BITS))
+    clustered = evenly_partitioned(numbered, "school_id", "day_no", "_block")
+    return clustered.groupBy(order.alias("_order"), *STUDENT_DAY, "_block").agg(*aggregates).drop("_order", "_block")
+
+
 def newest_versions(attendance: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """One row per student-day with the given columns of its newest version."""
     saves = attendance.withColumn("save", save(*columns))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.text import packed, unpacked
 from rollbook.operators.ordering import aggregate_by
-from rollbook.operators.versions import versions
+from rollbook.operators.versions import per_student_day_in_blocks
 from rollbook.sources.schemas import ALL_CELLS, STUDENT_DAY
 from rollbook.sources.upsert_table import UpsertTable
 
@@ -19,28 +20,33 @@ LOG_SCHEMA = (
 )
 
 
-def changes_between(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """One row per student-day that differs: its new values, ``change_type, changed_columns, old_all_day``.
+def changes_between(log: DataFrame, extract: DataFrame) -> DataFrame:
+    """One row per student-day whose last logged values differ from the extract's.
 
-    Values are compared exactly, and null equals only null. Rows without a full key are skipped, and
-    of several rows with one key the greatest counts. The extracts are stacked and meet in one aggregation.
+    It has the new values and ``change_type, changed_columns, old_all_day``. Values are compared exactly,
+    and null equals only null. Rows without a full key are skipped, and of several rows of the extract
+    with one key the greatest counts. One aggregation both replays the log and meets the extract.
     """
-    old, new = F.col("old"), F.col("new")
-    before, after = (
-        versions(rows).select(*STUDENT_DAY, F.struct(*VALUES).alias(side))
-        for side, rows in (("old", earlier), ("new", later))
+    old, new, logged_on = F.col("old"), F.col("new"), F.col("extract_date")
+    plain, cells = [*STUDENT_DAY, "att_date"], packed(ALL_CELLS)
+    before = log.select(*plain, logged_on, F.when(F.col("change_type") != "delete", cells).alias("cells"))
+    stacked = before.unionByName(extract.select(*plain, cells.alias("cells")), allowMissingColumns=True)
+    values = F.when(F.col("cells").isNotNull(), F.struct("att_date", "cells"))
+    paired = per_student_day_in_blocks(
+        stacked, F.max_by(values, logged_on).alias("old"), F.max(F.when(logged_on.isNull(), values)).alias("new")
     )
-    stacked = before.unionByName(after, allowMissingColumns=True)
-    paired = aggregate_by(stacked, STUDENT_DAY, F.max(old).alias("old"), F.max(new).alias("new"))
-    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    differing = [F.when((kind == "update") & ~old[name].eqNullSafe(new[name]), name) for name in VALUES]
-    return paired.where(~old.eqNullSafe(new)).select(
+    sides = paired.where(~old.eqNullSafe(new)).select(
         *STUDENT_DAY,
-        "new.*",
-        kind.alias("change_type"),
-        F.array_compact(F.array(*differing)).alias("changed_columns"),
-        old["all_day"].alias("old_all_day"),
+        F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update").alias("change_type"),
+        new["att_date"].alias("att_date"),
+        old["att_date"].alias("old_att_date"),
+        *(unpacked(new["cells"], place).alias(cell) for place, cell in enumerate(ALL_CELLS)),
+        *(unpacked(old["cells"], place).alias(f"old_{cell}") for place, cell in enumerate(ALL_CELLS)),
     )
+    is_update = F.col("change_type") == "update"
+    differing = [F.when(is_update & ~F.col(f"old_{name}").eqNullSafe(F.col(name)), name) for name in VALUES]
+    changed = F.array_compact(F.array(*differing)).alias("changed_columns")
+    return sides.select(*STUDENT_DAY, *VALUES, "change_type", changed, "old_all_day")
 
 
 class ChangeLog:
@@ -56,7 +62,7 @@ class ChangeLog:
         Extracts come in order, one for a date. Adding the latest one again does nothing.
         """
         label, latest = f"{extract_date:%Y%m%d}", max(self._table.labels(), default="")
-        changes = changes_between(self.replayed(), extract)
+        changes = changes_between(self._table.read(), extract)
         if label < latest or (label == latest and not changes.isEmpty()):
             raise ValueError(f"the log already holds an extract of {latest}; give this one a later date")
         self._table.upsert(changes.withColumn("extract_date", F.lit(extract_date)), label)
