@@ -10,6 +10,7 @@ from rollbook.functions.dates import days_late
 from rollbook.functions.records import all_known, is_undeleted
 from rollbook.functions.text import as_code, code_or_null, is_filled, or_empty
 from rollbook.operators.marks import dated_rows
+from rollbook.operators.repeats import RepeatSieve
 from rollbook.operators.school_days import report_days
 from rollbook.operators.totals import RunningTotals
 from rollbook.operators.versions import save
@@ -26,7 +27,8 @@ def stream_attendance_ingest(
 
     The table itself is the memory of what has arrived. A batch adds only the entry ids that it
     lacks, so neither a repeat months later nor a replayed batch adds anything, and the query needs
-    no state. Only the files whose ids overlap the batch's are consulted.
+    no state. Only the files whose ids overlap the batch's are consulted, and only the saves whose id
+    may have come before are shuffled whole.
     """
     folder = job_folder(spark, output_dir, "clean_attendance")
     path = f"{folder}/table"
@@ -43,7 +45,11 @@ def stream_attendance_ingest(
 
     def land(batch: DataFrame, _label: str) -> None:
         in_range = F.col("entry_id").between(*batch.agg(F.min("entry_id"), F.max("entry_id")).first())
-        append_rows(not_yet_stored(batch.distinct(), path, ["entry_id"], in_range), path)
+        ids = batch.select("entry_id")
+        stored = read_table(batch.sparkSession, path, ids.schema).where(in_range)
+        sieve = RepeatSieve.of(ids.union(stored), F.col("entry_id"))
+        single, doubtful = sieve.split(batch)
+        append_rows(single.unionByName(not_yet_stored(doubtful.distinct(), path, ["entry_id"], in_range)), path)
 
     run_batches(clean, folder, land)
     return read_table(spark, path, clean.schema)
