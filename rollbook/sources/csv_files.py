@@ -24,9 +24,11 @@ def csv_format(quote_empty: bool = True) -> dict:
     return _WRITING | {"format": "csv", "emptyValue": '""' if quote_empty else ""}
 
 
-def write_csv(rows: DataFrame, path: str, *, divided_by: str | None = None, quote_empty: bool = True) -> None:
-    """Write a folder of CSV files in place of earlier ones."""
-    rows.write.save(path, mode="overwrite", partitionBy=divided_by, **csv_format(quote_empty))
+def write_csv(
+    rows: DataFrame, path: str, *, divided_by: str | None = None, quote_empty: bool = True, **options: str
+) -> None:
+    """Write a folder of CSV files in place of earlier ones. ``options``, such as ``compression``, go to Spark."""
+    rows.write.save(path, mode="overwrite", partitionBy=divided_by, **csv_format(quote_empty), **options)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

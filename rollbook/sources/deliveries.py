@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import month_start
+from rollbook.functions.daymask import day_of_month_bit
 from rollbook.functions.records import all_known, any_of
 from rollbook.functions.text import as_code, is_filled
+from rollbook.operators.joins import as_lookup
+from rollbook.operators.repeats import RepeatSieve
 from rollbook.sources.csv_files import UNREADABLE, read_csv_leniently
 from rollbook.sources.district import District
 from rollbook.sources.schemas import ALL_CELLS, SCHEMAS, STAY, STUDENT_DAY
-from rollbook.sources.storage import append_rows, checkpointed, job_folder, not_yet_stored, read_table
+from rollbook.sources.storage import append_rows, job_folder, not_yet_stored, read_table, scratch_table
 
 ACCEPTED = "accepted"
 OUTCOME_COLUMNS = ["entry_id", *STAY, "att_date", "status"]
@@ -16,8 +20,11 @@ OUTCOME_COLUMNS = ["entry_id", *STAY, "att_date", "status"]
 
 def with_status(saves: DataFrame, calendar: DataFrame, absence_codes: DataFrame) -> DataFrame:
     """Add ``status``: ``accepted``, or the first reason for which the row cannot be."""
-    day = ["school_id", "day_no", "att_date"]
-    days = calendar.withColumnRenamed("cal_date", "att_date").groupBy(*day).count()
+    # Days that are numbered in step with their dates share a mask, which keeps the calendar small enough to broadcast.
+    month = {"month_start": month_start("att_date"), "lag": F.col("day_no").cast("long") - F.dayofmonth("att_date")}
+    keys = ["school_id", *month]
+    dates = calendar.withColumnRenamed("cal_date", "att_date").withColumns(month)
+    days = dates.groupBy(*keys).agg(F.bit_or(day_of_month_bit("att_date")).alias("days"))
     # One entry per distinct code of a school.
     codes = absence_codes.groupBy("school_id").agg(F.collect_set(as_code("code")).alias("codes"))
 
@@ -28,16 +35,16 @@ def with_status(saves: DataFrame, calendar: DataFrame, absence_codes: DataFrame)
         F.when(all_known(UNREADABLE), "unreadable")
         .when(~all_known(*STUDENT_DAY, "att_date"), "missing_key")
         .when(~F.col("deleted").isin(0, 1).eqNullSafe(True), "bad_flag")
-        .when(F.col("count").isNull(), "bad_day")
+        .when(F.coalesce("days", F.lit(0)).bitwiseAND(day_of_month_bit("att_date")) == 0, "bad_day")
         .when(any_of(is_unknown(cell) for cell in ALL_CELLS), "unknown_code")
         .otherwise(ACCEPTED)
     )
-    checked = saves.join(days, day, "left").join(codes, "school_id", "left")
+    checked = saves.withColumns(month).join(as_lookup(days), keys, "left").join(as_lookup(codes), "school_id", "left")
     return checked.select(*saves.columns, status.alias("status"))
 
 
 def _delivered_lines(district: District, path: str) -> DataFrame:
-    """The distinct lines of the deliveries. An unreadable one keeps only its text.
+    """The lines of the deliveries. An unreadable one keeps only its text.
 
     A line without the number or time of its save counts as unreadable, since nothing could tell
     it from its repeats. No unreadable line claims an entry id, so a corrected one gets through.
@@ -45,11 +52,8 @@ def _delivered_lines(district: District, path: str) -> DataFrame:
     lines = read_csv_leniently(district.spark, path, SCHEMAS["attendance"])
     columns = [column for column in lines.columns if column != UNREADABLE]
     unnumbered = F.when(~all_known("entry_id", "recorded_at"), F.to_json(F.struct(*columns)))
-    return (
-        lines.withColumn(UNREADABLE, F.coalesce(UNREADABLE, unnumbered))
-        .withColumns({column: F.when(F.col(UNREADABLE).isNull(), F.col(column)) for column in columns})
-        .distinct()
-    )
+    lines = lines.withColumn(UNREADABLE, F.coalesce(UNREADABLE, unnumbered))
+    return lines.withColumns({column: F.when(F.col(UNREADABLE).isNull(), F.col(column)) for column in columns})
 
 
 def new_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
@@ -80,15 +84,19 @@ def load_deliveries(
     spark = district.spark
     folder = job_folder(spark, output_dir, "attendance_deliveries")
     accepted_path, quarantine_path = f"{folder}/accepted", f"{folder}/quarantine"
-    lines = new_lines(checkpointed(_delivered_lines(district, deliveries_dir)), accepted_path, quarantine_path)
-    checked = checkpointed(with_status(lines, district.calendar, district.absence_codes))
+    checked = scratch_table(
+        with_status(_delivered_lines(district, deliveries_dir), district.calendar, district.absence_codes)
+    )
+    single, doubtful = RepeatSieve.of(checked, F.col("entry_id")).split(checked)
+    # The stored files are listed here, so both appends are judged by the tables as they were before.
+    lines = new_lines(single.union(doubtful.distinct()), accepted_path, quarantine_path)
     is_good = F.col("status") == ACCEPTED
-    good = checked.where(is_good).drop(UNREADABLE, "status")
+    good = lines.where(is_good).drop(UNREADABLE, "status")
     if extend_district:
         missing = good.join(district.attendance, "entry_id", "left_anti") if district.has("attendance") else good
         district.extend("attendance", missing)
     append_rows(good, accepted_path, "school_id")
-    append_rows(checked.where(~is_good), quarantine_path)
+    append_rows(lines.where(~is_good), quarantine_path)
 
     outcome = checked.select(*OUTCOME_COLUMNS).schema
     accepted = read_table(spark, accepted_path, outcome).withColumn("status", F.lit(ACCEPTED))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.session import session_defaults
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -82,6 +84,20 @@ def create_table(rows: DataFrame, path: str) -> DataFrame:
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, which is several times smaller and is read by column.
+
+    The table gets a new folder of its own, which goes when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_dir(spark)}/rollbook-scratch-{uuid.uuid4().hex}"
+    with session_defaults(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        table = create_table(rows, folder)
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
+    return table
+
+
 def replace_table(rows: DataFrame, path: str, divided_by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Write ``rows`` in place of the table's earlier content and return the stored table."""
     _writer(rows, divided_by, rebalance).option("partitionOverwriteMode", "static").parquet(path, "overwrite")

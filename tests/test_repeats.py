@@ -4,10 +4,14 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from rollbook.operators.repeats import RepeatSieve
+from rollbook.sources.csv_files import write_csv
+from rollbook.sources.deliveries import load_deliveries
+from rollbook.sources.district import District
 from rollbook.streaming import live_tables
-from tests.builders import january, mark
+from tests.builders import january, mark, school_setup
 from tests.support import add_file, rows_of, write_district
 
 
@@ -28,3 +32,14 @@ def test_the_stream_compares_only_saves_that_came_before(spark, tmp_path):
         landed = live_tables.stream_attendance_ingest(spark, data_dir, output_dir=str(tmp_path))
     assert rows_of(compare.call_args.args[0], "entry_id") == [(19,), (30,)]
     assert rows_of(landed, "entry_id") == [(number,) for number in range(40)]
+
+
+def test_a_compressed_delivery_loses_its_repeats_without_a_checkpoint_of_its_lines(spark, tmp_path):
+    good, misdated = mark(1, january(22), "A", entry_id=1), mark(1, january(23), "A", entry_id=2, day_no=1)
+    saves = [good, good, misdated, misdated, mark(1, january(27), "A", entry_id=3)]
+    district = District(spark, write_district(tmp_path / "data", **school_setup(), attendance=saves))
+    write_csv(district.attendance, str(tmp_path / "in"), compression="gzip")
+    with patch.object(ClassicFrame, "checkpoint", autospec=True, side_effect=ClassicFrame.checkpoint) as checkpoint:
+        outcome = load_deliveries(district, str(tmp_path / "in"), str(tmp_path))
+    assert rows_of(outcome, "entry_id", "status") == [(1, "accepted"), (2, "bad_day"), (3, "bad_day")]
+    assert not any("entry_id" in call.args[0].columns for call in checkpoint.call_args_list)
