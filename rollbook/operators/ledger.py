@@ -16,6 +16,7 @@ from rollbook.functions.daymask import MONTH_BITS, day_of_month_bit, days_betwee
 from rollbook.functions.records import all_known
 from rollbook.operators.enrollment import SchoolYear
 from rollbook.operators.marks import absence_rows
+from rollbook.operators.ordering import evenly_partitioned
 from rollbook.operators.school_days import school_months
 from rollbook.sources.district import District
 from rollbook.sources.schemas import STAY, STAY_JOIN
@@ -96,12 +97,27 @@ def days_of(months: DataFrame, mask: str) -> DataFrame:
     )
 
 
-def covered_days(intervals: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The distinct stays and school days (``cal_date``) that closed intervals cover."""
+def covered_days(intervals: DataFrame, calendar: DataFrame, marks: DataFrame) -> DataFrame:
+    """The distinct stays and school days (``cal_date``) that closed intervals cover, with their marks.
+
+    A day has a row for each distinct ``slot, code`` that ``marks`` holds for its stay and ``att_date``,
+    or else one with nulls. Intervals and marks meet as masks, so the days themselves are never shuffled.
+    """
     covered = days_between(F.col("open_days"), F.col("month_start"), F.col("enter_date"), F.col("leave_date"))
     by_month = intervals.join(school_months(calendar), "school_id").where(covered != 0)
-    months = by_month.groupBy(*STAY_MONTH).agg(F.bit_or(covered).alias("covered"))
-    return days_of(months, "covered").select(*STAY, "cal_date")
+    marked = marks.where(all_known(*STAY, "att_date", "slot")).select(
+        *STAY, month_start("att_date").alias("month_start"), day_of_month_bit("att_date").alias("days"), "slot", "code"
+    )
+    stacked = marked.unionByName(by_month.select(*STAY_MONTH, covered.alias("days")), allowMissingColumns=True)
+    grouped = evenly_partitioned(stacked, *STAY_MONTH).groupBy(*STAY_MONTH, "slot", "code")
+    days, is_mark = F.col("days"), F.col("slot").isNotNull()
+
+    def united(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, days).otherwise(0)).over(Window.partitionBy(*STAY_MONTH))
+
+    shown = days.bitwiseAND(F.when(is_mark, united(~is_mark)).otherwise(F.bitwise_not(united(is_mark))))
+    months = grouped.agg(F.bit_or(days).alias("days")).withColumn("shown", shown)
+    return days_of(months, "shown").select(*STAY, "cal_date", "slot", "code")
 
 
 def head_counts(months: DataFrame) -> DataFrame:

@@ -107,11 +107,9 @@ def marks_by_date(
     This is where the counts look. A day that several intervals cover appears once.
     """
     district, scope = open_schools(spark, data_dir, run_date, schools)
-    day = [*STAY_JOIN, "att_date"]
-    marks = filled_cells(scope.restrict(dated_rows(district.attendance)), day).distinct()
-    days = covered_days(report_intervals(district.enrollments, scope), district.calendar)
-    marked = days.withColumnRenamed("cal_date", "att_date").join(marks, day, "left")
-    return marked.select(*STAY, "att_date", "slot", "code")
+    marks = filled_cells(scope.restrict(dated_rows(district.attendance)), [*STAY_JOIN, "att_date"])
+    days = covered_days(report_intervals(district.enrollments, scope), district.calendar, marks)
+    return days.withColumnRenamed("cal_date", "att_date")
 
 
 def chosen_rows(

@@ -9,6 +9,7 @@ from rollbook.operators.counts import ALL_DAY, roster_counts
 from rollbook.operators.joins import as_lookup
 from rollbook.operators.scope import SingleRun
 from rollbook.plans import audits, comparisons, messages, rates, report
+from rollbook.plans.trace.grid import marks_by_date
 from rollbook.sources.district import District
 from rollbook.sources.storage import checkpointed, replace_table
 from tests.support import checked_plans, configured, job_name, plan_of, sample_dir, session_settings
@@ -40,6 +41,13 @@ def test_rates_need_no_join_of_two_large_tables(spark):
     assert joined_on and not any("student_no" in keys for keys in joined_on)
 
 
+def test_enrolled_days_meet_their_marks_without_being_shuffled(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        shuffled_on = re.findall(r"hashpartitioning\((.*)\)", plan_of(marks_by_date(spark, sample_dir("sf0.001"))))
+    assert not any("att_date" in keys or "cal_date" in keys for keys in shuffled_on)
+    assert sum("student_no" in keys and "month_start" in keys for keys in shuffled_on) == 1
+
+
 @pytest.mark.parametrize("job", [comparisons.counselor_watchlist, audits.audit_sample], ids=job_name)
 def test_top_lists_are_trimmed_before_the_shuffle(spark, job):
     assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(job(spark, sample_dir("sf0.001"))))
