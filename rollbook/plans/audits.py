@@ -15,6 +15,7 @@ from rollbook.operators.enrollment import current_enrollments
 from rollbook.operators.ledger import student_totals
 from rollbook.operators.marks import absences, filled_cells, school_definitions, sheet_definitions
 from rollbook.operators.ordering import aggregate_by
+from rollbook.operators.repeats import RepeatSieve
 from rollbook.operators.school_days import school_dates
 from rollbook.operators.scope import Schools, SingleRun, open_schools
 from rollbook.operators.versions import save
@@ -44,18 +45,19 @@ def _key_audit(name: str, table: DataFrame) -> DataFrame:
     def total(amount: Column) -> Column:
         return F.coalesce(F.sum(amount), F.lit(0))
 
+    _, doubtful = RepeatSieve.of(table, F.xxhash64(*table.columns)).split(table)
+    copies = doubtful.groupBy(*table.columns).count().select((F.col("count") - 1).alias("copies"))
     return (
-        table.groupBy(*table.columns)
-        .count()
-        .groupBy(*compared)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("different"))
+        table.groupBy(*compared)
+        .agg(F.count("*").alias("rows"))
+        .unionByName(copies, allowMissingColumns=True)
         .agg(
             F.lit(name).alias("table_name"),
             total(rows).alias("total_rows"),
             total(F.when(~complete, rows)).alias("null_key_rows"),
             F.count_if(complete & (rows > 1)).alias("repeated_keys"),
             total(F.when(complete, rows - 1)).alias("surplus_rows"),
-            total(rows - F.col("different")).alias("exact_repeats"),
+            total(F.col("copies")).alias("exact_repeats"),
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 
 from rollbook.operators.repeats import RepeatSieve
+from rollbook.plans.audits import source_key_audit
 from rollbook.sources.csv_files import write_csv
 from rollbook.sources.deliveries import load_deliveries
 from rollbook.sources.district import District
@@ -43,3 +44,15 @@ def test_a_compressed_delivery_loses_its_repeats_without_a_checkpoint_of_its_lin
         outcome = load_deliveries(district, str(tmp_path / "in"), str(tmp_path))
     assert rows_of(outcome, "entry_id", "status") == [(1, "accepted"), (2, "bad_day"), (3, "bad_day")]
     assert not any("entry_id" in call.args[0].columns for call in checkpoint.call_args_list)
+
+
+def test_the_key_audit_compares_only_rows_that_may_be_copies(spark, tmp_path):
+    saves = [mark(number, january(22), "A", entry_id=number) for number in range(40)]
+    # Spark's hash skips nulls, so it cannot tell this row from the second.
+    shifted = saves[1] | {"all_day": None, "p0": "A"}
+    data_dir = write_district(tmp_path, attendance=[*saves, saves[0], shifted])
+    with patch.object(ClassicFrame, "groupBy", autospec=True, side_effect=ClassicFrame.groupBy) as group:
+        audit = source_key_audit(spark, data_dir)
+    assert rows_of(audit.where("table_name = 'attendance'")) == [("attendance", 42, 0, 2, 2, 1)]
+    (compared,) = (call.args[0] for call in group.call_args_list if "all_day" in map(str, call.args[1:]))
+    assert compared.count() == 4
