@@ -8,6 +8,7 @@ from rollbook.functions.daymask import day_of_month_bit
 from rollbook.functions.records import all_known, any_of
 from rollbook.functions.text import as_code, is_filled
 from rollbook.operators.joins import as_lookup
+from rollbook.operators.ordering import evenly_partitioned
 from rollbook.operators.repeats import RepeatSieve
 from rollbook.sources.csv_files import UNREADABLE, read_csv_leniently
 from rollbook.sources.district import District
@@ -71,6 +72,18 @@ def new_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> Dat
     return readable.unionByName(unreadable)
 
 
+def ids_already_in(attendance: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct entry ids of ``lines`` that the attendance holds too.
+
+    Only stored ids within the range of the delivered ones can match, and Parquet skips files by that range.
+    Where it spans the year, the stored ids are still dealt into tasks that can sort them in memory.
+    """
+    delivered = lines.select("entry_id")
+    first, last = delivered.agg(F.min("entry_id"), F.max("entry_id")).first()
+    stored = attendance.select("entry_id").where(F.col("entry_id").between(first, last))
+    return delivered.join(evenly_partitioned(stored, "entry_id"), "entry_id", "left_semi").distinct()
+
+
 def load_deliveries(
     district: District, deliveries_dir: str, output_dir: str | None = None, *, extend_district: bool = False
 ) -> DataFrame:
@@ -93,7 +106,10 @@ def load_deliveries(
     is_good = F.col("status") == ACCEPTED
     good = lines.where(is_good).drop(UNREADABLE, "status")
     if extend_district:
-        missing = good.join(district.attendance, "entry_id", "left_anti") if district.has("attendance") else good
+        missing = good
+        if district.has("attendance"):
+            known = as_lookup(ids_already_in(district.attendance, checked.where(is_good)))
+            missing = good.join(known, "entry_id", "left_anti")
         district.extend("attendance", missing)
     append_rows(good, accepted_path, "school_id")
     append_rows(lines.where(~is_good), quarantine_path)

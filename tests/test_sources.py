@@ -3,6 +3,7 @@
 import re
 import uuid
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,13 +13,13 @@ from rollbook.plans import ad_hoc, audits, corrections, exports, loads, report,
 from rollbook.sources.code_sheet_sql import checked_lines
 from rollbook.sources.csv_files import UNREADABLE, read_csv, read_csv_leniently, write_csv
 from rollbook.sources.database import DATABASE_TABLES, JDBC_PREFIX, STUDENT_EXTRACT_COLUMNS, Database
-from rollbook.sources.deliveries import new_lines
+from rollbook.sources.deliveries import ids_already_in, new_lines
 from rollbook.sources.district import District
 from rollbook.sources.schemas import SCHEMAS, SchemaError
 from rollbook.sources.short_names import SHORT_NAMES
 from tests.builders import enrollment, january, mark, school_setup, student
 from tests.messy_district import messy_tables
-from tests.support import assert_matches_sql, plan_of, rows_of, session_settings, write_district
+from tests.support import assert_matches_sql, configured, plan_of, rows_of, session_settings, write_district
 
 ATTENDANCE_HEADER = ",".join(column.split()[0] for column in SCHEMAS["attendance"].split(", "))
 
@@ -91,6 +92,35 @@ def test_deliveries_are_sorted_into_accepted_and_quarantine_once(spark, tmp_path
     assert set(shuffled_on) == {"entry_id"}
 
 
+@pytest.mark.parametrize(("delivered", "added"), [([3, 4, 4, 5, 6, None], [4, 6]), ([None], []), ([], [])])
+def test_a_delivery_adds_the_missing_ids_without_being_sorted_with_the_year(spark, tmp_path, delivered, added):
+    def saves(ids: list) -> list[dict]:
+        return [mark(1, january(22), "A", entry_id=entry_id) for entry_id in ids]
+
+    stored = [None, 1, 3, 3, 5, 9]
+    data_dir = write_district(tmp_path / "data", attendance=saves(stored), **school_setup())
+    source = write_district(tmp_path / "source", attendance=saves(delivered))
+    write_csv(District(spark, source).attendance, str(tmp_path / "in"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        with patch.object(District, "extend", autospec=True, side_effect=District.extend) as extend:
+            loads.import_deliveries(spark, data_dir, deliveries_dir=str(tmp_path / "in"), output_dir=str(tmp_path))
+        assert "SortMergeJoin" not in plan_of(extend.call_args.args[2])
+    assert rows_of(District(spark, data_dir).attendance, "entry_id") == rows_of(
+        spark.createDataFrame([(entry_id,) for entry_id in stored + added], "entry_id bigint")
+    )
+
+
+def test_only_stored_ids_in_the_delivered_range_are_sorted_and_in_tasks_of_bounded_size(spark, tmp_path):
+    data_dir = write_district(tmp_path, attendance=[mark(1, january(22), entry_id=n) for n in range(2000)])
+    lines = spark.createDataFrame([(500,), (500,), (1499,)], "entry_id bigint")
+    with configured(spark, task_rows=4), session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        known = ids_already_in(District(spark, data_dir).attendance, lines)
+        plan = plan_of(known)
+        assert rows_of(known) == [(500,), (1499,)]
+    assert "GreaterThanOrEqual(entry_id,500), LessThanOrEqual(entry_id,1499)" in plan
+    assert set(re.findall(r"hashpartitioning\(entry_id#\w+, (\d+)\)", plan)) == {"250"}
+
+
 def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
     spark.sql("SELECT '1' AS student_id").write.parquet(str(tmp_path / "students.parquet"))
     problem = "students: student_id should be bigint but is string; school_id should be bigint but is missing"
