@@ -18,7 +18,7 @@ from rollbook.functions.daymask import days_between
 from rollbook.functions.display import absence_band, bar_width, language_number, round_half_even
 from rollbook.functions.records import any_of
 from rollbook.operators.enrollment import SchoolYear
-from rollbook.operators.joins import as_lookup
+from rollbook.operators.joins import as_lookup, hash_joined
 from rollbook.operators.marks import dated_rows, times_absent, with_absent_codes
 from rollbook.operators.quantiles import medians
 from rollbook.operators.roster import roster
@@ -48,7 +48,7 @@ def daily_absences(district: District, scope: Scope, measures: Sequence[str]) ->
     weights = {measure: _cell_weights(measure, district.rules) for measure in measures}
     return (
         scope.restrict(dated_rows(district.attendance))
-        .join(meetings_by_date(scope.restrict(district.calendar)), ["school_id", "att_date"])
+        .join(hash_joined(meetings_by_date(scope.restrict(district.calendar))), ["school_id", "att_date"])
         .transform(with_absent_codes, district.absence_codes)
         .where(any_of(weight > 0 for cells in weights.values() for weight in cells))
         .groupBy(*STAY, "att_date")

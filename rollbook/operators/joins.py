@@ -1,7 +1,7 @@
 """Choosing how to join.
 
 The jobs hint a broadcast only for a side whose size is fixed by construction or has been counted.
-All other joins are left to Spark, which broadcasts below its own size limit and otherwise shuffles
+Most other joins are left to Spark, which broadcasts below its own size limit and otherwise shuffles
 and splits skewed partitions.
 """
 
@@ -25,3 +25,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     """
     rows = checkpointed(rows)
     return broadcast_if_small(rows, rows.count())
+
+
+def hash_joined(summary: DataFrame) -> DataFrame:
+    """Hint a join that sorts nothing, for a summary of numbers and dates with one row per join key.
+
+    It is broadcast within Spark's own size limit. Beyond that, each task holds its share of the summary and
+    streams the other side past it. The rows are counted, since an estimate from compressed files is far too low.
+    """
+    limit = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # A row takes eight bytes for each column and eight for its null flags.
+    size = summary.count() * 8 * (len(summary.columns) + 1)
+    return summary.hint("broadcast" if size <= limit else "shuffle_hash")

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from rollbook.config import DEFAULT_RUN_DATE
-from rollbook.operators.counts import ALL_DAY, roster_counts
+from rollbook.operators.counts import ALL_DAY, CLASS, daily_absences, roster_counts
 from rollbook.operators.joins import as_lookup
 from rollbook.operators.scope import SingleRun
 from rollbook.plans import audits, comparisons, messages, rates, report
 from rollbook.plans.trace.grid import marks_by_date
 from rollbook.sources.district import District
 from rollbook.sources.storage import checkpointed, replace_table
-from tests.support import checked_plans, configured, job_name, plan_of, sample_dir, session_settings
+from tests.support import checked_plans, configured, job_name, plan_of, rows_of, sample_dir, session_settings
 
 
 def attendance_scans(plan: str) -> list[str]:
@@ -31,6 +31,17 @@ def test_missed_days_take_one_scan_without_the_period_columns(spark):
     assert "all_day:string" in scan and "p1:string" not in scan
 
 
+def test_marks_are_not_sorted_to_meet_a_calendar_that_is_too_large_to_broadcast(spark, messy_dir):
+    def joined(limit: str) -> tuple[str, list[tuple]]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            daily = daily_absences(District(spark, messy_dir), SingleRun(DEFAULT_RUN_DATE), [ALL_DAY, CLASS])
+            return re.search(r"(\w+Join).*\nLeft keys \[2\].*att_date", plan_of(daily))[1], rows_of(daily)
+
+    join, rows = joined("10m")
+    assert join == "BroadcastHashJoin" and rows
+    assert joined("1") == ("ShuffledHashJoin", rows)
+
+
 def test_routing_never_reads_the_marks(spark):
     assert not attendance_scans(plan_of(messages.template_routing(spark, sample_dir("sf0.001"))))
 
