absence_totals_refresh: work through the year's marks once

Symptom: A first run built the same student-days and totals twice, for the settled and for the running table, and scanned all attendance four times.
Evidence: On 5,670,729 attendance rows it read 36,558,205 rows. Five stages ran twice with equal counters, and a full scan picked out just the last week.
Fix: The running totals start from the settled ones and read their student-days in place. One pass over the save times dates the new files; it serves both to open only the week's files and to settle them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1667 -> 1007 s, shuffle 7.70 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 2.23 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7947 -> 4551 s, shuffle 49.35 -> 29.03 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 13.86 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 1583 -> 920 s, shuffle 6.62 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 2.08 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import day_block
 from rollbook.functions.records import is_undeleted
 from rollbook.operators.marks import is_absent, with_absent_codes
+from rollbook.operators.ordering import leading_rows
 from rollbook.operators.versions import newest_first, newest_versions
 from rollbook.sources.district import District
 from rollbook.sources.schemas import PERIOD_CELLS, STAY, STAY_JOIN, STUDENT_DAY
@@ -26,19 +27,29 @@ class RunningTotals:
     The first is divided into blocks of days, and the second keeps the sums of each block. A batch
     recounts only the blocks and students that it names. Recounting instead of adding differences
     makes batches safe to repeat and to apply in any order.
+
+    Totals can start from those of a ``base``, whose student-days they then read in place. Whatever
+    the base takes in afterwards has to be applied to both.
     """
 
-    def __init__(self, district: District, folder: str):
+    def __init__(self, district: District, folder: str, base: "RunningTotals | None" = None):
         spark = district.spark
-        self._district = district
+        self._district, self._base = district, base
         self.days = UpsertTable(spark, f"{folder}/days", DAYS_SCHEMA, STUDENT_DAY, newest_first(), F.col("block"))
         self.totals = UpsertTable(spark, f"{folder}/totals", TOTALS_SCHEMA, STAY)
 
+    def start_from_base(self, label: str) -> None:
+        """If nothing has been applied yet, take over the base's totals as the batch ``label``."""
+        if not self.days.labels() and not self.totals.labels():
+            self.totals.upsert(self._base.totals.read(), label)
+
     def apply(self, attendance: DataFrame, label: str) -> None:
         """Take in a batch of attendance rows, or finish one that was interrupted."""
+        if label in self.totals.labels():
+            return
         self.days.upsert(self._contributions(attendance).withColumn("block", day_block("day_no")), label)
         recounted = (
-            self.days.touched_by(label, [*STAY_JOIN, "block"])
+            self._days_to_recount(label)
             .groupBy(*STAY_JOIN, "block")
             .agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
             .groupBy(*STAY_JOIN)
@@ -58,6 +69,16 @@ class RunningTotals:
         """The current totals of every student."""
         return self.totals.read().drop("blocks")
 
+    def _days_to_recount(self, label: str) -> DataFrame:
+        """The current student-days of the students and blocks that a batch names."""
+        group = [*STAY_JOIN, "block"]
+        own = self.days.touched_by(label, group)
+        if self._base is None:
+            return own
+        inherited = self._base.days.touched_by_other(self.days, label, group)
+        both = own.withColumn("is_own", F.lit(True)).unionByName(inherited.withColumn("is_own", F.lit(False)))
+        return leading_rows(both, STUDENT_DAY, [*newest_first(), F.desc("is_own")])
+
     def _contributions(self, attendance: DataFrame) -> DataFrame:
         rules = self._district.rules
         amounts = [

@@ -109,14 +109,17 @@ def absence_totals_refresh(
     """
     district, since = District(spark, data_dir), run_date - timedelta(weeks=1)
     folder = _totals_folder(district, output_dir, f"{since:%Y%m%d}")
-    running, settled = RunningTotals(district, folder), RunningTotals(district, f"{folder}/settled")
+    settled = RunningTotals(district, f"{folder}/settled")
+    running = RunningTotals(district, folder, base=settled)
     arrivals = Arrivals(district, f"{folder}/files")
     week, cut_off = f"{since:%Y%m%d}_{arrivals.digest}", utc_midnight(F.lit(since))
 
     is_earlier = F.col("recorded_at") < cut_off
     settled.apply(arrivals.unsettled.where(is_earlier), f"before_{week}")
+    # A first run counts the year only once. On later ones, the running totals lack just the late deliveries.
+    running.start_from_base(f"before_{week}")
     running.apply(arrivals.new.where(is_earlier), f"before_{week}")
-    running.apply(arrivals.unsettled.where(~is_earlier), f"since_{week}")
+    running.apply(arrivals.unsettled_since(cut_off), f"since_{week}")
     arrivals.settle(cut_off, week)
 
     def absences(totals: DataFrame, name: str) -> DataFrame:

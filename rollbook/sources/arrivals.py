@@ -1,8 +1,9 @@
 """Keeping track of which attendance files a recurring job has finished with."""
 
 import re
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.joins import broadcast_if_small
@@ -19,6 +20,22 @@ def _file() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
 
 
+def _is_unsettled(saved: str) -> Column:
+    return F.col("settled_before").isNull() | (F.col(saved) >= F.col("settled_before"))
+
+
+def _opened(files: DataFrame) -> DataFrame:
+    """The rows of the listed files, each with its ``file`` and that file's ``settled_before``."""
+    spark, schema = files.sparkSession, declared_schema("attendance")
+    # One row per file, and Spark's planner holds the list of a table's files in any case.
+    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    if patterns:
+        rows = spark.read.schema(schema).parquet(*patterns).select("*", _file())
+    else:
+        rows = no_rows(spark, schema.add("file", "long"))
+    return rows.join(broadcast_if_small(files.select("file", "settled_before"), len(patterns)), "file")
+
+
 class Arrivals:
     """The saves that a job has not settled yet, found without opening the files that hold none.
 
@@ -27,27 +44,29 @@ class Arrivals:
     """
 
     def __init__(self, district: District, path: str):
-        spark, schema = district.spark, declared_schema("attendance")
+        spark = district.spark
         self._known = UpsertTable(spark, path, _FILES_SCHEMA, ["file"])
         listed = spark.read.load(district.paths("attendance"), "binaryFile").select("path", _file())
         files = checkpointed(listed.join(self._known.read(), "file", "left"))
         self.digest = f"{(files.agg(F.bit_xor('file')).first()[0] or 0) % 2**64:016x}"
 
-        def is_unsettled(saved: str) -> Column:
-            return F.col("settled_before").isNull() | (F.col(saved) >= F.col("settled_before"))
+        self._wanted = files.where(_is_unsettled("last_saved"))
+        rows = _opened(self._wanted)
+        self.new = rows.where(F.col("settled_before").isNull())
+        self.unsettled = rows.where(_is_unsettled("recorded_at"))
 
-        # One row per file, and Spark's planner holds the list of a table's files in any case.
-        wanted = files.where(is_unsettled("last_saved"))
-        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in wanted.select("path").collect()]
-        if patterns:
-            rows = spark.read.schema(schema).parquet(*patterns).select("*", _file())
-        else:
-            rows = no_rows(spark, schema.add("file", "long"))
-        self._opened = rows.join(broadcast_if_small(wanted.select("file", "settled_before"), len(patterns)), "file")
-        self.new = self._opened.where(F.col("settled_before").isNull())
-        self.unsettled = self._opened.where(is_unsettled("recorded_at"))
+    def unsettled_since(self, cut_off: Column) -> DataFrame:
+        """The unsettled saves from ``cut_off`` on. Only the files that reach that far are opened."""
+        rows = _opened(self._dated_files.where(F.col("last_saved") >= cut_off))
+        return rows.where(_is_unsettled("recorded_at") & (F.col("recorded_at") >= cut_off))
 
     def settle(self, cut_off: Column, label: str) -> None:
         """Record that all saves before ``cut_off`` have been taken in."""
-        files = self._opened.groupBy("file").agg(F.max("recorded_at").alias("last_saved"))
-        self._known.upsert(files.withColumn("settled_before", cut_off), label)
+        self._known.upsert(self._dated_files.withColumn("settled_before", cut_off), label)
+
+    @cached_property
+    def _dated_files(self) -> DataFrame:
+        """The unsettled files with the time of their last save. Only new files are read for it."""
+        latest = self.new.groupBy("file").agg(F.max("recorded_at").alias("last_saved"))
+        new = self._wanted.drop("last_saved").join(latest, "file")
+        return checkpointed(self._wanted.where(F.col("settled_before").isNotNull()).unionByName(new))

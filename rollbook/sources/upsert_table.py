@@ -77,6 +77,12 @@ class UpsertTable:
         is_all_there_is = all(folders == [batch.path] for folders in live.values())
         return self._current(live, None if is_all_there_is else self.changes(label).select(*group).distinct())
 
+    def touched_by_other(self, other: "UpsertTable", label: str, group: Sequence[str]) -> DataFrame:
+        """Like ``touched_by``, for a batch of another table that is divided in the same way."""
+        parts = other._batch(label).parts
+        live = {part: folders for part, folders in self._live().items() if part in parts}
+        return self._current(live, other.changes(label).select(*group).distinct())
+
     def changes(self, label: str) -> DataFrame:
         """The rows that one batch brought."""
         batch = self._batch(label)

@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -136,6 +137,33 @@ def test_a_refresh_does_not_open_the_files_that_it_has_settled(spark, tmp_path):
     assert sorted(path.rpartition("/")[2] for path in opened) == ["part-001.parquet", "part-002.parquet"]
 
 
+def test_a_first_refresh_counts_the_year_once_and_opens_only_recent_files_for_the_week(spark, tmp_path):
+    twice = mark(1, january(22), "A")
+    year = [twice, twice, mark(2, january(22), "A"), mark(3, january(22)), mark(4, january(22), "A", day_no=None)]
+    withdrawn = mark(2, january(22), "A", deleted=1, recorded_at=datetime(2024, 1, 23))
+    data_dir = two_schools(tmp_path / "data", attendance=[])
+    add_file(data_dir, "attendance", year)
+    add_file(data_dir, "attendance", [mark(1, january(24), "A"), withdrawn, withdrawn, mark(None, january(24), "A")])
+
+    with patch.object(UpsertTable, "upsert", autospec=True, side_effect=UpsertTable.upsert) as upsert:
+        totals = corrections.absence_totals_refresh(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path))
+    assert rows_of(totals) == [(16, 1, 1, 2, 1, True), (16, 2, 1, 0, -1, True), (16, 3, 0, 0, 0, False)]
+    opened = [path.rpartition("/")[2] for call in upsert.call_args_list for path in call.args[1].inputFiles()]
+    assert (opened.count("part-001.parquet"), opened.count("part-002.parquet")) == (1, 2)
+
+
+def test_a_refresh_that_stopped_after_taking_over_the_settled_totals_carries_on(spark, tmp_path):
+    data_dir = two_schools(tmp_path / "data", attendance=[mark(1, january(22), "A"), mark(1, january(24), "A")])
+
+    def refreshed() -> list[tuple]:
+        return rows_of(corrections.absence_totals_refresh(spark, data_dir, run_date=RUN_DATE, output_dir=str(tmp_path)))
+
+    with patch.object(Arrivals, "unsettled_since", side_effect=Stopped), pytest.raises(Stopped):
+        refreshed()
+    add_file(data_dir, "attendance", [mark(2, january(19), "A")])
+    assert refreshed() == [(16, 1, 1, 2, 1, True), (16, 2, 1, 1, 0, False)]
+
+
 def test_a_batch_reads_and_compacts_only_its_own_part(spark, tmp_path):
     def table() -> UpsertTable:
         return UpsertTable(spark, str(tmp_path), "day bigint, id bigint", ["day", "id"], divided_by=F.col("day"))
