@@ -55,14 +55,15 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(_key_hash(keys), *keys).agg(*aggregates).drop(_HASH)
 
 
-def evenly_partitioned(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by keys that have few rows each, into tasks of about ``task_rows`` rows. The rows are counted first.
+def evenly_partitioned(rows: DataFrame, *keys: Column | str, at_most: int | None = None) -> DataFrame:
+    """Shuffle by keys that have few rows each, into tasks of about ``task_rows`` rows.
 
     Grouping by such keys then needs no aggregation before the shuffle, which would sort all rows and
     save none. Spark would size the tasks by compressed bytes, and so overfill them with narrow rows.
+    The rows are counted first, unless ``at_most`` gives a bound on their number.
     """
     spark = rows.sparkSession
-    tasks = math.ceil(rows.count() / Tuning.of(spark).task_rows)
+    tasks = math.ceil((rows.count() if at_most is None else at_most) / Tuning.of(spark).task_rows)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 

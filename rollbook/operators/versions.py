@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.records import all_known
 from rollbook.operators.ordering import aggregate_by, evenly_partitioned
 from rollbook.sources.schemas import STUDENT_DAY
+from rollbook.sources.storage import rows_at_most
 
 SAVE_ORDER = ["recorded_at", "entry_id"]
 # A block holds up to 2**12 consecutive student numbers of one school and day.
@@ -38,16 +39,18 @@ def per_student_day(attendance: DataFrame, *aggregates: Column) -> DataFrame:
     return aggregate_by(versions(attendance), STUDENT_DAY, *aggregates)
 
 
-def per_student_day_in_blocks(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def per_student_day_in_blocks(rows: DataFrame, *aggregates: Column, at_most: int | None = None) -> DataFrame:
     """Like ``per_student_day``, for whole tables in which most student-days have just a row or two.
 
     Neighbouring students of a school and day stay together and in order, so that the shuffle and
-    whatever is stored from it compress well.
+    whatever is stored from it compress well. The tasks are sized for ``at_most`` rows, or else for
+    those of the table's files.
     """
+    at_most = rows_at_most(rows) if at_most is None else at_most
     block = F.xxhash64("school_id", "day_no", F.shiftright("student_no", _BLOCK_BITS))
     order = F.shiftleft(block, _BLOCK_BITS).bitwiseOR(F.col("student_no").bitwiseAND(2**_BLOCK_BITS - 1))
     numbered = versions(rows).withColumn("_block", F.shiftright("student_no", _BLOCK_BITS))
-    clustered = evenly_partitioned(numbered, "school_id", "day_no", "_block")
+    clustered = evenly_partitioned(numbered, "school_id", "day_no", "_block", at_most=at_most)
     return clustered.groupBy(order.alias("_order"), *STUDENT_DAY, "_block").agg(*aggregates).drop("_order", "_block")
 
 

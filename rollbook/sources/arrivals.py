@@ -1,6 +1,5 @@
 """Keeping track of which attendance files a recurring job has finished with."""
 
-import re
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.joins import broadcast_if_small
 from rollbook.sources.district import District
 from rollbook.sources.schemas import declared_schema
-from rollbook.sources.storage import checkpointed, no_rows
+from rollbook.sources.storage import checkpointed, literal_pattern, no_rows
 from rollbook.sources.upsert_table import UpsertTable
 
 _FILES_SCHEMA = "file bigint, last_saved timestamp, settled_before timestamp"
@@ -28,7 +27,7 @@ def _opened(files: DataFrame) -> DataFrame:
     """The rows of the listed files, each with its ``file`` and that file's ``settled_before``."""
     spark, schema = files.sparkSession, declared_schema("attendance")
     # One row per file, and Spark's planner holds the list of a table's files in any case.
-    patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.select("path").collect()]
+    patterns = [literal_pattern(row.path) for row in files.select("path").collect()]
     if patterns:
         rows = spark.read.schema(schema).parquet(*patterns).select("*", _file())
     else:

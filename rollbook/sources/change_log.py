@@ -9,6 +9,7 @@ from rollbook.functions.text import packed, unpacked
 from rollbook.operators.ordering import aggregate_by
 from rollbook.operators.versions import per_student_day_in_blocks
 from rollbook.sources.schemas import ALL_CELLS, STUDENT_DAY
+from rollbook.sources.storage import rows_at_most
 from rollbook.sources.upsert_table import UpsertTable
 
 VALUES = ["att_date", *ALL_CELLS]
@@ -33,7 +34,10 @@ def changes_between(log: DataFrame, extract: DataFrame) -> DataFrame:
     stacked = before.unionByName(extract.select(*plain, cells.alias("cells")), allowMissingColumns=True)
     values = F.when(F.col("cells").isNotNull(), F.struct("att_date", "cells"))
     paired = per_student_day_in_blocks(
-        stacked, F.max_by(values, logged_on).alias("old"), F.max(F.when(logged_on.isNull(), values)).alias("new")
+        stacked,
+        F.max_by(values, logged_on).alias("old"),
+        F.max(F.when(logged_on.isNull(), values)).alias("new"),
+        at_most=rows_at_most(log, extract),
     )
     sides = paired.where(~old.eqNullSafe(new)).select(
         *STUDENT_DAY,

@@ -1,8 +1,10 @@
 """Where jobs keep checkpoints and results, and the ways in which they write Parquet tables."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 from rollbook.session import session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# With these settings Spark answers a count of Parquet files from their footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,6 +53,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found or [])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def touch(spark: SparkSession, name: str) -> None:
     """Make an empty file, on whichever file system the path names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
@@ -67,6 +76,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def rows_at_most(*tables: DataFrame) -> int:
+    """A bound on the rows of tables that have only been filtered or projected, for sizing tasks.
+
+    Of Parquet files only the footers are read. A table from any other source is counted.
+    """
+    spark, patterns, bound = tables[0].sparkSession, [], 0
+    for table in tables:
+        files = table.inputFiles()
+        if files and all(file.endswith(".parquet") for file in files):
+            patterns += [literal_pattern(unquote(file)) for file in files]
+        else:
+            bound += table.count()
+    if patterns:
+        with session_defaults(spark, _COUNT_FROM_FOOTERS):
+            bound += spark.read.schema("unread int").parquet(*patterns).count()
+    return bound
+
+
 def _writer(rows: DataFrame, divided_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     """A writer that divides the table by a column, if one is given.
 

@@ -1,5 +1,6 @@
 """The log of changed marks compares exactly, although it moves each row only once and packed."""
 
+import re
 from itertools import product
 from unittest.mock import patch
 
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import packed, unpacked
 from rollbook.sources.change_log import EXTRACT_SCHEMA, ChangeLog
+from rollbook.sources.district import District
+from rollbook.sources.storage import rows_at_most
 from rollbook.sources.upsert_table import UpsertTable
-from tests.builders import january
-from tests.support import plan_of, rows_of
+from tests.builders import january, mark
+from tests.support import add_file, configured, plan_of, rows_of
 
 
 def test_packed_texts_come_back_and_sort_like_their_struct(spark):
@@ -39,3 +42,29 @@ def test_an_extract_meets_the_log_in_one_shuffle(spark, tmp_path):
         (january(23), 2, "delete", [], "", None),
         (january(24), 2, "insert", [], None, ""),
     ]
+
+
+def test_tasks_are_sized_without_a_pass_over_the_extract_or_the_log(spark, tmp_path):
+    twice, counts = mark(1, january(22), "A"), []
+    add_file(tmp_path, "attendance", [twice, twice, *(mark(None, january(22), "A") for _ in range(198))])
+    add_file(tmp_path, "attendance", [])
+    extract, log = District(spark, str(tmp_path)).attendance, ChangeLog(spark, str(tmp_path / "log"))
+    log.add_extract(extract, january(22))
+
+    def count(frame, original=type(extract).count) -> int:
+        counts.append(plan_of(frame.groupBy().count()))
+        return original(frame)
+
+    with configured(spark, task_rows=1), patch.object(type(extract), "count", count):
+        with patch.object(UpsertTable, "upsert", autospec=True, side_effect=UpsertTable.upsert) as upsert:
+            log.add_extract(extract, january(23))
+    assert len(counts) == 1 and "PushedAggregation: [COUNT(*)]" in counts[0]
+    assert re.search(r"hashpartitioning\(.*, 201\)", plan_of(upsert.call_args.args[1]))
+    assert rows_of(log.summary(), "extract_date", "student_no", "change_type") == [(january(22), 1, "insert")]
+
+
+def test_the_bound_on_rows_covers_odd_paths_and_other_sources(spark, tmp_path):
+    add_file(tmp_path / "a b%20[1]", "schools", [{"school_id": 1}, {"school_id": None}])
+    stored = spark.read.parquet(f"{tmp_path}/*/schools.parquet")
+    assert rows_at_most(stored.where("school_id = 1"), spark.range(3), spark.range(0)) == 5
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
